@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from dockledger.feeds import DELIVERIES, ORDERS
 from dockledger.functions.dates import seconds_between, timestamp_literal
+from dockledger.functions.labels import mapped
 from dockledger.functions.numbers import exact
 from dockledger.operators import defects
 from dockledger.operators.joins import look_up
@@ -171,7 +172,7 @@ def detection_drill(orders: DataFrame, deliveries: DataFrame, seed: int = DEFAUL
     }
     return checks.check_results(*dirtied).select(
         "check_name",
-        checks.per_check(before).cast("bigint").alias("failed_before"),
-        checks.per_check(injected).cast("bigint").alias("injected"),
+        mapped(F.col("check_name"), before).cast("bigint").alias("failed_before"),
+        mapped(F.col("check_name"), injected).cast("bigint").alias("injected"),
         F.col("failed_count").alias("failed_after"),
     )

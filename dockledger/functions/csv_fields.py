@@ -19,6 +19,7 @@ NULL_TOKENS = (
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_FIELD_CONTENT = r'"?+((?<=")(?:[^"]++|"")*+|[^",]*+)"?+,'
 _WHOLE_NUMBER = r"\A-?[0-9]{1,15}(\.0)?\z"
 
 
@@ -28,17 +29,16 @@ def is_blank(line: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """The line's fields, still in their quotes; null if its quoting is broken."""
+    """The line's fields without their enclosing quotes; null if its quoting is broken."""
     return F.when(~line.contains('"'), F.split(line, ",")).when(
         line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"),
-        F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),")),
+        F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_CONTENT)),
     )
 
 
 def unquote(field: Column) -> Column:
-    """The text of a field from ``split_fields``."""
-    inside = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+    """The text of a field from ``split_fields``, in which quotes are still doubled."""
+    return F.replace(field, F.lit('""'), F.lit('"'))
 
 
 def header_names(line: Column) -> Column:

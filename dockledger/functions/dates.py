@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Collection
 from datetime import date, datetime
 
 from pyspark.sql import Column
@@ -15,15 +16,7 @@ SECONDS_PER_DAY = 86_400
 # Years outside this range are placeholders, such as 0001 or 9999, not dates.
 FIRST_YEAR, LAST_YEAR = 1678, 2261
 
-_FIELD_PATTERNS = {
-    "yyyy": "[0-9]{4}",
-    "MM": "[01][0-9]",
-    "dd": "[0-3][0-9]",
-    "HH": "[01][0-9]|2[0-3]",
-    "mm": "[0-5][0-9]",
-    "ss": "[0-5][0-9]",
-}
-_FIELD = re.compile("|".join(_FIELD_PATTERNS))
+_FIELD = re.compile("yyyy|MM|dd|HH|mm|ss")
 
 # Layouts that senders are known to slip into.
 _ALTERNATIVE_LAYOUTS = [
@@ -33,18 +26,26 @@ _ALTERNATIVE_LAYOUTS = [
 ]
 
 
+def _shape(layout: str, field_pattern: str) -> str:
+    """A pattern for whole texts in ``layout``; ``field_pattern`` may refer to a field's name and digits."""
+    fields = _FIELD.sub(lambda field: field_pattern.format(name=field[0], digits=r"\d" * len(field[0])), re.escape(layout))
+    return rf"\A{fields}\z"
+
+
+def _in_iso_order(text: Column, layout: str) -> Column:
+    if layout in (ISO_DATE, ISO_TIMESTAMP):
+        return text
+    rearranged = _FIELD.sub(lambda field: f"${{{field[0]}}}" if field[0] in layout else "00", ISO_TIMESTAMP)
+    return F.regexp_replace(text, _shape(layout, "(?<{name}>{digits})"), rearranged)
+
+
 def parse_timestamp(text: Column, layout: str = ISO_TIMESTAMP) -> Column:
     """Read text that is exactly in ``layout`` and names a real time; anything else becomes null.
 
     A layout is made of ``yyyy``, ``MM``, ``dd``, optionally ``HH``, ``mm``, ``ss``, and literal characters.
     """
-    fields = _FIELD.sub(lambda field: f"(?<{field[0]}>{_FIELD_PATTERNS[field[0]]})", re.escape(layout))
-    shape = rf"\A{fields}\z"
-    iso = text
-    if layout not in (ISO_DATE, ISO_TIMESTAMP):
-        rearranged = _FIELD.sub(lambda field: f"${{{field[0]}}}" if field[0] in layout else "00", ISO_TIMESTAMP)
-        iso = F.regexp_replace(text, shape, rearranged)
-    readable = text.rlike(shape) & iso.between(str(FIRST_YEAR), str(LAST_YEAR + 1))
+    iso = _in_iso_order(text, layout)
+    readable = text.rlike(_shape(layout, "{digits}")) & iso.between(str(FIRST_YEAR), str(LAST_YEAR + 1))
     return F.when(readable, iso.try_cast("timestamp_ntz"))
 
 
@@ -83,6 +84,12 @@ def month_of(timestamp: str) -> Column:
     return F.trunc(day_of(timestamp), "month")
 
 
+def falls_on(timestamp: str, days: Collection[date]) -> Column:
+    """Whether a date or timestamp column is on one of the given days, of which there must be some."""
+    listed = ", ".join(f"DATE '{day}'" for day in sorted(days))
+    return F.expr(f"CAST(`{timestamp}` AS DATE) IN ({listed})")
+
+
 def run_stamp(run_time: datetime | None = None) -> Column:
     """A run's time, by default now, as text that is the same on every row."""
     return F.lit(f"{run_time or datetime.now():%Y-%m-%d %H:%M:%S}")

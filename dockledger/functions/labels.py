@@ -19,10 +19,23 @@ def tidy_label(text: Column) -> Column:
     return F.translate(F.btrim(text, F.lit(_WHITE_SPACE)), ascii_uppercase, ascii_lowercase)
 
 
+def mapped(key: Column, values: Mapping[str, object]) -> Column:
+    """The value that a small, fixed mapping has for a key; null if it has none."""
+    return F.try_element_at(F.create_map(*[F.lit(item) for entry in values.items() for item in entry]), key)
+
+
 def standard_label(text: Column, vocabulary: Mapping[str, str]) -> Column:
-    """The standard form of a label; ``UNKNOWN`` for null and for anything outside the vocabulary."""
-    lookup = F.create_map(*[F.lit(word) for entry in vocabulary.items() for word in entry])
-    return F.coalesce(F.try_element_at(lookup, tidy_label(text)), F.lit(UNKNOWN))
+    """The standard form of a label; ``UNKNOWN`` for null and for anything outside the vocabulary.
+
+    Most labels come in title or upper case, and are recognized without the cost of tidying them.
+    """
+    usual = {
+        spelling: standard
+        for known, standard in vocabulary.items()
+        for spelling in (known.title(), known.upper())
+        if known.isascii()
+    }
+    return F.coalesce(mapped(text, usual), mapped(tidy_label(text), vocabulary), F.lit(UNKNOWN))
 
 
 def nearest_label(label: Column, vocabulary: Mapping[str, str], max_edits: int) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockledger.feeds import DELIVERIES, ORDERS, Feed
-from dockledger.functions.dates import day_of
+from dockledger.functions.dates import day_of, falls_on
 from dockledger.operators.dedup import keep_last
 from dockledger.operators.reshape import union_all
 from dockledger.plans.layers import read_dates, validate
@@ -93,5 +93,5 @@ def merge_latest(store: Store, orders_load: DataFrame, deliveries_load: DataFram
 
 def valid_on_days(store: Store, days: Collection[date]) -> tuple[DataFrame, DataFrame]:
     """The valid orders of the given order days, and the valid deliveries to join them with."""
-    orders = store.read(LATEST_ORDERS, LATEST_ORDERS.periods_of(days)).where(day_of("order_date").isin(*days))
+    orders = store.read(LATEST_ORDERS, LATEST_ORDERS.periods_of(days)).where(falls_on("order_date", days))
     return validate(orders, ORDERS), validate(store.read(LATEST_DELIVERIES), DELIVERIES)

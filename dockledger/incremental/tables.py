@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockledger.feeds import DELIVERIES
-from dockledger.functions.dates import month_of
+from dockledger.functions.dates import falls_on, month_of
 from dockledger.incremental.latest import merge_latest, valid_on_days
 from dockledger.operators.changes import apply_changes, find_changes
 from dockledger.operators.reshape import union_all
@@ -46,7 +46,7 @@ def merge_into_kpis(store: Store, orders_load: DataFrame, deliveries_load: DataF
         .withColumns(history)
         .drop("before")
     )
-    store.replace(DAILY_KPI, stored.where(~F.col("date").isin(*days)).unionByName(restated))
+    store.replace(DAILY_KPI, stored.where(~falls_on("date", days)).unionByName(restated))
 
 
 def merge_into_clean(store: Store, orders_load: DataFrame, deliveries_load: DataFrame) -> None:

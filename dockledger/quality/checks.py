@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from dockledger.feeds import DELIVERIES, ORDERS
 from dockledger.functions.dates import day_of, run_stamp
+from dockledger.functions.labels import mapped
 from dockledger.functions.numbers import total
 from dockledger.operators.joins import look_up
 from dockledger.operators.reshape import as_rows, union_all
@@ -41,14 +42,9 @@ def has_invalid_quantity() -> Column:
     return F.col("quantity").isNotNull() & (F.col("quantity") <= 0)
 
 
-def per_check(values: Mapping[str, object]) -> Column:
-    """The value that belongs to a report row's ``check_name``."""
-    return F.create_map(*[F.lit(item) for entry in values.items() for item in entry])[F.col("check_name")]
-
-
 def report_order() -> Column:
     """Sorts a report's rows into the order of ``CHECKS``."""
-    return per_check({name: place for place, name in enumerate(CHECKS)})
+    return mapped(F.col("check_name"), {name: place for place, name in enumerate(CHECKS)})
 
 
 def _status() -> Column:
