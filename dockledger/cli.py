@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import dataclasses
 import inspect
 import json
 import typing
@@ -101,12 +102,15 @@ COMMANDS = {
     "list": list_queries,
 }
 
+_RAW_FILES = [field.name for field in dataclasses.fields(batch.RawFiles)]
+
 # The command-line form of each parameter that a command's function may have.
 _OPTIONS = {
     "query": ("query", {"choices": catalog.all_queries(), "metavar": "NAME", "help": "see the list command"}),
     "job": ("job", {"choices": STREAM_JOBS}),
-    "orders_path": ("--orders", {"required": True, "help": "order CSV file, or a folder of them"}),
-    "deliveries_path": ("--deliveries", {"required": True, "help": "delivery CSV file, or a folder of them"}),
+    "orders": ("--orders", {"required": True, "help": "order CSV file, or a folder of them"}),
+    "deliveries": ("--deliveries", {"required": True, "help": "delivery CSV file, or a folder of them"}),
+    "multiline": ("--multiline", {"action": "store_true", "help": "allow line breaks inside quoted values"}),
     "kpi_path": ("--kpis", {"required": True, "help": "saved KPI file or folder"}),
     "output_dir": ("--output", {"required": True, "help": "folder in which each output gets its own folder"}),
     "data_dir": ("--data", {"required": True, "help": "folder with the feed tables"}),
@@ -130,8 +134,9 @@ def _parser() -> argparse.ArgumentParser:
     for name, function in COMMANDS.items():
         command = commands.add_parser(name, help=_summary(function), description=_summary(function))
         for parameter in list(inspect.signature(function).parameters)[1:]:
-            flag, options = _OPTIONS[parameter]
-            command.add_argument(flag, **options, **({"dest": parameter} if flag.startswith("-") else {}))
+            for part in _RAW_FILES if parameter == "raw_files" else [parameter]:
+                flag, options = _OPTIONS[part]
+                command.add_argument(flag, **options, **({"dest": part} if flag.startswith("-") else {}))
     return parser
 
 
@@ -140,7 +145,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     arguments = vars(parser.parse_args(argv))
     function = COMMANDS[arguments.pop("command")]
-    if "spark" in inspect.signature(function).parameters:
+    parameters = inspect.signature(function).parameters
+    if "raw_files" in parameters:
+        arguments["raw_files"] = batch.RawFiles(*map(arguments.pop, _RAW_FILES))
+    if "spark" in parameters:
         arguments["spark"] = build_session()
     try:
         function(**arguments)

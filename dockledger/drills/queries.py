@@ -8,7 +8,7 @@ from dockledger.drills import corruption
 from dockledger.drills.corruption import DEFAULT_SEED
 from dockledger.feeds import DELIVERIES, ORDERS, Feed
 from dockledger.operators.sampling import sample_fraction, shuffle_rows
-from dockledger.sources.csv_tables import write_csv_in_order
+from dockledger.sources.csv_tables import export_in_order
 from dockledger.sources.scratch import materialize, scratch_folder
 from dockledger.sources.tables import read_feed, read_feeds
 
@@ -16,7 +16,7 @@ from dockledger.sources.tables import read_feed, read_feeds
 def _export(corrupted: DataFrame, feed: Feed, output_dir: str | None) -> DataFrame:
     stored = materialize(corrupted)
     folder = output_dir or scratch_folder(stored.sparkSession, "corrupted")
-    write_csv_in_order(stored, f"{folder}/{feed.table}", feed.columns, "position")
+    export_in_order(stored, f"{folder}/{feed.table}", feed.columns, "position")
     return stored
 
 

@@ -10,8 +10,9 @@ from dockledger.feeds import DELIVERIES, ORDERS
 from dockledger.operators import bloom
 from dockledger.operators.reshape import union_all
 from dockledger.plans.layers import delivered_rows
-from dockledger.sources.scratch import scratch_folder, write_table
+from dockledger.sources.scratch import scratch_folder
 from dockledger.sources.tables import read_feed, read_feeds
+from dockledger.sources.versions import publish_table
 
 _KEY_COLUMNS = ((ORDERS, ("order_id", "supplier_id", "material_id")), (DELIVERIES, ("order_id",)))
 
@@ -20,7 +21,7 @@ def approx_distinct_rollup(spark: SparkSession, data_dir: str, summary_dir: str
     """Distinct orders and materials per plant and period, from daily sketches that are stored for reuse."""
     folder = summary_dir or scratch_folder(spark, "summaries")
     summaries = sketches.daily_summaries(read_feed(spark, data_dir, ORDERS))
-    return sketches.roll_up_summaries(write_table(summaries, f"{folder}/daily_plant_sketches"))
+    return sketches.roll_up_summaries(publish_table(summaries, f"{folder}/daily_plant_sketches"))
 
 
 def approx_lead_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +41,7 @@ def approx_orphan_screen(spark: SparkSession, data_dir: str, summary_dir: str |
     """Orphan deliveries found with a stored Bloom filter of the order ids: no false alarms, very few misses."""
     folder = summary_dir or scratch_folder(spark, "summaries")
     orders, deliveries = read_feeds(spark, data_dir)
-    known_orders = write_table(bloom.build_filter(orders, "order_id"), f"{folder}/order_id_filter")
+    known_orders = publish_table(bloom.build_filter(orders, "order_id"), f"{folder}/order_id_filter")
     return bloom.certainly_absent(deliveries.select("seq", "delivery_id", "order_id"), "order_id", "seq", known_orders)
 
 

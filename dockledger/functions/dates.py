@@ -18,12 +18,8 @@ FIRST_YEAR, LAST_YEAR = 1678, 2261
 
 _FIELD = re.compile("yyyy|MM|dd|HH|mm|ss")
 
-# Layouts that senders are known to slip into.
-_ALTERNATIVE_LAYOUTS = [
-    day + time
-    for day in (ISO_DATE, "yyyy/MM/dd", "dd.MM.yyyy")
-    for time in ("", " HH:mm:ss", "THH:mm:ss", " HH:mm", "THH:mm")
-]
+# Date layouts that senders are known to slip into.
+_KNOWN_DATE_LAYOUTS = (ISO_DATE, "yyyy/MM/dd", "dd.MM.yyyy")
 
 
 def _shape(layout: str, field_pattern: str) -> str:
@@ -50,8 +46,14 @@ def parse_timestamp(text: Column, layout: str = ISO_TIMESTAMP) -> Column:
 
 
 def recover_timestamp(text: Column) -> Column:
-    """Read text that may be padded with spaces and be in any of the known layouts."""
-    return F.coalesce(*[parse_timestamp(F.trim(text), layout) for layout in _ALTERNATIVE_LAYOUTS])
+    """Read a date in any known layout, even if padded with spaces.
+
+    A time, with or without seconds, may follow after a space or a ``T``.
+    """
+    spaced = F.regexp_replace(F.trim(text), r"(?<=\A.{10})T", " ")
+    timed = F.regexp_replace(spaced, r"\A.{10}\z", "$0 00:00")
+    complete = F.regexp_replace(timed, r"\A.{16}\z", "$0:00")
+    return F.coalesce(*[parse_timestamp(complete, f"{layout} HH:mm:ss") for layout in _KNOWN_DATE_LAYOUTS])
 
 
 def timestamp_literal(moment: str | date | datetime) -> Column:

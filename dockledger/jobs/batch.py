@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
@@ -9,95 +10,100 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockledger.alerts.volume import DROP_THRESHOLD, as_alert_log, compare_with_previous, keep_drops
-from dockledger.feeds import DELIVERIES, ORDERS, Feed
+from dockledger.feeds import FEEDS, Feed
 from dockledger.jobs.outputs import ALERT_LOG, CLEAN_TABLE, KPI_TABLE, QUALITY_REPORT, Run
 from dockledger.plans.kpi import KPI_COLUMNS, daily_from_clean
 from dockledger.plans.layers import clean_table
 from dockledger.quality.checks import quality_report, report_order
 from dockledger.session import side_by_side
-from dockledger.sources.csv_lines import lines_from_files
+from dockledger.sources.csv_lines import CsvLines, lines_from_files
 from dockledger.sources.csv_records import RECORD_ORDER, accepted, as_raw_feed, ingest, parse_records, read_ingested
 from dockledger.sources.csv_tables import write_csv, write_report
-from dockledger.sources.files import require_paths
+from dockledger.sources.versions import Versions
 
 
-def _ingest_feed(run: Run, feed: Feed, input_path: str) -> DataFrame:
-    folder = run.publish(f"ingested/{feed.name}", partial(ingest, lines_from_files(run.spark, input_path), feed.columns))
+@dataclass(frozen=True)
+class RawFiles:
+    """Where the raw feeds lie: each is a CSV file, a folder of them, or a published export.
+
+    With ``multiline``, quoted values may hold line breaks, but each file is then read by a single task.
+    """
+
+    orders: str
+    deliveries: str
+    multiline: bool = False
+
+    def paths(self, spark: SparkSession) -> list[str]:
+        """Where to read each feed. Raises if one is missing, so that a job fails before it writes."""
+        return [Versions(spark, path).current() for path in (self.orders, self.deliveries)]
+
+    def lines(self, spark: SparkSession) -> list[tuple[Feed, CsvLines]]:
+        """Each feed with its lines."""
+        return [(feed, lines_from_files(spark, path, self.multiline)) for feed, path in zip(FEEDS, self.paths(spark))]
+
+    def fingerprint(self, spark: SparkSession, *settings: object) -> str:
+        """An id that stays the same for as long as the files and the settings do. No file is opened."""
+        files = spark.read.load(self.paths(spark), "binaryFile", recursiveFileLookup=True)
+        listing = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+        return files.agg(F.hex(F.xxhash64(listing, F.lit(repr((self, settings)))))).first()[0]
+
+
+def read_saved_kpis(spark: SparkSession, kpi_path: str) -> DataFrame:
+    """A saved KPI table, read by header. A row with an unreadable date is kept, with a null date."""
+    return accepted(parse_records(lines_from_files(spark, Versions(spark, kpi_path).current()), KPI_COLUMNS))
+
+
+def _ingest_feed(run: Run, feed: Feed, lines: CsvLines) -> DataFrame:
+    folder = run.publish(f"ingested_{feed.name}", partial(ingest, lines, feed.columns))
     return as_raw_feed(read_ingested(run.spark, feed.columns, folder))
 
 
-def _ingest_feeds(run: Run, orders_path: str, deliveries_path: str) -> list[DataFrame]:
-    return side_by_side(
-        run.spark,
-        partial(_ingest_feed, run, ORDERS, orders_path),
-        partial(_ingest_feed, run, DELIVERIES, deliveries_path),
-    )
+def _ingest_feeds(run: Run, raw_files: RawFiles) -> list[DataFrame]:
+    return side_by_side(run.spark, *[partial(_ingest_feed, run, *source) for source in raw_files.lines(run.spark)])
 
 
-def _publish_kpis(run: Run, orders_raw: DataFrame, deliveries_raw: DataFrame) -> None:
+def _publish_kpis(run: Run, feeds: list[DataFrame]) -> str:
     """The KPIs are computed from the published clean table, so the two agree even across a restart."""
-    run.publish(CLEAN_TABLE.name, lambda folder: write_csv(clean_table(orders_raw, deliveries_raw), folder))
+    run.publish(CLEAN_TABLE.name, lambda folder: write_csv(clean_table(*feeds), folder))
     kpis = daily_from_clean(CLEAN_TABLE.read(run.spark, run.output_dir))
-    run.publish(KPI_TABLE.name, partial(write_report, kpis, order=F.asc("date")))
-
-
-def _publish_report(run: Run, orders_raw: DataFrame, deliveries_raw: DataFrame, run_time: datetime) -> None:
-    report = quality_report(orders_raw, deliveries_raw, run_time)
-    run.publish(QUALITY_REPORT.name, partial(write_report, report, order=report_order()))
+    return run.publish(KPI_TABLE.name, partial(write_report, kpis, order=F.asc("date")))
 
 
-def _publish_alerts(run: Run, kpi_path: str, threshold: float, run_time: datetime | None) -> None:
-    compared = compare_with_previous(read_saved_kpis(run.spark, kpi_path), tie_break=RECORD_ORDER)
-    log = as_alert_log(keep_drops(compared, threshold), threshold, run_time)
+def _publish_alerts(run: Run, saved_kpis: DataFrame, threshold: float, run_time: datetime | None) -> None:
+    drops = keep_drops(compare_with_previous(saved_kpis, tie_break=RECORD_ORDER), threshold)
+    log = as_alert_log(drops, threshold, run_time)
     run.publish(ALERT_LOG.name, partial(write_report, log, order=F.asc_nulls_last("date")))
 
 
-def _publish_monitoring(run: Run, feeds: list[DataFrame], kpi_path: str, threshold: float, run_time: datetime) -> None:
+def _monitor(run: Run, feeds: list[DataFrame], saved_kpis: DataFrame, threshold: float, run_time: datetime) -> None:
+    write_checks = partial(write_report, quality_report(*feeds, run_time), order=report_order())
     side_by_side(
         run.spark,
-        partial(_publish_report, run, *feeds, run_time),
-        partial(_publish_alerts, run, kpi_path, threshold, run_time),
+        partial(run.publish, QUALITY_REPORT.name, write_checks),
+        partial(_publish_alerts, run, saved_kpis, threshold, run_time),
     )
 
 
-def _fingerprint(spark: SparkSession, input_paths: list[str], *settings: object) -> str:
-    """A run id that stays the same for as long as the input files and the settings do. No file is opened."""
-    files = spark.read.load(input_paths, "binaryFile", recursiveFileLookup=True)
-    listing = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-    return files.agg(F.hex(F.xxhash64(listing, F.lit(repr((input_paths, settings)))))).first()[0]
-
-
-def read_saved_kpis(spark: SparkSession, kpi_path: str) -> DataFrame:
-    """A saved KPI file or folder, read by header. A row with an unreadable date is kept, with a null date."""
-    return accepted(parse_records(lines_from_files(spark, kpi_path), KPI_COLUMNS))
-
-
-def run_kpi_job(spark: SparkSession, orders_path: str, deliveries_path: str, output_dir: str) -> None:
+def run_kpi_job(spark: SparkSession, raw_files: RawFiles, output_dir: str) -> None:
     """Clean and join the raw CSV feeds, and publish the clean table and the daily KPIs.
 
-    Malformed lines are set aside under ``ingested/<feed>/outcome=quarantined``.
+    Malformed lines are set aside in the ``outcome=quarantined`` partition of ``ingested_<feed>``.
     """
-    require_paths(spark, orders_path, deliveries_path)
     run = Run(spark, output_dir)
-    _publish_kpis(run, *_ingest_feeds(run, orders_path, deliveries_path))
+    _publish_kpis(run, _ingest_feeds(run, raw_files))
 
 
 def run_monitoring_job(
     spark: SparkSession,
-    orders_path: str,
-    deliveries_path: str,
+    raw_files: RawFiles,
     kpi_path: str,
     output_dir: str,
     threshold: float = DROP_THRESHOLD,
     run_time: datetime | None = None,
 ) -> None:
     """Check the raw CSV feeds and the saved KPIs, and publish the quality report and the alert log."""
-    require_paths(spark, orders_path, deliveries_path, kpi_path)
-    feeds = [
-        accepted(parse_records(lines_from_files(spark, path), feed.columns))
-        for feed, path in ((ORDERS, orders_path), (DELIVERIES, deliveries_path))
-    ]
-    _publish_monitoring(Run(spark, output_dir), feeds, kpi_path, threshold, run_time or datetime.now())
+    feeds = [accepted(parse_records(lines, feed.columns)) for feed, lines in raw_files.lines(spark)]
+    _monitor(Run(spark, output_dir), feeds, read_saved_kpis(spark, kpi_path), threshold, run_time or datetime.now())
 
 
 def run_alert_job(
@@ -108,14 +114,12 @@ def run_alert_job(
     run_time: datetime | None = None,
 ) -> None:
     """Publish the alert log from saved KPIs alone, for example to try another threshold."""
-    require_paths(spark, kpi_path)
-    _publish_alerts(Run(spark, output_dir), kpi_path, threshold, run_time)
+    _publish_alerts(Run(spark, output_dir), read_saved_kpis(spark, kpi_path), threshold, run_time)
 
 
 def run_full_refresh(
     spark: SparkSession,
-    orders_path: str,
-    deliveries_path: str,
+    raw_files: RawFiles,
     output_dir: str,
     threshold: float = DROP_THRESHOLD,
     run_time: datetime | None = None,
@@ -126,10 +130,9 @@ def run_full_refresh(
     Started again with the same input files and settings, it does only what is unfinished. With others, it
     replaces everything.
     """
-    require_paths(spark, orders_path, deliveries_path)
-    run = Run(spark, output_dir, _fingerprint(spark, [orders_path, deliveries_path], threshold, run_time))
+    run = Run(spark, output_dir, raw_files.fingerprint(spark, threshold, run_time))
     run_time = run_time or run.started_at()
-    feeds = _ingest_feeds(run, orders_path, deliveries_path)
-    _publish_kpis(run, *feeds)
+    feeds = _ingest_feeds(run, raw_files)
+    kpi_path = _publish_kpis(run, feeds)
     if not stop_after_kpis:
-        _publish_monitoring(run, feeds, f"{output_dir}/{KPI_TABLE.name}", threshold, run_time)
+        _monitor(run, feeds, read_saved_kpis(spark, kpi_path), threshold, run_time)

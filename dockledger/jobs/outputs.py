@@ -18,6 +18,7 @@ from dockledger.plans.layers import CLEAN_COLUMNS
 from dockledger.quality.checks import REPORT_COLUMNS
 from dockledger.sources.csv_tables import read_csv
 from dockledger.sources.files import SharedPath
+from dockledger.sources.versions import Versions
 
 
 @dataclass(frozen=True)
@@ -29,8 +30,8 @@ class Output:
     control_column: str
 
     def read(self, spark: SparkSession, output_dir: str) -> DataFrame:
-        """The table as it was published in ``output_dir``."""
-        return read_csv(spark, f"{output_dir}/{self.name}", self.columns)
+        """The table as it was last published in ``output_dir``."""
+        return read_csv(spark, Versions(spark, f"{output_dir}/{self.name}").current(), self.columns)
 
 
 CLEAN_TABLE = Output("factory_orders_clean", CLEAN_COLUMNS, "has_delivery")
@@ -41,31 +42,22 @@ OUTPUTS = (CLEAN_TABLE, KPI_TABLE, QUALITY_REPORT, ALERT_LOG)
 
 
 class Run:
-    """One run into an output folder. Starting again with the same ``run_id`` resumes it; another replaces it.
-
-    An output is finished if it holds the run's marker and exactly the files that the marker lists. The marker
-    is written last, so neither a half-written nor a half-replaced output passes.
-    """
+    """One run into an output folder. Starting again with the same ``run_id`` resumes it; another replaces it."""
 
     def __init__(self, spark: SparkSession, output_dir: str, run_id: str | None = None):
-        self.spark, self.output_dir = spark, output_dir
-        self._marker = f"_run_{run_id or uuid.uuid4().hex}"
+        self.spark, self.output_dir, self.run_id = spark, output_dir, run_id or uuid.uuid4().hex
 
     def publish(self, name: str, write: Callable[[str], object]) -> str:
-        """Call ``write`` with an output's folder, unless this run has finished it; return the folder."""
-        folder = SharedPath(self.spark, f"{self.output_dir}/{name}")
-        marker = folder / self._marker
-        if not (marker.exists() and marker.read_text().splitlines() == folder.names()):
-            write(str(folder))
-            folder.create_file(self._marker, "\n".join(folder.names()))
-        return str(folder)
+        """Publish an output with ``write``, unless this run already has; return its current folder."""
+        versions = Versions(self.spark, f"{self.output_dir}/{name}")
+        return versions.current() if versions.published_by() == self.run_id else versions.publish(write, self.run_id)
 
     def started_at(self) -> datetime:
         """When this run was first started, so that a resumed run stamps its reports with the same time."""
         runs = SharedPath(self.spark, f"{self.output_dir}/_runs")
-        if not (runs / self._marker).exists():
-            runs.create_file(self._marker, datetime.now().isoformat())
-        return datetime.fromisoformat((runs / self._marker).read_text())
+        if not (runs / self.run_id).exists():
+            runs.create_file(self.run_id, datetime.now().isoformat())
+        return datetime.fromisoformat((runs / self.run_id).read_text())
 
 
 def control_totals(spark: SparkSession, output_dir: str) -> DataFrame:

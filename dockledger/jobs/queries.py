@@ -16,31 +16,31 @@ from dockledger.sources.csv_lines import restore_exports
 from dockledger.sources.scratch import scratch_folder
 
 
-def _export_folders(spark: SparkSession, data_dir: str) -> list[str]:
-    return side_by_side(spark, *[partial(restore_exports, spark, data_dir, feed) for feed in FEEDS])
+def _restored_exports(spark: SparkSession, data_dir: str) -> batch.RawFiles:
+    return batch.RawFiles(*side_by_side(spark, *[partial(restore_exports, spark, data_dir, feed) for feed in FEEDS]))
 
 
-def _publish_kpis(spark: SparkSession, exports: list[str]) -> str:
+def _publish_kpis(spark: SparkSession, exports: batch.RawFiles) -> str:
     output_dir = scratch_folder(spark, "outputs")
-    batch.run_kpi_job(spark, *exports, output_dir)
+    batch.run_kpi_job(spark, exports, output_dir)
     return output_dir
 
 
 def kpi_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The KPI table that the KPI job publishes."""
-    return KPI_TABLE.read(spark, _publish_kpis(spark, _export_folders(spark, data_dir)))
+    return KPI_TABLE.read(spark, _publish_kpis(spark, _restored_exports(spark, data_dir)))
 
 
 def published_clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean table that the KPI job publishes."""
-    return CLEAN_TABLE.read(spark, _publish_kpis(spark, _export_folders(spark, data_dir)))
+    return CLEAN_TABLE.read(spark, _publish_kpis(spark, _restored_exports(spark, data_dir)))
 
 
 def monitoring_job(spark: SparkSession, data_dir: str, run_time: datetime | None = None) -> DataFrame:
     """The quality report that the monitoring job publishes after the KPI job."""
-    exports = _export_folders(spark, data_dir)
+    exports = _restored_exports(spark, data_dir)
     output_dir = _publish_kpis(spark, exports)
-    batch.run_monitoring_job(spark, *exports, f"{output_dir}/{KPI_TABLE.name}", output_dir, run_time=run_time)
+    batch.run_monitoring_job(spark, exports, f"{output_dir}/{KPI_TABLE.name}", output_dir, run_time=run_time)
     return QUALITY_REPORT.read(spark, output_dir)
 
 
@@ -48,14 +48,14 @@ def saved_kpi_alert_job(
     spark: SparkSession, data_dir: str, threshold: float = DROP_THRESHOLD, run_time: datetime | None = None
 ) -> DataFrame:
     """The alert log that the alert job publishes from the KPI job's saved table."""
-    output_dir = _publish_kpis(spark, _export_folders(spark, data_dir))
+    output_dir = _publish_kpis(spark, _restored_exports(spark, data_dir))
     batch.run_alert_job(spark, f"{output_dir}/{KPI_TABLE.name}", output_dir, threshold, run_time)
     return ALERT_LOG.read(spark, output_dir)
 
 
 def full_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The control totals of a refresh that is stopped after the KPI table and then resumed."""
-    exports, output_dir = _export_folders(spark, data_dir), scratch_folder(spark, "outputs")
-    batch.run_full_refresh(spark, *exports, output_dir, stop_after_kpis=True)
-    batch.run_full_refresh(spark, *exports, output_dir)
+    exports, output_dir = _restored_exports(spark, data_dir), scratch_folder(spark, "outputs")
+    batch.run_full_refresh(spark, exports, output_dir, stop_after_kpis=True)
+    batch.run_full_refresh(spark, exports, output_dir)
     return control_totals(spark, output_dir)

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from dockledger.session import shuffle_partitions
 
-SALTS_PER_PARTITION = 4
+# Salts land on partitions by hash, so it takes several per partition to even out.
+SALTS_PER_PARTITION = 8
 # A key is hot if it would put at least this many rows on each salt.
-HOT_ROWS_PER_SALT = 16
+HOT_ROWS_PER_SALT = 8
 # Any key beyond the hottest thousand holds under a thousandth of the rows, and is joined unsalted.
 MAX_HOT_KEYS = 1000
 

@@ -14,8 +14,9 @@ from dockledger.plans.layers import delivered_rows, valid_records
 from dockledger.quality import checks, csv_files, duplicates, identifiers, profiles, rejects, rules, timing
 from dockledger.session import side_by_side
 from dockledger.sources.csv_lines import CsvLines, lines_from_archive
-from dockledger.sources.scratch import scratch_folder, write_table
+from dockledger.sources.scratch import scratch_folder
 from dockledger.sources.tables import read_feed, read_feeds, read_line_archive
+from dockledger.sources.versions import publish_table
 
 
 def _for_both_feeds(spark: SparkSession, report: Callable[[Feed], DataFrame]) -> DataFrame:
@@ -28,7 +29,7 @@ def _export_lines(spark: SparkSession, data_dir: str, feed: Feed) -> CsvLines:
 
 def _quarantine(rejected: DataFrame, feed: Feed, output_dir: str | None) -> DataFrame:
     folder = output_dir or scratch_folder(rejected.sparkSession, "quarantine")
-    return write_table(rejected, f"{folder}/rejected_{feed.name}")
+    return publish_table(rejected, f"{folder}/rejected_{feed.name}")
 
 
 def dq_report(spark: SparkSession, data_dir: str, run_time: datetime | None = None) -> DataFrame:

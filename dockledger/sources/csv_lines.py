@@ -14,9 +14,10 @@ from pyspark.sql.streaming import DataStreamReader
 from dockledger.feeds import Feed
 from dockledger.sources.files import SharedPath
 from dockledger.sources.scratch import scratch_folder
-from dockledger.sources.tables import read_line_archive
+from dockledger.sources.tables import read_line_archive, schema_of
 
 LINES_PER_BLOCK = 250_000
+MAX_MULTILINE_FIELDS = 64
 
 # A restored file is a folder of numbered segments, which tasks write side by side.
 _SEGMENT = r"(?:\A|/)file=([^/]*)\.segments/segment=(-?[0-9]+)/[^/]+\z"
@@ -52,14 +53,27 @@ def lines_from_archive(archive: DataFrame) -> CsvLines:
     return CsvLines(rows, file_name=F.col("source"), block_order=F.col("block"))
 
 
+def _with_block(scan: DataFrame, line: Column) -> DataFrame:
+    source, block = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+    return scan.select(source.alias("source"), block.alias("block"), line.alias("line"))
+
+
 def scan_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """The lines of all files at or below ``path``, for ``lines_from_scan``. Lines end in LF or CR LF."""
     text = F.col("value")
-    return reader.text(path, lineSep="\n", recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("source"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text).alias("line"),
-    )
+    line = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return _with_block(reader.text(path, lineSep="\n", recursiveFileLookup=True), line)
+
+
+def _scan_records(spark: SparkSession, path: str) -> DataFrame:
+    """As ``scan_text``, but Spark's CSV reader finds where records end, and each becomes one fully quoted line."""
+    names = [f"field_{number}" for number in range(MAX_MULTILINE_FIELDS)]
+    reader = spark.read.schema(schema_of(dict.fromkeys(names, "string")))
+    records = reader.csv(path, multiLine=True, escape='"', recursiveFileLookup=True)
+    escaped = F.transform(F.array(*names), lambda field: F.replace(field, F.lit('"'), F.lit('""')))
+    line = F.concat(F.lit('"'), F.array_join(escaped, '","', ""), F.lit('"'))
+    too_wide = F.raise_error(f"multi-line CSV files must have fewer than {MAX_MULTILINE_FIELDS} columns")
+    return _with_block(records, F.when(F.col(names[-1]).isNull(), line).otherwise(too_wide))
 
 
 def lines_from_scan(scan: DataFrame, path: str) -> CsvLines:
@@ -74,9 +88,12 @@ def lines_from_scan(scan: DataFrame, path: str) -> CsvLines:
     )
 
 
-def lines_from_files(spark: SparkSession, path: str) -> CsvLines:
-    """The lines of one CSV file or of a folder of them."""
-    return lines_from_scan(scan_text(spark.read, path), path)
+def lines_from_files(spark: SparkSession, path: str, multiline: bool = False) -> CsvLines:
+    """The lines of one CSV file or of a folder of them.
+
+    ``multiline`` allows line breaks inside quoted values. Such files can't be split, and their quoting is trusted.
+    """
+    return lines_from_scan(_scan_records(spark, path) if multiline else scan_text(spark.read, path), path)
 
 
 def restore_files(archive: DataFrame, folder: str) -> None:

@@ -1,12 +1,13 @@
 """Publishing tables as folders of CSV files, and reading them back value for value.
 
 Every file has a header, and an empty table is one file with only that. Null and empty text are both
-written as an empty field and come back as null. A new write replaces the folder's earlier content.
+written as an empty field and come back as null.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from dockledger.functions.dates import ISO_DATE, ISO_TIMESTAMP
 from dockledger.operators.ordered import number_by_block
 from dockledger.session import shuffle_partitions
 from dockledger.sources.tables import schema_of
+from dockledger.sources.versions import Versions
 
 # Spark numbers part files with five digits; beyond that, name order would no longer be row order.
 MAX_ORDERED_FILES = 100_000
@@ -31,14 +33,18 @@ _DIALECT = {
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write the rows as they are partitioned."""
-    df.write.mode("overwrite").options(**_DIALECT, emptyValue="").csv(path)
+    """Write the rows to a new folder, as they are partitioned."""
+    df.write.options(**_DIALECT, emptyValue="").csv(path)
 
 
-def write_csv_in_order(df: DataFrame, path: str, columns: Iterable[str], order: str) -> None:
-    """Write ``columns`` so that the files, read in name order, hold the rows by ascending ``order``."""
+def export_in_order(df: DataFrame, path: str, columns: Iterable[str], order: str) -> str:
+    """Replace the export at ``path`` by files that, read in name order, hold the rows by ``order``.
+
+    Returns the folder of the new version.
+    """
     files = min(shuffle_partitions(df.sparkSession), MAX_ORDERED_FILES)
-    write_csv(df.repartitionByRange(files, order).sortWithinPartitions(order).select(*columns), path)
+    in_order = df.repartitionByRange(files, order).sortWithinPartitions(order).select(*columns)
+    return Versions(df.sparkSession, path).publish(partial(write_csv, in_order))
 
 
 def write_report(report: DataFrame, path: str, order: Column) -> None:

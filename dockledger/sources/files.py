@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
 
+def _hadoop_class(spark: SparkSession, name: str) -> Callable:
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
+
+
 class SharedPath:
     """A path on a file system that the whole cluster sees."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._spark = spark
         self._location = location
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(location)
+        self._path = _hadoop_class(spark, "Path")(location)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
@@ -31,9 +36,11 @@ class SharedPath:
         status = self._files.getFileStatus(self._path)
         return status.getPath().depth() - int(status.isFile())
 
-    def names(self) -> list[str]:
-        """The sorted entries of this folder, without hidden ones; none if it doesn't exist."""
-        entries = self._files.listStatus(self._path) if self.exists() else []
+    def names(self, pattern: str = "*") -> list[str]:
+        """The sorted entries of this folder that match a glob, without hidden ones; none if it isn't a folder."""
+        if not self._files.isDirectory(self._path):
+            return []
+        entries = self._files.listStatus(self._path, _hadoop_class(self._spark, "GlobFilter")(pattern))
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
@@ -79,10 +86,3 @@ class TemporaryFolder(SharedPath):
     def __exit__(self, *error: object) -> None:
         self._files.delete(self._path, True)
         self._files.cancelDeleteOnExit(self._path)
-
-
-def require_paths(spark: SparkSession, *locations: str) -> None:
-    """Raise unless every location exists, so that a job fails before it writes anything."""
-    missing = [location for location in locations if not SharedPath(spark, location).exists()]
-    if missing:
-        raise FileNotFoundError(f"missing input: {', '.join(missing)}")

@@ -9,7 +9,7 @@ from dockledger.feeds import DELIVERIES, ORDERS, Feed
 from dockledger.operators.reshape import append_in_order
 from dockledger.sources.csv_lines import lines_from_archive, lines_from_files, restore_exports
 from dockledger.sources.csv_records import RECORD_ORDER, accepted, ingest, parse_records
-from dockledger.sources.csv_tables import read_csv_in_order, write_csv_in_order
+from dockledger.sources.csv_tables import export_in_order, read_csv_in_order
 from dockledger.sources.scratch import materialize, scratch_folder
 from dockledger.sources.tables import read_feed, read_line_archive
 
@@ -29,10 +29,10 @@ def ingest_deliveries_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ingest_exports(spark, data_dir, DELIVERIES)
 
 
-def export_orders_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_orders_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The raw orders as a receiver finds them after a CSV export in feed order."""
-    folder = f"{scratch_folder(spark, 'export')}/{ORDERS.name}"
-    write_csv_in_order(read_feed(spark, data_dir, ORDERS), folder, ORDERS.columns, "seq")
+    path = f"{output_dir or scratch_folder(spark, 'export')}/{ORDERS.table}"
+    folder = export_in_order(read_feed(spark, data_dir, ORDERS), path, ORDERS.columns, "seq")
     return read_csv_in_order(spark, folder, ORDERS.columns)
 
 

@@ -29,10 +29,9 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return str(TemporaryFolder(spark, _checkpoint_root(spark), label))
 
 
-def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write a Parquet table in place of its earlier version, and return it as stored."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+def _write_and_read(spark: SparkSession, df: DataFrame, folder: str) -> DataFrame:
+    df.write.parquet(f"{folder}/rows")
+    return spark.read.schema(df.schema).parquet(f"{folder}/rows")
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -41,12 +40,11 @@ def materialize(df: DataFrame) -> DataFrame:
     It is written as Parquet rather than checkpointed, so later passes read only the columns they need and
     Spark knows its true size when it plans a join.
     """
-    return write_table(df, f"{scratch_folder(df.sparkSession, 'table')}/rows")
+    return _write_and_read(df.sparkSession, df, scratch_folder(df.sparkSession, "table"))
 
 
 @contextmanager
 def temporary_table(spark: SparkSession, df: DataFrame) -> Iterator[DataFrame]:
     """``df`` materialized and read by ``spark`` for the length of a block, for jobs that never end."""
     with TemporaryFolder(spark, _checkpoint_root(spark), "table") as folder:
-        df.write.parquet(f"{folder}/rows")
-        yield spark.read.schema(df.schema).parquet(f"{folder}/rows")
+        yield _write_and_read(spark, df, str(folder))

@@ -13,9 +13,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from dockledger import crosscheck
 from dockledger.feeds import DELIVERIES, FEEDS, ORDERS, Feed
+from dockledger.sources.tables import schema_of
 
 _ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "timestamp_ntz": pa.timestamp("us")}
 _LINE_SCHEMA = pa.schema({"file_name": pa.string(), "line_no": pa.int64(), "line": pa.string()})
@@ -63,11 +65,13 @@ def feed_table(feed: Feed, records: Iterable[Mapping]) -> pa.Table:
 
 
 def raw_feed(spark: SparkSession, feed: Feed, records: Iterable[Mapping]) -> DataFrame:
-    return spark.createDataFrame(feed_table(feed, records))
+    return spark.createDataFrame(feed_table(feed, records), schema_of(feed.stored_columns))
 
 
 def frame(spark: SparkSession, **columns: Sequence) -> DataFrame:
-    return spark.createDataFrame(pa.table({name: list(values) for name, values in columns.items()}))
+    """A table of the given columns, in which times have no zone."""
+    table = pa.table({name: list(values) for name, values in columns.items()})
+    return spark.createDataFrame(table, from_arrow_schema(table.schema, prefer_timestamp_ntz=True))
 
 
 def write_feeds(
