@@ -12,10 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockledger.session import shuffle_partitions
+from dockledger.session import work_units
 
-# Salts land on partitions by hash, so it takes several per partition to even out.
-SALTS_PER_PARTITION = 8
 # A key is hot if it would put at least this many rows on each salt.
 HOT_ROWS_PER_SALT = 8
 # Any key beyond the hottest thousand holds under a thousandth of the rows, and is joined unsalted.
@@ -31,13 +29,9 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
-def _salt_count(spark: SparkSession) -> int:
-    return SALTS_PER_PARTITION * shuffle_partitions(spark)
-
-
 def salt_of(spark: SparkSession, row_id: str) -> Column:
     """A number from 0 that deals rows out evenly over all tasks, and is the same when a task is retried."""
-    return F.pmod(F.xxhash64(row_id), F.lit(_salt_count(spark))).cast("int")
+    return F.pmod(F.xxhash64(row_id), F.lit(work_units(spark))).cast("int")
 
 
 def _hot_keys(sample: DataFrame, key: str) -> list:
@@ -60,7 +54,7 @@ def _salted(many: DataFrame, one: DataFrame, key: str, row_id: str) -> tuple[Dat
     if not hot_keys:
         return many, one, [key]
     is_hot = _is_one_of(key, hot_keys)
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, _salt_count(many.sparkSession) - 1).otherwise(0))
+    every_salt = F.sequence(F.lit(0), F.when(is_hot, work_units(many.sparkSession) - 1).otherwise(0))
     return (
         many.withColumn(_SALT, F.when(is_hot, salt).otherwise(0)),
         one.withColumn(_SALT, F.explode(every_salt)),

@@ -1,26 +1,26 @@
 """Ordered window calculations over groups of any size, up to the whole table.
 
-A plain window sends each group to one task. Here the rows are cut into slices of about equal size along
-the sort order, so a large group spans many slices. Every slice is a window of its own, and the few groups
-that a cut runs through are completed from a small table of per-slice summaries. A row's slice depends on
-its values alone, so results survive task retries, and they are exact wherever the cuts fall.
+A plain window sends each group to one task. Here a sample finds the large groups, and those are cut along
+the sort order into slices of about equal size. Every slice is a window of its own, and is then completed from
+a small table of per-slice summaries. A row's slice depends on its values alone, so results survive task
+retries, and they are exact wherever the cuts fall.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType
 
 from dockledger.operators.joins import join_null_safe
-from dockledger.session import shuffle_partitions
+from dockledger.session import work_units
 
 ROWS_PER_SLICE = 2_000_000
-SLICES_PER_PARTITION = 4
-# Bounds the sample, the list of cuts and the broadcast summaries, which are two per slice at most.
+# Bounds the sample, the list of cuts and the broadcast summaries, of which there are fewer than two per cut.
 MAX_SLICES = 65_536
 SAMPLED_ROWS_PER_SLICE = 16
 
@@ -129,16 +129,30 @@ def _apply(
 
 def _sample_fraction(df: DataFrame) -> float:
     rows = max(1, df.count())
-    slices = max(SLICES_PER_PARTITION * shuffle_partitions(df.sparkSession), rows // ROWS_PER_SLICE)
+    slices = max(work_units(df.sparkSession), rows // ROWS_PER_SLICE)
     return min(1.0, min(slices, MAX_SLICES) * SAMPLED_ROWS_PER_SLICE / rows)
 
 
-def _cuts_passed(position: Column, cuts: Column, cut_count: int) -> Column:
-    """The number of sorted cuts at or before a position, by binary search."""
-    steps = [1 << power for power in reversed(range(cut_count.bit_length()))]
+def _choose_cuts(sample: DataFrame) -> list[Row]:
+    """Evenly spaced positions of a sample, as JSON, with their groups.
+
+    A group that gets a single cut is no larger than two slices, and is left whole.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct("position", "group")))
+    picked = F.filter(in_order, lambda _, index: (index + 1) % SAMPLED_ROWS_PER_SLICE == 0)
+    cuts = sample.agg(F.inline(picked)).withColumn("position", F.to_json("position")).collect()
+    cuts_per_group = Counter(cut.group for cut in cuts)
+    return [cut for cut in cuts if cuts_per_group[cut.group] > 1]
+
+
+def _cuts_passed(position: Column, cuts: list[Row], position_type: DataType) -> Column:
+    """The number of cuts at or before a position, by binary search in one array constant."""
+    listed = F.lit(f"[{','.join(cut.position for cut in cuts)}]")
+    positions = F.sort_array(F.from_json(listed, ArrayType(position_type)))
+    steps = [1 << power for power in reversed(range(len(cuts).bit_length()))]
 
     def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) <= position, passed + step).otherwise(passed)
+        return F.when(F.get(positions, passed + step - 1) <= position, passed + step).otherwise(passed)
 
     return F.aggregate(F.lit(steps), F.lit(0), advance)
 
@@ -152,19 +166,19 @@ class SlicedWindow:
 
     def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self._keys, self._order = keys, order
-        position = F.struct(*keys, *order)
-        group = F.xxhash64(*keys) if keys else F.lit(0)
+        position, group = F.struct(*keys, *order), F.xxhash64(*keys) if keys else F.lit(0)
         sample = like.select(position.alias("position"), group.alias("group")).sample(_sample_fraction(like), seed=0)
-        in_order = F.sort_array(F.collect_list(F.struct("position", "group")))
-        picked = F.filter(in_order, lambda _, index: (index + 1) % SAMPLED_ROWS_PER_SLICE == 0)
-        cuts_text, cut_groups = sample.agg(F.to_json(picked["position"]), picked["group"]).first()
-        cuts = F.sort_array(F.from_json(F.lit(cuts_text), ArrayType(sample.schema["position"].dataType)))
-        self._is_cut = group.isin(sorted(set(cut_groups)))
-        self._slice = F.when(self._is_cut, _cuts_passed(position, cuts, max(1, len(cut_groups)))).otherwise(0)
+        cuts = _choose_cuts(sample)
+        self._is_cut = group.isin(sorted({cut.group for cut in cuts}))
+        self._slice = _cuts_passed(position, cuts, sample.schema["position"].dataType) if cuts else None
 
     def add(self, df: DataFrame, **measures: Measure) -> DataFrame:
-        """``df`` with one more column per measure."""
-        return _apply(df.withColumn(_SLICE, self._slice), self._is_cut, self._keys, self._order, measures)
+        """``df`` with one more column per measure. If no group is large, this is a plain window."""
+        if self._slice is None:
+            window = Window.partitionBy(*self._keys).orderBy(*self._order)
+            return df.withColumns({name: measure.inside(window) for name, measure in measures.items()})
+        sliced = df.withColumn(_SLICE, F.when(self._is_cut, self._slice).otherwise(0))
+        return _apply(sliced, self._is_cut, self._keys, self._order, measures)
 
 
 def scan_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure) -> DataFrame:

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockledger.functions.numbers import exact
-from dockledger.operators.ordered import MAX_SLICES, SLICES_PER_PARTITION, number_by_block
-from dockledger.session import shuffle_partitions
+from dockledger.operators.ordered import MAX_SLICES, number_by_block
+from dockledger.session import work_units
 
 TICKET_BITS = 63
 # A pass over the ids narrows each search by this many bits, and returns at most 2 ** 12 counts for it.
@@ -92,7 +92,7 @@ def sample_fraction(df: DataFrame, id_columns: Sequence[str], fraction: float, s
 
 def shuffle_rows(df: DataFrame, id_columns: Sequence[str], seed: int) -> DataFrame:
     """``df`` with a ``position`` that is a random permutation of 1 to n."""
-    blocks = min(SLICES_PER_PARTITION * shuffle_partitions(df.sparkSession), MAX_SLICES)
+    blocks = min(work_units(df.sparkSession), MAX_SLICES)
     block = F.shiftright("_ticket", TICKET_BITS - (blocks - 1).bit_length())
     drawn = df.withColumn("_ticket", ticket(id_columns, seed, "shuffle"))
     return number_by_block(drawn, block, ["_ticket", *id_columns]).drop("_ticket")

@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+UNITS_PER_PARTITION = 8
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. The library needs no particular time zone or ANSI mode."""
@@ -25,6 +27,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def work_units(spark: SparkSession) -> int:
+    """How many pieces to cut a large group into. They land on tasks by hash, so it takes several each to even out."""
+    return UNITS_PER_PARTITION * shuffle_partitions(spark)
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions at the same time, so that one's stragglers leave no cores idle."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from dockledger.feeds import Feed
+from dockledger.session import work_units
 from dockledger.sources.files import SharedPath
 from dockledger.sources.scratch import scratch_folder
 from dockledger.sources.tables import read_line_archive, schema_of
 
-LINES_PER_BLOCK = 250_000
+MIN_BLOCK_LINES, MAX_BLOCK_LINES = 5_000, 1_000_000
 MAX_MULTILINE_FIELDS = 64
 
 # A restored file is a folder of numbered segments, which tasks write side by side.
@@ -37,8 +38,10 @@ class CsvLines:
     block_order: Column
 
 
-def _block_number() -> Column:
-    return F.floor(F.col("line_no") / LINES_PER_BLOCK)
+def _block_number(archive: DataFrame) -> Column:
+    """Cuts an archive's files into blocks that are small enough for every task to get several."""
+    fair_share = archive.count() // work_units(archive.sparkSession)
+    return F.floor(F.col("line_no") / min(max(fair_share, MIN_BLOCK_LINES), MAX_BLOCK_LINES))
 
 
 def _percent_decode(text: Column) -> Column:
@@ -47,9 +50,8 @@ def _percent_decode(text: Column) -> Column:
 
 def lines_from_archive(archive: DataFrame) -> CsvLines:
     """The lines of a table with the columns ``file_name``, ``line_no`` and ``line``."""
-    rows = archive.select(
-        F.col("file_name").alias("source"), _block_number().alias("block"), F.col("line_no").alias("line_order"), "line"
-    )
+    rows = archive.withColumn("block", _block_number(archive))
+    rows = rows.withColumnsRenamed({"file_name": "source", "line_no": "line_order"})
     return CsvLines(rows, file_name=F.col("source"), block_order=F.col("block"))
 
 
@@ -100,7 +102,7 @@ def restore_files(archive: DataFrame, folder: str) -> None:
     """Turn an archive table back into files, in a new folder that ``lines_from_files`` can read."""
     safe_name = F.replace(F.url_encode("file_name"), F.lit("+"), F.lit("%20"))
     (
-        archive.withColumns({"file": F.concat(safe_name, F.lit(".segments")), "segment": _block_number()})
+        archive.withColumns({"file": F.concat(safe_name, F.lit(".segments")), "segment": _block_number(archive)})
         .repartition("file", "segment")
         .sortWithinPartitions("file", "segment", "line_no")
         .select("file", "segment", "line")

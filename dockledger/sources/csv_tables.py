@@ -42,8 +42,9 @@ def export_in_order(df: DataFrame, path: str, columns: Iterable[str], order: str
 
     Returns the folder of the new version.
     """
-    files = min(shuffle_partitions(df.sparkSession), MAX_ORDERED_FILES)
-    in_order = df.repartitionByRange(files, order).sortWithinPartitions(order).select(*columns)
+    too_many_files = shuffle_partitions(df.sparkSession) > MAX_ORDERED_FILES
+    ranges = df.repartitionByRange(MAX_ORDERED_FILES, order) if too_many_files else df.repartitionByRange(order)
+    in_order = ranges.sortWithinPartitions(order).select(*columns)
     return Versions(df.sparkSession, path).publish(partial(write_csv, in_order))
 
 

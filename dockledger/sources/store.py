@@ -113,7 +113,8 @@ class Store:
         return part
 
     def _write_periods(self, table: Table, rows: DataFrame) -> dict[str, str]:
-        """Rebalancing gives a small period one file and splits a large one over many tasks."""
-        part = self._write(table, rows.withColumn("period", table.period()).hint("rebalance", "period"), "period")
+        """Days are rebalanced, or every task would write a file for each; Spark still splits a large day."""
+        placed = rows.withColumn("period", table.period())
+        part = self._write(table, placed.hint("rebalance", "period") if table.grain == "day" else placed, "period")
         names = SharedPath(self.spark, f"{self._folder}/{part}").names()
         return {name.removeprefix("period="): f"{part}/{name}" for name in names}

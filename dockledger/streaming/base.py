@@ -53,7 +53,7 @@ class StreamJob(ABC):
         session = self.spark.newSession()
         inherited = session.conf.getAll
         for key, value in {**self.spark.conf.getAll, **self.settings}.items():
-            if inherited.get(key) != value:
+            if inherited.get(key) != value and (session.conf.isModifiable(key) or not key.startswith("spark.")):
                 session.conf.set(key, value)
         return session
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
+from fractions import Fraction
 from pathlib import Path
 
 import duckdb
@@ -116,3 +117,16 @@ def largest_partition_share(df: DataFrame) -> float:
     """The share of all rows that the fullest partition holds."""
     sizes = Counter(row[-1] for row in df.select("*", F.spark_partition_id()).collect())
     return max(sizes.values()) / sizes.total()
+
+
+def clip_by_hand(values: list[int]) -> dict[int, int]:
+    """Four-sigma clipping in exact fractions: the step at which each removed value goes."""
+    removed, step = {}, 1
+    while True:
+        mean = Fraction(sum(values), len(values))
+        variance = sum((value - mean) ** 2 for value in values) / len(values)
+        outliers = {value for value in values if (value - mean) ** 2 > 16 * variance}
+        if not outliers:
+            return removed
+        removed |= dict.fromkeys(outliers, step)
+        values, step = [value for value in values if value not in outliers], step + 1

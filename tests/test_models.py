@@ -15,8 +15,7 @@ from dockledger.plans.outcomes import order_outcomes
 from dockledger.quality.rules import suggest_and_check
 from dockledger.sources.scratch import materialize
 from dockledger.sources.tables import read_feeds
-from tests.support import bag, delivery, order, raw_feed, rows_of, stated
-from tests.test_operators import clip_by_hand
+from tests.support import bag, clip_by_hand, delivery, order, raw_feed, rows_of, stated
 
 
 @pytest.fixture(scope="module")

@@ -2,7 +2,6 @@
 
 import random
 from collections import Counter
-from fractions import Fraction
 
 import numpy as np
 import pandas as pd
@@ -14,7 +13,7 @@ from dockledger.operators import bloom, clipping, ordered, ridge, sampling
 from dockledger.operators.changes import apply_changes, find_changes
 from dockledger.operators.components import connected_components
 from dockledger.operators.joins import attach_children, join_null_safe, look_up
-from tests.support import bag, frame, largest_partition_share, rows_of
+from tests.support import bag, clip_by_hand, frame, largest_partition_share, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -99,19 +98,6 @@ def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
     assert rows_of(components) == bag([*expected, (1, 1), (2, 1), (3, 1)])
 
 
-def clip_by_hand(values):
-    """The step at which each removed value goes, in fractions."""
-    removed, step = {}, 1
-    while True:
-        mean = Fraction(sum(values), len(values))
-        variance = sum((value - mean) ** 2 for value in values) / len(values)
-        outliers = {value for value in values if (value - mean) ** 2 > 16 * variance}
-        if not outliers:
-            return removed
-        removed |= dict.fromkeys(outliers, step)
-        values, step = [value for value in values if value not in outliers], step + 1
-
-
 @pytest.mark.parametrize("values_per_end", [3, clipping.VALUES_PER_END])
 def test_clipping_is_exact_whatever_the_size_of_the_summaries(spark, monkeypatch, values_per_end):
     monkeypatch.setattr(clipping, "VALUES_PER_END", values_per_end)
