@@ -36,6 +36,10 @@ class Measure:
     across: Callable[[Column, WindowSpec], Column]
     combine: Callable[[Column, Column], Column]
 
+    def unsliced(self, window: WindowSpec) -> Column:
+        """The whole calculation for groups that are a single slice."""
+        return self.combine(self.inside(window), F.lit(None))
+
 
 def _through_here(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -176,7 +180,7 @@ class SlicedWindow:
         """``df`` with one more column per measure. If no group is large, this is a plain window."""
         if self._slice is None:
             window = Window.partitionBy(*self._keys).orderBy(*self._order)
-            return df.withColumns({name: measure.inside(window) for name, measure in measures.items()})
+            return df.withColumns({name: measure.unsliced(window) for name, measure in measures.items()})
         sliced = df.withColumn(_SLICE, F.when(self._is_cut, self._slice).otherwise(0))
         return _apply(sliced, self._is_cut, self._keys, self._order, measures)
 

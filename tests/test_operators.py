@@ -52,7 +52,7 @@ def test_joins_spread_a_hot_key(skewed, names, as_if_large):
     assert largest_partition_share(attach_children(names, skewed, "key", "id")) < 0.25
 
 
-@pytest.mark.parametrize("keys", [[], ["key"]])
+@pytest.mark.parametrize("keys", [[], ["key"], ["id"]], ids=["whole table", "hot groups", "small groups only"])
 def test_sliced_windows_equal_plain_ones(skewed, keys):
     window, value = Window.partitionBy(*keys).orderBy("id"), F.col("value")
     plain_and_sliced = {
