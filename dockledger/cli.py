@@ -2,26 +2,30 @@
 
 from __future__ import annotations
 
-import argparse
-import dataclasses
 import inspect
 import json
 import typing
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from dockledger import catalog
 from dockledger.alerts.volume import DROP_THRESHOLD
-from dockledger.incremental.tables import backfill_clean
+from dockledger.feeds import FEEDS, ORDERS
+from dockledger.incremental import latest, loads, tables
 from dockledger.jobs import batch
+from dockledger.operators.reshape import union_all
+from dockledger.quality.csv_files import audit_files
 from dockledger.session import build_session
 from dockledger.sources.csv_tables import write_csv
 from dockledger.sources.files import SharedPath
 from dockledger.sources.store import Store
-from dockledger.sources.tables import read_feeds
+from dockledger.sources.tables import read_feed, read_feeds
+from dockledger.sources.versions import Versions
 from dockledger.streaming import deadlines, intake, views, windows
+from dockledger.streaming.base import with_state_on_disk
 
 STREAM_JOBS = {
     "csv-ingest": intake.CsvIngest,
@@ -36,121 +40,200 @@ STREAM_JOBS = {
     "overdue-orders": deadlines.OverdueOrders,
 }
 
+# The stored tables that can be updated load by load: the feeds that each reads, and how it merges a load.
+STORED_TABLES = {
+    "orders": ((ORDERS,), latest.register_orders),
+    "kpis": (FEEDS, tables.merge_into_kpis),
+    "clean": (FEEDS, tables.merge_into_clean),
+}
+
 
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0].replace("``", "")
 
 
+def _parameters(query: Callable) -> dict[str, object]:
+    """A query's parameters after the session and the data folder, with their defaults."""
+    return {name: parameter.default for name, parameter in list(inspect.signature(query).parameters.items())[2:]}
+
+
 def _query_arguments(query: Callable, settings: Sequence[str]) -> dict[str, object]:
     """``name=value`` settings as keyword arguments: text and times as they are written, the rest as JSON."""
-    hints = typing.get_type_hints(query)
-    known = list(inspect.signature(query).parameters)[2:]
+    hints, known = typing.get_type_hints(query), _parameters(query)
+    readers = {str: str, str | None: str, datetime | None: datetime.fromisoformat}
     arguments = {}
     for name, _, text in (setting.partition("=") for setting in settings):
         if name not in known:
             raise ValueError(f"{query.__name__} has no setting {name!r}; it has: {', '.join(known) or 'none'}")
-        readers = {str: str, str | None: str, datetime | None: datetime.fromisoformat}
         arguments[name] = readers.get(hints[name], json.loads)(text)
     return arguments
 
 
-def list_queries() -> None:
-    """List all queries."""
-    for area in catalog.AREAS:
-        print(f"\n{area}")
-        for name, query in catalog.queries_in(area).items():
-            print(f"  {name:<28} {_summary(query)}")
+def _raw_files(args: Namespace) -> batch.RawFiles:
+    return batch.RawFiles(args.orders, args.deliveries, args.multiline)
 
 
-def run_query(spark: SparkSession, query: str, data_dir: str, save_to: str | None, as_csv: bool, settings: list[str]) -> None:
-    """Run a query over a data folder, and show its first rows or save all of them."""
-    if save_to and SharedPath(spark, save_to).exists():
-        raise FileExistsError(f"{save_to} already exists")
-    function = catalog.all_queries()[query]
-    result = function(spark, data_dir, **_query_arguments(function, settings))
-    if not save_to:
-        result.show(truncate=40)
-    elif as_csv:
-        write_csv(result, save_to)
+def _show_or_save(args: Namespace, compute: Callable[[SparkSession], DataFrame]) -> None:
+    spark = build_session()
+    if not args.save_to:
+        compute(spark).show(args.rows, truncate=40)
+    elif SharedPath(spark, args.save_to).exists():
+        raise FileExistsError(f"{args.save_to} already exists")
+    elif args.csv:
+        write_csv(compute(spark), args.save_to)
     else:
-        result.write.parquet(save_to)
+        compute(spark).write.parquet(args.save_to)
+
+
+def run_kpi(args: Namespace) -> None:
+    """Clean and join raw CSV files, and publish the clean table and the daily KPIs."""
+    batch.run_kpi_job(build_session(), _raw_files(args), args.output)
+
+
+def run_monitor(args: Namespace) -> None:
+    """Check raw CSV files and saved KPIs, and publish the quality report and the alert log."""
+    batch.run_monitoring_job(build_session(), _raw_files(args), args.kpis, args.output, args.threshold, args.run_time)
+
+
+def run_alerts(args: Namespace) -> None:
+    """Publish the alert log from saved KPIs alone."""
+    batch.run_alert_job(build_session(), args.kpis, args.output, args.threshold, args.run_time)
+
+
+def run_refresh(args: Namespace) -> None:
+    """Publish all four outputs, doing only what an earlier start left unfinished."""
+    settings = (args.threshold, args.run_time, args.stop_after_kpis)
+    batch.run_full_refresh(build_session(), _raw_files(args), args.output, *settings)
+
 
+def run_audit(args: Namespace) -> None:
+    """Check raw CSV files for header drift, damaged lines and emptiness."""
+    files = _raw_files(args)
+    _show_or_save(args, lambda spark: union_all(audit_files(lines, feed) for feed, lines in files.lines(spark)))
 
-def run_backfill(spark: SparkSession, data_dir: str, store_dir: str, first_day: date, last_day: date) -> None:
+
+def run_import(args: Namespace) -> None:
+    """Append raw CSV files to the feed tables of a data folder."""
+    batch.run_import_job(build_session(), _raw_files(args), args.data, args.run_time)
+
+
+def run_update(args: Namespace) -> None:
+    """Bring a stored table up to date with the records that have arrived since its last update."""
+    spark, (feeds, merge) = build_session(), STORED_TABLES[args.table]
+    loads.catch_up_by_month(Store(spark, args.store), [read_feed(spark, args.data, feed) for feed in feeds], merge)
+
+
+def run_backfill(args: Namespace) -> None:
     """Rebuild a range of order days in a stored clean table."""
-    backfill_clean(Store(spark, store_dir), *read_feeds(spark, data_dir), first_day, last_day)
+    spark = build_session()
+    tables.backfill_clean(Store(spark, args.store), *read_feeds(spark, args.data), args.first_day, args.last_day)
 
 
-def run_stream(spark: SparkSession, job: str, inbox: str, store_dir: str, every: str | None) -> None:
+def run_stream(args: Namespace) -> None:
     """Run a stream job over the files that have landed, or keep it running."""
-    stream = STREAM_JOBS[job](spark, inbox, store_dir)
-    if every:
-        stream.start(processingTime=every).awaitTermination()
+    job = STREAM_JOBS[args.job](with_state_on_disk(build_session()), args.inbox, args.store)
+    if args.every:
+        job.start(processingTime=args.every).awaitTermination()
     else:
-        stream.catch_up()
-        stream.result().show(truncate=40)
+        job.catch_up()
+        job.result().show(args.rows, truncate=40)
 
 
-COMMANDS = {
-    "kpi": batch.run_kpi_job,
-    "monitor": batch.run_monitoring_job,
-    "alerts": batch.run_alert_job,
-    "refresh": batch.run_full_refresh,
-    "backfill": run_backfill,
-    "stream": run_stream,
-    "query": run_query,
-    "list": list_queries,
+def run_query(args: Namespace) -> None:
+    """Run a query over a data folder, and show its first rows or save all of them."""
+    query = catalog.all_queries()[args.query]
+    arguments = _query_arguments(query, args.set)
+    _show_or_save(args, lambda spark: query(spark, args.data, **arguments))
+
+
+def list_queries(args: Namespace) -> None:
+    """List all queries."""
+    for area in catalog.AREAS:
+        print(f"\n{area}")
+        for name, query in catalog.queries_in(area).items():
+            print(f"  {name:<28} {_summary(query)}")
+
+
+def describe_query(args: Namespace) -> None:
+    """Say what a query returns and which settings it takes."""
+    query = catalog.all_queries()[args.query]
+    print(inspect.getdoc(query).replace("``", ""), end="\n\n")
+    for name, default in _parameters(query).items():
+        print(f"  --set {name}=...  (default: {json.dumps(default)})")
+
+
+def list_outdated(args: Namespace) -> None:
+    """List what is no longer in use in an output folder or a store. Nothing is deleted."""
+    spark = build_session()
+    outputs = [Versions(spark, f"{args.folder}/{name}") for name in SharedPath(spark, args.folder).names()]
+    for owner in [Store(spark, args.folder), *outputs]:
+        for folder in owner.outdated_folders():
+            print(folder)
+
+
+OPTIONS = {
+    "query": {"choices": catalog.all_queries(), "metavar": "NAME", "help": "see the list command"},
+    "job": {"choices": STREAM_JOBS},
+    "table": {"choices": STORED_TABLES},
+    "folder": {"help": "an output folder or a store"},
+    "--orders": {"required": True, "help": "order CSV file, or a folder of them"},
+    "--deliveries": {"required": True, "help": "delivery CSV file, or a folder of them"},
+    "--multiline": {"action": "store_true", "help": "allow line breaks inside quoted values"},
+    "--kpis": {"required": True, "help": "saved KPI file or folder"},
+    "--output": {"required": True, "help": "folder in which each output gets its own folder"},
+    "--data": {"required": True, "help": "folder with the feed tables"},
+    "--store": {"required": True, "help": "folder for this one job's tables and progress"},
+    "--inbox": {"required": True, "help": "watched folder, holding orders/ and deliveries/"},
+    "--first-day": {"required": True, "type": date.fromisoformat},
+    "--last-day": {"required": True, "type": date.fromisoformat},
+    "--threshold": {"type": float, "default": DROP_THRESHOLD, "help": "alert below this relative change"},
+    "--run-time": {"type": datetime.fromisoformat, "help": "the time to record for this run; by default now"},
+    "--stop-after-kpis": {"action": "store_true", "help": "leave monitoring to the next start"},
+    "--every": {"metavar": "INTERVAL", "help": "keep running, for example every '5 minutes'"},
+    "--rows": {"type": int, "default": 20, "help": "how many rows to show"},
+    "--save-to": {"help": "new folder for the whole result"},
+    "--csv": {"action": "store_true", "help": "save as CSV instead of Parquet"},
+    "--set": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "see the describe command"},
 }
 
-_RAW_FILES = [field.name for field in dataclasses.fields(batch.RawFiles)]
-
-# The command-line form of each parameter that a command's function may have.
-_OPTIONS = {
-    "query": ("query", {"choices": catalog.all_queries(), "metavar": "NAME", "help": "see the list command"}),
-    "job": ("job", {"choices": STREAM_JOBS}),
-    "orders": ("--orders", {"required": True, "help": "order CSV file, or a folder of them"}),
-    "deliveries": ("--deliveries", {"required": True, "help": "delivery CSV file, or a folder of them"}),
-    "multiline": ("--multiline", {"action": "store_true", "help": "allow line breaks inside quoted values"}),
-    "kpi_path": ("--kpis", {"required": True, "help": "saved KPI file or folder"}),
-    "output_dir": ("--output", {"required": True, "help": "folder in which each output gets its own folder"}),
-    "data_dir": ("--data", {"required": True, "help": "folder with the feed tables"}),
-    "store_dir": ("--store", {"required": True, "help": "folder for the job's tables and progress"}),
-    "inbox": ("--inbox", {"required": True, "help": "watched folder, holding orders/ and deliveries/"}),
-    "first_day": ("--first-day", {"required": True, "type": date.fromisoformat}),
-    "last_day": ("--last-day", {"required": True, "type": date.fromisoformat}),
-    "threshold": ("--threshold", {"type": float, "default": DROP_THRESHOLD, "help": "alert below this change"}),
-    "run_time": ("--run-time", {"type": datetime.fromisoformat, "help": "time on the reports; by default now"}),
-    "stop_after_kpis": ("--stop-after-kpis", {"action": "store_true", "help": "leave monitoring to the next start"}),
-    "every": ("--every", {"metavar": "INTERVAL", "help": "keep running, for example every '5 minutes'"}),
-    "save_to": ("--save-to", {"help": "new folder for the result"}),
-    "as_csv": ("--csv", {"action": "store_true", "help": "save as CSV instead of Parquet"}),
-    "settings": ("--set", {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a query parameter"}),
+_FILES = ("--orders", "--deliveries", "--multiline")
+_ALERTING = ("--threshold", "--run-time")
+_RESULT = ("--rows", "--save-to", "--csv")
+
+# Each command's function and options.
+COMMANDS = {
+    "kpi": (run_kpi, *_FILES, "--output"),
+    "monitor": (run_monitor, *_FILES, "--kpis", "--output", *_ALERTING),
+    "alerts": (run_alerts, "--kpis", "--output", *_ALERTING),
+    "refresh": (run_refresh, *_FILES, "--output", *_ALERTING, "--stop-after-kpis"),
+    "audit": (run_audit, *_FILES, *_RESULT),
+    "import": (run_import, *_FILES, "--data", "--run-time"),
+    "update": (run_update, "table", "--data", "--store"),
+    "backfill": (run_backfill, "--data", "--store", "--first-day", "--last-day"),
+    "stream": (run_stream, "job", "--inbox", "--store", "--every", "--rows"),
+    "query": (run_query, "query", "--data", "--set", *_RESULT),
+    "list": (list_queries,),
+    "describe": (describe_query, "query"),
+    "outdated": (list_outdated, "folder"),
 }
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="dockledger", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
-    for name, function in COMMANDS.items():
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="dockledger", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    for name, (function, *options) in COMMANDS.items():
         command = commands.add_parser(name, help=_summary(function), description=_summary(function))
-        for parameter in list(inspect.signature(function).parameters)[1:]:
-            for part in _RAW_FILES if parameter == "raw_files" else [parameter]:
-                flag, options = _OPTIONS[part]
-                command.add_argument(flag, **options, **({"dest": part} if flag.startswith("-") else {}))
+        command.set_defaults(run=function)
+        for option in options:
+            command.add_argument(option, **OPTIONS[option])
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Cluster settings come from ``spark-submit`` or Spark's configuration files."""
     parser = _parser()
-    arguments = vars(parser.parse_args(argv))
-    function = COMMANDS[arguments.pop("command")]
-    parameters = inspect.signature(function).parameters
-    if "raw_files" in parameters:
-        arguments["raw_files"] = batch.RawFiles(*map(arguments.pop, _RAW_FILES))
-    if "spark" in parameters:
-        arguments["spark"] = build_session()
+    args = parser.parse_args(argv)
     try:
-        function(**arguments)
+        args.run(args)
     except (FileExistsError, FileNotFoundError, ValueError) as error:
         parser.error(str(error))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Collection
 from datetime import date, datetime
 
 from pyspark.sql import Column
@@ -24,8 +23,11 @@ _KNOWN_DATE_LAYOUTS = (ISO_DATE, "yyyy/MM/dd", "dd.MM.yyyy")
 
 def _shape(layout: str, field_pattern: str) -> str:
     """A pattern for whole texts in ``layout``; ``field_pattern`` may refer to a field's name and digits."""
-    fields = _FIELD.sub(lambda field: field_pattern.format(name=field[0], digits=r"\d" * len(field[0])), re.escape(layout))
-    return rf"\A{fields}\z"
+
+    def pattern_of(field: re.Match) -> str:
+        return field_pattern.format(name=field[0], digits=r"\d" * len(field[0]))
+
+    return rf"\A{_FIELD.sub(pattern_of, re.escape(layout))}\z"
 
 
 def _in_iso_order(text: Column, layout: str) -> Column:
@@ -68,7 +70,9 @@ def hours(count: int) -> Column:
 
 def seconds_between(start: Column, end: Column) -> Column:
     """Seconds from ``start`` to ``end``, rounded down."""
-    return F.floor((end - start).cast("decimal(18,6)")).cast("bigint")
+    span = end - start
+    towards_zero = span.cast("bigint")
+    return towards_zero - (towards_zero.cast("interval second") > span).cast("int")
 
 
 def days_between(start: Column, end: Column) -> Column:
@@ -86,12 +90,6 @@ def month_of(timestamp: str) -> Column:
     return F.trunc(day_of(timestamp), "month")
 
 
-def falls_on(timestamp: str, days: Collection[date]) -> Column:
-    """Whether a date or timestamp column is on one of the given days, of which there must be some."""
-    listed = ", ".join(f"DATE '{day}'" for day in sorted(days))
-    return F.expr(f"CAST(`{timestamp}` AS DATE) IN ({listed})")
-
-
 def run_stamp(run_time: datetime | None = None) -> Column:
     """A run's time, by default now, as text that is the same on every row."""
     return F.lit(f"{run_time or datetime.now():%Y-%m-%d %H:%M:%S}")

@@ -7,6 +7,8 @@ from fractions import Fraction
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+WORD_BITS = 64
+
 
 def exact(number: float) -> Fraction:
     """The fraction that a decimal literal stands for: 0.03 is 3/100, not the double nearest to it."""
@@ -39,6 +41,11 @@ def clamp(value: Column, low: float, high: float) -> Column:
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 
 
+def single_bit(place: Column) -> Column:
+    """A 64-bit word in which only the bit at ``place``, from 0 to 63, is set."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), place.cast("int"))
+
+
 def total(value: Column | str) -> Column:
     """A sum that is 0, not null, when there is nothing to add."""
     return F.coalesce(F.sum(value), F.lit(0))

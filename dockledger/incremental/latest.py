@@ -1,38 +1,18 @@
-"""The latest record of every order and delivery, kept between loads. A higher ``seq`` wins whenever it comes.
+"""The order register: each order's latest raw record, upserted load by load. A higher ``seq`` always wins.
 
-A load finds the months that hold its ids from the id and day columns alone, and rewrites only those months.
+An order stays in the month of its first arrival. A load finds the months that hold its ids from two columns,
+and rewrites only those.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from datetime import date
-from functools import partial
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockledger.feeds import DELIVERIES, ORDERS, Feed
-from dockledger.functions.dates import FIRST_YEAR, day_of, falls_on
-from dockledger.operators.dedup import keep_last
-from dockledger.operators.joins import look_up
+from dockledger.feeds import ORDERS
 from dockledger.operators.reshape import union_all
-from dockledger.plans.layers import read_dates, validate
-from dockledger.session import side_by_side
 from dockledger.sources.store import Store, Table
 
-# The filing day of orders without a readable date and of deliveries without a known order. No order has it.
-NO_DAY = date(FIRST_YEAR - 1, 1, 1)
-
-
-def _source_table(feed: Feed) -> Table:
-    """A feed's latest records with their dates read. A delivery is filed under the day of its order."""
-    timestamps = dict.fromkeys(feed.date_layouts, "timestamp_ntz")
-    columns = {**feed.columns, **timestamps, "seq": "bigint", "order_day": "date"}
-    return Table(f"latest_{feed.name}", columns, "order_day")
-
-
-LATEST_ORDERS, LATEST_DELIVERIES = _source_table(ORDERS), _source_table(DELIVERIES)
 ORDER_REGISTER = Table(
     "order_register",
     {**ORDERS.columns, "seq": "bigint", "copies": "bigint", "first_received_at": "timestamp_ntz"},
@@ -40,25 +20,12 @@ ORDER_REGISTER = Table(
 )
 
 
-def _distinct_days(tables: list[DataFrame], day: Column) -> set[date]:
-    """The days that occur in any of the tables; the calendar bounds how many there are."""
-    return {row.day for row in union_all(rows.select(day.alias("day")) for rows in tables).distinct().collect()}
-
-
-def _with_keys_of(stored: DataFrame, load: DataFrame, key: str) -> DataFrame:
-    return stored.join(load.select(key).distinct(), key, "semi")
-
-
-def _filed(records: DataFrame, day: Column) -> DataFrame:
-    return records.withColumn("order_day", F.coalesce(day, F.lit(NO_DAY)))
-
-
 def register_orders(store: Store, orders_load: DataFrame) -> None:
     """Keep each order's latest raw record, valid or not, with its number of copies and its first arrival."""
     load = orders_load.dropna(subset="order_id").withColumn("copies", F.lit(1))
     load = load.withColumnRenamed("received_at", "first_received_at")
-    known = _with_keys_of(store.read(ORDER_REGISTER), load, "order_id")
-    months = _distinct_days([load, known], ORDER_REGISTER.period())
+    known = store.read(ORDER_REGISTER).join(load.select("order_id").distinct(), "order_id", "semi")
+    months = ORDER_REGISTER.periods_in(union_all([known, load]))
     record = F.struct("seq", *[name for name in ORDERS.columns if name != "order_id"])
     merged = (
         union_all([store.read(ORDER_REGISTER, months), load])
@@ -70,35 +37,3 @@ def register_orders(store: Store, orders_load: DataFrame) -> None:
         )
     )
     store.replace_periods(ORDER_REGISTER, merged.select("*", "latest.*"), months)
-
-
-def _touched_days(store: Store, orders: DataFrame, deliveries: DataFrame) -> set[date]:
-    """The old and new days of a load's orders, and the days of its deliveries' old and new orders."""
-    known_orders = _with_keys_of(store.read(LATEST_ORDERS), union_all([orders, deliveries]), "order_id")
-    known_deliveries = _with_keys_of(store.read(LATEST_DELIVERIES), deliveries, "delivery_id")
-    return _distinct_days([orders, known_orders, known_deliveries], F.col("order_day")) - {NO_DAY}
-
-
-def merge_latest(store: Store, orders_load: DataFrame, deliveries_load: DataFrame) -> set[date]:
-    """Merge raw rows into the latest records, and return the order days whose clean rows may have changed."""
-    new_orders = _filed(read_dates(orders_load.dropna(subset=ORDERS.key), ORDERS), day_of("order_date"))
-    new_deliveries = read_dates(deliveries_load.dropna(subset=DELIVERIES.key), DELIVERIES)
-    days = _touched_days(store, new_orders, new_deliveries)
-    months = LATEST_ORDERS.periods_of(days | {NO_DAY})
-    orders = keep_last(union_all([store.read(LATEST_ORDERS, months), new_orders]), [ORDERS.key])
-    deliveries = keep_last(union_all([store.read(LATEST_DELIVERIES, months), new_deliveries]), [DELIVERIES.key])
-
-    def refile_deliveries() -> None:
-        placed = look_up(deliveries.drop("order_day"), orders.select("order_id", "order_day"), "order_id", "delivery_id")
-        store.replace_periods(LATEST_DELIVERIES, _filed(placed, F.col("order_day")), months)
-
-    side_by_side(store.spark, partial(store.replace_periods, LATEST_ORDERS, orders, months), refile_deliveries)
-    return days
-
-
-def valid_on_days(store: Store, days: Collection[date]) -> list[DataFrame]:
-    """The valid orders of some order days, and the valid deliveries that are booked to orders of those days."""
-    return [
-        validate(store.read(table, table.periods_of(days)).where(falls_on("order_day", days)), feed)
-        for table, feed in ((LATEST_ORDERS, ORDERS), (LATEST_DELIVERIES, DELIVERIES))
-    ]

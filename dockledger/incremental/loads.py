@@ -2,7 +2,7 @@
 
 The watermark is the latest arrival time that has been applied. It is committed together with the load's
 changes, so a load counts exactly once however often it is offered. Rows must become visible in order of
-``received_at``, all rows of one arrival time together.
+``received_at``, all rows of one arrival time together. A store has one watermark, so each job needs its own.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from dockledger.functions.dates import month_of, timestamp_literal
 from dockledger.operators.reshape import union_all
+from dockledger.sources.scratch import scratch_scope
 from dockledger.sources.store import Store
 
 
@@ -23,26 +24,28 @@ def received_before(raw: DataFrame, moment: str | None) -> DataFrame:
     return raw.where(F.col("received_at") < timestamp_literal(moment)) if moment else raw
 
 
-def _beyond_watermark(store: Store, raw: DataFrame) -> DataFrame:
-    watermark = store.marks.get("watermark")
-    return raw.where(F.col("received_at") > timestamp_literal(watermark)) if watermark else raw
+def received_between(raw: DataFrame, after: str | None, through: str | None) -> DataFrame:
+    """The raw rows that arrived after one moment and up to and including another; either end may be open."""
+    arrival = F.col("received_at")
+    rows = raw.where(arrival > timestamp_literal(after)) if after else raw
+    return rows.where(arrival <= timestamp_literal(through)) if through else rows
 
 
 def pending_months(store: Store, feeds: Sequence[DataFrame]) -> list[datetime]:
     """The last arrival time of each calendar month that has rows beyond the watermark, in time order."""
-    arrivals = union_all(_beyond_watermark(store, raw).select("received_at") for raw in feeds)
+    arrivals = received_between(union_all(feeds), store.marks.get("watermark"), None)
     months = arrivals.groupBy(month_of("received_at")).agg(F.max("received_at").alias("last"))
     return sorted(month["last"] for month in months.collect())
 
 
 def apply_load(store: Store, feeds: Sequence[DataFrame], through: datetime, merge: Callable[..., None]) -> None:
     """Call ``merge(store, *loads)`` with each feed's rows beyond the watermark and up to ``through``."""
-    if str(through) <= store.marks.get("watermark", ""):
+    watermark = store.marks.get("watermark")
+    if watermark and str(through) <= watermark:
         return
-    loads = [_beyond_watermark(store, raw).where(F.col("received_at") <= timestamp_literal(through)) for raw in feeds]
-    with store.transaction():
-        merge(store, *loads)
+    with scratch_scope(), store.transaction():
         store.marks["watermark"] = str(through)
+        merge(store, *[received_between(raw, watermark, str(through)) for raw in feeds])
 
 
 def catch_up_by_month(store: Store, feeds: Sequence[DataFrame], merge: Callable[..., None]) -> None:

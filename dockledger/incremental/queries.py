@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from dockledger.alerts.volume import volume_drops
 from dockledger.feeds import ORDERS
 from dockledger.incremental import latest, loads, tables
-from dockledger.plans.kpi import clean_row_kpis
+from dockledger.plans.kpi import KPI_COLUMNS, clean_row_kpis
 from dockledger.plans.layers import dated_orders
 from dockledger.sources.scratch import scratch_folder
 from dockledger.sources.store import Store
@@ -38,7 +38,7 @@ def incremental_kpi_refresh(spark: SparkSession, data_dir: str, store_dir: str |
     """The daily KPIs refreshed month by month, with how often and when each day was last restated."""
     store = _open_store(spark, store_dir)
     loads.catch_up_by_month(store, read_feeds(spark, data_dir), tables.merge_into_kpis)
-    return store.read(tables.DAILY_KPI)
+    return store.read(tables.DAILY_KPI).select(*KPI_COLUMNS, *tables.KPI_HISTORY)
 
 
 def clean_change_merge(
@@ -46,7 +46,7 @@ def clean_change_merge(
 ) -> DataFrame:
     """The inserts, updates and deletes that the records from ``stored_before`` on make to the clean table."""
     store, feeds = _open_store(spark, store_dir), read_feeds(spark, data_dir)
-    loads.catch_up_at_once(store, [loads.received_before(raw, stored_before) for raw in feeds], tables.merge_into_clean)
+    loads.catch_up_at_once(store, [loads.received_before(raw, stored_before) for raw in feeds], tables.upsert_clean)
     merges_so_far = store.marks.get("merges", 0)
     loads.catch_up_at_once(store, feeds, tables.merge_into_clean)
     return tables.changes_after(store, merges_so_far).drop("merge_no")

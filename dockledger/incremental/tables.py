@@ -4,59 +4,124 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockledger.feeds import DELIVERIES
-from dockledger.functions.dates import falls_on, month_of
-from dockledger.incremental.latest import merge_latest, valid_on_days
+from dockledger.feeds import DELIVERIES, ORDERS
+from dockledger.functions.dates import day_of
+from dockledger.functions.numbers import total
+from dockledger.incremental.ledger import Touched, post_load, standing
 from dockledger.operators.changes import apply_changes, find_changes
-from dockledger.operators.reshape import union_all
+from dockledger.operators.joins import look_up, too_large_to_broadcast
+from dockledger.operators.reshape import as_rows, union_all
 from dockledger.plans import kpi
-from dockledger.plans.layers import CLEAN_COLUMNS, CLEAN_KEY, clean_table, dated_orders, pair_deliveries, valid_records
-from dockledger.plans.outcomes import total_deliveries
+from dockledger.plans.layers import (
+    CLEAN_COLUMNS,
+    CLEAN_KEY,
+    clean_table,
+    dated_orders,
+    pair_deliveries,
+    valid_records,
+    validate,
+)
+from dockledger.plans.outcomes import delivery_totals
+from dockledger.session import side_by_side
 from dockledger.sources.store import Store, Table
 
 _ALERT_FIGURES = {"current_value": "bigint", "previous_value": "double", "pct_change": "double"}
+_ALERT_HISTORY = {"first_run": "int", "last_run": "int", "state": "string"}
+KPI_HISTORY = {"revisions": "int", "last_changed": "date"}
 
-DAILY_KPI = Table("daily_factory_kpi", {**kpi.KPI_COLUMNS, "revisions": "int", "last_changed": "date"})
+DAILY_KPI = Table("daily_factory_kpi", {**kpi.KPI_COLUMNS, **KPI_HISTORY, **dict.fromkeys(kpi.TALLIES, "bigint")})
 CLEAN = Table("factory_orders_clean", CLEAN_COLUMNS, "order_day", "day")
 CLEAN_CHANGES = Table("clean_changes", {"merge_no": "int", "change": "string", **CLEAN_COLUMNS})
-ALERTS = Table("alert_log", {"date": "date", "first_run": "int", "last_run": "int", "state": "string", **_ALERT_FIGURES})
+ALERTS = Table("alert_log", {"date": "date", **_ALERT_HISTORY, **_ALERT_FIGURES})
+
+
+def _balances(name: str) -> list[Column]:
+    """Aggregates over ledger entries: how many records they stand for before and after the load."""
+    earlier_sign = F.when(~F.col("is_new"), F.col("sign"))
+    return [total(earlier_sign).alias(f"{name}_before"), F.sum("sign").alias(f"{name}_after")]
+
+
+def _tally_corrections(touched: Touched) -> DataFrame:
+    """The ``date`` and tallies of each touched order after the load, with ``sign`` 1, and before it, with -1.
+
+    Deliveries are netted per order and day before any shuffle, so a blanket order costs no more than its days.
+    """
+    orders = (
+        touched.orders.repartition("order_id")
+        .groupBy("order_id", day_of("order_date").alias("date"), day_of("expected_delivery_date").alias("due"))
+        .agg(*_balances("orders"))
+    )
+    deliveries = touched.deliveries.groupBy("order_id", day_of("delivery_date").alias("came")).agg(*_balances("loads"))
+    states = as_rows(
+        {"sign": sign, "stands": F.col(f"orders_{moment}") > 0, "loads": F.col(f"loads_{moment}")}
+        for moment, sign in (("before", -1), ("after", 1))
+    )
+    outcomes = (
+        orders.join(too_large_to_broadcast(deliveries), "order_id", "left")
+        .select("order_id", "date", F.datediff("came", "due").alias("delay"), states)
+        .where("stands")
+        .groupBy("order_id", "date", "sign")
+        .agg(*delivery_totals(F.col("loads"), F.col("delay")))
+    )
+    return kpi.as_tallies(outcomes)
 
 
 def merge_into_kpis(store: Store, orders_load: DataFrame, deliveries_load: DataFrame) -> None:
     """Restate the order days that a load touches; a day that has lost its last valid order is deleted.
 
-    A day that is new, or whose rounded KPIs differ, gains a revision, dated with the load's month of arrival.
+    A day keeps the tallies behind its KPIs, so only its touched orders are recomputed. A day that is new, or
+    whose rounded KPIs differ, gains a revision, dated with the month of the store's watermark if it has one.
     """
-    days = merge_latest(store, orders_load, deliveries_load)
-    if not days:
-        return
-    stored, measures = store.read(DAILY_KPI), F.struct(*kpi.KPI_MEASURES)
-    load_month = union_all([orders_load, deliveries_load]).agg(F.max(month_of("received_at"))).scalar()
-    changed = ~F.col("before").eqNullSafe(measures)
+    corrections = _tally_corrections(post_load(store, orders_load, deliveries_load))
+    measures = F.struct(*kpi.KPI_MEASURES)
+    stored = store.read(DAILY_KPI).withColumns({"sign": F.lit(1), "published": measures})
+    days = (
+        union_all([stored, corrections])
+        .groupBy("date")
+        .agg(
+            *[F.sum(F.col("sign") * F.col(name)).alias(name) for name in kpi.TALLIES],
+            *[F.max(name).alias(name) for name in ("published", *KPI_HISTORY)],
+        )
+    )
+    load_month = F.trunc(F.lit(store.marks.get("watermark")).cast("date"), "month")
+    changed = ~F.col("published").eqNullSafe(measures)
     history = {
         "revisions": F.coalesce("revisions", F.lit(0)) + changed.cast("int"),
         "last_changed": F.when(changed, load_month).otherwise(F.col("last_changed")),
     }
-    restated = (
-        kpi.daily(total_deliveries(*valid_on_days(store, days)))
-        .join(stored.select("date", measures.alias("before"), *history), "date", "left")
-        .withColumns(history)
-        .drop("before")
+    store.replace(DAILY_KPI, days.where(F.col("orders") > 0).select("*", *kpi.tally_kpis()).withColumns(history))
+
+
+def _clean_rows_and_days(store: Store, touched: Touched) -> tuple[DataFrame, set[date]]:
+    """The clean rows that the touched orders have now, and every order day that they have or have had."""
+    orders = validate(standing(touched.orders, ORDERS), ORDERS)
+    deliveries = validate(standing(touched.deliveries, DELIVERIES), DELIVERIES)
+    rows, days = side_by_side(
+        store.spark,
+        lambda: pair_deliveries(orders, deliveries),
+        lambda: CLEAN.periods_in(touched.orders.withColumn("order_day", day_of("order_date"))),
     )
-    store.replace(DAILY_KPI, stored.where(~falls_on("date", days)).unionByName(restated))
+    return rows, days
+
+
+def upsert_clean(store: Store, orders_load: DataFrame, deliveries_load: DataFrame) -> None:
+    """Replace the clean rows of the orders that a load touches, and leave the files of all other days untouched."""
+    touched = post_load(store, orders_load, deliveries_load)
+    rows, days = _clean_rows_and_days(store, touched)
+    others = look_up(store.read(CLEAN, days), touched.order_ids, "order_id", "delivery_id", "anti")
+    store.replace_periods(CLEAN, others.unionByName(rows), days)
 
 
 def merge_into_clean(store: Store, orders_load: DataFrame, deliveries_load: DataFrame) -> None:
-    """Merge a load into the clean table, and log its inserts, updates and deletes under the next ``merge_no``."""
-    days = merge_latest(store, orders_load, deliveries_load)
-    if not days:
-        return
-    merge_no = store.marks["merges"] = store.marks.get("merges", 0) + 1
+    """As ``upsert_clean``, but row by row: the inserts, updates and deletes are logged under the next ``merge_no``."""
+    touched = post_load(store, orders_load, deliveries_load)
+    rows, days = _clean_rows_and_days(store, touched)
     stored = store.read(CLEAN, days)
-    changes = find_changes(stored, pair_deliveries(*valid_on_days(store, days)), CLEAN_KEY)
+    changes = find_changes(look_up(stored, touched.order_ids, "order_id", "delivery_id", "semi"), rows, CLEAN_KEY)
+    merge_no = store.marks["merges"] = store.marks.get("merges", 0) + 1
     logged = store.append(CLEAN_CHANGES, changes.withColumn("merge_no", F.lit(merge_no)))
     store.replace_periods(CLEAN, apply_changes(stored, logged, CLEAN_KEY), days)
 
@@ -72,7 +137,9 @@ def rebuild_clean(store: Store, orders_raw: DataFrame, deliveries_raw: DataFrame
         store.replace(CLEAN, clean_table(orders_raw, deliveries_raw))
 
 
-def backfill_clean(store: Store, orders_raw: DataFrame, deliveries_raw: DataFrame, first_day: date, last_day: date) -> None:
+def backfill_clean(
+    store: Store, orders_raw: DataFrame, deliveries_raw: DataFrame, first_day: date, last_day: date
+) -> None:
     """Rebuild a range of order days, both ends included, and leave the files of all other days untouched.
 
     Days are selected after deduplication, since an amendment may move an order into or out of the range.

@@ -1,4 +1,4 @@
-"""The KPI job, the monitoring job, the alert job, and the restartable refresh that runs them in order."""
+"""Jobs over raw CSV files: KPIs, monitoring, alerts, a restartable refresh of all of them, and the import."""
 
 from __future__ import annotations
 
@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from dockledger.alerts.volume import DROP_THRESHOLD, as_alert_log, compare_with_previous, keep_drops
 from dockledger.feeds import FEEDS, Feed
+from dockledger.functions.dates import timestamp_literal
 from dockledger.jobs.outputs import ALERT_LOG, CLEAN_TABLE, KPI_TABLE, QUALITY_REPORT, Run
+from dockledger.operators.ordered import running_count, scan_in_order
 from dockledger.plans.kpi import KPI_COLUMNS, daily_from_clean
 from dockledger.plans.layers import clean_table
 from dockledger.quality.checks import quality_report, report_order
@@ -19,6 +21,8 @@ from dockledger.session import side_by_side
 from dockledger.sources.csv_lines import CsvLines, lines_from_files
 from dockledger.sources.csv_records import RECORD_ORDER, accepted, as_raw_feed, ingest, parse_records, read_ingested
 from dockledger.sources.csv_tables import write_csv, write_report
+from dockledger.sources.files import SharedPath
+from dockledger.sources.tables import feed_path, read_feed
 from dockledger.sources.versions import Versions
 
 
@@ -136,3 +140,19 @@ def run_full_refresh(
     kpi_path = _publish_kpis(run, feeds)
     if not stop_after_kpis:
         _monitor(run, feeds, read_saved_kpis(spark, kpi_path), threshold, run_time)
+
+
+def run_import_job(spark: SparkSession, raw_files: RawFiles, data_dir: str, run_time: datetime | None = None) -> None:
+    """Append the records of raw CSV files to the feed tables of a data folder, which the queries read.
+
+    They are numbered after the records already there and count as received at ``run_time``, so files that are
+    imported twice look like resends. Malformed lines are set aside as in the KPI job.
+    """
+    received_at = timestamp_literal(run_time or datetime.now().replace(microsecond=0))
+    for feed, records in zip(FEEDS, _ingest_feeds(Run(spark, data_dir), raw_files)):
+        path, last_seq = feed_path(data_dir, feed), 0
+        if SharedPath(spark, path).exists():
+            last_seq = read_feed(spark, data_dir, feed).agg(F.max("seq")).first()[0] or 0
+        numbered = scan_in_order(records, [], ["seq"], position=running_count())
+        loaded = numbered.withColumns({"seq": F.col("position") + last_seq, "received_at": received_at})
+        loaded.select(*feed.stored_columns).write.mode("append").parquet(path)

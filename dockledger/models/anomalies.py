@@ -8,6 +8,7 @@ small lot, say. An undelivered order is judged on its order traits alone.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from dockledger.functions.dates import day_of
 from dockledger.models.features import log_quantity, summable, with_group_totals
+from dockledger.session import side_by_side
 from dockledger.sources.scratch import materialize
 
 ORDER_TRAITS = ("lot_size", "promised_time", "supplier_choice")
@@ -42,31 +44,40 @@ def _traits(outcomes: DataFrame) -> DataFrame:
         "supplier_choice": F.when(F.col("supplier_id").isNotNull(), rarity).otherwise(0.0),
         "lead_time": F.col("lead") - usual["promise"],
     }
-    return with_group_totals(orders, ["material_id", "source"], evidence).withColumns(traits).select("order_id", *ALL_TRAITS)
+    in_context = with_group_totals(orders, ["material_id", "source"], evidence)
+    return in_context.withColumns(traits).select("order_id", *ALL_TRAITS)
 
 
-def _contributions(traits: DataFrame, names: Sequence[str]) -> list[Column]:
-    """Each trait's part of the squared Mahalanobis distance, fitted to the orders that have all of them."""
-    moments = traits.dropna(subset=list(names)).agg(
-        F.array(*map(F.avg, names)), F.array(*[F.covar_pop(one, other) for one in names for other in names])
-    )
-    means, covariances = (np.nan_to_num(np.array(values, dtype=float)).round(8) for values in moments.first())
-    precision = np.linalg.inv(covariances.reshape(len(names), -1) + VARIANCE_FLOOR * np.eye(len(names)))
+def _fit(traits: DataFrame, names: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The means of some traits and the inverse of their covariances, among the orders that have all of them."""
+    rows, columns = np.triu_indices(len(names))
+    pairs = [F.covar_pop(names[row], names[column]) for row, column in zip(rows, columns)]
+    moments = traits.dropna(subset=list(names)).agg(F.array(*map(F.avg, names)), F.array(*pairs)).first()
+    means, upper_half = (np.nan_to_num(np.array(values, dtype=float)).round(8) for values in moments)
+    covariances = np.empty((len(names), len(names)))
+    covariances[rows, columns] = covariances[columns, rows] = upper_half
+    return means, np.linalg.inv(covariances + VARIANCE_FLOOR * np.eye(len(names)))
+
+
+def _contributions(traits: DataFrame, names: Sequence[str]) -> Column:
+    """Each trait's part of an order's squared Mahalanobis distance."""
+    means, precision = _fit(traits, names)
     offsets = [F.col(name) - mean for name, mean in zip(names, means.tolist())]
-    return [
-        offset * sum(weight * other for weight, other in zip(weights, offsets))
-        for offset, weights in zip(offsets, precision.tolist())
-    ]
+    weighted = [sum(weight * offset for weight, offset in zip(weights, offsets)) for weights in precision.tolist()]
+    return F.array(*[offset * pull for offset, pull in zip(offsets, weighted)])
 
 
 def score_anomalies(outcomes: DataFrame) -> DataFrame:
     """Each order's ``anomaly_score``, about 1 for a typical one, and the ``main_factor`` behind it."""
     traits = materialize(_traits(outcomes))
-    undelivered, delivered = (F.array(*_contributions(traits, names)) for names in (ORDER_TRAITS, ALL_TRAITS))
+    undelivered, delivered = side_by_side(
+        traits.sparkSession, *[partial(_contributions, traits, names) for names in (ORDER_TRAITS, ALL_TRAITS)]
+    )
     parts = F.col("parts")
     mean_part = F.aggregate(parts, F.lit(0.0), lambda so_far, part: so_far + part) / F.array_size(parts)
+    largest_part = F.array_position(parts, F.array_max(parts)).cast("int")
     return traits.withColumn("parts", F.when(F.col("loads").isNull(), undelivered).otherwise(delivered)).select(
         "order_id",
         F.round(F.sqrt(F.abs(mean_part)), 6).alias("anomaly_score"),
-        F.element_at(F.lit(list(ALL_TRAITS)), F.array_position(parts, F.array_max(parts)).cast("int")).alias("main_factor"),
+        F.element_at(F.lit(list(ALL_TRAITS)), largest_part).alias("main_factor"),
     )

@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dockledger.functions.numbers import WORD_BITS, single_bit
 from dockledger.operators.joins import look_up
 
 # With these, about 0.4% of absent keys pass for present.
@@ -24,9 +25,8 @@ def _word(key: str, word_count: int) -> Column:
 def _mask(key: str) -> Column:
     """A key's bits. Each takes its place from six bits of a second hash."""
     places = F.xxhash64(F.lit("mask"), key)
-    one = F.lit(1).cast("bigint")
-    shifts = [F.shiftright(places, 6 * number).bitwiseAND(63).cast("int") for number in range(BITS_PER_KEY)]
-    return reduce(lambda mask, bit: mask.bitwiseOR(bit), [F.call_function("shiftleft", one, shift) for shift in shifts])
+    bits = [single_bit(F.shiftright(places, 6 * number).bitwiseAND(WORD_BITS - 1)) for number in range(BITS_PER_KEY)]
+    return reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)
 
 
 def build_filter(rows: DataFrame, key: str) -> DataFrame:

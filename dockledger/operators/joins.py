@@ -12,10 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockledger.session import work_units
+from dockledger.session import shuffle_partitions, work_units
 
-# A key is hot if it would put at least this many rows on each salt.
-HOT_ROWS_PER_SALT = 8
+# A key is hot if it alone would fill this much of an average task, and would put this many rows on each salt.
+HOT_SHARE_OF_TASK, HOT_ROWS_PER_SALT = 0.5, 8
 # Any key beyond the hottest thousand holds under a thousandth of the rows, and is joined unsalted.
 MAX_HOT_KEYS = 1000
 
@@ -29,14 +29,22 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def too_large_to_broadcast(table: DataFrame) -> DataFrame:
+    """Mark a join side that grows with the feeds. Spark judges by compressed file size, which hides millions of ids."""
+    return table.hint("merge")
+
+
 def salt_of(spark: SparkSession, row_id: str) -> Column:
     """A number from 0 that deals rows out evenly over all tasks, and is the same when a task is retried."""
     return F.pmod(F.xxhash64(row_id), F.lit(work_units(spark))).cast("int")
 
 
 def _hot_keys(sample: DataFrame, key: str) -> list:
-    counts = sample.groupBy(key).agg(F.count("*").alias("_rows")).where(F.col("_rows") >= HOT_ROWS_PER_SALT)
-    return [row[key] for row in counts.orderBy(F.desc("_rows")).limit(MAX_HOT_KEYS).collect()]
+    counts = sample.rollup(key).agg(F.grouping(key).alias("is_total"), F.count("*").alias("sampled"))
+    frequent = counts.where(F.col("sampled") >= HOT_ROWS_PER_SALT).orderBy(F.desc("is_total"), F.desc("sampled"))
+    largest = frequent.limit(1 + MAX_HOT_KEYS).collect()
+    rows_per_task = sum(row.sampled for row in largest if row.is_total) / shuffle_partitions(sample.sparkSession)
+    return [row[key] for row in largest if not row.is_total and row.sampled >= HOT_SHARE_OF_TASK * rows_per_task]
 
 
 def _is_one_of(key: str, values: list) -> Column:

@@ -149,16 +149,23 @@ def _choose_cuts(sample: DataFrame) -> list[Row]:
     return [cut for cut in cuts if cuts_per_group[cut.group] > 1]
 
 
-def _cuts_passed(position: Column, cuts: list[Row], position_type: DataType) -> Column:
-    """The number of cuts at or before a position, by binary search in one array constant."""
-    listed = F.lit(f"[{','.join(cut.position for cut in cuts)}]")
-    positions = F.sort_array(F.from_json(listed, ArrayType(position_type)))
-    steps = [1 << power for power in reversed(range(len(cuts).bit_length()))]
+def _search_tree(cuts: list[Row], position_type: DataType) -> list[Column]:
+    """The cuts as the levels of a binary search tree, from the root down. Each level is an array constant."""
+    strides = [1 << power for power in reversed(range(len(cuts).bit_length()))]
+    levels = [",".join(cut.position for cut in cuts[stride - 1 :: 2 * stride]) for stride in strides]
+    return [F.from_json(F.lit(f"[{level}]"), ArrayType(position_type)) for level in levels]
 
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(positions, passed + step - 1) <= position, passed + step).otherwise(passed)
 
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
+def _with_slice(df: DataFrame, position: Column, tree: list[Column]) -> DataFrame:
+    """Rows with the number of cuts at or before their position; 0 if that is null.
+
+    Each level of the tree is a projection of its own, which keeps the search in generated code.
+    """
+    df = df.withColumns({"_position": position, _SLICE: F.lit(0)})
+    for level in tree:
+        goes_right = F.when(F.get(level, _SLICE) <= F.col("_position"), 1).otherwise(0)
+        df = df.withColumn(_SLICE, 2 * F.col(_SLICE) + goes_right)
+    return df.drop("_position")
 
 
 class SlicedWindow:
@@ -174,15 +181,15 @@ class SlicedWindow:
         sample = like.select(position.alias("position"), group.alias("group")).sample(_sample_fraction(like), seed=0)
         cuts = _choose_cuts(sample)
         self._is_cut = group.isin(sorted({cut.group for cut in cuts}))
-        self._slice = _cuts_passed(position, cuts, sample.schema["position"].dataType) if cuts else None
+        self._position = F.when(self._is_cut, position)
+        self._tree = _search_tree(cuts, sample.schema["position"].dataType)
 
     def add(self, df: DataFrame, **measures: Measure) -> DataFrame:
         """``df`` with one more column per measure. If no group is large, this is a plain window."""
-        if self._slice is None:
+        if not self._tree:
             window = Window.partitionBy(*self._keys).orderBy(*self._order)
             return df.withColumns({name: measure.unsliced(window) for name, measure in measures.items()})
-        sliced = df.withColumn(_SLICE, F.when(self._is_cut, self._slice).otherwise(0))
-        return _apply(sliced, self._is_cut, self._keys, self._order, measures)
+        return _apply(_with_slice(df, self._position, self._tree), self._is_cut, self._keys, self._order, measures)
 
 
 def scan_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure) -> DataFrame:

@@ -31,16 +31,9 @@ def append_in_order(feeds: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> Dat
 
     ``feeds`` maps each ``origin`` to its rows and the columns that order them, which are dropped.
     """
-    stacked = union_all(
-        rows.withColumns({"origin": F.lit(origin), "_feed_no": F.lit(number)})
-        for number, (origin, (rows, _)) in enumerate(feeds.items())
-    )
-    keyed = stacked.withColumns(
-        {
-            f"_order_{number}": F.when(F.col("_feed_no") == number, F.struct(*order))
-            for number, (_, order) in enumerate(feeds.values())
-        }
-    )
-    order = ["_feed_no", *[f"_order_{number}" for number in range(len(feeds))]]
-    own_orders = {name for _, names in feeds.values() for name in names}
-    return scan_in_order(keyed.drop(*own_orders), [], order, position=running_count()).drop(*order)
+    numbered, rows_before = [], 0
+    for origin, (rows, order) in feeds.items():
+        placed = scan_in_order(rows, [], order, position=running_count()).drop(*order)
+        numbered.append(placed.withColumns({"origin": F.lit(origin), "position": F.col("position") + rows_before}))
+        rows_before += rows.count()
+    return union_all(numbered)

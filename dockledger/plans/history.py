@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from dockledger.feeds import DELIVERIES, DIMENSIONS, ORDERS, Feed
 from dockledger.functions.dates import day_of
-from dockledger.functions.numbers import total
 from dockledger.operators import ordered
 from dockledger.operators.dedup import keep_last
+from dockledger.operators.joins import too_large_to_broadcast
 from dockledger.operators.reshape import union_all
 from dockledger.plans.kpi import kpis_from_tallies, tally
-from dockledger.plans.layers import is_on_time, is_valid, read_dates, standardize_status, valid_records
+from dockledger.plans.layers import is_valid, read_dates, standardize_status, valid_records
+from dockledger.plans.outcomes import delivery_totals
 from dockledger.sources.scratch import materialize
 
 VERSIONED_COLUMNS = (*DIMENSIONS, "order_date", "expected_delivery_date", "quantity", "status")
@@ -117,12 +118,8 @@ def kpis_as_known(orders_raw: DataFrame, deliveries_raw: DataFrame, ages: Sequen
     )
     loads, delay = F.when(_holds_at_start_of(cut_off), F.col("loads")), F.datediff("delivery_day", "due")
     outcomes = (
-        orders.join(deliveries, "order_id", "left")
+        orders.join(too_large_to_broadcast(deliveries), "order_id", "left")
         .groupBy("order_id", "date", "age_days")
-        .agg(
-            total(loads).alias("deliveries"),
-            total(F.when(is_on_time(delay), loads)).alias("on_time_deliveries"),
-            total(delay * loads).alias("delay_days"),
-        )
+        .agg(*delivery_totals(loads, delay))
     )
     return kpis_from_tallies(tally(outcomes, "date", "age_days"))

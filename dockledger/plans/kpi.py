@@ -22,15 +22,14 @@ KPI_COLUMNS = {"date": "date", **KPI_MEASURES}
 TALLIES = ("orders", "clean_rows", "deliveries", "on_time_deliveries", "delay_days")
 
 
+def as_tallies(outcomes: DataFrame) -> DataFrame:
+    """Order outcomes with all the tallies of a single order. An undelivered order is one clean row."""
+    return outcomes.withColumns({"orders": F.lit(1), "clean_rows": F.greatest("deliveries", F.lit(1))})
+
+
 def tally(outcomes: DataFrame, *keys: Column | str) -> DataFrame:
-    """The tallies of order outcomes per group. An undelivered order is one clean row."""
-    return outcomes.groupBy(*keys).agg(
-        F.count("*").alias("orders"),
-        F.sum(F.greatest("deliveries", F.lit(1))).alias("clean_rows"),
-        F.sum("deliveries").alias("deliveries"),
-        F.sum("on_time_deliveries").alias("on_time_deliveries"),
-        F.sum("delay_days").alias("delay_days"),
-    )
+    """The tallies of order outcomes per group."""
+    return as_tallies(outcomes).groupBy(*keys).agg(*[F.sum(name).alias(name) for name in TALLIES])
 
 
 def _rounded_means(on_time_rate: Column, mean_delay: Column) -> list[Column]:
@@ -40,14 +39,18 @@ def _rounded_means(on_time_rate: Column, mean_delay: Column) -> list[Column]:
     ]
 
 
-def kpis_from_tallies(tallies: DataFrame) -> DataFrame:
-    """Replace the tallies by the four KPIs. The rate covers undelivered orders too; the delay does not."""
-    return tallies.select(
-        *[name for name in tallies.columns if name not in TALLIES],
+def tally_kpis() -> list[Column]:
+    """The four KPIs of a row of tallies. The rate covers undelivered orders too; the delay does not."""
+    return [
         F.col("orders").alias("total_orders"),
         F.col("deliveries").alias("total_deliveries"),
         *_rounded_means(F.try_divide("on_time_deliveries", "clean_rows"), F.try_divide("delay_days", "deliveries")),
-    )
+    ]
+
+
+def kpis_from_tallies(tallies: DataFrame) -> DataFrame:
+    """Replace the tallies by the four KPIs."""
+    return tallies.select(*[name for name in tallies.columns if name not in TALLIES], *tally_kpis())
 
 
 def clean_row_kpis() -> list[Column]:

@@ -12,7 +12,7 @@ from dockledger.feeds import DELIVERIES, ORDERS, Feed
 from dockledger.functions.dates import day_of, days_between, parse_timestamp
 from dockledger.functions.labels import standard_label
 from dockledger.operators.dedup import keep_last
-from dockledger.operators.joins import attach_children
+from dockledger.operators.joins import attach_children, too_large_to_broadcast
 
 CLEAN_KEY = ("order_id", "delivery_id")
 CLEAN_COLUMNS = {
@@ -93,7 +93,7 @@ def is_on_time(delay_days: Column) -> Column:
 def pair_deliveries(orders: DataFrame, deliveries: DataFrame, how: str = "left") -> DataFrame:
     """The clean rows of valid orders and valid deliveries; ``inner`` leaves out undelivered orders."""
     pairs = attach_children(
-        orders.select(*ORDERS.columns).withColumnRenamed("updated_at", "updated_at_order"),
+        too_large_to_broadcast(orders).select(*ORDERS.columns).withColumnRenamed("updated_at", "updated_at_order"),
         deliveries.select(*DELIVERIES.columns).withColumnRenamed("updated_at", "updated_at_delivery"),
         key="order_id",
         child_id="delivery_id",

@@ -6,17 +6,27 @@ Spark combines before the shuffle, where the clean table would need distinct cou
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockledger.feeds import DELIVERIES, DIMENSIONS, ORDERS
 from dockledger.functions.dates import day_of
 from dockledger.functions.numbers import total
+from dockledger.operators.joins import too_large_to_broadcast
 from dockledger.plans.layers import is_on_time, valid_records
 
 _ORDER_COLUMNS = (*DIMENSIONS, "order_date", "expected_delivery_date", "quantity")
 
 
+def delivery_totals(loads: Column, delay: Column) -> list[Column]:
+    """The aggregates that the KPIs need of an order, from rows that each stand for ``loads`` with one ``delay``."""
+    return [
+        total(loads).alias("deliveries"),
+        total(F.when(is_on_time(delay), loads)).alias("on_time_deliveries"),
+        total(delay * loads).alias("delay_days"),
+    ]
+
+
 def total_deliveries(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The outcomes of valid orders, given the valid deliveries.
 
@@ -32,13 +42,11 @@ def total_deliveries(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
     )
     delay = F.datediff("delivery_day", day_of("expected_delivery_date"))
     return (
-        orders.join(per_day, "order_id", "left")
+        orders.join(too_large_to_broadcast(per_day), "order_id", "left")
         .groupBy("order_id")
         .agg(
             *[F.any_value(name).alias(name) for name in _ORDER_COLUMNS],
-            total("loads").alias("deliveries"),
-            total(F.when(is_on_time(delay), F.col("loads"))).alias("on_time_deliveries"),
-            total(delay * F.col("loads")).alias("delay_days"),
+            *delivery_totals(F.col("loads"), delay),
             total("units").alias("delivered_quantity"),
             total(F.when(is_on_time(delay), F.col("units"))).alias("on_time_quantity"),
             F.min("earliest").alias("first_delivery"),

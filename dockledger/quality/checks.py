@@ -12,7 +12,7 @@ from dockledger.feeds import DELIVERIES, ORDERS
 from dockledger.functions.dates import day_of, run_stamp
 from dockledger.functions.labels import mapped
 from dockledger.functions.numbers import total
-from dockledger.operators.joins import look_up
+from dockledger.operators.joins import look_up, too_large_to_broadcast
 from dockledger.operators.reshape import as_rows, union_all
 
 DUPLICATE_ORDERS = "duplicate_order_id_check"
@@ -78,7 +78,9 @@ def failures(counts: Mapping[str, Column]) -> dict[str, Column]:
 
 def results_from_totals(totals: DataFrame) -> DataFrame:
     """Turn one row with a count per check into one row per check, passed or failed."""
-    rows = as_rows({"check_name": name, "table_name": table, "failed_count": F.col(name)} for name, table in CHECKS.items())
+    rows = as_rows(
+        {"check_name": name, "table_name": table, "failed_count": F.col(name)} for name, table in CHECKS.items()
+    )
     return totals.select(rows).withColumn("status", _status())
 
 
@@ -96,7 +98,8 @@ def quality_report(orders_raw: DataFrame, deliveries_raw: DataFrame, run_time: d
 
 def orphan_deliveries(orders_raw: DataFrame, deliveries_raw: DataFrame) -> DataFrame:
     """The raw delivery rows whose order id is in no raw order row."""
-    return look_up(deliveries_raw, orders_raw.select("order_id").distinct(), "order_id", "seq", "anti")
+    known_ids = too_large_to_broadcast(orders_raw.select("order_id").distinct())
+    return look_up(deliveries_raw, known_ids, "order_id", "seq", "anti")
 
 
 def _judged_rows(orders_raw: DataFrame, deliveries_raw: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dockledger.feeds import DIMENSIONS, ORDERS
 from dockledger.functions.dates import seconds_between
+from dockledger.operators.joins import look_up
 from dockledger.operators.ordered import previous, scan_in_order
 from dockledger.plans.layers import read_date
 from dockledger.sources.scratch import materialize
@@ -18,21 +19,25 @@ def _varies(column: str) -> Column:
 
 
 def conflicting_copies(orders_raw: DataFrame) -> DataFrame:
-    """Per order sent more than once: its copies, its distinct versions and the columns in which they differ."""
-    values = [name for name in ORDERS.columns if name != "order_id"]
+    """Per order sent more than once: its copies, its distinct versions and the columns in which they differ.
+
+    Repeated orders are found from the ids alone, so that only their records are compared column by column.
+    """
+    named = orders_raw.where(F.col("order_id").isNotNull())
+    repeated = named.groupBy("order_id").count().where(F.col("count") > 1)
     versions = (
-        orders_raw.where(F.col("order_id").isNotNull())
+        look_up(named, repeated, "order_id", "seq", "semi")
         .groupBy(*ORDERS.columns)
         .agg(F.count("*").alias("copies"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"))
     )
-    orders = versions.groupBy("order_id").agg(
+    differing = [F.when(_varies(name), name) for name in ORDERS.columns if name != "order_id"]
+    return versions.groupBy("order_id").agg(
         F.sum("copies").alias("copies"),
         F.count("*").alias("versions"),
         F.min("first_seq").alias("first_seq"),
         F.max("last_seq").alias("last_seq"),
-        F.concat_ws(",", *[F.when(_varies(name), name) for name in values]).alias("differing_columns"),
+        F.concat_ws(",", *differing).alias("differing_columns"),
     )
-    return orders.where(F.col("copies") > 1)
 
 
 def stale_overwrites(orders_raw: DataFrame) -> DataFrame:

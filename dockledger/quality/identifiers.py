@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from dockledger.functions.labels import loose_id
 from dockledger.operators.components import connected_components
-from dockledger.operators.joins import look_up
-from dockledger.operators.ordered import SlicedWindow, previous
+from dockledger.operators.gaps import missing_runs
+from dockledger.operators.joins import look_up, too_large_to_broadcast
 from dockledger.quality.checks import orphan_deliveries
 from dockledger.sources.scratch import materialize
 
-_ORDER_NUMBER = r"\APO([0-9]{1,18})\z"
+# A regular order id is this and a running number.
+ORDER_PREFIX = "PO"
 
 
 def orphan_repairs(orders_raw: DataFrame, deliveries_raw: DataFrame) -> DataFrame:
@@ -25,7 +26,7 @@ def orphan_repairs(orders_raw: DataFrame, deliveries_raw: DataFrame) -> DataFram
         .agg(F.count_distinct("order_id").alias("candidates"), F.min("order_id").alias("candidate"))
         .where(F.col("loose_id") != "")
     )
-    return look_up(orphans, lookalikes, "loose_id", "seq").select(
+    return look_up(orphans, too_large_to_broadcast(lookalikes), "loose_id", "seq").select(
         *named.columns,
         F.coalesce("candidates", F.lit(0)).alias("candidates"),
         F.when(F.col("candidates") == 1, F.col("candidate")).alias("suggested_order_id"),
@@ -34,18 +35,8 @@ def orphan_repairs(orders_raw: DataFrame, deliveries_raw: DataFrame) -> DataFram
 
 def number_gaps(orders_raw: DataFrame) -> DataFrame:
     """Each run of absent order numbers between the lowest and the highest that arrived."""
-    number = F.regexp_extract("order_id", _ORDER_NUMBER, 1).try_cast("bigint")
-    numbers = orders_raw.where(F.col("order_id").rlike(_ORDER_NUMBER)).select(number.alias("number"))
-    return (
-        SlicedWindow(numbers, [], ["number"])
-        .add(numbers.distinct(), before=previous(F.col("number")))
-        .select(
-            (F.col("before") + 1).alias("gap_start"),
-            (F.col("number") - 1).alias("gap_end"),
-            (F.col("number") - F.col("before") - 1).alias("missing"),
-        )
-        .where(F.col("missing") > 0)
-    )
+    numbered = orders_raw.where(F.col("order_id").rlike(rf"\A{ORDER_PREFIX}[0-9]{{1,18}}\z"))
+    return missing_runs(numbered, F.substr("order_id", F.lit(len(ORDER_PREFIX) + 1)).try_cast("bigint"))
 
 
 def linked_orders(deliveries_raw: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dockledger.feeds import DELIVERIES, FEEDS, ORDERS, Feed
 from dockledger.functions.numbers import total
-from dockledger.operators.joins import look_up
+from dockledger.operators.joins import look_up, too_large_to_broadcast
 from dockledger.operators.reshape import as_rows, union_all
 from dockledger.plans.layers import has_positive_quantity, has_required_fields, is_valid, read_date, read_dates
 
@@ -60,7 +60,8 @@ def rejected_orders(orders_raw: DataFrame) -> DataFrame:
 
 def rejected_deliveries(orders_raw: DataFrame, deliveries_raw: DataFrame) -> DataFrame:
     """Every raw delivery row that doesn't reach the clean table, with the first ``reason`` that applies."""
-    orders = read_dates(orders_raw, ORDERS).groupBy("order_id").agg(F.max_by(is_valid(ORDERS), "seq").alias("order_kept"))
+    order_kept = F.max_by(is_valid(ORDERS), "seq").alias("order_kept")
+    orders = too_large_to_broadcast(read_dates(orders_raw, ORDERS).groupBy("order_id").agg(order_kept))
     faults = {
         **_common_faults(DELIVERIES),
         "MISSING_ORDER_ID": F.col("order_id").isNull(),

@@ -7,12 +7,14 @@ power of two), and the classes that were common are allowed. Everything derives
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from string import ascii_letters, digits
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockledger.feeds import Feed
 from dockledger.functions.dates import timestamp_literal
-from dockledger.functions.labels import tidy_label
+from dockledger.functions.labels import mapped, tidy_label
 from dockledger.functions.numbers import total
 from dockledger.operators.reshape import as_rows, union_all
 from dockledger.sources.scratch import materialize
@@ -24,62 +26,91 @@ COMMON_SHARE, COMMON_ROWS = 0.005, 5
 # New records break a rule more often than past ones if the difference exceeds this many standard errors.
 WORSENED_SIGMAS = 4
 
+# How each type of rule is worded; what it allows follows.
+WORDING = {
+    "required": "not null",
+    "key": "no value twice",
+    "format": "looks like ",
+    "vocabulary": "stripped and lowered, one of ",
+    "range": "between ",
+}
+
+_RULE = ["column_name", "rule_type"]
+
 
 def _value_counts(raw: DataFrame, feed: Feed, new_from: str) -> DataFrame:
+    """Per column and ``value``, as text: its ``past`` rows and its ``new`` rows."""
     is_new = F.col("received_at") >= timestamp_literal(new_from)
     cells = as_rows({"column_name": name, "value": F.col(name).cast("string")} for name in feed.columns)
     values = raw.select("received_at", cells).groupBy("column_name", "value")
     return values.agg(F.count_if(~is_new).alias("past"), F.count_if(is_new).alias("new"))
 
 
-def _tally(counts: DataFrame, rule_type: str, rule: Column, broken_past: Column, broken_new: Column) -> DataFrame:
-    """Per column: the wording of a rule, the rows that it applies to and the rows that break it."""
-    return counts.groupBy("column_name", F.lit(rule_type).alias("rule_type")).agg(
-        rule.alias("rule"),
-        F.sum("past").alias("past_rows"),
-        total(broken_past).alias("past_violations"),
-        F.sum("new").alias("new_rows"),
-        total(broken_new).alias("new_violations"),
-        F.min(F.when(broken_new > 0, F.col("value"))).alias("example"),
-    )
+def _judged(counts: DataFrame, rule_type: Column | str, is_broken: Column, allowed: Column | None = None) -> DataFrame:
+    """Counts with how many of their rows break a rule, and what they add to the list of what it ``allowed``."""
+    broken = {f"{age}_violations": F.when(is_broken, F.col(age)) for age in ("past", "new")}
+    return counts.withColumns({"rule_type": F.lit(rule_type), "allowed": F.lit(allowed).cast("string"), **broken})
 
 
-def _tally_where(counts: DataFrame, rule_type: str, rule: Column, is_broken: Column) -> DataFrame:
-    return _tally(counts, rule_type, rule, F.when(is_broken, F.col("past")), F.when(is_broken, F.col("new")))
+def _judge_keys(counts: DataFrame) -> DataFrame:
+    """Every row of a value but its first breaks the rule."""
+    surplus_past = F.greatest(F.col("past") - 1, F.lit(0))
+    surplus = {"past_violations": surplus_past, "new_violations": F.col("past") + F.col("new") - 1 - surplus_past}
+    return counts.withColumns({"rule_type": F.lit("key"), **surplus})
 
 
-def _classes(counts: DataFrame, value_class: Column) -> DataFrame:
-    """Value counts summed per class, with one of its values and whether it is ``common``."""
-    per_column = counts.groupBy("column_name").agg(F.sum("past").alias("column_past"))
-    return (
-        counts.groupBy("column_name", value_class.alias("class"))
-        .agg(F.sum("past").alias("past"), F.sum("new").alias("new"), F.min(F.when(F.col("new") > 0, F.col("value"))).alias("value"))
-        .join(F.broadcast(per_column), "column_name")
-        .withColumn("common", F.col("past") >= F.greatest(COMMON_SHARE * F.col("column_past"), F.lit(COMMON_ROWS)))
-    )
+def _is_common(class_rows: Column, column_rows: Column) -> Column:
+    return class_rows >= F.greatest(COMMON_SHARE * column_rows, F.lit(COMMON_ROWS))
 
 
-def _class_rule(counts: DataFrame, rule_type: str, value_class: Column, wording: str) -> DataFrame:
-    allowed = F.array_join(F.sort_array(F.collect_list(F.when(F.col("common"), F.col("class")))), " | ")
-    return _tally_where(_classes(counts, value_class), rule_type, F.format_string(wording, allowed), ~F.col("common"))
+def _judge_classes(texts: DataFrame, is_label: Column) -> DataFrame:
+    """Texts summed per shape and, for labels, per tidied label. What is broadcast has one row per column."""
+    value = F.col("value")
+    shape = F.translate(value, ascii_letters + digits, "A" * len(ascii_letters) + "9" * len(digits))
+    kinds = {"format": shape, "vocabulary": F.when(is_label, tidy_label(value))}
+    classes = (
+        texts.select("*", as_rows({"rule_type": rule_type, "class": name} for rule_type, name in kinds.items()))
+        .dropna(subset="class")
+        .groupBy(*_RULE, "class")
+        .agg(*[F.sum(age).alias(age) for age in ("past", "new")], F.min(F.when(F.col("new") > 0, value)).alias("value"))
+        .join(F.broadcast(texts.groupBy("column_name").agg(F.sum("past").alias("column_past"))), "column_name")
+    )
+    common = _is_common(F.col("past"), F.col("column_past"))
+    return _judged(classes, F.col("rule_type"), ~common, F.when(common, F.col("class")))
 
 
-def _range_rule(counts: DataFrame) -> DataFrame:
-    """The range runs from half the lowest common power of two to twice the end of the highest."""
+def _judge_ranges(numbers: DataFrame) -> DataFrame:
+    """The range runs from half the lowest common power of two to twice the end of the highest.
+
+    A column has at most 128 signed powers of two, and what is broadcast has one row per column.
+    """
     number = F.col("value").try_cast("double")
-    signed_power = F.signum(number) * F.pow(F.lit(2), F.floor(F.log2(F.greatest(F.abs(number), F.lit(1)))))
-    common = F.when(F.col("common"), F.col("class"))
-    low, high = F.min(F.least(common / 2, common * 4)), F.max(F.greatest(common / 2, common * 4))
-    limits = _classes(counts, signed_power).groupBy("column_name").agg(F.ceil(low).alias("low"), F.floor(high).alias("high"))
-    wording = F.format_string("between %d and %d", F.any_value("low"), F.any_value("high"))
+    power = F.signum(number) * F.pow(F.lit(2), F.floor(F.log2(F.greatest(F.abs(number), F.lit(1)))))
+    is_common = _is_common(F.col("past"), F.sum("past").over(Window.partitionBy("column_name")))
+    ends = (F.col("common") / 2, F.col("common") * 4)
+    limits = (
+        numbers.groupBy("column_name", power.alias("power"))
+        .agg(F.sum("past").alias("past"))
+        .withColumn("common", F.when(is_common, F.col("power")))
+        .groupBy("column_name")
+        .agg(F.ceil(F.min(F.least(*ends))).alias("low"), F.floor(F.max(F.greatest(*ends))).alias("high"))
+    )
     outside = ~F.coalesce(number.between(F.col("low"), F.col("high")), F.lit(False))
-    return _tally_where(counts.join(F.broadcast(limits), "column_name"), "range", wording, outside)
+    limited = numbers.join(F.broadcast(limits), "column_name")
+    return _judged(limited, "range", outside, F.format_string("%d and %d", "low", "high"))
 
 
-def _key_rule(counts: DataFrame) -> DataFrame:
-    surplus_past = F.greatest(F.col("past") - 1, F.lit(0))
-    surplus_new = F.col("past") + F.col("new") - 1 - surplus_past
-    return _tally(counts, "key", F.lit("no value twice"), surplus_past, surplus_new)
+def _sum_per_rule(judged: DataFrame) -> DataFrame:
+    """Per rule: its wording, the rows that it applies to, those that break it, and a new value that does."""
+    allowed = F.array_join(F.sort_array(F.collect_set("allowed")), " | ")
+    return judged.groupBy(*_RULE).agg(
+        F.concat(mapped(F.col("rule_type"), WORDING), allowed).alias("rule"),
+        F.sum("past").alias("past_rows"),
+        total("past_violations").alias("past_violations"),
+        F.sum("new").alias("new_rows"),
+        total("new_violations").alias("new_violations"),
+        F.min(F.when(F.col("new_violations") > 0, F.col("value"))).alias("example"),
+    )
 
 
 def _has_worsened() -> Column:
@@ -94,23 +125,19 @@ def _has_worsened() -> Column:
 def suggest_and_check(raw: DataFrame, feed: Feed, new_from: str) -> DataFrame:
     """One row per rule that the records received before ``new_from`` support, with how later ones break it.
 
-    In a format, ``A`` stands for a letter and ``9`` for a digit. What is broadcast has one row per column.
+    In a format, ``A`` stands for a letter and ``9`` for a digit.
     """
     counts = materialize(_value_counts(raw, feed, new_from))
-    value, column = F.col("value"), F.col("column_name")
+    filled, column = counts.dropna(subset="value"), F.col("column_name")
     is_number = column.isin([name for name, data_type in feed.columns.items() if data_type != "string"])
-    numbers, texts = counts.where(value.isNotNull() & is_number), counts.where(value.isNotNull() & ~is_number)
-    labels = texts.where(~column.isin(*feed.date_layouts))
-    shape = F.regexp_replace(F.regexp_replace(value, "[A-Za-z]", "A"), "[0-9]", "9")
-    candidates = union_all(
-        [
-            _tally_where(counts, "required", F.lit("not null"), value.isNull()),
-            _class_rule(texts, "format", shape, "looks like %s"),
-            _class_rule(labels, "vocabulary", tidy_label(value), "stripped and lowered, one of %s"),
-            _range_rule(numbers),
-            _key_rule(labels),
-        ]
-    )
+    is_label = ~is_number & ~column.isin(*feed.date_layouts)
+    judged = [
+        _judged(counts, "required", F.col("value").isNull()),
+        _judge_keys(filled.where(is_label)),
+        _judge_classes(filled.where(~is_number), is_label),
+        _judge_ranges(filled.where(is_number)),
+    ]
     support = 1 - F.try_divide("past_violations", "past_rows")
-    suggested = candidates.where(support >= F.when(F.col("rule_type") == "key", MIN_KEY_SUPPORT).otherwise(MIN_SUPPORT))
+    needed = F.when(F.col("rule_type") == "key", MIN_KEY_SUPPORT).otherwise(MIN_SUPPORT)
+    suggested = _sum_per_rule(union_all(judged)).where(support >= needed)
     return suggested.select(F.lit(feed.name).alias("feed"), "*", _has_worsened().alias("worsened"))

@@ -1,9 +1,10 @@
-"""Spark session for the command line, and the settings that operators size their work by."""
+"""Spark sessions, the settings that operators size their work by, and running actions side by side."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -22,6 +23,18 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of a session with some settings changed, which leaves the caller's own as it is."""
+    session = spark.newSession()
+    # Without this, a spark.checkpoint.dir that was set for the session alone could not be copied.
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    inherited = session.conf.getAll
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if inherited.get(key) != value:
+            session.conf.set(key, value)
+    return session
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -35,5 +48,5 @@ def work_units(spark: SparkSession) -> int:
 def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions at the same time, so that one's stragglers leave no cores idle."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

@@ -7,18 +7,20 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from dockledger.feeds import Feed
-from dockledger.session import work_units
+from dockledger.functions.csv_fields import is_blank
+from dockledger.session import with_settings, work_units
 from dockledger.sources.files import SharedPath
 from dockledger.sources.scratch import scratch_folder
 from dockledger.sources.tables import read_line_archive, schema_of
 
 MIN_BLOCK_LINES, MAX_BLOCK_LINES = 5_000, 1_000_000
 MAX_MULTILINE_FIELDS = 64
+BLOCK = ("source", "block")
 
 # A restored file is a folder of numbered segments, which tasks write side by side.
 _SEGMENT = r"(?:\A|/)file=([^/]*)\.segments/segment=(-?[0-9]+)/[^/]+\z"
@@ -31,11 +33,13 @@ class CsvLines:
     ``rows`` has the columns ``source`` and ``block``, which name a block, ``line_order``, which orders the
     lines of one block, and ``line``. ``file_name`` and ``block_order`` say which file a block is part of
     and where; they are expressions, so that they are evaluated once per block and not once per line.
+    ``place`` numbers the lines of a block that aren't blank from 0, and may use the ``first_order`` among them.
     """
 
     rows: DataFrame
     file_name: Column
     block_order: Column
+    place: Column
 
 
 def _block_number(archive: DataFrame) -> Column:
@@ -52,7 +56,8 @@ def lines_from_archive(archive: DataFrame) -> CsvLines:
     """The lines of a table with the columns ``file_name``, ``line_no`` and ``line``."""
     rows = archive.withColumn("block", _block_number(archive))
     rows = rows.withColumnsRenamed({"file_name": "source", "line_no": "line_order"})
-    return CsvLines(rows, file_name=F.col("source"), block_order=F.col("block"))
+    place = F.row_number().over(Window.partitionBy(*BLOCK).orderBy("line_order")) - 1
+    return CsvLines(rows, file_name=F.col("source"), block_order=F.col("block"), place=place)
 
 
 def _with_block(scan: DataFrame, line: Column) -> DataFrame:
@@ -79,23 +84,34 @@ def _scan_records(spark: SparkSession, path: str) -> DataFrame:
 
 
 def lines_from_scan(scan: DataFrame, path: str) -> CsvLines:
-    """Order the lines of a scan that has not been shuffled; files are named relative to ``path``."""
+    """Number the lines of a scan as they are read, skipping blank ones; files are named relative to ``path``.
+
+    The scan must not have been shuffled, and must be split the same way every time it is run.
+    """
     depth = SharedPath(scan.sparkSession, path).folder_depth()
     relative = _percent_decode(F.regexp_replace("source", rf"\A[^/]*(?://[^/]*)?/(?:[^/]+/){{{depth}}}", ""))
     restored_name = _percent_decode(_percent_decode(F.regexp_extract(relative, _SEGMENT, 1)))
     return CsvLines(
-        scan.withColumn("line_order", F.monotonically_increasing_id()),
+        scan.withColumn("line_order", F.when(~is_blank(F.col("line")), F.monotonically_increasing_id())),
         file_name=F.when(relative.rlike(_SEGMENT), restored_name).otherwise(relative),
         block_order=F.struct(F.regexp_extract(relative, _SEGMENT, 2).try_cast("bigint"), "block"),
+        place=F.col("line_order") - F.col("first_order"),
     )
 
 
+def _with_fixed_splits(spark: SparkSession) -> SparkSession:
+    """By default files are split by the number of cores, which changes whenever an executor comes or goes."""
+    setting = "spark.sql.files.minPartitionNum"
+    return with_settings(spark, {setting: spark.conf.get(setting, None) or str(spark.sparkContext.defaultParallelism)})
+
+
 def lines_from_files(spark: SparkSession, path: str, multiline: bool = False) -> CsvLines:
     """The lines of one CSV file or of a folder of them.
 
     ``multiline`` allows line breaks inside quoted values. Such files can't be split, and their quoting is trusted.
     """
-    return lines_from_scan(_scan_records(spark, path) if multiline else scan_text(spark.read, path), path)
+    session = _with_fixed_splits(spark)
+    return lines_from_scan(_scan_records(session, path) if multiline else scan_text(session.read, path), path)
 
 
 def restore_files(archive: DataFrame, folder: str) -> None:

@@ -1,4 +1,8 @@
-"""From CSV lines to typed records. Each file's own header binds its columns; damaged lines are set aside."""
+"""From CSV lines to typed records. Each file's own header binds its columns; damaged lines are set aside.
+
+The text is scanned twice and never shuffled. The first scan finds each block's header and how many lines come
+before it. The second joins that small table, which Spark broadcasts if its stored size allows, and parses.
+"""
 
 from __future__ import annotations
 
@@ -8,14 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dockledger.functions.csv_fields import header_names, is_blank, split_fields, typed_value, unquote
-from dockledger.sources.csv_lines import CsvLines
+from dockledger.sources.csv_lines import BLOCK, CsvLines
+from dockledger.sources.scratch import materialize
 from dockledger.sources.tables import schema_of
 
 ACCEPTED, QUARANTINED = "accepted", "quarantined"
 RECORD_ORDER = ("file_name", "record_no")
 
-_BLOCK = ["source", "block"]
-
 
 def describe_blocks(lines: CsvLines) -> DataFrame:
     """Per block: its ``file_name`` and ``header``, its ``blank_lines``, and the file's other ``lines_before`` it.
@@ -23,19 +26,23 @@ def describe_blocks(lines: CsvLines) -> DataFrame:
     The header is the file's first line that isn't blank; null if there is none or its quoting is broken.
     """
     blank = is_blank(F.col("line"))
-    blocks = lines.rows.groupBy(_BLOCK).agg(
+    filled_order = F.when(~blank, F.col("line_order"))
+    blocks = lines.rows.groupBy(*BLOCK).agg(
         F.count_if(blank).alias("blank_lines"),
-        F.count_if(~blank).alias("filled_lines"),
-        F.min_by("line", F.when(~blank, F.col("line_order"))).alias("first_line"),
+        F.count(filled_order).alias("filled_lines"),
+        F.min(filled_order).alias("first_order"),
+        F.min_by("line", filled_order).alias("first_line"),
     )
     so_far = Window.partitionBy("file_name").orderBy(lines.block_order).rowsBetween(Window.unboundedPreceding, 0)
-    return blocks.withColumn("file_name", lines.file_name).select(
-        *_BLOCK,
+    described = blocks.withColumn("file_name", lines.file_name).select(
+        *BLOCK,
         "file_name",
         "blank_lines",
+        "first_order",
         (F.sum("filled_lines").over(so_far) - F.col("filled_lines")).alias("lines_before"),
         header_names(F.first("first_line", ignorenulls=True).over(so_far)).alias("header"),
     )
+    return materialize(described)
 
 
 def split_records(lines: CsvLines, blocks: DataFrame) -> DataFrame:
@@ -43,13 +50,13 @@ def split_records(lines: CsvLines, blocks: DataFrame) -> DataFrame:
 
     A line is malformed if it or its header has broken quoting, or if it has more fields than the header.
     """
-    place = F.row_number().over(Window.partitionBy(_BLOCK).orderBy("line_order"))
+    follows_header = (F.col("lines_before") > 0) | (F.col("line_order") > F.col("first_order"))
     return (
         lines.rows.where(~is_blank(F.col("line")))
-        .withColumn("place", place)
-        .join(blocks, _BLOCK, "left")
-        .withColumns({"record_no": F.col("lines_before") + F.col("place") - 1, "fields": split_fields(F.col("line"))})
-        .where(F.col("record_no") > 0)
+        .join(blocks, list(BLOCK))
+        .withColumn("record_no", F.col("lines_before") + lines.place)
+        .where(follows_header)
+        .withColumn("fields", split_fields(F.col("line")))
         .withColumn("well_formed", F.coalesce(F.array_size("fields") <= F.array_size("header"), F.lit(False)))
     )
 
@@ -64,12 +71,12 @@ def parse_records(lines: CsvLines, columns: Mapping[str, str]) -> DataFrame:
 
     An accepted row has the typed ``columns``, null where the field is absent; a quarantined one has the ``line``.
     """
-    blocks = describe_blocks(lines).withColumn("indexes", F.array(*[field_index(name) for name in columns]))
-    well_formed = F.col("well_formed")
+    blocks = describe_blocks(lines).withColumn("indexes", F.transform(F.lit(list(columns)), field_index))
+    well_formed, indexes = F.col("well_formed"), F.col("indexes")
     texts = split_records(lines, blocks).select(
         *RECORD_ORDER,
         *[
-            F.when(well_formed, unquote(F.get("fields", F.col("indexes")[number]))).alias(name)
+            F.when(well_formed, unquote(F.get("fields", indexes[number]))).alias(name)
             for number, name in enumerate(columns)
         ],
         F.when(~well_formed, F.col("line")).alias("line"),

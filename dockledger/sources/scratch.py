@@ -5,12 +5,15 @@ from __future__ import annotations
 import re
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dockledger.sources.files import TemporaryFolder
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch scope", default=None)
+
 
 def _checkpoint_root(spark: SparkSession) -> str:
     """The folder in ``spark.checkpoint.dir``. Only a single-machine session may do without one."""
@@ -24,27 +27,29 @@ def _checkpoint_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty shared folder that lasts until the application ends."""
-    return str(TemporaryFolder(spark, _checkpoint_root(spark), label))
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside a block when it ends, so that a job that never ends piles none up."""
+    with ExitStack() as folders:
+        folders.callback(_scope.reset, _scope.set(folders))
+        yield
 
 
-def _write_and_read(spark: SparkSession, df: DataFrame, folder: str) -> DataFrame:
-    df.write.parquet(f"{folder}/rows")
-    return spark.read.schema(df.schema).parquet(f"{folder}/rows")
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new, empty shared folder that lasts until its ``scratch_scope`` ends or, outside one, the application."""
+    folder = TemporaryFolder(spark, _checkpoint_root(spark), label)
+    if scope := _scope.get():
+        scope.enter_context(folder)
+    return str(folder)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute a result once and cut its lineage.
+def materialize(df: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute a result once and cut its lineage. It is read back by ``reader``, or else by its own session.
 
     It is written as Parquet rather than checkpointed, so later passes read only the columns they need and
     Spark knows its true size when it plans a join.
     """
-    return _write_and_read(df.sparkSession, df, scratch_folder(df.sparkSession, "table"))
-
-
-@contextmanager
-def temporary_table(spark: SparkSession, df: DataFrame) -> Iterator[DataFrame]:
-    """``df`` materialized and read by ``spark`` for the length of a block, for jobs that never end."""
-    with TemporaryFolder(spark, _checkpoint_root(spark), "table") as folder:
-        yield _write_and_read(spark, df, str(folder))
+    spark = reader or df.sparkSession
+    path = f"{scratch_folder(spark, 'table')}/rows"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -37,9 +37,9 @@ class Table:
         """The first day of the period that a row is stored in."""
         return day_of(self.time_column) if self.grain == "day" else month_of(self.time_column)
 
-    def periods_of(self, days: Collection[date]) -> set[date]:
-        """The periods that hold the given days."""
-        return {day if self.grain == "day" else day.replace(day=1) for day in days}
+    def periods_in(self, rows: DataFrame) -> set[date]:
+        """The periods that hold the given rows; the calendar bounds how many there are."""
+        return {period for [period] in rows.select(self.period()).distinct().collect()}
 
 
 class Store:
@@ -71,11 +71,23 @@ class Store:
             raise
 
     def folders(self, table: Table, periods: Collection[date] | None = None) -> list[str]:
-        """The Parquet folders that now make up a table, or some of its periods. All others are outdated."""
+        """The Parquet folders that now make up a table, or some of its periods."""
         parts = self._parts(table)
         wanted = parts.keys() if periods is None else parts.keys() & map(str, periods)
         return [f"{self._folder}/{parts[name]}" for name in sorted(wanted)]
 
+    def outdated_folders(self) -> list[str]:
+        """The folders that no table uses any more, without those of a write in progress. Their owner may remove them."""
+        root, outdated = SharedPath(self.spark, self._folder), []
+        for name, parts in self._state["tables"].items():
+            in_use = {f"{self._folder}/{part}" for part in parts.values()}
+            for write in (root / name).names():
+                if int(write.partition("-")[0]) <= self._state["version"]:
+                    folder = root / name / write
+                    periods = [f"{folder}/{period}" for period in folder.names("period=*")]
+                    outdated += [path for path in periods or [str(folder)] if path not in in_use]
+        return outdated
+
     def read(self, table: Table, periods: Collection[date] | None = None) -> DataFrame:
         """A table's rows, or those of some periods. Later changes don't affect the returned DataFrame."""
         if folders := self.folders(table, periods):
@@ -108,7 +120,8 @@ class Store:
 
     def _write(self, table: Table, rows: DataFrame, *partition_columns: str) -> str:
         part = f"{table.name}/{self._state['version'] + 1}-{uuid.uuid4().hex}"
-        writer = rows.select(*table.columns, *partition_columns).write
+        typed = [F.col(name).cast(data_type) for name, data_type in table.columns.items()]
+        writer = rows.select(*typed, *partition_columns).write
         writer.partitionBy(*partition_columns).parquet(f"{self._folder}/{part}")
         return part
 

@@ -14,9 +14,14 @@ def schema_of(columns: Mapping[str, str]) -> str:
     return ", ".join(f"`{name}` {data_type}" for name, data_type in columns.items())
 
 
+def feed_path(data_dir: str, feed: Feed) -> str:
+    """Where a feed's raw records lie: one Parquet file, or a folder of them."""
+    return f"{data_dir}/{feed.table}.parquet"
+
+
 def read_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """A feed's raw records."""
-    return spark.read.schema(schema_of(feed.stored_columns)).parquet(f"{data_dir}/{feed.table}.parquet")
+    return spark.read.schema(schema_of(feed.stored_columns)).parquet(feed_path(data_dir, feed))
 
 
 def read_feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

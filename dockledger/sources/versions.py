@@ -43,6 +43,12 @@ class Versions:
         newest = self._newest()
         return (newest / _MARKER).read_text() if newest else None
 
+    def outdated_folders(self) -> list[str]:
+        """The folders of all writes before the current version, finished or not. Their owner may remove them."""
+        newest = self._newest()
+        folders = [str(self._folder(number)) for number in sorted(self._numbers())]
+        return folders[: folders.index(str(newest))] if newest else []
+
     def _numbers(self) -> list[int]:
         return [int(name[1:]) for name in self._path.names("v[0-9]*") if re.fullmatch("v[0-9]{6,}", name)]
 
@@ -56,4 +62,5 @@ class Versions:
 
 def publish_table(df: DataFrame, path: str) -> DataFrame:
     """Publish a new version of a Parquet table, and return it as stored."""
-    return df.sparkSession.read.schema(df.schema).parquet(Versions(df.sparkSession, path).publish(df.write.parquet))
+    folder = Versions(df.sparkSession, path).publish(df.write.parquet)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -6,32 +6,42 @@ from abc import ABC, abstractmethod
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from dockledger.feeds import ORDERS, Feed
-from dockledger.functions.dates import timestamp_literal
-from dockledger.sources.scratch import temporary_table
+from dockledger.session import with_settings
+from dockledger.sources.scratch import materialize, scratch_scope
 from dockledger.sources.store import Store
 from dockledger.sources.tables import schema_of
 
-_EPOCH = "1970-01-01"
 _STREAM_SETTINGS = {
+    # Watermarks need zoned timestamps. In UTC, casting to them and back meets no daylight saving.
+    "spark.sql.session.timeZone": "UTC",
     # Merge a busy key's sessions within each task, before the shuffle.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     # The slowest watermark decides, so no job loses rows to one that runs ahead.
     "spark.sql.streaming.multipleWatermarkPolicy": "min",
 }
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
-def event_time(moment: Column) -> Column:
-    """A zone-less timestamp read as UTC, whatever the session's zone. Watermarks need a zoned one."""
-    return F.timestamp_seconds((moment - timestamp_literal(_EPOCH)).cast("decimal(18,6)"))
+def with_state_on_disk(spark: SparkSession) -> SparkSession:
+    """A session for jobs that run for good: unless told otherwise, it keeps stream state in RocksDB.
 
+    Some jobs remember every order id, which outgrows the executors' heap, where Spark keeps state by default.
+    """
+    chosen = spark.conf.getAll
+    return with_settings(spark, {key: value for key, value in _STATE_ON_DISK.items() if key not in chosen})
 
-def zoneless(moment: Column) -> Column:
-    """The inverse of ``event_time``, to the second."""
-    return timestamp_literal(_EPOCH) + F.make_dt_interval(secs=F.unix_seconds(moment))
+
+def event_time(moment: Column) -> Column:
+    """A zone-less timestamp of a stream as one that can carry a watermark."""
+    return moment.cast("timestamp")
 
 
 class StreamJob(ABC):
@@ -49,13 +59,8 @@ class StreamJob(ABC):
 
     @cached_property
     def stream_session(self) -> SparkSession:
-        """A copy of the session with the job's ``settings``, which leaves the caller's own as it is."""
-        session = self.spark.newSession()
-        inherited = session.conf.getAll
-        for key, value in {**self.spark.conf.getAll, **self.settings}.items():
-            if inherited.get(key) != value and (session.conf.isModifiable(key) or not key.startswith("spark.")):
-                session.conf.set(key, value)
-        return session
+        """The session that runs the streaming query, with the job's ``settings``."""
+        return with_settings(self.spark, self.settings)
 
     def arrivals(self, feed: Feed) -> DataFrame:
         """The stream of a feed's raw records, from Parquet files."""
@@ -92,7 +97,7 @@ class StoredStreamJob(StreamJob):
 
     def __init__(self, spark: SparkSession, inbox: str, folder: str):
         super().__init__(spark, inbox, folder)
-        self.store = Store(spark, f"{folder}/store")
+        self.store = Store(spark, folder)
 
     @abstractmethod
     def plan(self) -> DataFrame:
@@ -111,7 +116,8 @@ class StoredStreamJob(StreamJob):
 
     def _commit(self, batch: DataFrame, batch_no: int) -> None:
         """A replayed batch is still computed, because Spark's own state needs it, but not applied again."""
-        with temporary_table(self.spark, self.prepare(batch)) as rows:
+        with scratch_scope():
+            rows = materialize(self.prepare(batch), self.spark)
             if batch_no > self.store.marks.get("batch", -1):
                 with self.store.transaction():
                     self.apply(rows)

@@ -4,18 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockledger.feeds import Feed
+from dockledger.incremental.loads import received_between
 from dockledger.operators.reshape import union_all
 from dockledger.session import side_by_side
 from dockledger.sources.csv_lines import restore_exports
 from dockledger.sources.files import SharedPath
 from dockledger.sources.scratch import scratch_folder
 from dockledger.sources.tables import read_feed
-from dockledger.streaming.base import StreamJob, event_time
+from dockledger.streaming.base import StreamJob
 
 # A wave is what lands between two runs of a job: staged folders by their place in the inbox.
 Wave = dict[str, SharedPath]
@@ -24,15 +26,17 @@ Wave = dict[str, SharedPath]
 def record_waves(spark: SparkSession, data_dir: str, feeds: tuple[Feed, ...], count: int) -> list[Wave]:
     """The raw feeds staged as waves of about equal size, in order of arrival."""
     raw = {feed.name: read_feed(spark, data_dir, feed) for feed in feeds}
-    arrival = F.unix_micros(event_time(F.col("received_at")))
-    ends = F.percentile_approx(arrival, [number / count for number in range(1, count + 1)], 100)
-    cuts = (union_all(raw.values()).agg(ends).first()[0] or [])[:-1]
-    wave_no = sum(((arrival > cut).cast("int") for cut in cuts), F.lit(0))
+    quantiles = F.percentile_approx("received_at", [number / count for number in range(1, count + 1)], 100)
+    ends = union_all(raw.values()).agg(quantiles.cast("array<string>")).first()[0] or []
+    spans = list(pairwise([None, *ends[:-1], None]))
     staging = SharedPath(spark, scratch_folder(spark, "waves"))
-    writers = {name: rows.withColumn("wave", wave_no).write.partitionBy("wave") for name, rows in raw.items()}
-    side_by_side(spark, *[partial(writer.parquet, str(staging / name)) for name, writer in writers.items()])
-    places = [[f"{name}/wave={number}" for name in raw] for number in range(count)]
-    return [{place: staging / place for place in wave if (staging / place).exists()} for wave in places]
+    waves = [
+        {f"{name}/wave-{number}": received_between(rows, *span) for name, rows in raw.items()}
+        for number, span in enumerate(spans)
+    ]
+    writes = [partial(rows.write.parquet, str(staging / place)) for wave in waves for place, rows in wave.items()]
+    side_by_side(spark, *writes)
+    return [{place: staging / place for place in wave} for wave in waves]
 
 
 def export_waves(spark: SparkSession, data_dir: str, feeds: tuple[Feed, ...], count: int) -> list[Wave]:

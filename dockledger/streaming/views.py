@@ -33,10 +33,10 @@ class _BothFeeds(StoredStreamJob):
 
 
 class CleanOrders(_BothFeeds):
-    """Maintain the clean table, and the log of its changes."""
+    """Maintain the clean table, replacing the rows of the orders that each batch touches."""
 
     def apply(self, batch: DataFrame) -> None:
-        tables.merge_into_clean(self.store, *self.loads(batch))
+        tables.upsert_clean(self.store, *self.loads(batch))
 
     def result(self) -> DataFrame:
         return self.store.read(tables.CLEAN)

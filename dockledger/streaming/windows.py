@@ -18,7 +18,7 @@ from dockledger.quality.checks import has_invalid_quantity, lacks_supplier
 from dockledger.sources.files import SharedPath
 from dockledger.sources.store import Table
 from dockledger.sources.tables import schema_of
-from dockledger.streaming.base import StoredStreamJob, StreamJob, event_time, zoneless
+from dockledger.streaming.base import StoredStreamJob, StreamJob, event_time
 
 
 class VolumeAlerts(StoredStreamJob):
@@ -109,7 +109,7 @@ class DefectWindows(StoredStreamJob):
                 F.count_if(lacks_supplier()).alias("missing_suppliers"),
                 F.count_if(has_invalid_quantity()).alias("invalid_quantities"),
             )
-            .withColumn("window_start", zoneless(F.col("window.start")))
+            .withColumn("window_start", F.col("window.start").cast("timestamp_ntz"))
             .select(*self.windows.columns)
         )
 
@@ -126,7 +126,12 @@ class FeedSessions(StreamJob):
     """Cut each plant's records into sessions that end after more than 30 minutes of silence."""
 
     gap = "30 minutes"
-    columns = {"plant_id": "string", "session_start": "timestamp_ntz", "session_end": "timestamp_ntz", "records": "bigint"}
+    columns = {
+        "plant_id": "string",
+        "session_start": "timestamp_ntz",
+        "session_end": "timestamp_ntz",
+        "records": "bigint",
+    }
 
     def writer(self) -> DataStreamWriter:
         """The watermark trails by a second, since a record exactly at the end of the gap continues a session."""

@@ -62,6 +62,13 @@ def test_days_are_rounded_down_and_know_no_daylight_saving(check):
     check(dates.days_between, cases)
 
 
+def test_seconds_are_rounded_down_in_both_directions(check):
+    noon, a_little_later = datetime(2024, 1, 5, 12), datetime(2024, 1, 5, 12, 0, 1, 1)
+    centuries = (datetime(1678, 1, 1), datetime(2261, 12, 31))
+    cases = {(noon, a_little_later): 1, (a_little_later, noon): -2, (noon, datetime(2024, 1, 5)): -43200}
+    check(dates.seconds_between, cases | {centuries: (centuries[1] - centuries[0]).days * 86400})
+
+
 def test_rounding_scales_first_and_breaks_ties_to_even(check):
     check(lambda value: numbers.round_half_even(value, 2), {4 / 32: 0.12, 11 / 8: 1.38, 15 / 24: 0.62, 23 / 40: 0.57})
     check(lambda value: numbers.round_half_even(value, 2).cast("string"), {-0.001: "0.0"})

@@ -3,12 +3,15 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
+from dockledger import crosscheck
 from dockledger.feeds import DELIVERIES, ORDERS
-from dockledger.incremental import latest, loads, tables
+from dockledger.incremental import latest, ledger, loads, tables
 from dockledger.plans.layers import clean_table
 from dockledger.sources.store import Store
-from tests.support import bag, delivery, frame, order, raw_feed, rows_of
+from dockledger.sources.tables import read_feeds
+from tests.support import bag, database, delivery, frame, order, raw_feed, rows_of
 
 FEBRUARY = "2024-02-01 00:00:00"
 
@@ -40,7 +43,7 @@ def january(feeds):
 def test_a_load_counts_once_despite_a_crash_and_a_replay(spark, tmp_path, store, feeds):
     def crash_in_second_load(store, load):
         latest.register_orders(store, load)
-        if "watermark" in store.marks:
+        if store.marks["watermark"] == FEBRUARY:
             raise OSError("stopped")
 
     with pytest.raises(OSError, match="stopped"):
@@ -96,3 +99,34 @@ def test_alerts_are_withdrawn_and_revived_but_never_repeated(spark, store):
     assert rows_of(store.read(tables.ALERTS), "first_run", "last_run", "state", "current_value") == bag(
         [(1, 3, "ACTIVE", 3), (1, 2, "WITHDRAWN", 2), (2, 3, "ACTIVE", 3)]
     )
+
+
+def test_a_load_appends_only_what_it_changes(spark, store, feeds, january):
+    loads.catch_up_at_once(store, january, tables.merge_into_kpis)
+    orders_ledger = ledger.ledger_of(ORDERS)
+    earlier_folders = store.folders(orders_ledger)
+    stale_copy = raw_feed(spark, ORDERS, [order("C", seq=0, received_at=FEBRUARY)])
+    loads.catch_up_at_once(store, [feeds[0].union(stale_copy), feeds[1]], tables.merge_into_kpis)
+    assert set(earlier_folders) < set(store.folders(orders_ledger))
+    posted = [store.read(ledger.ledger_of(feed)).where("load_no = 2") for feed in (ORDERS, DELIVERIES)]
+    assert [rows_of(entries, "order_id", "seq", "sign") for entries in posted] == [
+        bag([("B", 2, -1), ("B", 5, 1)]),
+        bag([("A", 1, -1), ("C", 2, 1)]),
+    ]
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(
+    ("merge", "table", "statement"),
+    [(tables.merge_into_kpis, tables.DAILY_KPI, "daily_kpi"), (tables.upsert_clean, tables.CLEAN, "clean_orders")],
+    ids=["KPIs", "clean table"],
+)
+def test_overlapping_loads_end_in_the_batch_result(spark, store, awkward_dir, monkeypatch, merge, table, statement):
+    monkeypatch.setattr(ledger, "LOADS_PER_COMPACTION", 3)
+    for remainders in ([2], [0, 2], [1]):
+        in_load = F.pmod("seq", F.lit(3)).isin(remainders)
+        with store.transaction():
+            merge(store, *[raw.where(in_load) for raw in read_feeds(spark, awkward_dir)])
+    with database(awkward_dir) as connection:
+        expected = connection.sql(crosscheck.statement(statement))
+        assert rows_of(store.read(table), *expected.columns) == bag(expected.fetchall())

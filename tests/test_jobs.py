@@ -7,8 +7,10 @@ import pytest
 
 from dockledger import catalog
 from dockledger.cli import main
+from dockledger.incremental.tables import DAILY_KPI
 from dockledger.jobs import batch
 from dockledger.jobs.outputs import ALERT_LOG, CLEAN_TABLE, KPI_TABLE, OUTPUTS, QUALITY_REPORT, control_totals
+from dockledger.sources.store import Store
 from tests.support import bag, rows_of
 
 ORDERS_CSV = """\
@@ -149,3 +151,34 @@ def test_a_query_takes_settings_and_saves_its_result(spark, small_dir, tmp_path,
 def test_every_query_is_listed(capsys):
     main(["list"])
     assert set(catalog.all_queries()) <= set(capsys.readouterr().out.split())
+
+
+def test_a_query_is_described_with_its_settings(capsys):
+    main(["describe", "volume_drop_alerts"])
+    assert "--set threshold=...  (default: -0.4)" in capsys.readouterr().out
+
+
+def test_landed_files_are_audited(spark, tmp_path, places):
+    (tmp_path / "deliveries.csv").write_text('\ndelivery_id,order_id,note\nd1,A\n  \nd2,"B\nd3,C,x\n')
+    main(["audit", *places[:2], f"--save-to={tmp_path}/audit"])
+    missing = "delivery_date,delivered_quantity,delivery_status,updated_at"
+    assert rows_of(spark.read.parquet(f"{tmp_path}/audit")) == bag(
+        [("orders", "orders.csv", 12, 0, 0, 0, "", 0), ("deliveries", "deliveries.csv", 2, 1, 1, 2, missing, 1)]
+    )
+
+
+def test_imported_files_update_a_stored_table_and_leave_outdated_folders(spark, tmp_path, places, capsys):
+    def import_and_update(run_time):
+        main(["import", *places[:2], f"--data={tmp_path}/data", f"--run-time={run_time}"])
+        main(["update", "kpis", f"--data={tmp_path}/data", f"--store={tmp_path}/store"])
+        return Store(spark, f"{tmp_path}/store")
+
+    first_version = import_and_update("2024-02-01").folders(DAILY_KPI)
+    header, *records = ORDERS_CSV.splitlines()
+    (tmp_path / "orders.csv").write_text(f"{header}\n{records[2]}\n")
+    restored_order_b = import_and_update("2024-02-02").read(DAILY_KPI)
+    assert rows_of(restored_order_b, *KPI_TABLE.columns, "revisions") == bag(
+        [(date(2024, 1, 1), 4, 4, 0.6, 0.5, 2), (date(2024, 1, 3), 1, 0, 0.0, None, 1)]
+    )
+    main(["outdated", f"{tmp_path}/store"])
+    assert capsys.readouterr().out.split() == first_version

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from dockledger.operators import bloom, clipping, ordered, ridge, sampling
 from dockledger.operators.changes import apply_changes, find_changes
 from dockledger.operators.components import connected_components
+from dockledger.operators.gaps import missing_runs
 from dockledger.operators.joins import attach_children, join_null_safe, look_up
 from tests.support import bag, clip_by_hand, frame, largest_partition_share, rows_of
 
@@ -73,6 +75,13 @@ def test_sliced_windows_spread_a_hot_group(skewed, keys, as_if_large):
     assert largest_partition_share(ordered.scan_in_order(skewed, keys, ["id"], place=ordered.running_count())) < 0.3
 
 
+def test_gaps_within_and_across_words(spark):
+    chance = random.Random(4)
+    numbers = [*range(-70, -60), *range(0, 192), 255, 256, 10**18, *[chance.randrange(300, 900) for _ in range(500)]]
+    expected = [(low + 1, high - 1, high - low - 1) for low, high in pairwise(sorted(set(numbers))) if high > low + 1]
+    assert rows_of(missing_runs(frame(spark, number=[*numbers, None]), F.col("number"))) == bag(expected)
+
+
 @pytest.mark.parametrize("rows", [0, 1, 180, 5999, 6000])
 def test_a_sample_is_the_rows_with_the_lowest_tickets(skewed, rows):
     lowest = skewed.orderBy(sampling.ticket(["id"], 7, "sample")).limit(rows)

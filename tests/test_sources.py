@@ -9,10 +9,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from dockledger.session import side_by_side, with_settings
 from dockledger.sources.csv_lines import lines_from_files
 from dockledger.sources.csv_records import accepted, ingest, parse_records, quarantined
 from dockledger.sources.csv_tables import export_in_order, read_csv_in_order
-from dockledger.sources.scratch import materialize, temporary_table
+from dockledger.sources.scratch import materialize, scratch_scope
 from dockledger.sources.store import Store, Table
 from dockledger.sources.versions import Versions
 from tests.support import bag, frame, rows_of
@@ -45,6 +46,16 @@ def test_a_file_read_in_many_splits_keeps_its_header_and_numbering(spark, tmp_pa
     assert rows_of(accepted(parse_records(lines, COLUMNS))) == bag(("big.csv", n, "x", n) for n in range(1, 5001))
 
 
+def test_csv_text_is_parsed_without_a_shuffle_and_alike_with_one(spark, tmp_path, capsys, request):
+    (tmp_path / "a.csv").write_text("id,units\n\nA,1\n \nB,2\n")
+    unshuffled = accepted(parse_records(lines_from_files(spark, str(tmp_path)), COLUMNS))
+    unshuffled.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    request.getfixturevalue("as_if_large")
+    shuffled = accepted(parse_records(lines_from_files(spark, str(tmp_path)), COLUMNS))
+    assert rows_of(unshuffled) == rows_of(shuffled) == bag([("a.csv", 1, "A", 1), ("a.csv", 2, "B", 2)])
+
+
 def test_an_export_keeps_order_and_values_for_any_reader(spark, tmp_path):
     texts = TRICKY_TEXTS * 5
     places = random.Random(1).sample(range(len(texts)), len(texts))
@@ -79,6 +90,7 @@ def test_a_failed_write_leaves_the_last_good_version_current(spark, tmp_path):
     with pytest.raises(OSError, match="disk full"):
         versions.publish(write_and_fail, "second")
     assert (versions.current(), versions.published_by()) == (good, "first")
+    assert versions.outdated_folders() == [f"{tmp_path}/v000001"]
 
 
 def test_a_store_publishes_tables_and_marks_together_or_not_at_all(spark, tmp_path):
@@ -108,11 +120,25 @@ def test_rows_outside_the_replaced_periods_are_refused(spark, tmp_path):
         store.replace_periods(table, frame(spark, day=[date(2024, 1, 2)]), [date(2024, 1, 1)])
 
 
+def test_only_replaced_periods_are_outdated(spark, tmp_path):
+    store, table = Store(spark, str(tmp_path)), Table("days", {"day": "date"}, "day", "day")
+    first, second = date(2024, 1, 1), date(2024, 1, 2)
+    with store.transaction():
+        store.replace(table, frame(spark, day=[first, second]))
+    replaced = store.folders(table, [second])
+    with store.transaction():
+        store.replace_periods(table, frame(spark, day=[second]), [second])
+        assert Store(spark, str(tmp_path)).outdated_folders() == []
+    assert store.outdated_folders() == replaced
+
+
 def test_scratch_tables_lie_in_the_checkpoint_folder_of_the_session(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
     session.conf.set("spark.checkpoint.dir", str(tmp_path))
-    with temporary_table(session, session.range(3)) as rows:
+    with scratch_scope():
+        [rows] = side_by_side(session, lambda: materialize(with_settings(session, {}).range(3)))
         assert rows.agg(F.sum("id")).first()[0] == 3
+        assert list(tmp_path.iterdir())
     assert not list(tmp_path.iterdir())
     assert all(str(tmp_path) in file for file in materialize(session.range(3)).inputFiles())

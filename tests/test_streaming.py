@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from dockledger.cli import main
 from dockledger.feeds import FEEDS
 from dockledger.streaming import deadlines, intake, views, windows
 from tests.support import bag, delivery, feed_table, order, rows_of
@@ -23,10 +24,13 @@ class Stream:
     def job(self, job_type):
         return job_type(self.spark, str(self.folder / "inbox"), str(self.folder / "job"))
 
-    def send(self, job_type, orders=(), deliveries=()):
+    def land(self, orders=(), deliveries=()):
         for feed, records in zip(FEEDS, (orders, deliveries)):
             table = feed_table(feed, [{"seq": next(self.seqs), **record} for record in records])
             pq.write_table(table, self.folder / "inbox" / feed.name / f"{next(self.seqs)}.parquet")
+
+    def send(self, job_type, orders=(), deliveries=()):
+        self.land(orders, deliveries)
         job = self.job(job_type)
         job.catch_up()
         return job.result()
@@ -129,3 +133,12 @@ def test_an_overdue_notice_is_raised_once_and_never_undone(stream):
     notice = bag([("A", "S1", datetime(2024, 1, 6))])
     assert rows_of(stream.send(deadlines.OverdueOrders, orders, deliveries)) == notice
     assert rows_of(stream.send(deadlines.OverdueOrders, [order("A", **at(8))], [delivery("d4", "A", **at(8))])) == notice
+
+
+@pytest.mark.parametrize(("job", "shown"), [("quality-report", "1|  FAIL"), ("feed-sessions", "10:00:00|      2")])
+def test_the_command_line_resumes_from_state_on_disk(stream, capsys, job, shown):
+    for _ in range(2):
+        stream.land([order("A")])
+        main(["stream", job, f"--inbox={stream.folder}/inbox", f"--store={stream.folder}/job"])
+    assert shown in capsys.readouterr().out
+    assert list((stream.folder / "job/checkpoint/state").rglob("*.changelog"))
