@@ -55,14 +55,15 @@ def largest_losses(orders: DataFrame, top: int, threshold: float = DROP_THRESHOL
 
 def threshold_sweep(orders: DataFrame, drop_percents: Sequence[int]) -> DataFrame:
     """How many alerts each threshold would have raised, overall and in the series of each dimension."""
-    loss = F.col("previous_value") - F.col("current_value")
+    previous = F.col("previous_value")
+    loss = previous - F.col("current_value")
     alerts = {percent: f"alerts_{percent}" for percent in drop_percents}
     per_series = (
         compare_with_previous(_volumes_per_member(orders).dropna(subset="member"), "dimension", "member")
         .groupBy("dimension", "member")
         .agg(
-            F.count("previous_value").alias("comparisons"),
-            *[F.count_if(100 * loss > percent * F.col("previous_value")).alias(name) for percent, name in alerts.items()],
+            F.count(previous).alias("comparisons"),
+            *[F.count_if(100 * loss > percent * previous).alias(name) for percent, name in alerts.items()],
         )
     )
     every_scope = constant_rows(orders.sparkSession, ({"dimension": name} for name in (OVERALL, *DIMENSIONS)))

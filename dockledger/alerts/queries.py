@@ -27,37 +27,62 @@ def daily_volume_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def volume_drop_alerts(
     spark: SparkSession, data_dir: str, threshold: float = DROP_THRESHOLD, run_time: datetime | None = None
 ) -> DataFrame:
-    """The days whose order count fell sharply from the previous reported day."""
+    """The days whose order count fell sharply from the previous reported day.
+
+    A day alerts if its unrounded relative change is strictly below ``threshold``. It is compared with the last day
+    that had orders, so a day with none raises nothing; the calendar alerts cover that.
+    """
     return volume.as_alert_log(volume.volume_drops(_orders(spark, data_dir), threshold=threshold), threshold, run_time)
 
 
 def supplier_volume_alerts(spark: SparkSession, data_dir: str, threshold: float = DROP_THRESHOLD) -> DataFrame:
-    """The volume-drop rule applied to every supplier's own daily series."""
+    """The volume-drop rule applied to every supplier's own daily series.
+
+    ``previous_date`` is the supplier's last earlier day with orders. Small suppliers alert easily, so filter on
+    ``previous_value`` before paging anyone.
+    """
     return volume.volume_drops(_orders(spark, data_dir), "supplier_id", threshold=threshold)
 
 
 def calendar_volume_alerts(spark: SparkSession, data_dir: str, threshold: float = DROP_THRESHOLD) -> DataFrame:
-    """Volume drops per plant on a full calendar, so that a day without any orders alerts too."""
+    """Volume drops per plant on a full calendar, so that a day without any orders alerts too.
+
+    Such a day is marked as an ``outage``. A longer one alerts once, since there is no drop from zero.
+    """
     return baselines.day_on_day_drops(_orders(spark, data_dir), "plant_id", threshold)
 
 
 def weekday_baseline_alerts(spark: SparkSession, data_dir: str, threshold: float = DROP_THRESHOLD) -> DataFrame:
-    """Plant volumes far below what is usual for that weekday."""
+    """Plant volumes far below what is usual for that weekday.
+
+    The ``baseline`` is the median of the same weekday in the four weeks before, so an ordinary weekend stays quiet
+    and one bad week doesn't lower the bar.
+    """
     return baselines.weekday_drops(_orders(spark, data_dir), "plant_id", threshold)
 
 
 def on_time_rate_alerts(spark: SparkSession, data_dir: str, threshold: float = DROP_THRESHOLD) -> DataFrame:
-    """The weeks in which a supplier's on-time rate fell sharply."""
+    """The weeks in which a supplier's on-time rate fell sharply.
+
+    Weeks start on Monday and hold the orders placed in them. A week is compared only with the one directly before.
+    """
     return baselines.on_time_rate_drops(order_outcomes(*read_feeds(spark, data_dir)), "supplier_id", threshold)
 
 
 def alert_causes(spark: SparkSession, data_dir: str, top: int = 5, threshold: float = DROP_THRESHOLD) -> DataFrame:
-    """Each volume alert explained by the plants, suppliers and materials that lost the most orders."""
+    """Each volume alert explained by the plants, suppliers and materials that lost the most orders.
+
+    ``share_of_drop`` is a member's loss over the whole day's. It exceeds 1 when others grew.
+    """
     return analysis.largest_losses(_orders(spark, data_dir), top, threshold)
 
 
 def alert_threshold_sweep(
     spark: SparkSession, data_dir: str, drop_percents: Sequence[int] = tuple(range(10, 100, 10))
 ) -> DataFrame:
-    """The number of alerts that each drop threshold would have raised, for tuning it."""
+    """The number of alerts that each drop threshold would have raised, for tuning it.
+
+    The rule is replayed on the overall series and on those of all plants, suppliers and materials. Every scope and
+    threshold has a row, even without alerts.
+    """
     return analysis.threshold_sweep(_orders(spark, data_dir), drop_percents)

@@ -53,7 +53,8 @@ def compare_with_previous(volumes: DataFrame, *series: str, tie_break: Sequence[
 
 def with_change(compared: DataFrame, against: str = "previous_value") -> DataFrame:
     """Add ``pct_change``, which despite its name is a fraction, to four places."""
-    return compared.withColumn("pct_change", round_half_even(relative_change(F.col("current_value"), F.col(against)), 4))
+    change = relative_change(F.col("current_value"), F.col(against))
+    return compared.withColumn("pct_change", round_half_even(change, 4))
 
 
 def keep_drops(compared: DataFrame, threshold: float = DROP_THRESHOLD, against: str = "previous_value") -> DataFrame:

@@ -9,15 +9,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockledger.feeds import DELIVERIES, ORDERS
+from dockledger.feeds import DELIVERIES, ORDERS, Feed
 from dockledger.functions.dates import seconds_between, timestamp_literal
 from dockledger.functions.labels import mapped
 from dockledger.functions.numbers import exact
 from dockledger.operators import defects
-from dockledger.operators.joins import look_up
+from dockledger.operators.dedup import keep_last
+from dockledger.operators.joins import look_up, too_large_to_broadcast
 from dockledger.operators.reshape import union_all
 from dockledger.operators.sampling import share_of, shuffle_rows, ticket
-from dockledger.plans.layers import read_dates, valid_records
+from dockledger.plans.layers import is_valid, read_dates
 from dockledger.quality import checks
 from dockledger.session import side_by_side
 from dockledger.sources.scratch import materialize
@@ -144,14 +145,18 @@ def corrupt_deliveries(
     return shuffle_rows(dirty_deliveries(deliveries, orders, corruption, seed), _DELIVERY_ROW_ID, seed).drop("row_no")
 
 
+def _valid_as_raw(raw: DataFrame, feed: Feed) -> DataFrame:
+    """The records that cleaning keeps, as they were sent."""
+    latest = keep_last(raw, [feed.key]).withColumn("sent", F.struct("seq", *feed.columns))
+    return read_dates(latest, feed).where(is_valid(feed)).select("sent.*")
+
+
 def faultless_feeds(orders_raw: DataFrame, deliveries_raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Raw feeds that pass every check: the valid orders with a supplier, and their valid deliveries."""
-    orders, deliveries = (
-        valid_records(raw, feed).withColumns({name: F.date_format(name, layout) for name, layout in feed.date_layouts.items()})
-        for raw, feed in ((orders_raw, ORDERS), (deliveries_raw, DELIVERIES))
-    )
-    orders = materialize(orders.where(F.col("supplier_id").isNotNull()))
-    return orders, materialize(look_up(deliveries, orders.select("order_id"), "order_id", "delivery_id", "semi"))
+    orders = materialize(_valid_as_raw(orders_raw, ORDERS).where(F.col("supplier_id").isNotNull()))
+    order_ids = too_large_to_broadcast(orders.select("order_id"))
+    deliveries = look_up(_valid_as_raw(deliveries_raw, DELIVERIES), order_ids, "order_id", "delivery_id", "semi")
+    return orders, materialize(deliveries)
 
 
 def detection_drill(orders: DataFrame, deliveries: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:

@@ -23,7 +23,12 @@ def _export(corrupted: DataFrame, feed: Feed, output_dir: str | None) -> DataFra
 def corrupt_orders_job(
     spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, output_dir: str | None = None
 ) -> DataFrame:
-    """A dirtied, shuffled copy of the order feed, written as CSV and returned with what was done to each row."""
+    """A dirtied, shuffled copy of the order feed, written as CSV and returned with what was done to each row.
+
+    Exact shares of the rows are duplicated, lose their supplier, get a negative quantity or get a messy status.
+    Copies are made first, so they can differ from their originals. The result depends on the seed and the rows
+    alone.
+    """
     corrupted = corruption.corrupt_orders(read_feed(spark, data_dir, ORDERS), seed=seed)
     columns = ["source_seq", "is_copy", "position", *ORDERS.columns, "nulled", "negated", "relabelled"]
     return _export(corrupted.select(columns), ORDERS, output_dir)
@@ -32,7 +37,11 @@ def corrupt_orders_job(
 def corrupt_deliveries_job(
     spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, output_dir: str | None = None
 ) -> DataFrame:
-    """A dirtied, shuffled copy of the delivery feed, written as CSV and returned with what was done to each row."""
+    """A dirtied, shuffled copy of the delivery feed, written as CSV and returned with what was done to each row.
+
+    Rows are duplicated, deliveries for orders that don't exist are added, and then exact shares of all rows get a
+    negative quantity or a messy status.
+    """
     orders, deliveries = read_feeds(spark, data_dir)
     corrupted = corruption.corrupt_deliveries(deliveries, orders, seed=seed)
     columns = ["position", "origin", "source_seq", *DELIVERIES.columns, "negated", "relabelled"]
@@ -40,16 +49,25 @@ def corrupt_deliveries_job(
 
 
 def defect_detection_drill(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Proof that each quality check finds exactly the defects that were injected into faultless feeds."""
+    """Proof that each quality check finds exactly the defects that were injected into faultless feeds.
+
+    For a sound check, ``failed_before`` is 0 and ``failed_after`` equals ``injected``, whatever the seed.
+    """
     return corruption.detection_drill(*corruption.faultless_feeds(*read_feeds(spark, data_dir)), seed)
 
 
 def seeded_sample(spark: SparkSession, data_dir: str, fraction: float = 0.03, seed: int = DEFAULT_SEED) -> DataFrame:
-    """A repeatable audit sample of the raw orders, of exact size."""
+    """A repeatable audit sample of the raw orders, of exact size.
+
+    Every raw row is equally likely, and the same seed draws the same rows however the feed is partitioned.
+    """
     return sample_fraction(read_feed(spark, data_dir, ORDERS), ["seq"], fraction, seed).select("seq", *ORDERS.columns)
 
 
 def seeded_shuffle(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """The raw deliveries in a repeatable random order."""
+    """The raw deliveries in a repeatable random order.
+
+    Use ``position`` in place of ``seq`` to see how much a result depends on the order of arrival.
+    """
     shuffled = shuffle_rows(read_feed(spark, data_dir, DELIVERIES), ["seq"], seed)
     return shuffled.select("seq", "position", *DELIVERIES.columns)

@@ -18,27 +18,42 @@ _KEY_COLUMNS = ((ORDERS, ("order_id", "supplier_id", "material_id")), (DELIVERIE
 
 
 def approx_distinct_rollup(spark: SparkSession, data_dir: str, summary_dir: str | None = None) -> DataFrame:
-    """Distinct orders and materials per plant and period, from daily sketches that are stored for reuse."""
+    """Distinct orders and materials per plant and period, from daily sketches that are stored for reuse.
+
+    Distinct counts don't add up, but sketches merge, so months and the overall period need no second look at the
+    feed. Expect an error of about 1%.
+    """
     folder = summary_dir or scratch_folder(spark, "summaries")
     summaries = sketches.daily_summaries(read_feed(spark, data_dir, ORDERS))
     return sketches.roll_up_summaries(publish_table(summaries, f"{folder}/daily_plant_sketches"))
 
 
 def approx_lead_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The median and tail of each plant's time from order to delivery."""
+    """The median and tail of each plant's time from order to delivery.
+
+    Times are in seconds, one per delivery of the clean table. Each quantile is within 0.05% of its true rank.
+    """
     return sketches.lead_time_quantiles(delivered_rows(*read_feeds(spark, data_dir)), (50, 90, 99))
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
-    """The ids that dominate the raw feeds, such as a main supplier or a blanket order."""
-    return union_all(
-        sketches.heavy_keys(read_feed(spark, data_dir, feed), columns, share).select(F.lit(feed.name).alias("feed"), "*")
-        for feed, columns in _KEY_COLUMNS
-    )
+    """The ids that dominate the raw feeds, such as a main supplier or a blanket order.
+
+    Every id with at least ``share`` of its column is reported, and possibly some just below. These are the keys
+    that skew a join.
+    """
+    reports = []
+    for feed, columns in _KEY_COLUMNS:
+        heavy = sketches.heavy_keys(read_feed(spark, data_dir, feed), columns, share)
+        reports.append(heavy.select(F.lit(feed.name).alias("feed"), "*"))
+    return union_all(reports)
 
 
 def approx_orphan_screen(spark: SparkSession, data_dir: str, summary_dir: str | None = None) -> DataFrame:
-    """Orphan deliveries found with a stored Bloom filter of the order ids: no false alarms, very few misses."""
+    """Orphan deliveries found with a stored Bloom filter of the order ids: no false alarms, very few misses.
+
+    The filter takes two bytes per order record, and lets about 0.4% of the orphaned ids through.
+    """
     folder = summary_dir or scratch_folder(spark, "summaries")
     orders, deliveries = read_feeds(spark, data_dir)
     known_orders = publish_table(bloom.build_filter(orders, "order_id"), f"{folder}/order_id_filter")
@@ -46,5 +61,9 @@ def approx_orphan_screen(spark: SparkSession, data_dir: str, summary_dir: str |
 
 
 def sampled_kpi_estimate(spark: SparkSession, data_dir: str, one_in: int = 10, seed: int = 42) -> DataFrame:
-    """Monthly order volume and on-time share, estimated from a repeatable sample of whole orders."""
+    """Monthly order volume and on-time share, estimated from a repeatable sample of whole orders.
+
+    One order id in ``one_in`` is drawn with all its records and deliveries, since a sample of rows would split
+    amendments from their orders. An order is on time if any of its deliveries is.
+    """
     return samples.monthly_estimate(*read_feeds(spark, data_dir), one_in, seed)

@@ -16,9 +16,10 @@ SECONDS_PER_DAY = 86_400
 FIRST_YEAR, LAST_YEAR = 1678, 2261
 
 _FIELD = re.compile("yyyy|MM|dd|HH|mm|ss")
+_NAMED_FIELD = "(?<{name}>{digits})"
 
 # Date layouts that senders are known to slip into.
-_KNOWN_DATE_LAYOUTS = (ISO_DATE, "yyyy/MM/dd", "dd.MM.yyyy")
+_OTHER_DATE_LAYOUTS = ("yyyy/MM/dd", "dd.MM.yyyy")
 
 
 def _shape(layout: str, field_pattern: str) -> str:
@@ -34,7 +35,7 @@ def _in_iso_order(text: Column, layout: str) -> Column:
     if layout in (ISO_DATE, ISO_TIMESTAMP):
         return text
     rearranged = _FIELD.sub(lambda field: f"${{{field[0]}}}" if field[0] in layout else "00", ISO_TIMESTAMP)
-    return F.regexp_replace(text, _shape(layout, "(?<{name}>{digits})"), rearranged)
+    return F.regexp_replace(text, _shape(layout, _NAMED_FIELD), rearranged)
 
 
 def parse_timestamp(text: Column, layout: str = ISO_TIMESTAMP) -> Column:
@@ -47,6 +48,11 @@ def parse_timestamp(text: Column, layout: str = ISO_TIMESTAMP) -> Column:
     return F.when(readable, iso.try_cast("timestamp_ntz"))
 
 
+def format_timestamp(moment: Column, layout: str = ISO_TIMESTAMP) -> Column:
+    """The inverse of ``parse_timestamp``. Spark's ``date_format`` would shift times that the session's zone skips."""
+    return F.regexp_replace(moment.cast("string"), _shape(ISO_TIMESTAMP, _NAMED_FIELD), _FIELD.sub(r"${\g<0>}", layout))
+
+
 def recover_timestamp(text: Column) -> Column:
     """Read a date in any known layout, even if padded with spaces.
 
@@ -55,7 +61,9 @@ def recover_timestamp(text: Column) -> Column:
     spaced = F.regexp_replace(F.trim(text), r"(?<=\A.{10})T", " ")
     timed = F.regexp_replace(spaced, r"\A.{10}\z", "$0 00:00")
     complete = F.regexp_replace(timed, r"\A.{16}\z", "$0:00")
-    return F.coalesce(*[parse_timestamp(complete, f"{layout} HH:mm:ss") for layout in _KNOWN_DATE_LAYOUTS])
+    for layout in _OTHER_DATE_LAYOUTS:
+        complete = _in_iso_order(complete, f"{layout} HH:mm:ss")
+    return parse_timestamp(complete)
 
 
 def timestamp_literal(moment: str | date | datetime) -> Column:

@@ -54,4 +54,4 @@ def nearest_label(label: Column, vocabulary: Mapping[str, str], max_edits: int)
 
 def loose_id(text: Column) -> Column:
     """An id without what typing gets wrong: only its ASCII letters and digits, in upper case."""
-    return F.translate(F.regexp_replace(text, "[^A-Za-z0-9]+", ""), ascii_lowercase, ascii_uppercase)
+    return F.upper(F.regexp_replace(text, "[^A-Za-z0-9]+", ""))

@@ -28,14 +28,22 @@ def _open_store(spark: SparkSession, store_dir: str | None) -> Store:
 
 
 def incremental_order_upsert(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Each order's latest record and number of copies, upserted month by month."""
+    """Each order's latest record and number of copies, upserted month by month.
+
+    Records are kept raw, valid or not, and a lower ``seq`` never replaces a higher one. The watermark is saved
+    together with each load, so a restart neither skips nor recounts anything.
+    """
     store = _open_store(spark, store_dir)
     loads.catch_up_by_month(store, [read_feed(spark, data_dir, ORDERS)], latest.register_orders)
     return store.read(latest.ORDER_REGISTER)
 
 
 def incremental_kpi_refresh(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """The daily KPIs refreshed month by month, with how often and when each day was last restated."""
+    """The daily KPIs refreshed month by month, with how often and when each day was last restated.
+
+    After every load the stored table equals the batch KPIs of all rows so far: late deliveries, moved orders and
+    rebookings all restate the days concerned.
+    """
     store = _open_store(spark, store_dir)
     loads.catch_up_by_month(store, read_feeds(spark, data_dir), tables.merge_into_kpis)
     return store.read(tables.DAILY_KPI).select(*KPI_COLUMNS, *tables.KPI_HISTORY)
@@ -44,7 +52,11 @@ def incremental_kpi_refresh(spark: SparkSession, data_dir: str, store_dir: str |
 def clean_change_merge(
     spark: SparkSession, data_dir: str, stored_before: str = STORED_BEFORE, store_dir: str | None = None
 ) -> DataFrame:
-    """The inserts, updates and deletes that the records from ``stored_before`` on make to the clean table."""
+    """The inserts, updates and deletes that the records from ``stored_before`` on make to the clean table.
+
+    They are merged into the stored table and logged for downstream copies. Rows are keyed by order and delivery, so
+    an order's first delivery deletes its undelivered row. A delete carries the old values.
+    """
     store, feeds = _open_store(spark, store_dir), read_feeds(spark, data_dir)
     loads.catch_up_at_once(store, [loads.received_before(raw, stored_before) for raw in feeds], tables.upsert_clean)
     merges_so_far = store.marks.get("merges", 0)
@@ -80,7 +92,11 @@ def alert_log_merge(
     runs: Sequence[str | None] = ("2023-12-01 12:00:00", "2024-02-01 12:00:00", None),
     store_dir: str | None = None,
 ) -> DataFrame:
-    """The lasting alert log after runs at the given times; a run without a time sees all records."""
+    """The lasting alert log after runs at the given times; a run without a time sees all records.
+
+    A date is logged once, with the first and last run that raised it. If later records refute it, as when a
+    half-loaded day fills up, it stays in the log as ``WITHDRAWN``.
+    """
     store, orders = _open_store(spark, store_dir), read_feed(spark, data_dir, ORDERS)
     for run_no, run_time in enumerate(runs, start=1):
         tables.merge_alerts(store, run_no, volume_drops(dated_orders(loads.received_before(orders, run_time))))

@@ -27,7 +27,11 @@ def _publish_kpis(spark: SparkSession, exports: batch.RawFiles) -> str:
 
 
 def kpi_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The KPI table that the KPI job publishes."""
+    """The KPI table that the KPI job publishes.
+
+    The job ingests both folders, sets damaged lines aside, and publishes the clean table and the KPIs as CSV. Of
+    two copies of a record, the one in the file whose name sorts later wins.
+    """
     return KPI_TABLE.read(spark, _publish_kpis(spark, _restored_exports(spark, data_dir)))
 
 
@@ -37,7 +41,11 @@ def published_clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monitoring_job(spark: SparkSession, data_dir: str, run_time: datetime | None = None) -> DataFrame:
-    """The quality report that the monitoring job publishes after the KPI job."""
+    """The quality report that the monitoring job publishes after the KPI job.
+
+    The job checks the raw files and also publishes the alert log, from the saved KPIs. A failed check doesn't stop
+    it.
+    """
     exports = _restored_exports(spark, data_dir)
     output_dir = _publish_kpis(spark, exports)
     batch.run_monitoring_job(spark, exports, f"{output_dir}/{KPI_TABLE.name}", output_dir, run_time=run_time)
@@ -47,14 +55,21 @@ def monitoring_job(spark: SparkSession, data_dir: str, run_time: datetime | None
 def saved_kpi_alert_job(
     spark: SparkSession, data_dir: str, threshold: float = DROP_THRESHOLD, run_time: datetime | None = None
 ) -> DataFrame:
-    """The alert log that the alert job publishes from the KPI job's saved table."""
+    """The alert log that the alert job publishes from the KPI job's saved table.
+
+    The alert job reads nothing else, so trying another ``threshold`` costs next to nothing once the KPIs are saved.
+    """
     output_dir = _publish_kpis(spark, _restored_exports(spark, data_dir))
     batch.run_alert_job(spark, f"{output_dir}/{KPI_TABLE.name}", output_dir, threshold, run_time)
     return ALERT_LOG.read(spark, output_dir)
 
 
 def full_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The control totals of a refresh that is stopped after the KPI table and then resumed."""
+    """The control totals of a refresh that is stopped after the KPI table and then resumed.
+
+    Each of the four outputs has its number of rows and the sum of one column, both read back from the files, for
+    receivers to check their copy against.
+    """
     exports, output_dir = _restored_exports(spark, data_dir), scratch_folder(spark, "outputs")
     batch.run_full_refresh(spark, exports, output_dir, stop_after_kpis=True)
     batch.run_full_refresh(spark, exports, output_dir)

@@ -30,20 +30,22 @@ def _expected_totals(totals: Mapping[int, int]) -> list[float]:
     return [usual * median(levels or [1]) for usual in rhythm]
 
 
+def _plant_shares(volumes: DataFrame, totals: Mapping[int, int]) -> DataFrame:
+    """Each plant's ``share`` of the recent volume, counted from its first order if it opened lately."""
+    age = F.col("age")
+    totals_since = F.lit(list(accumulate(float(totals.get(past, 0)) for past in range(1, SHARE_DAYS + 1))))
+    own = total(F.when(age <= SHARE_DAYS, F.col("total_orders")))
+    share = F.try_divide(own, F.element_at(totals_since, F.least(F.max(age), F.lit(SHARE_DAYS))))
+    return volumes.groupBy("plant_id").agg(F.coalesce(share, F.lit(0.0)).alias("share"))
+
+
 def forecast_volumes(orders: DataFrame, first_day: date, days: int) -> DataFrame:
     """The ``forecast_orders`` per plant for ``days`` days, learned from the dated orders before ``first_day``."""
-    age = F.datediff(F.lit(first_day), "date")
-    volumes = materialize(daily_volumes(orders.dropna(subset="plant_id"), "plant_id").where(age > 0))
-    seen = dict(volumes.groupBy(F.least(age, F.lit(RHYTHM_DAYS + 1))).agg(F.sum("total_orders")).collect())
-    totals = {past: seen.get(past, 0) for past in range(1, min(max(seen, default=1), RHYTHM_DAYS) + 1)}
-    totals_since = F.lit(list(accumulate(float(seen.get(past, 0)) for past in range(1, SHARE_DAYS + 1))))
-    days_open = F.least(F.max(age), F.lit(SHARE_DAYS))
-    share = F.try_divide(total(F.when(age <= SHARE_DAYS, F.col("total_orders"))), F.element_at(totals_since, days_open))
-    expected = _expected_totals(totals)
-    calendar = as_rows({"date": first_day + timedelta(day), "expected": float(expected[day % 7])} for day in range(days))
-    return (
-        volumes.groupBy("plant_id")
-        .agg(F.coalesce(share, F.lit(0.0)).alias("share"))
-        .select("plant_id", "share", calendar)
-        .select("plant_id", "date", (F.col("share") * F.col("expected")).alias("forecast_orders"))
-    )
+    volumes = daily_volumes(orders.dropna(subset="plant_id"), "plant_id")
+    volumes = materialize(volumes.withColumn("age", F.datediff(F.lit(first_day), "date")).where(F.col("age") > 0))
+    seen = dict(volumes.groupBy(F.least("age", F.lit(RHYTHM_DAYS + 1))).agg(F.sum("total_orders")).collect())
+    totals = {age: seen.get(age, 0) for age in range(1, min(max(seen, default=1), RHYTHM_DAYS) + 1)}
+    week = _expected_totals(totals)
+    calendar = as_rows({"date": first_day + timedelta(day), "expected": float(week[day % 7])} for day in range(days))
+    plant_days = _plant_shares(volumes, totals).select("plant_id", "share", calendar)
+    return plant_days.select("plant_id", "date", (F.col("share") * F.col("expected")).alias("forecast_orders"))

@@ -16,42 +16,75 @@ from dockledger.sources.tables import read_feed, read_feeds
 
 
 def quantity_outlier_clipping(spark: SparkSession, data_dir: str, sigmas: int = 4) -> DataFrame:
-    """Implausible order quantities per material, removed step by step since huge errors hide smaller ones."""
+    """Implausible order quantities per material, removed step by step since huge errors hide smaller ones.
+
+    Each step removes the valid orders more than ``sigmas`` standard deviations from the mean of those that remain,
+    until none is. The result lists the removed orders.
+    """
     orders = valid_records(read_feed(spark, data_dir, ORDERS), ORDERS).select("order_id", "material_id", "quantity")
     outliers = clip_outliers(materialize(orders), "material_id", "quantity", "order_id", sigmas)
     return outliers.withColumnRenamed("step", "removed_in_round")
 
 
 def adjusted_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What supplier, plant and material each add to the lead time, so that suppliers are compared fairly."""
+    """What supplier, plant and material each add to the lead time, so that suppliers are compared fairly.
+
+    A supplier of slow materials isn't therefore slow. A ridge regression separates the three effects on the days to
+    first delivery, and pulls members with few orders towards the mean.
+    """
     return lead_times.adjusted_lead_times(order_outcomes(*read_feeds(spark, data_dir)))
 
 
 def late_delivery_risk(spark: SparkSession, data_dir: str, score_from: str = "2024-02-01") -> DataFrame:
-    """Each new order's chance of getting no delivery on time."""
+    """Each new order's chance of getting no delivery on time.
+
+    It is learned from the orders placed before ``score_from``, and uses only what is known when an order is placed.
+    Unknown suppliers, plants and materials count as average.
+    """
     return risk.late_delivery_risk(order_outcomes(*read_feeds(spark, data_dir)), score_from)
 
 
 def lead_time_prediction(spark: SparkSession, data_dir: str, score_from: str = "2024-02-01") -> DataFrame:
-    """The days within which each new order's first delivery will come nine times out of ten."""
+    """The days within which each new order's first delivery will come nine times out of ten.
+
+    It is the promised time plus how far the supplier's orders before ``score_from`` tended to slip.
+    """
     return lead_times.predict_lead_times(order_outcomes(*read_feeds(spark, data_dir)), score_from, 90)
 
 
-def order_volume_forecast(spark: SparkSession, data_dir: str, first_day: str = "2024-03-04", days: int = 14) -> DataFrame:
-    """Each plant's expected daily order volume, as a level for alerting."""
-    return forecast.forecast_volumes(dated_orders(read_feed(spark, data_dir, ORDERS)), date.fromisoformat(first_day), days)
+def order_volume_forecast(
+    spark: SparkSession, data_dir: str, first_day: str = "2024-03-04", days: int = 14
+) -> DataFrame:
+    """Each plant's expected daily order volume, as a level for alerting.
+
+    It is learned from the days before ``first_day``: the recent level, the weekly rhythm and the plant's share.
+    """
+    orders = dated_orders(read_feed(spark, data_dir, ORDERS))
+    return forecast.forecast_volumes(orders, date.fromisoformat(first_day), days)
 
 
 def impute_missing_supplier(spark: SparkSession, data_dir: str, score_from: str = "2024-03-01") -> DataFrame:
-    """A proposed supplier for orders that lack one, and for recent orders to show how often it is right."""
+    """A proposed supplier for orders that lack one, and for recent orders to show how often it is right.
+
+    It is the commonest supplier of the material, else of the plant, else overall, among the orders before
+    ``score_from``.
+    """
     return suppliers.impute_suppliers(dated_orders(read_feed(spark, data_dir, ORDERS)), score_from)
 
 
 def supplier_segments(spark: SparkSession, data_dir: str, count: int = 4) -> DataFrame:
-    """Suppliers grouped by how reliably, punctually and completely they deliver."""
+    """Suppliers grouped by how reliably, punctually and completely they deliver.
+
+    Suppliers with at least ten orders are clustered by k-means on three standardized shares of their orders.
+    Segment 0 performs best.
+    """
     return segments.segment_suppliers(order_outcomes(*read_feeds(spark, data_dir)), count)
 
 
 def record_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How unusual each order and its deliveries are, in ways that no fixed check catches."""
+    """How unusual each order and its deliveries are, in ways that no fixed check catches.
+
+    Lot size, promised time, choice of supplier, lead time, fill rate and number of loads are judged together. A
+    typical order scores about 1, and ``main_factor`` names what stands out most.
+    """
     return anomalies.score_anomalies(order_outcomes(*read_feeds(spark, data_dir)))

@@ -57,12 +57,14 @@ def late_delivery_risk(outcomes: DataFrame, score_from: str) -> DataFrame:
         "missed": (trains & (F.col("on_time_deliveries") == 0)).cast("int"),
         "lot": F.when(trains, log_quantity()),
     }
-    orders = materialize(outcomes.withColumns(evidence).select("order_id", *DIMENSIONS, "quantity", "promised_days", *evidence))
+    order_columns = ["order_id", *DIMENSIONS, "quantity", "promised_days"]
+    orders = materialize(outcomes.withColumns(evidence).select(*order_columns, *evidence))
     trained, missed = orders.agg(F.count_if(F.col("trains") == 1), F.count_if(F.col("missed") == 1)).first()
     overall_rate = (missed + 1) / (trained + 2)
     if missed in (0, trained):
         return orders.where(F.col("trains") == 0).select("order_id", F.lit(overall_rate).alias("risk"))
     features = F.array(*_features(overall_rate)).alias("features")
-    examples = materialize(with_group_totals(orders, DIMENSIONS, evidence).select("order_id", "trains", "missed", features))
+    with_track_records = with_group_totals(orders, DIMENSIONS, evidence)
+    examples = materialize(with_track_records.select("order_id", "trains", "missed", features))
     log_odds = _fit_log_odds(examples.where(F.col("trains") == 1))
     return examples.where(F.col("trains") == 0).select("order_id", (1 / (1 + F.exp(-log_odds))).alias("risk"))

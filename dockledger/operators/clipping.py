@@ -34,11 +34,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def _take_steps(summary: dict, sigmas: int) -> dict:
     """Extend a group's ``limits``, one pair per step that removes something, and say if it has ``settled``."""
     rows, total = summary["rows"], int(summary["total"])
-    squares = (int(summary["upper_squares"]) << 64) + (int(summary["cross_terms"]) << 33) + int(summary["lower_squares"])
-    known = {entry["value"]: entry["rows"] for entry in summary["lowest"] + summary["highest"]}
-    inner_ends = set()
-    if len(known) < summary["values"]:
-        inner_ends = {max(entry["value"] for entry in summary["lowest"]), min(entry["value"] for entry in summary["highest"])}
+    upper, cross, lower = (int(summary[part]) for part in ("upper_squares", "cross_terms", "lower_squares"))
+    squares = (upper << 64) + (cross << 33) + lower
+    lowest, highest = ({entry["value"]: entry["rows"] for entry in summary[end]} for end in ("lowest", "highest"))
+    known = lowest | highest
+    inner_ends = {max(lowest), min(highest)} if len(known) < summary["values"] else set()
     limits = summary["limits"] or []
     while inner_ends <= known.keys():
         reach = math.isqrt(sigmas**2 * (rows * squares - total**2))
@@ -88,16 +88,19 @@ def clip_outliers(df: DataFrame, key: str, value: str, row_id: str, sigmas: int)
     mean of what remains of their group, until a step removes nothing.
     """
     rows = df.dropna(subset=[key, value]).withColumn("group", F.col(key).cast("string"))
-    counts = materialize(rows.groupBy("group", F.col(value).cast("bigint").alias("value")).agg(F.count("*").alias("rows")))
+    values = rows.groupBy("group", F.col(value).cast("bigint").alias("value"))
+    counts = materialize(values.agg(F.count("*").alias("rows")))
+    take_steps = partial(_take_steps_in_batches, sigmas=sigmas)
     remaining, finished = counts.withColumn("limits", F.lit(None).cast("string")), []
     while True:
-        progress = materialize(_summarize(remaining).mapInArrow(partial(_take_steps_in_batches, sigmas=sigmas), _PROGRESS))
+        progress = materialize(_summarize(remaining).mapInArrow(take_steps, _PROGRESS))
         finished.append(progress.where("settled").drop("settled"))
         unsettled = progress.where(~F.col("settled")).drop("settled")
         if unsettled.isEmpty():
             break
         last = F.element_at("limits", -1)
-        remaining = look_up(counts, unsettled, "group", "value", "inner").where(F.col("value").between(last.low, last.high))
+        survives = F.col("value").between(last.low, last.high)
+        remaining = look_up(counts, unsettled, "group", "value", "inner").where(survives)
     steps_survived = F.array_size(F.filter("limits", lambda limit: F.col(value).between(limit.low, limit.high)))
     return (
         look_up(rows, union_all(finished), "group", row_id, "inner")

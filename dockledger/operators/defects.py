@@ -50,10 +50,12 @@ def append_copies(df: DataFrame, id_columns: Sequence[str], copies: int, seed: i
     return df.withColumn("is_copy", F.lit(False)).unionByName(copied.withColumn("is_copy", F.lit(True)))
 
 
-def damage_values(df: DataFrame, id_columns: Sequence[str], damages: Sequence[Damage], rows: int, seed: int) -> DataFrame:
+def damage_values(
+    df: DataFrame, id_columns: Sequence[str], damages: Sequence[Damage], rows: int, seed: int
+) -> DataFrame:
     """Apply each damage to exactly its share of the table's ``rows``. Picks are independent and may overlap."""
-    picks = pick_lowest(df, [(ticket(id_columns, seed, damage.flag), share_of(rows, damage.share)) for damage in damages])
-    for damage, picked in zip(damages, picks):
+    draws = [(ticket(id_columns, seed, damage.flag), share_of(rows, damage.share)) for damage in damages]
+    for damage, picked in zip(damages, pick_lowest(df, draws)):
         value = F.col(damage.column)
         damaged = damage.damaged(value, ticket(id_columns, seed, f"{damage.flag} value"))
         df = df.withColumns({damage.flag: picked, damage.column: F.when(picked, damaged).otherwise(value)})

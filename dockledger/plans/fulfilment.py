@@ -34,8 +34,8 @@ def progress(delivered: DataFrame) -> DataFrame:
     order = ["delivery_date", "delivery_id"]
     loads = materialize(delivered.select("order_id", *order, "quantity", "delivered_quantity"))
     load, missing = F.col("delivered_quantity"), F.col("quantity") - F.col("cumulative_quantity")
-    totals = scan_in_order(loads, ["order_id"], order, delivery_no=running_count(), cumulative_quantity=running_sum(load))
-    return totals.select(
+    so_far = {"delivery_no": running_count(), "cumulative_quantity": running_sum(load)}
+    return scan_in_order(loads, ["order_id"], order, **so_far).select(
         "delivery_id",
         "order_id",
         "delivery_no",

@@ -16,27 +16,46 @@ REPORTING_DAY = "2024-04-01"
 
 
 def source_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw order, with its date texts turned into timestamps."""
+    """Every raw order, with its date texts turned into timestamps.
+
+    A text that is not a real time in exactly the feed's layout becomes null, as do placeholders such as the year
+    9999. No row is dropped, so that later steps can say why they reject one.
+    """
     return layers.read_dates(read_feed(spark, data_dir, ORDERS), ORDERS).drop("received_at")
 
 
 def source_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw delivery, with its date texts turned into timestamps."""
+    """Every raw delivery, with its date texts turned into timestamps.
+
+    Dates are read as strictly as those of the orders, and no row is dropped.
+    """
     return layers.read_dates(read_feed(spark, data_dir, DELIVERIES), DELIVERIES).drop("received_at")
 
 
 def valid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One trustworthy row per order: its last record, if that is valid."""
+    """One trustworthy row per order: its last record, if that is valid.
+
+    Last means the highest ``seq``, not the latest ``updated_at``. Valid means an id, readable order and due dates
+    and a positive quantity. An invalid last record withdraws the order rather than reviving an older one. The
+    status is mapped to its standard form, or to ``UNKNOWN``.
+    """
     return layers.valid_records(read_feed(spark, data_dir, ORDERS), ORDERS)
 
 
 def valid_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One trustworthy row per delivery: its last record, if that is valid."""
+    """One trustworthy row per delivery: its last record, if that is valid.
+
+    The rules are those of the orders. A delivery needs both ids, a readable date and a positive quantity, but its
+    order need not exist.
+    """
     return layers.valid_records(read_feed(spark, data_dir, DELIVERIES), DELIVERIES)
 
 
 def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each order as it was first sent, before any amendment or resend."""
+    """Each order as it was first sent, before any amendment or resend.
+
+    Values are raw and nothing is validated. Rows without an id count as copies of each other.
+    """
     return keep_first(read_feed(spark, data_dir, ORDERS), ["order_id"]).drop("received_at")
 
 
@@ -46,12 +65,20 @@ def dedup_keep_last(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The analysis-ready table of valid orders with their valid deliveries, delay and flags."""
+    """The analysis-ready table of valid orders with their valid deliveries, delay and flags.
+
+    An order has a row per delivery, or one row with null delivery columns. The delay is in whole days and negative
+    if early, so any hour of the due day is on time. Deliveries without a valid order are left out.
+    """
     return layers.clean_table(*read_feeds(spark, data_dir))
 
 
 def daily_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders, deliveries, on-time rate and mean delay of each order day."""
+    """Orders, deliveries, on-time rate and mean delay of each order day.
+
+    Deliveries count on the day of their order. Both means are taken over rows of the clean table: an undelivered
+    order lowers the on-time rate but has no delay, and a split order weighs once per delivery.
+    """
     return kpi.daily(order_outcomes(*read_feeds(spark, data_dir)))
 
 
@@ -61,60 +88,105 @@ def preview_first_kpis(spark: SparkSession, data_dir: str, rows: int = 5) -> Dat
 
 
 def kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The KPIs by order day, plant and supplier, with all subtotals."""
+    """The KPIs by order day, plant and supplier, with all subtotals.
+
+    A column that is totalled over is null. To tell that from a missing id, ``total_level`` has a bit for each: 4
+    for the day, 2 for the plant and 1 for the supplier.
+    """
     return kpi.cube(order_outcomes(*read_feeds(spark, data_dir)), "order_day", "plant_id", "supplier_id")
 
 
 def rolling_supplier_kpi(spark: SparkSession, data_dir: str, days: int = 28) -> DataFrame:
-    """Trailing KPIs per supplier, to see trends through daily noise."""
+    """Trailing KPIs per supplier, to see trends through daily noise.
+
+    There is a row for each day on which a supplier has orders. It covers the last ``days`` calendar days, quiet
+    ones included, and weighs busy days more.
+    """
     return kpi.trailing(order_outcomes(*read_feeds(spark, data_dir)), "supplier_id", days)
 
 
 def supplier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suppliers ranked each month by on-time rate, with their rank of the month before."""
+    """Suppliers ranked each month by on-time rate, with their rank of the month before.
+
+    Suppliers with the same rounded rate share a rank. ``previous_rank`` is null after a month without orders.
+    """
     return kpi.monthly_scorecard(order_outcomes(*read_feeds(spark, data_dir)), "supplier_id")
 
 
 def order_fulfilment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each order's fill rate, and whether it was delivered on time in full."""
+    """Each order's fill rate, and whether it was delivered on time in full.
+
+    The daily KPIs judge single deliveries; here an order's deliveries are added up first. Over-delivery gives a
+    fill rate above 1.
+    """
     return fulfilment.fill_rates(order_outcomes(*read_feeds(spark, data_dir)))
 
 
 def delivery_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each order followed delivery by delivery, up to and beyond the one that completes it."""
+    """Each order followed delivery by delivery, up to and beyond the one that completes it.
+
+    Deliveries are taken by date, then by id, with the quantity delivered so far and the quantity still owed.
+    """
     return fulfilment.progress(layers.delivered_rows(*read_feeds(spark, data_dir)))
 
 
 def overdue_order_aging(spark: SparkSession, data_dir: str, reporting_day: str = REPORTING_DAY) -> DataFrame:
-    """The overdue, undelivered orders of each plant and supplier by age, for expediting."""
+    """The overdue, undelivered orders of each plant and supplier by age, for expediting.
+
+    An order is overdue if, when ``reporting_day`` begins, its due day is past and nothing has been delivered. Its
+    age counts from the due day.
+    """
     return fulfilment.overdue_aging(order_outcomes(*read_feeds(spark, data_dir)), reporting_day)
 
 
 def daily_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders of each plant that still wait for a first delivery at the end of every day."""
+    """The orders of each plant that still wait for a first delivery at the end of every day.
+
+    An order joins the backlog on its order day and leaves on the day of its first delivery, but never before it
+    joined. Days without movement have rows too, so that the series can be plotted as it is.
+    """
     return fulfilment.backlog(order_outcomes(*read_feeds(spark, data_dir)))
 
 
 def delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact delay percentiles per supplier, showing the tail that the mean hides."""
+    """Exact delay percentiles per supplier, showing the tail that the mean hides.
+
+    Every delivery counts once. A percentile is the delay at the nearest rank, so it is always one that occurred.
+    """
     return fulfilment.delay_percentiles(layers.delivered_rows(*read_feeds(spark, data_dir)))
 
 
 def delivery_coverage_curve(spark: SparkSession, data_dir: str, reporting_day: str = REPORTING_DAY) -> DataFrame:
-    """Per plant, the share of orders delivered within each number of days, allowing for those still waiting."""
+    """Per plant, the share of orders delivered within each number of days, allowing for those still waiting.
+
+    Looking at delivered orders alone would flatter a plant. In this Kaplan-Meier curve, an order that is
+    undelivered on ``reporting_day`` counts for as long as it has waited.
+    """
     return fulfilment.coverage_curve(order_outcomes(*read_feeds(spark, data_dir)), reporting_day)
 
 
 def order_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The versions of every order, with the times between which each held."""
+    """The versions of every order, with the times between which each held.
+
+    Records are taken in feed order, valid or not. One that only repeats or respells the record before it starts no
+    version. A version holds from its own arrival to that of the next.
+    """
     return history.order_versions(read_feed(spark, data_dir, ORDERS))
 
 
 def delay_against_known_promise(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each delivery against the first and the then known due day, so that rescheduling can't hide lateness."""
+    """Each delivery against the first and the then known due day, so that rescheduling can't hide lateness.
+
+    Any order record with a readable due day is a promise from the moment it arrived. ``known_due`` is null if the
+    goods came before any promise did; ``final_delay`` is the clean table's.
+    """
     return history.delays_against_promises(*read_feeds(spark, data_dir))
 
 
 def kpi_restatements(spark: SparkSession, data_dir: str, ages: Sequence[int] = (1, 7, 28)) -> DataFrame:
-    """Each day's KPIs as they were known some days later, to learn when figures can be trusted."""
+    """Each day's KPIs as they were known some days later, to learn when figures can be trusted.
+
+    For each of the ``ages``, only records received before the start of that later day count, as if the KPI job had
+    run at that midnight.
+    """
     return history.kpis_as_known(*read_feeds(spark, data_dir), ages)

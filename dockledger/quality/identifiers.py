@@ -20,11 +20,13 @@ def orphan_repairs(orders_raw: DataFrame, deliveries_raw: DataFrame) -> DataFram
     """Each orphan delivery row, with the order that it was meant for if exactly one has the same loose id."""
     named = deliveries_raw.select("seq", "delivery_id", "order_id").where(F.col("order_id").isNotNull())
     loose = loose_id(F.col("order_id"))
-    orphans = materialize(orphan_deliveries(orders_raw, named).withColumn("loose_id", loose))
+    orphans = materialize(orphan_deliveries(orders_raw, named).withColumn("loose_id", F.nullif(loose, F.lit(""))))
     lookalikes = (
-        orders_raw.groupBy(loose.alias("loose_id"))
-        .agg(F.count_distinct("order_id").alias("candidates"), F.min("order_id").alias("candidate"))
-        .where(F.col("loose_id") != "")
+        orders_raw.select("order_id")
+        .dropna()
+        .distinct()
+        .groupBy(loose.alias("loose_id"))
+        .agg(F.count("*").alias("candidates"), F.min("order_id").alias("candidate"))
     )
     return look_up(orphans, too_large_to_broadcast(lookalikes), "loose_id", "seq").select(
         *named.columns,

@@ -20,12 +20,12 @@ def profile_columns(raw: DataFrame, feed: Feed) -> DataFrame:
     """Per business column, even of an empty feed: nulls, exact distinct values, longest and commonest value."""
     value, rows = F.col("value"), F.col("count")
     cells = raw.select(as_rows({"column_name": name, "value": F.col(name).cast("string")} for name in feed.columns))
-    no_rows = constant_rows(raw.sparkSession, ({"column_name": name, "value": None, "count": 0} for name in feed.columns))
+    no_rows = [{"column_name": name, "value": None, "count": 0} for name in feed.columns]
     top = F.min(F.when(value.isNotNull(), F.struct((-rows).alias("minus_rows"), value)))
     return (
         cells.groupBy("column_name", "value")
         .count()
-        .unionByName(no_rows)
+        .unionByName(constant_rows(raw.sparkSession, no_rows))
         .groupBy(F.lit(feed.table).alias("table_name"), "column_name")
         .agg(
             F.sum(rows).alias("row_count"),

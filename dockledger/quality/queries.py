@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dockledger.feeds import DELIVERIES, FEEDS, ORDERS, Feed
 from dockledger.operators.reshape import union_all
-from dockledger.plans.layers import delivered_rows, valid_records
-from dockledger.quality import checks, csv_files, duplicates, identifiers, profiles, rejects, rules, timing
+from dockledger.plans.layers import clean_table, delivered_rows, valid_records
+from dockledger.quality import checks, csv_files, duplicates, identifiers, impact, profiles, rejects, rules, timing
 from dockledger.session import side_by_side
 from dockledger.sources.csv_lines import CsvLines, lines_from_archive
 from dockledger.sources.scratch import scratch_folder
@@ -19,12 +19,14 @@ from dockledger.sources.tables import read_feed, read_feeds, read_line_archive
 from dockledger.sources.versions import publish_table
 
 
-def _for_both_feeds(spark: SparkSession, report: Callable[[Feed], DataFrame]) -> DataFrame:
-    return union_all(side_by_side(spark, *[partial(report, feed) for feed in FEEDS]))
+def _for_both_feeds(spark: SparkSession, data_dir: str, report: Callable[..., DataFrame], *args: object) -> DataFrame:
+    reports = [partial(report, read_feed(spark, data_dir, feed), feed, *args) for feed in FEEDS]
+    return union_all(side_by_side(spark, *reports))
 
 
-def _export_lines(spark: SparkSession, data_dir: str, feed: Feed) -> CsvLines:
-    return lines_from_archive(read_line_archive(spark, data_dir, feed))
+def _for_both_exports(spark: SparkSession, data_dir: str, report: Callable[[CsvLines, Feed], DataFrame]) -> DataFrame:
+    reports = [partial(report, lines_from_archive(read_line_archive(spark, data_dir, feed)), feed) for feed in FEEDS]
+    return union_all(side_by_side(spark, *reports))
 
 
 def _quarantine(rejected: DataFrame, feed: Feed, output_dir: str | None) -> DataFrame:
@@ -33,118 +35,223 @@ def _quarantine(rejected: DataFrame, feed: Feed, output_dir: str | None) -> Data
 
 
 def dq_report(spark: SparkSession, data_dir: str, run_time: datetime | None = None) -> DataFrame:
-    """Duplicate orders, missing suppliers, invalid quantities and orphan deliveries, each passed or failed."""
+    """Duplicate orders, missing suppliers, invalid quantities and orphan deliveries, each passed or failed.
+
+    The checks count raw rows, so they show what senders deliver rather than what cleaning leaves. There are always
+    four rows, and one failing record fails a check.
+    """
     return checks.quality_report(*read_feeds(spark, data_dir), run_time)
 
 
 def dq_failed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw rows behind each count of the quality report, for senders to fix."""
+    """The raw rows behind each count of the quality report, for senders to fix.
+
+    A row is listed once for each check that it fails. The first record of an order is not a duplicate; all later
+    ones are.
+    """
     return checks.failed_rows(*read_feeds(spark, data_dir))
 
 
 def orphan_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw deliveries, with all their values, whose order is not in the order feed."""
+    """The raw deliveries, with all their values, whose order is not in the order feed.
+
+    A delivery without an order id is one too, unless some order record also lacks its id.
+    """
     return checks.orphan_deliveries(*read_feeds(spark, data_dir))
 
 
 def dq_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each quality check by arrival day, to see when a feed got worse."""
+    """Each quality check by arrival day, to see when a feed got worse.
+
+    Rows are judged with hindsight: a delivery whose order came a day later is no orphan. So the days add up to the
+    quality report.
+    """
     return checks.daily_trend(*read_feeds(spark, data_dir))
 
 
 def order_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The raw orders that cleaning removes, quarantined with their values and reason."""
+    """The raw orders that cleaning removes, quarantined with their values and reason.
+
+    Together with the valid orders they account for every raw row. ``hides_valid_copy`` marks the orders most worth
+    a look: those lost only because their last record is damaged.
+    """
     quarantine = _quarantine(rejects.rejected_orders(read_feed(spark, data_dir, ORDERS)), ORDERS, output_dir)
     return quarantine.select("seq", "order_id", "reason", "hides_valid_copy")
 
 
 def delivery_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The raw deliveries that never reach the clean table, quarantined with their values and reason."""
+    """The raw deliveries that never reach the clean table, quarantined with their values and reason.
+
+    Besides faults of its own, a delivery can be an ``ORPHAN`` or have its ``ORDER_REJECTED``. The quality report
+    doesn't show the latter.
+    """
     quarantine = _quarantine(rejects.rejected_deliveries(*read_feeds(spark, data_dir)), DELIVERIES, output_dir)
     return quarantine.select("seq", "delivery_id", "order_id", "reason")
 
 
 def row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row counts and quantities from the raw feeds through each cleaning stage."""
+    """Row counts and quantities from the raw feeds through each cleaning stage.
+
+    Each feed has a row per stage: ``raw``, ``deduplicated``, ``positive`` (quantity above 0), ``complete``
+    (required fields present) and ``matched`` (a partner in the other feed).
+    """
     return rejects.reconcile_stages(*read_feeds(spark, data_dir))
 
 
 def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repeated orders, telling harmless resends from copies that disagree."""
+    """Repeated orders, telling harmless resends from copies that disagree.
+
+    Raw values are compared. An order with one version was merely resent; for the others, ``differing_columns``
+    names what changed.
+    """
     return duplicates.conflicting_copies(read_feed(spark, data_dir, ORDERS))
 
 
 def stale_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders for which cleaning keeps a record that is older than another copy."""
+    """Orders for which cleaning keeps a record that is older than another copy.
+
+    This happens when an old record is resent after an amendment. ``changes_values`` says whether it matters, that
+    is, whether the order date, due day or quantity differ.
+    """
     return duplicates.stale_overwrites(read_feed(spark, data_dir, ORDERS))
 
 
 def suspected_double_entries(spark: SparkSession, data_dir: str, within_seconds: int = 600) -> DataFrame:
-    """Orders that look keyed in twice under different ids."""
+    """Orders that look keyed in twice under different ids.
+
+    The duplicate check sees only equal ids. This finds valid orders that follow one with the same plant, supplier,
+    material and quantity ``within_seconds``.
+    """
     return duplicates.double_entries(valid_records(read_feed(spark, data_dir, ORDERS), ORDERS), within_seconds)
 
 
 def orphan_repair_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orphan deliveries, with the order that was meant where its id was only mistyped."""
+    """Orphan deliveries, with the order that was meant where its id was only mistyped.
+
+    Ids are compared without case, spaces and punctuation. An order is suggested only if it is the single match.
+    """
     return identifiers.orphan_repairs(*read_feeds(spark, data_dir))
 
 
 def order_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs of order numbers that never arrived, a sign of lost records."""
+    """Runs of order numbers that never arrived, a sign of lost records.
+
+    Invalid records count as arrived, and ids of another form are ignored. A run is one row, however long.
+    """
     return identifiers.number_gaps(read_feed(spark, data_dir, ORDERS))
 
 
 def linked_order_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders that rebooked deliveries tie together, so that each tangle is handled as one case."""
+    """Orders that rebooked deliveries tie together, so that each tangle is handled as one case.
+
+    Two orders are linked if one delivery was ever booked to both, and links chain without limit. A group is named
+    after its lowest order id.
+    """
     return identifiers.linked_orders(read_feed(spark, data_dir, DELIVERIES))
 
 
 def timeline_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records that pass cleaning although their dates are in an impossible order."""
-    orders, deliveries = read_feeds(spark, data_dir)
-    return timing.impossible_timelines(valid_records(orders, ORDERS), valid_records(deliveries, DELIVERIES))
+    """Records that pass cleaning although their dates are in an impossible order.
+
+    An order can't be due, changed or delivered before it was placed, nor a delivery changed before it came.
+    ``seconds_off`` tells clock drift from a wrong date.
+    """
+    return timing.impossible_timelines(clean_table(*read_feeds(spark, data_dir)))
 
 
 def recover_mixed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unreadable date texts of both feeds, recovered where they are merely in another layout."""
-    return _for_both_feeds(spark, lambda feed: timing.unreadable_dates(read_feed(spark, data_dir, feed), feed))
+    """The unreadable date texts of both feeds, recovered where they are merely in another layout.
+
+    Padding, slashes, day-first dates with dots, a ``T`` before the time and missing seconds are understood.
+    ``recovered`` is null for anything else.
+    """
+    return _for_both_feeds(spark, data_dir, timing.unreadable_dates)
 
 
 def feed_arrival_lag(spark: SparkSession, data_dir: str, watermark_hours: int = 24) -> DataFrame:
-    """How late and how far out of order records arrive, for choosing a safe watermark."""
-    return _for_both_feeds(spark, lambda feed: timing.arrival_lag(read_feed(spark, data_dir, feed), feed, watermark_hours))
+    """How late and how far out of order records arrive, for choosing a safe watermark.
+
+    Per feed and arrival day: the median and 99th percentile of the seconds from change to arrival, and how many
+    rows a watermark that trails the newest change by ``watermark_hours`` would have missed.
+    """
+    return _for_both_feeds(spark, data_dir, timing.arrival_lag, watermark_hours)
 
 
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Header drift, damaged lines and emptiness of every CSV export."""
-    return _for_both_feeds(spark, lambda feed: csv_files.audit_files(_export_lines(spark, data_dir, feed), feed))
+    """Header drift, damaged lines and emptiness of every CSV export.
+
+    Ingestion is forgiving: an absent column or a short line just gives nulls. This shows per file what it would
+    forgive and what it would quarantine.
+    """
+    return _for_both_exports(spark, data_dir, csv_files.audit_files)
 
 
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type of every column of every CSV export, inferred from all its values."""
-    return _for_both_feeds(spark, lambda feed: csv_files.infer_types(_export_lines(spark, data_dir, feed), feed))
+    """The type of every column of every CSV export, inferred from all its values.
+
+    Ingestion uses declared types. This shows what a tool that guesses would see, and so which files would break a
+    downstream reader.
+    """
+    return _for_both_exports(spark, data_dir, csv_files.infer_types)
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, distinct values, longest and most frequent value of every business column."""
-    return _for_both_feeds(spark, lambda feed: profiles.profile_columns(read_feed(spark, data_dir, feed), feed))
+    """Nulls, distinct values, longest and most frequent value of every business column.
+
+    All counts are exact and over raw rows, with values compared as text.
+    """
+    return _for_both_feeds(spark, data_dir, profiles.profile_columns)
 
 
 def status_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How every status spelling is standardized, with suggestions for near misses."""
-    return _for_both_feeds(spark, lambda feed: profiles.audit_status_labels(read_feed(spark, data_dir, feed), feed))
+    """How every status spelling is standardized, with suggestions for near misses.
+
+    Spellings that differ only in case or padding are one label. An unknown label within two edits of a known one
+    gets that one's status as a suggestion, for extending the feed's vocabulary.
+    """
+    return _for_both_feeds(spark, data_dir, profiles.audit_status_labels)
 
 
 def status_versus_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per supplier, how often the reported delivery status contradicts the dates."""
+    """Per supplier, how often the reported delivery status contradicts the dates.
+
+    Only deliveries labelled late or on time make a claim, so the rate is taken over those. The KPIs trust the dates
+    alone.
+    """
     return profiles.status_contradictions(delivered_rows(*read_feeds(spark, data_dir)))
 
 
 def quantity_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each plant's order quantities moved from one month to the next, as after a change of units."""
+    """How far each plant's order quantities moved from one month to the next, as after a change of units.
+
+    The ``distance`` is the Kolmogorov-Smirnov statistic of the two months' valid orders: 0 if they are distributed
+    alike, 1 if they don't overlap.
+    """
     return profiles.quantity_drift(valid_records(read_feed(spark, data_dir, ORDERS), ORDERS))
 
 
 def suggest_quality_rules(spark: SparkSession, data_dir: str, new_from: str = "2024-03-01") -> DataFrame:
-    """Quality rules learned from the records received before ``new_from``, and how later ones break them."""
-    return _for_both_feeds(spark, lambda feed: rules.suggest_and_check(read_feed(spark, data_dir, feed), feed, new_from))
+    """Quality rules learned from the records received before ``new_from``, and how later ones break them.
+
+    There is one row per feed, column and type of rule: required, key, format, vocabulary or range. ``worsened``
+    marks rules that new records break significantly more often, and ``example`` is one offending value.
+    """
+    return _for_both_feeds(spark, data_dir, rules.suggest_and_check, new_from)
+
+
+def newest_copy_kpi_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the daily KPIs would change if the most recently changed copy of a record won, not the last to arrive.
+
+    Each order day has its KPIs, the same measures prefixed ``newest_``, and whether it ``differs``. It puts a size
+    on the stale overwrites of both feeds.
+    """
+    return impact.newest_copy_impact(*read_feeds(spark, data_dir))
+
+
+def repair_kpi_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the daily KPIs would change if recoverable dates and mistyped order ids were repaired.
+
+    Each order day has its KPIs, the same measures prefixed ``repaired_``, and whether it ``differs``. It shows how
+    much the strict cleaning rules lose needlessly.
+    """
+    return impact.repair_impact(*read_feeds(spark, data_dir))

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockledger.feeds import Feed
@@ -12,29 +10,28 @@ from dockledger.functions.dates import day_of, hours, recover_timestamp, seconds
 from dockledger.operators.ordered import SlicedWindow, over_group, running_max, running_sum, scan_in_order
 from dockledger.operators.percentiles import nearest_rank
 from dockledger.operators.reshape import as_rows
-from dockledger.plans.layers import pair_deliveries, read_date
+from dockledger.plans.layers import read_date
 from dockledger.sources.scratch import materialize
 
 
-def _broken_rules(records: DataFrame, rules: Mapping[str, tuple[Column, Column]]) -> DataFrame:
-    """One row per record and rule whose first time is strictly before its second."""
-    gaps = as_rows({"rule": rule, "seconds_off": seconds_between(*times)} for rule, times in rules.items())
-    broken = records.select("order_id", "delivery_id", gaps).where(F.col("seconds_off") > 0)
-    return broken.select("rule", "order_id", "delivery_id", "seconds_off")
-
-
-def impossible_timelines(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Valid orders, and valid deliveries of them, whose dates are in an impossible order."""
+def impossible_timelines(clean: DataFrame) -> DataFrame:
+    """One row per order or delivery of the clean table and rule whose first time is strictly before its second."""
+    placed, came = F.col("order_date"), F.col("delivery_date")
     order_rules = {
-        "DUE_BEFORE_ORDER": (F.col("expected_delivery_date"), day_of("order_date").cast("timestamp_ntz")),
-        "UPDATED_BEFORE_ORDER": (F.col("updated_at"), F.col("order_date")),
+        "DUE_BEFORE_ORDER": (F.col("expected_delivery_date"), F.col("order_day").cast("timestamp_ntz")),
+        "UPDATED_BEFORE_ORDER": (F.col("updated_at_order"), placed),
     }
     delivery_rules = {
-        "DELIVERED_BEFORE_ORDER": (F.col("delivery_date"), F.col("order_date")),
-        "UPDATED_BEFORE_DELIVERY": (F.col("updated_at_delivery"), F.col("delivery_date")),
+        "DELIVERED_BEFORE_ORDER": (came, placed),
+        "UPDATED_BEFORE_DELIVERY": (F.col("updated_at_delivery"), came),
     }
-    by_orders = _broken_rules(orders.withColumn("delivery_id", F.lit(None).cast("string")), order_rules)
-    return by_orders.unionByName(_broken_rules(pair_deliveries(orders, deliveries, "inner"), delivery_rules))
+    gaps = as_rows(
+        {"rule": rule, "delivery_id": delivery_id, "seconds_off": seconds_between(*times)}
+        for rules, delivery_id in ((order_rules, None), (delivery_rules, F.col("delivery_id")))
+        for rule, times in rules.items()
+    )
+    broken = clean.select("order_id", gaps).where(F.col("seconds_off") > 0)
+    return broken.select("rule", "order_id", "delivery_id", "seconds_off").distinct()
 
 
 def unreadable_dates(raw: DataFrame, feed: Feed) -> DataFrame:
@@ -52,18 +49,19 @@ def arrival_lag(raw: DataFrame, feed: Feed, watermark_hours: int) -> DataFrame:
 
     The watermark trails the latest change among all earlier rows of the feed by ``watermark_hours``.
     """
-    updated = F.col("updated")
+    updated, rows = F.col("updated"), F.col("rows")
     timed = raw.select("seq", "received_at", read_date(feed, "updated_at").alias("updated"))
+    lag, is_behind = seconds_between(updated, F.col("received_at")), updated + hours(watermark_hours) < F.col("newest")
     lags = materialize(
         SlicedWindow(raw, [], ["seq"])
         .add(timed, newest=running_max(updated))
         .where(updated.isNotNull())
-        .groupBy(day_of("received_at").alias("received_day"), seconds_between(updated, F.col("received_at")).alias("lag"))
-        .agg(F.count("*").alias("rows"), F.count_if(updated + hours(watermark_hours) < F.col("newest")).alias("behind"))
+        .groupBy(day_of("received_at").alias("received_day"), lag.alias("lag"))
+        .agg(F.count("*").alias("rows"), F.count_if(is_behind).alias("behind"))
     )
-    rows = F.col("rows")
+    cumulative_counts = {"rows_through": running_sum(rows), "rows_in_group": over_group(F.sum, rows)}
     return (
-        scan_in_order(lags, ["received_day"], ["lag"], rows_through=running_sum(rows), rows_in_group=over_group(F.sum, rows))
+        scan_in_order(lags, ["received_day"], ["lag"], **cumulative_counts)
         .groupBy(F.lit(feed.name).alias("feed"), "received_day")
         .agg(
             F.sum(rows).alias("row_count"),

@@ -106,10 +106,9 @@ def read_ingested(spark: SparkSession, columns: Mapping[str, str], table_dir: st
     return spark.read.schema(schema).parquet(table_dir)
 
 
-def ingest(lines: CsvLines, columns: Mapping[str, str], table_dir: str) -> DataFrame:
-    """Store the parsed lines in a new folder and return them as stored.
+def ingest(lines: CsvLines, columns: Mapping[str, str], table_dir: str) -> None:
+    """Store the parsed lines in a new folder.
 
     The typed table and the quarantine are the two partitions of one write, so the text is parsed once.
     """
     parse_records(lines, columns).write.partitionBy("outcome").parquet(table_dir)
-    return read_ingested(lines.rows.sparkSession, columns, table_dir)

@@ -8,36 +8,54 @@ from pyspark.sql import functions as F
 from dockledger.feeds import DELIVERIES, ORDERS, Feed
 from dockledger.operators.reshape import append_in_order
 from dockledger.sources.csv_lines import lines_from_archive, lines_from_files, restore_exports
-from dockledger.sources.csv_records import RECORD_ORDER, accepted, ingest, parse_records
+from dockledger.sources.csv_records import RECORD_ORDER, accepted, ingest, parse_records, read_ingested
 from dockledger.sources.csv_tables import export_in_order, read_csv_in_order
 from dockledger.sources.scratch import materialize, scratch_folder
 from dockledger.sources.tables import read_feed, read_line_archive
 
 
 def _ingest_exports(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    lines = lines_from_files(spark, restore_exports(spark, data_dir, feed))
-    return accepted(ingest(lines, feed.columns, f"{scratch_folder(spark, 'ingested')}/{feed.name}"))
+    table_dir = f"{scratch_folder(spark, 'ingested')}/{feed.name}"
+    ingest(lines_from_files(spark, restore_exports(spark, data_dir, feed)), feed.columns, table_dir)
+    return accepted(read_ingested(spark, feed.columns, table_dir))
 
 
 def ingest_orders_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed records of the order exports, numbered in file order."""
+    """The typed records of the order exports, numbered in file order.
+
+    Exports differ in their column order, so each is read by its own header. Spellings of a missing value, such as
+    ``NA``, become null, as do quantities that are no whole number; dates stay text. A damaged line goes to a
+    quarantine and keeps its ``record_no``, so that the sender can find it.
+    """
     return _ingest_exports(spark, data_dir, ORDERS)
 
 
 def ingest_deliveries_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed records of the delivery exports, numbered in file order."""
+    """The typed records of the delivery exports, numbered in file order.
+
+    They are read just as the order exports are. Nothing is judged yet: repeats, orphans and negative quantities all
+    stay.
+    """
     return _ingest_exports(spark, data_dir, DELIVERIES)
 
 
 def export_orders_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The raw orders as a receiver finds them after a CSV export in feed order."""
+    """The raw orders as a receiver finds them after a CSV export in feed order.
+
+    Row order decides which copy of an order survives, so the files keep it, and ``position`` is counted from the
+    files themselves. Dirty values go through untouched, except that empty text reads back as null.
+    """
     path = f"{output_dir or scratch_folder(spark, 'export')}/{ORDERS.table}"
     folder = export_in_order(read_feed(spark, data_dir, ORDERS), path, ORDERS.columns, "seq")
     return read_csv_in_order(spark, folder, ORDERS.columns)
 
 
 def append_order_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw order table followed by the records of the order exports, in one row order."""
+    """The raw order table followed by the records of the order exports, in one row order.
+
+    Every row of both is kept and tagged with its ``origin``. Since exports get the higher ``position``, their copy
+    of an order wins if the result is cleaned.
+    """
     exports = parse_records(lines_from_archive(read_line_archive(spark, data_dir, ORDERS)), ORDERS.columns)
     feeds = {
         "TABLE": (read_feed(spark, data_dir, ORDERS), ["seq"]),
@@ -47,6 +65,9 @@ def append_order_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preview_first_rows(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFrame:
-    """The first raw orders in feed order, however they are stored."""
+    """The first raw orders in feed order, however they are stored.
+
+    Each task keeps only its own first rows, so the feed is not sorted.
+    """
     first = read_feed(spark, data_dir, ORDERS).orderBy("seq").limit(rows)
     return first.select(F.row_number().over(Window.orderBy("seq")).alias("position"), "seq", *ORDERS.columns)

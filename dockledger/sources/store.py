@@ -77,7 +77,7 @@ class Store:
         return [f"{self._folder}/{parts[name]}" for name in sorted(wanted)]
 
     def outdated_folders(self) -> list[str]:
-        """The folders that no table uses any more, without those of a write in progress. Their owner may remove them."""
+        """The folders that neither a table nor a write in progress uses. Their owner may remove them."""
         root, outdated = SharedPath(self.spark, self._folder), []
         for name, parts in self._state["tables"].items():
             in_use = {f"{self._folder}/{part}" for part in parts.values()}

@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 from dockledger.functions.numbers import total
 from dockledger.quality.checks import lacks_supplier
 from dockledger.streaming import deadlines, intake, views, windows
-from dockledger.streaming.replay import export_waves, replay
+from dockledger.streaming.replay import replay, replay_exports
 
 BATCHES = 3
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
-    """Per order CSV file, what the watched-folder ingest has appended to its table."""
-    records = replay(spark, data_dir, intake.CsvIngest, batches, export_waves)
+    """Per order CSV file, what the watched-folder ingest has appended to its table.
+
+    Files are parsed as in the batch ingest, damaged lines are quarantined, and each file is taken exactly once.
+    """
+    records = replay_exports(spark, data_dir, intake.CsvIngest, batches)
     return records.groupBy("file_name").agg(
         F.count("*").alias("records"),
         F.count_if(lacks_supplier()).alias("missing_suppliers"),
@@ -24,45 +27,77 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str, batches: int = BATCHES
 
 
 def stream_drop_resends(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
-    """The order stream without resends and retry storms, but with real amendments."""
+    """The order stream without resends and retry storms, but with real amendments.
+
+    A record is dropped if one with all the same raw values, dropped or not, arrived within the 24 hours before it.
+    """
     return replay(spark, data_dir, intake.DropResends, batches)
 
 
 def stream_clean_orders(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
-    """The clean table, maintained continuously from both streams."""
+    """The clean table, maintained continuously from both streams.
+
+    No record is too late, and order doesn't matter: after each batch the table equals the batch version of the
+    records so far.
+    """
     return replay(spark, data_dir, views.CleanOrders, batches)
 
 
 def stream_daily_kpi(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
-    """The daily KPIs, kept current as orders, deliveries and corrections stream in."""
+    """The daily KPIs, kept current as orders, deliveries and corrections stream in.
+
+    A correction takes back what the record before it contributed, so the result equals the batch KPIs.
+    """
     return replay(spark, data_dir, views.DailyKpi, batches)
 
 
 def stream_dq_report(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
-    """The four quality checks, kept current on the live feeds."""
+    """The four quality checks, kept current on the live feeds.
+
+    The report is published after every batch. The orphan count falls again when a late order turns up.
+    """
     return replay(spark, data_dir, views.QualityReport, batches)
 
 
 def stream_volume_alerts(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
-    """Final volume-drop alerts, each day closing after one more day of grace for late records."""
+    """Final volume-drop alerts, each day closing after one more day of grace for late records.
+
+    An order counts if any valid record of it arrives before its day closes. Alerts are logged once and never taken
+    back, so they can differ from the batch alerts.
+    """
     return replay(spark, data_dir, windows.VolumeAlerts, batches)
 
 
 def stream_defect_windows(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
-    """Each plant's records and defects in sliding 24-hour windows of order time."""
+    """Each plant's records and defects in sliding 24-hour windows of order time.
+
+    A window starts every six hours. Records that arrive before their order time, or more than 48 hours after it,
+    are ignored.
+    """
     return replay(spark, data_dir, windows.DefectWindows, batches)
 
 
 def stream_feed_sessions(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
-    """Each plant's spells of activity, which make the silences of its sending system visible."""
+    """Each plant's spells of activity, which make the silences of its sending system visible.
+
+    A spell ends after more than 30 minutes without a record of any kind. Spells that are still open are included.
+    """
     return replay(spark, data_dir, windows.FeedSessions, batches)
 
 
 def stream_orphan_wait(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
-    """The deliveries whose order had not arrived 24 hours after them."""
+    """The deliveries whose order had not arrived 24 hours after them.
+
+    Deliveries often overtake their orders, and the wait avoids those false alarms. A report stands even if the
+    order comes later.
+    """
     return replay(spark, data_dir, deadlines.OrphanWait, batches)
 
 
 def stream_overdue_orders(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
-    """The orders whose due day passed with no delivery reported."""
+    """The orders whose due day passed with no delivery reported.
+
+    The order's first valid record fixes the deadline, so rescheduling can't put a notice off. Deadlines beyond the
+    last arrival have not passed yet.
+    """
     return replay(spark, data_dir, deadlines.OverdueOrders, batches)

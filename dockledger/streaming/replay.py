@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import partial
 from itertools import pairwise
 
@@ -12,18 +11,20 @@ from pyspark.sql import functions as F
 from dockledger.feeds import Feed
 from dockledger.incremental.loads import received_between
 from dockledger.operators.reshape import union_all
-from dockledger.session import side_by_side
+from dockledger.session import shuffle_partitions, side_by_side, with_settings
 from dockledger.sources.csv_lines import restore_exports
 from dockledger.sources.files import SharedPath
 from dockledger.sources.scratch import scratch_folder
 from dockledger.sources.tables import read_feed
 from dockledger.streaming.base import StreamJob
 
+ROWS_PER_STATE_PARTITION = 500_000
+
 # A wave is what lands between two runs of a job: staged folders by their place in the inbox.
 Wave = dict[str, SharedPath]
 
 
-def record_waves(spark: SparkSession, data_dir: str, feeds: tuple[Feed, ...], count: int) -> list[Wave]:
+def _record_waves(spark: SparkSession, data_dir: str, feeds: tuple[Feed, ...], count: int) -> list[Wave]:
     """The raw feeds staged as waves of about equal size, in order of arrival."""
     raw = {feed.name: read_feed(spark, data_dir, feed) for feed in feeds}
     quantiles = F.percentile_approx("received_at", [number / count for number in range(1, count + 1)], 100)
@@ -39,7 +40,7 @@ def record_waves(spark: SparkSession, data_dir: str, feeds: tuple[Feed, ...], co
     return [{place: staging / place for place in wave} for wave in waves]
 
 
-def export_waves(spark: SparkSession, data_dir: str, feeds: tuple[Feed, ...], count: int) -> list[Wave]:
+def _export_waves(spark: SparkSession, data_dir: str, feeds: tuple[Feed, ...], count: int) -> list[Wave]:
     """The archived CSV exports staged as whole files, dealt out over the waves."""
     waves: list[Wave] = [{} for _ in range(count)]
     for feed in feeds:
@@ -49,19 +50,33 @@ def export_waves(spark: SparkSession, data_dir: str, feeds: tuple[Feed, ...], co
     return waves
 
 
-def replay(
-    spark: SparkSession,
-    data_dir: str,
-    job_type: type[StreamJob],
-    batches: int,
-    stage: Callable[[SparkSession, str, tuple[Feed, ...], int], list[Wave]] = record_waves,
-) -> DataFrame:
-    """A job's final result over all records. It is stopped after each wave and resumed from its checkpoint."""
+def _sized_for_history(spark: SparkSession, data_dir: str, feeds: tuple[Feed, ...]) -> SparkSession:
+    """Spark never merges the partitions of a stream's state, so a small history gets no more than it can use."""
+    partitions, cores = shuffle_partitions(spark), spark.sparkContext.defaultParallelism
+    if partitions <= cores:
+        return spark
+    needed = union_all(read_feed(spark, data_dir, feed) for feed in feeds).count() // ROWS_PER_STATE_PARTITION
+    return with_settings(spark, {"spark.sql.shuffle.partitions": str(min(partitions, max(cores, needed)))})
+
+
+def _play(spark: SparkSession, worker: SparkSession, job_type: type[StreamJob], waves: list[Wave]) -> DataFrame:
+    """The job runs in ``worker``, is stopped after each wave, and is resumed from its checkpoint."""
     inbox, folder = SharedPath(spark, scratch_folder(spark, "inbox")), scratch_folder(spark, "stream")
     for feed in job_type.feeds:
         (inbox / feed.name).make_folder()
-    for wave in stage(spark, data_dir, job_type.feeds, batches):
+    for wave in waves:
         for place, staged in wave.items():
             staged.move_to(inbox / place)
-        job_type(spark, str(inbox), folder).catch_up()
+        job_type(worker, str(inbox), folder).catch_up()
     return job_type(spark, str(inbox), folder).finish()
+
+
+def replay(spark: SparkSession, data_dir: str, job_type: type[StreamJob], batches: int) -> DataFrame:
+    """A job's final result when the raw records reach it in ``batches``, with a restart after each."""
+    waves = _record_waves(spark, data_dir, job_type.feeds, batches)
+    return _play(spark, _sized_for_history(spark, data_dir, job_type.feeds), job_type, waves)
+
+
+def replay_exports(spark: SparkSession, data_dir: str, job_type: type[StreamJob], batches: int) -> DataFrame:
+    """As ``replay``, for a job that takes the archived CSV exports."""
+    return _play(spark, spark, job_type, _export_waves(spark, data_dir, job_type.feeds, batches))

@@ -83,7 +83,8 @@ class _Maker(random.Random):
         """The records and some resends of them, at positions that have nothing to do with arrival."""
         for _ in range(len(records) // 8):
             original = self.choice(records[-200:])
-            records.append({**original, "received_at": original["received_at"] + timedelta(hours=self.choice([0, 20, 24, 25]))})
+            delay = timedelta(hours=self.choice([0, 20, 24, 25]))
+            records.append({**original, "received_at": original["received_at"] + delay})
         positions = self.sample(range(-1000, 100_000), len(records))
         return [{**record, "seq": seq} for record, seq in zip(records, positions)]
 
@@ -95,7 +96,8 @@ class _Maker(random.Random):
         return '"' + text.replace('"', '""') + '"' if needs_quotes else text
 
     def lines(self, feed: Feed, records: list[dict]) -> list[tuple]:
-        archive = [("blank.csv", 1, " "), ("broken.csv", 1, f'"{feed.key}'), ("broken.csv", 2, "x"), ("bare.csv", 0, feed.key)]
+        broken_header = [("broken.csv", 1, f'"{feed.key}'), ("broken.csv", 2, "x")]
+        archive = [("blank.csv", 1, " "), *broken_header, ("bare.csv", 0, feed.key)]
         for number, file_name in enumerate(_FILE_NAMES):
             names = self.sample([*feed.columns, "extra", feed.quantity, ""], len(feed.columns) + 3)
             header = [name for name in names if name != "updated_at" or number % 3]

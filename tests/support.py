@@ -106,7 +106,7 @@ def stated(data_dir: str, name: str) -> pd.DataFrame:
 
 def bag(rows: Iterable[Sequence]) -> Counter:
     """Rows regardless of their order, with floats to twelve significant digits."""
-    return Counter(tuple(float(f"{value:.12g}") if isinstance(value, float) else value for value in row) for row in rows)
+    return Counter(tuple(float(f"{cell:.12g}") if isinstance(cell, float) else cell for cell in row) for row in rows)
 
 
 def rows_of(df: DataFrame, *columns: str) -> Counter:

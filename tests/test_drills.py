@@ -23,7 +23,8 @@ def originals(spark, data_dir, feed):
 def assert_even(picked_seqs, all_seqs):
     tenth = {seq: 10 * rank // len(all_seqs) for rank, seq in enumerate(sorted(all_seqs))}
     fair = len(picked_seqs) / 10
-    assert np.abs(np.bincount([tenth[seq] for seq in picked_seqs], minlength=10) - fair).max() <= 5 * math.sqrt(fair) + 1
+    picks_per_tenth = np.bincount([tenth[seq] for seq in picked_seqs], minlength=10)
+    assert np.abs(picks_per_tenth - fair).max() <= 5 * math.sqrt(fair) + 1
 
 
 def negated(quantity):
@@ -50,7 +51,8 @@ def test_corrupted_orders_differ_from_their_source_only_as_flagged(spark, awkwar
     source = originals(spark, awkward_dir, ORDERS)
     rows = queries.corrupt_orders_job(spark, awkward_dir, output_dir=str(tmp_path)).collect()
     assert sorted(row.source_seq for row in rows if not row.is_copy) == sorted(source)
-    assert len({row.source_seq for row in rows if row.is_copy}) == len(rows) - len(source) == share_of(len(source), 0.03)
+    copied = {row.source_seq for row in rows if row.is_copy}
+    assert len(copied) == len(rows) - len(source) == share_of(len(source), 0.03)
     assert sorted(row.position for row in rows) == list(range(1, len(rows) + 1))
     for flag, share in {"nulled": 0.02, "negated": 0.01, "relabelled": 0.03}.items():
         picked = [row.source_seq for row in rows if row[flag]]
@@ -87,7 +89,8 @@ def test_corrupted_deliveries_get_copies_then_orphans_then_damage(spark, awkward
 def test_orphans_have_unused_ids_and_no_other_fault(spark, taken):
     orders = raw_feed(spark, ORDERS, [order(f"ORDX{number}") for number in taken])
     deliveries = raw_feed(spark, DELIVERIES, [delivery(f"DELX{number}", "A") for number in taken])
-    orphans = read_dates(corruption.dirty_deliveries(deliveries, orders).where("origin = 'ORPHAN'"), DELIVERIES).collect()
+    dirtied = corruption.dirty_deliveries(deliveries, orders)
+    orphans = read_dates(dirtied.where("origin = 'ORPHAN'"), DELIVERIES).collect()
     assert len({row.delivery_id for row in orphans} - {f"DELX{number}" for number in taken}) == len(orphans) == 5
     assert all(row.order_id.startswith("ORDX") and row.order_id[4:] not in taken for row in orphans)
     assert all(row.delivery_date and row.updated_at and row.delivered_quantity > 0 for row in orphans)
@@ -95,7 +98,8 @@ def test_orphans_have_unused_ids_and_no_other_fault(spark, taken):
 
 def test_any_table_is_corrupted_the_same_however_it_is_split(spark):
     table = frame(spark, seq=range(500), weight=[-(2**63), *range(499)])
-    recipe = corruption.Corruption(copy_share=0.1, damages=[defects.negatives("weight", 1.0), defects.nulls("weight", 0.2)])
+    damages = [defects.negatives("weight", 1.0), defects.nulls("weight", 0.2)]
+    recipe = corruption.Corruption(copy_share=0.1, damages=damages)
     one, other = (rows_of(corruption.corrupt_orders(split, recipe, 9)) for split in (table, table.repartition(7)))
     assert one == other
     assert one.total() == 550

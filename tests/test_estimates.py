@@ -30,7 +30,10 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
         GROUP BY ALL
         """
     )
-    expected = {row[:3]: (row[3], *[pytest.approx(n, abs=0.05 * n + 1) if n else 0 for n in row[4:]]) for row in exact.fetchall()}
+    expected = {
+        row[:3]: (row[3], *[pytest.approx(n, abs=0.05 * n + 1) if n else 0 for n in row[4:]])
+        for row in exact.fetchall()
+    }
     assert {row[:3]: row[3:] for row in queries.approx_distinct_rollup(spark, data_dir).collect()} == expected
 
 

@@ -39,6 +39,11 @@ def test_other_layouts_can_be_declared(check):
     check(lambda text: dates.parse_timestamp(text, "MM/dd/yyyy HH:mm"), cases)
 
 
+def test_formatting_keeps_a_time_that_daylight_saving_skips(check):
+    cases = {datetime(2024, 3, 10, 2, 30): "10.03.2024 02:30", None: None}
+    check(lambda moment: dates.format_timestamp(moment, "dd.MM.yyyy HH:mm"), cases)
+
+
 def test_recovery_accepts_known_layouts_only(check):
     cases = {
         "  2024/01/05 ": datetime(2024, 1, 5),

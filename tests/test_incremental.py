@@ -74,7 +74,13 @@ def test_a_merge_logs_its_changes_and_rewrites_only_touched_days(store, feeds, j
     for _ in range(2):
         loads.catch_up_at_once(store, feeds, tables.merge_into_clean)
     assert rows_of(tables.changes_after(store, 1), "change", "order_id", "delivery_id") == bag(
-        [("DELETE", "A", "d1"), ("INSERT", "A", None), ("UPDATE", "B", None), ("DELETE", "C", None), ("INSERT", "C", "d1")]
+        [
+            ("DELETE", "A", "d1"),
+            ("INSERT", "A", None),
+            ("UPDATE", "B", None),
+            ("DELETE", "C", None),
+            ("INSERT", "C", "d1"),
+        ]
     )
     assert rows_of(store.read(tables.CLEAN)) == rows_of(clean_table(*feeds))
     assert store.folders(tables.CLEAN, [date(2023, 12, 30)]) == untouched
@@ -92,7 +98,8 @@ def test_a_backfill_empties_days_in_its_range_and_leaves_the_others_outdated(sto
 def test_alerts_are_withdrawn_and_revived_but_never_repeated(spark, store):
     def drops(run_no, *days):
         figures = {"current_value": run_no, "previous_value": 9, "pct_change": -0.5}
-        return frame(spark, date=[date(2024, 1, day) for day in days], **{k: [v] * len(days) for k, v in figures.items()})
+        columns = {name: [figure] * len(days) for name, figure in figures.items()}
+        return frame(spark, date=[date(2024, 1, day) for day in days], **columns)
 
     for run_no, days in ((1, (1, 2)), (2, (2, 3)), (2, (2, 3)), (3, (1, 3))):
         tables.merge_alerts(store, run_no, drops(run_no, *days))

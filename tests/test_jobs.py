@@ -84,7 +84,9 @@ def test_the_kpi_and_monitoring_jobs_publish_the_four_tables(spark, tmp_path, pl
         f"orphan_delivery_check,factory_deliveries_raw,1,FAIL,{RUN_TIME}",
     ]
     message = "Daily total_orders dropped by more than 40% compared with the previous day."
-    assert published_lines(tmp_path, ALERT_LOG.name)[1:] == [f"{RUN_TIME},ORDER_VOLUME_DROP,2024-01-03,1,3.0,-0.6667,{message}"]
+    assert published_lines(tmp_path, ALERT_LOG.name)[1:] == [
+        f"{RUN_TIME},ORDER_VOLUME_DROP,2024-01-03,1,3.0,-0.6667,{message}"
+    ]
 
 
 def test_a_refresh_resumes_after_a_crash_and_starts_over_for_new_input(spark, tmp_path, places, monkeypatch):
@@ -92,17 +94,20 @@ def test_a_refresh_resumes_after_a_crash_and_starts_over_for_new_input(spark, tm
         report.limit(1).write.csv(folder, header=True)
         raise OSError("lost the cluster")
 
+    def published_totals():
+        return rows_of(control_totals(spark, f"{tmp_path}/out"), "row_count", "control_total")
+
     with monkeypatch.context() as patch, pytest.raises(OSError, match="lost the cluster"):
         patch.setattr(batch, "write_report", write_half_and_crash)
         main(["refresh", *places])
     main(["refresh", *places])
     main(["refresh", *places])
     assert version_counts(tmp_path) == [1, 2, 1, 1]
-    assert rows_of(control_totals(spark, f"{tmp_path}/out"), "row_count", "control_total") == bag([(5, 3), (2, 3), (4, 7), (1, 1)])
+    assert published_totals() == bag([(5, 3), (2, 3), (4, 7), (1, 1)])
 
     (tmp_path / "deliveries.csv").write_text(DELIVERIES_CSV.splitlines()[0])
     main(["refresh", *places])
-    assert rows_of(control_totals(spark, f"{tmp_path}/out"), "row_count", "control_total") == bag([(4, 0), (2, 0), (4, 6), (1, 1)])
+    assert published_totals() == bag([(4, 0), (2, 0), (4, 6), (1, 1)])
 
 
 @pytest.mark.parametrize("command", ["kpi", "refresh"])
@@ -119,7 +124,10 @@ def test_a_missing_input_stops_a_job_before_it_writes(tmp_path, places, command,
         (["2024-01-01,50", "2024-01-02,30"], []),
         (["2024-01-01,100000", "2024-01-02,59999"], [(date(2024, 1, 2), 59999, 100000.0, -0.4)]),
         (["2024-01-01,5", "2024-01-02,0", "2024-01-03,0", "2024-01-04,5"], [(date(2024, 1, 2), 0, 5.0, -1.0)]),
-        (["someday,10", "2024-02-04,44", "2024-01-18,28", "2024-01-17,51"], [(date(2024, 1, 18), 28, 51.0, -0.451), (None, 10, 44.0, -0.7727)]),
+        (
+            ["someday,10", "2024-02-04,44", "2024-01-18,28", "2024-01-17,51"],
+            [(date(2024, 1, 18), 28, 51.0, -0.451), (None, 10, 44.0, -0.7727)],
+        ),
         ([], []),
     ],
     ids=["exactly the threshold", "judged before rounding", "zero volumes", "unsorted with a bad date", "empty"],

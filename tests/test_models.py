@@ -22,7 +22,8 @@ from tests.support import bag, clip_by_hand, delivery, order, raw_feed, rows_of,
 def truth(medium_dir):
     """What became of each valid order, according to DuckDB."""
     orders = stated(medium_dir, "first_deliveries")
-    return orders.assign(lead=(orders.first_day - orders.order_day).dt.days.clip(lower=0), missed=1 - orders.any_on_time)
+    lead = (orders.first_day - orders.order_day).dt.days.clip(lower=0)
+    return orders.assign(lead=lead, missed=1 - orders.any_on_time)
 
 
 @pytest.fixture(scope="module")
@@ -49,7 +50,8 @@ def test_risks_rank_missed_orders_first_and_are_calibrated(spark, medium_dir, tr
 
 def test_risks_ignore_the_deliveries_of_scored_orders(outcomes):
     risks = rows_of(risk.late_delivery_risk(outcomes, "2024-02-01"))
-    assert risks == rows_of(risk.late_delivery_risk(altered_from(outcomes, "2024-02-01", on_time_deliveries=0), "2024-02-01"))
+    altered = altered_from(outcomes, "2024-02-01", on_time_deliveries=0)
+    assert risks == rows_of(risk.late_delivery_risk(altered, "2024-02-01"))
     assert all(0 < chance < 1 for _, chance in risks)
 
 
@@ -76,7 +78,8 @@ def test_adjusted_lead_times_solve_the_normal_equations(spark, medium_dir, truth
     design = pd.get_dummies(used[list(DIMENSIONS)], dtype=float)
     gram = design.T @ design + 10 * np.eye(design.shape[1])
     exact = used.lead.mean() + np.linalg.solve(gram, design.T @ (used.lead - used.lead.mean()))
-    found = {f"{row.dimension}_{row.member}": row[2:] for row in queries.adjusted_lead_times(spark, medium_dir).collect()}
+    members = queries.adjusted_lead_times(spark, medium_dir).collect()
+    found = {f"{row.dimension}_{row.member}": row[2:] for row in members}
     assert found == {name: (design[name].sum(), pytest.approx(days, abs=1e-8)) for name, days in zip(design, exact)}
 
 
@@ -99,7 +102,8 @@ def test_the_forecast_ignores_orders_from_its_first_day_on(outcomes):
 
 def test_proposed_suppliers_are_mostly_right(spark, medium_dir, truth):
     proposals = queries.impute_missing_supplier(spark, medium_dir).toPandas()
-    assert sorted(proposals.order_id) == sorted(truth.order_id[truth.supplier_id.isna() | (truth.order_day >= "2024-03-01")])
+    is_scored = truth.supplier_id.isna() | (truth.order_day >= "2024-03-01")
+    assert sorted(proposals.order_id) == sorted(truth.order_id[is_scored])
     assert proposals.predicted_supplier.isin(truth.query("order_day < '2024-03-01'").supplier_id.dropna()).all()
     assert proposals.dropna().eval("supplier_id == predicted_supplier").mean() >= 0.78
 
@@ -129,6 +133,15 @@ def test_segments_are_tight_and_all_used(spark, request, data):
     assert distances[found.index, found.segment].sum() <= 0.4 * (points.to_numpy() ** 2).sum()
 
 
+def test_segments_settle_even_from_a_coarse_start(spark, medium_dir, monkeypatch):
+    monkeypatch.setattr(segments, "CELLS_PER_SIGMA", 0.7)
+    found = queries.supplier_segments(spark, medium_dir).toPandas()
+    shares = found[["delivered_share", "on_time_share", "filled_share"]]
+    points = shares / shares.std(ddof=0)
+    distances = ((points.to_numpy()[:, None] - points.groupby(found.segment).mean().to_numpy()) ** 2).sum(axis=2)
+    assert (distances.argmin(axis=1) == found.segment).all()
+
+
 def test_identical_suppliers_share_one_segment(outcomes):
     undelivered = altered_from(outcomes, "1900-01-01", deliveries=0, on_time_deliveries=0, delivered_quantity=0)
     assert set(rows_of(segments.segment_suppliers(undelivered, 4), "segment")) == {(0,)}
@@ -137,7 +150,8 @@ def test_identical_suppliers_share_one_segment(outcomes):
 def test_quantity_outliers_equal_clipping_by_hand(spark, medium_dir, truth):
     steps = {material: clip_by_hand(lots.tolist()) for material, lots in truth.groupby("material_id").quantity}
     lots = truth.dropna(subset="material_id")[["order_id", "material_id", "quantity"]].itertuples(index=False)
-    expected = bag((*lot, steps[lot.material_id][lot.quantity]) for lot in lots if lot.quantity in steps[lot.material_id])
+    outliers = [lot for lot in lots if lot.quantity in steps[lot.material_id]]
+    expected = bag((*lot, steps[lot.material_id][lot.quantity]) for lot in outliers)
     assert rows_of(queries.quantity_outlier_clipping(spark, medium_dir)) == expected
 
 
@@ -159,7 +173,8 @@ def test_odd_combinations_of_ordinary_values_score_highest(spark):
     add("lot_size", 0, quantity=100, undelivered=True)
     add("supplier_choice", 0, supplier="S1")
     add("lead_time", 1, came=datetime(2024, 1, 4))
-    scores = anomalies.score_anomalies(order_outcomes(raw_feed(spark, ORDERS, orders), raw_feed(spark, DELIVERIES, deliveries)))
+    feeds = raw_feed(spark, ORDERS, orders), raw_feed(spark, DELIVERIES, deliveries)
+    scores = anomalies.score_anomalies(order_outcomes(*feeds))
     ranked = scores.orderBy(F.desc("anomaly_score")).collect()
     assert len(ranked) == len(orders)
     assert all(row.order_id == row.main_factor for row in ranked[:3])
@@ -175,7 +190,8 @@ def test_learned_rules_catch_what_changed_in_new_records(spark):
     past = [order(f"PO{n:04d}", quantity=8 + n % 8, supplier_id="S1" if n % 2 else None) for n in range(300)]
     faults = [{"quantity": 5000}, {"status": "Lost"}, {"material_id": None}, {"order_date": "01.03.2024 08:00:00"}]
     new = [order(f"PO{n:04d}", received_at="2024-03-02 00:00:00", **faults[n % 4]) for n in range(280, 360)]
-    rules = {row[1:3]: row for row in suggest_and_check(raw_feed(spark, ORDERS, past + new), ORDERS, "2024-03-01").collect()}
+    suggested = suggest_and_check(raw_feed(spark, ORDERS, past + new), ORDERS, "2024-03-01")
+    rules = {row[1:3]: row for row in suggested.collect()}
     assert {key: (row.rule, row.new_violations, row.example) for key, row in rules.items() if row.worsened} == {
         ("order_id", "key"): ("no value twice", 20, "PO0280"),
         ("material_id", "required"): ("not null", 20, None),

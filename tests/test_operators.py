@@ -133,7 +133,8 @@ def test_both_ridge_solvers_find_the_exact_minimum(spark, monkeypatch, entries_i
     design = pd.get_dummies(rows[["a", "b"]], dtype=float)
     exact = np.linalg.solve(design.T @ design + 10 * np.eye(5), design.T @ (rows.days - rows.days.mean()))
     effects = ridge.additive_effects(frame(spark, **rows), ["a", "b"], "days", 10).collect()
-    assert {f"{row.factor}_{row.member}": row.effect for row in effects} == pytest.approx(dict(zip(design, exact)), abs=1e-9)
+    found = {f"{row.factor}_{row.member}": row.effect for row in effects}
+    assert found == pytest.approx(dict(zip(design, exact)), abs=1e-9)
 
 
 def test_a_bloom_filter_has_no_false_alarms_and_few_misses(spark):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from dockledger.session import side_by_side, with_settings
 from dockledger.sources.csv_lines import lines_from_files
-from dockledger.sources.csv_records import accepted, ingest, parse_records, quarantined
+from dockledger.sources.csv_records import accepted, ingest, parse_records, quarantined, read_ingested
 from dockledger.sources.csv_tables import export_in_order, read_csv_in_order
 from dockledger.sources.scratch import materialize, scratch_scope
 from dockledger.sources.store import Store, Table
@@ -30,7 +30,8 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     (tmp_path / "in put/week 2").mkdir(parents=True)
     (tmp_path / "in put/a+1.csv").write_bytes(b'\xef\xbb\xbfid,units\r\nA,1\r\n\r\n"B,\r\nC\r\nD,4,5\r\nNA,6.0')
     (tmp_path / "in put/week 2/b.csv.gz").write_bytes(gzip.compress(b'\nnote,units,id\nx,7,"E ""1"""\n'))
-    parsed = ingest(lines_from_files(spark, str(tmp_path / "in put")), COLUMNS, str(tmp_path / "table"))
+    ingest(lines_from_files(spark, str(tmp_path / "in put")), COLUMNS, str(tmp_path / "table"))
+    parsed = read_ingested(spark, COLUMNS, str(tmp_path / "table"))
     assert rows_of(accepted(parsed)) == bag(
         [("a+1.csv", 1, "A", 1), ("a+1.csv", 3, "C", None), ("a+1.csv", 5, None, 6), ("week 2/b.csv.gz", 1, 'E "1"', 7)]
     )
@@ -61,7 +62,8 @@ def test_an_export_keeps_order_and_values_for_any_reader(spark, tmp_path):
     places = random.Random(1).sample(range(len(texts)), len(texts))
     folder = export_in_order(frame(spark, id=texts, units=places, seq=places), str(tmp_path), COLUMNS, "seq")
     expected = sorted(zip(places, texts))
-    assert rows_of(read_csv_in_order(spark, folder, COLUMNS)) == bag((place + 1, text, place) for place, text in expected)
+    read_back = read_csv_in_order(spark, folder, COLUMNS)
+    assert rows_of(read_back) == bag((place + 1, text, place) for place, text in expected)
     records = []
     for part in sorted(Path(folder).glob("*.csv")):
         with part.open(newline="", encoding="utf-8") as file:
@@ -73,7 +75,9 @@ def test_multiline_files_may_break_lines_inside_quotes(spark, tmp_path):
     (tmp_path / "a.csv").write_text('id,units\n"two\nlines, ""quoted""",1\nNA,2\n')
     (tmp_path / "b.csv").write_bytes(b"units,id\r\n3,C\r\n")
     records = accepted(parse_records(lines_from_files(spark, str(tmp_path), multiline=True), COLUMNS))
-    assert rows_of(records) == bag([("a.csv", 1, 'two\nlines, "quoted"', 1), ("a.csv", 2, None, 2), ("b.csv", 1, "C", 3)])
+    assert rows_of(records) == bag(
+        [("a.csv", 1, 'two\nlines, "quoted"', 1), ("a.csv", 2, None, 2), ("b.csv", 1, "C", 3)]
+    )
 
 
 def test_a_failed_write_leaves_the_last_good_version_current(spark, tmp_path):

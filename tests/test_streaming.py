@@ -80,7 +80,9 @@ def test_a_retry_storm_stays_muted_and_is_then_forgotten(stream):
     stream.send(intake.DropResends, [order("A", **at(2)), order("A", **at(3)), order("A", **at(4, "00:00:01"))])
     stream.send(intake.DropResends, [order("A", **at(4, "00:00:01")), order("B", **at(20))])
     passed = stream.send(intake.DropResends, [order("B", **at(20))])
-    assert rows_of(passed, "received_at") == bag([[datetime(2024, 1, 1)], [datetime(2024, 1, 4, 0, 0, 1)], [datetime(2024, 1, 20)]])
+    assert rows_of(passed, "received_at") == bag(
+        [[datetime(2024, 1, 1)], [datetime(2024, 1, 4, 0, 0, 1)], [datetime(2024, 1, 20)]]
+    )
     state = stream.spark.read.load(stream.job(intake.DropResends).checkpoint, "statestore")
     assert {row.key.order_id for row in state.collect()} == {"B"}
 
@@ -132,7 +134,8 @@ def test_an_overdue_notice_is_raised_once_and_never_undone(stream):
     deliveries = [delivery("d1", "B", **at(5, "23:59:59")), delivery("d2", "A", **at(6)), delivery("d3", "C", **at(7))]
     notice = bag([("A", "S1", datetime(2024, 1, 6))])
     assert rows_of(stream.send(deadlines.OverdueOrders, orders, deliveries)) == notice
-    assert rows_of(stream.send(deadlines.OverdueOrders, [order("A", **at(8))], [delivery("d4", "A", **at(8))])) == notice
+    orders, deliveries = [order("A", **at(8))], [delivery("d4", "A", **at(8))]
+    assert rows_of(stream.send(deadlines.OverdueOrders, orders, deliveries)) == notice
 
 
 @pytest.mark.parametrize(("job", "shown"), [("quality-report", "1|  FAIL"), ("feed-sessions", "10:00:00|      2")])
