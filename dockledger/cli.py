@@ -120,7 +120,10 @@ def run_import(args: Namespace) -> None:
 def run_update(args: Namespace) -> None:
     """Bring a stored table up to date with the records that have arrived since its last update."""
     spark, (feeds, merge) = build_session(), STORED_TABLES[args.table]
-    loads.catch_up_by_month(Store(spark, args.store), [read_feed(spark, args.data, feed) for feed in feeds], merge)
+    store = Store(spark, args.store)
+    if store.marks.setdefault("table", args.table) != args.table:
+        raise ValueError(f"{args.store} is the store of {store.marks['table']!r}; each table needs its own")
+    loads.catch_up_by_month(store, [read_feed(spark, args.data, feed) for feed in feeds], merge)
 
 
 def run_backfill(args: Namespace) -> None:

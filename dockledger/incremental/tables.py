@@ -11,6 +11,7 @@ from dockledger.feeds import DELIVERIES, ORDERS
 from dockledger.functions.dates import day_of
 from dockledger.functions.numbers import total
 from dockledger.incremental.ledger import Touched, post_load, standing
+from dockledger.incremental.loads import received_between
 from dockledger.operators.changes import apply_changes, find_changes
 from dockledger.operators.joins import look_up, too_large_to_broadcast
 from dockledger.operators.reshape import as_rows, union_all
@@ -142,11 +143,14 @@ def backfill_clean(
 ) -> None:
     """Rebuild a range of order days, both ends included, and leave the files of all other days untouched.
 
-    Days are selected after deduplication, since an amendment may move an order into or out of the range.
+    Days are selected after deduplication, since an amendment may move an order into or out of the range. If the
+    store has a watermark, rows beyond it are left to the next load.
     """
     if last_day < first_day:
         raise ValueError(f"the last day, {last_day}, is before the first, {first_day}")
     days = [first_day + timedelta(offset) for offset in range((last_day - first_day).days + 1)]
+    watermark = store.marks.get("watermark")
+    orders_raw, deliveries_raw = (received_between(raw, None, watermark) for raw in (orders_raw, deliveries_raw))
     orders = dated_orders(orders_raw).where(F.col("order_day").between(first_day, last_day))
     with store.transaction():
         store.replace_periods(CLEAN, pair_deliveries(orders, valid_records(deliveries_raw, DELIVERIES)), days)

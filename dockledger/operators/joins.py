@@ -34,6 +34,11 @@ def too_large_to_broadcast(table: DataFrame) -> DataFrame:
     return table.hint("merge")
 
 
+def broadcast_if_small(stored: DataFrame, max_rows: int) -> DataFrame:
+    """Mark a stored table for broadcast if it is counted and found small, and otherwise for a shuffle join."""
+    return F.broadcast(stored) if stored.count() <= max_rows else too_large_to_broadcast(stored)
+
+
 def salt_of(spark: SparkSession, row_id: str) -> Column:
     """A number from 0 that deals rows out evenly over all tasks, and is the same when a task is retried."""
     return F.pmod(F.xxhash64(row_id), F.lit(work_units(spark))).cast("int")

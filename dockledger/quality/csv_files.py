@@ -9,18 +9,17 @@ from dockledger.feeds import Feed
 from dockledger.functions.csv_fields import typed_value, unquote
 from dockledger.sources.csv_lines import CsvLines
 from dockledger.sources.csv_records import describe_blocks, field_index, split_records
-from dockledger.sources.scratch import materialize
 
 _NUMBER = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
 
 
 def audit_files(lines: CsvLines, feed: Feed) -> DataFrame:
     """Per file, also one without records: its kinds of lines, and how its header differs from the feed's columns."""
-    blocks = materialize(describe_blocks(lines))
+    blocks = describe_blocks(lines)
     well_formed = F.col("well_formed")
     line_counts = {
         "records": well_formed,
-        "short_records": well_formed & (F.array_size("fields") < F.array_size("header")),
+        "short_records": well_formed & (F.array_size("fields") < F.col("width")),
         "malformed_lines": ~well_formed,
     }
     counted = split_records(lines, blocks).groupBy("file_name")

@@ -114,15 +114,19 @@ def lines_from_files(spark: SparkSession, path: str, multiline: bool = False) ->
     return lines_from_scan(_scan_records(session, path) if multiline else scan_text(session.read, path), path)
 
 
-def restore_files(archive: DataFrame, folder: str) -> None:
-    """Turn an archive table back into files, in a new folder that ``lines_from_files`` can read."""
+def restore_files(archive: DataFrame, folder: str, *subfolders: str) -> None:
+    """Turn an archive table back into files, in a new folder that ``lines_from_files`` can read.
+
+    ``subfolders`` are further columns, the same for all lines of a file, by which to group the files.
+    """
     safe_name = F.replace(F.url_encode("file_name"), F.lit("+"), F.lit("%20"))
+    path = [*subfolders, "file", "segment"]
     (
         archive.withColumns({"file": F.concat(safe_name, F.lit(".segments")), "segment": _block_number(archive)})
-        .repartition("file", "segment")
-        .sortWithinPartitions("file", "segment", "line_no")
-        .select("file", "segment", "line")
-        .write.partitionBy("file", "segment")
+        .repartition(*path)
+        .sortWithinPartitions(*path, "line_no")
+        .select(*path, "line")
+        .write.partitionBy(*path)
         .text(folder, lineSep="\r\n")
     )
 

@@ -1,7 +1,7 @@
 """From CSV lines to typed records. Each file's own header binds its columns; damaged lines are set aside.
 
-The text is scanned twice and never shuffled. The first scan finds each block's header and how many lines come
-before it. The second joins that small table, which Spark broadcasts if its stored size allows, and parses.
+The text of files is scanned twice rather than shuffled. The first scan finds each block's header and how many
+lines come before it. The second joins that small table to the lines, and parses them.
 """
 
 from __future__ import annotations
@@ -12,18 +12,22 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dockledger.functions.csv_fields import header_names, is_blank, split_fields, typed_value, unquote
+from dockledger.operators.joins import broadcast_if_small
 from dockledger.sources.csv_lines import BLOCK, CsvLines
 from dockledger.sources.scratch import materialize
 from dockledger.sources.tables import schema_of
 
 ACCEPTED, QUARANTINED = "accepted", "quarantined"
 RECORD_ORDER = ("file_name", "record_no")
+# Some 300 MB of descriptions, for 128 TB of text in splits of the usual size. Beyond that, lines are shuffled.
+MAX_BROADCAST_BLOCKS = 1_000_000
 
 
 def describe_blocks(lines: CsvLines) -> DataFrame:
     """Per block: its ``file_name`` and ``header``, its ``blank_lines``, and the file's other ``lines_before`` it.
 
-    The header is the file's first line that isn't blank; null if there is none or its quoting is broken.
+    The header is the file's first line that isn't blank; null if there is none or its quoting is broken. Its
+    number of fields is the ``width``.
     """
     blank = is_blank(F.col("line"))
     filled_order = F.when(~blank, F.col("line_order"))
@@ -42,7 +46,7 @@ def describe_blocks(lines: CsvLines) -> DataFrame:
         (F.sum("filled_lines").over(so_far) - F.col("filled_lines")).alias("lines_before"),
         header_names(F.first("first_line", ignorenulls=True).over(so_far)).alias("header"),
     )
-    return materialize(described)
+    return materialize(described.withColumn("width", F.array_size("header")))
 
 
 def split_records(lines: CsvLines, blocks: DataFrame) -> DataFrame:
@@ -57,7 +61,7 @@ def split_records(lines: CsvLines, blocks: DataFrame) -> DataFrame:
         .withColumn("record_no", F.col("lines_before") + lines.place)
         .where(follows_header)
         .withColumn("fields", split_fields(F.col("line")))
-        .withColumn("well_formed", F.coalesce(F.array_size("fields") <= F.array_size("header"), F.lit(False)))
+        .withColumn("well_formed", F.coalesce(F.array_size("fields") <= F.col("width"), F.lit(False)))
     )
 
 
@@ -71,7 +75,8 @@ def parse_records(lines: CsvLines, columns: Mapping[str, str]) -> DataFrame:
 
     An accepted row has the typed ``columns``, null where the field is absent; a quarantined one has the ``line``.
     """
-    blocks = describe_blocks(lines).withColumn("indexes", F.transform(F.lit(list(columns)), field_index))
+    blocks = broadcast_if_small(describe_blocks(lines), MAX_BROADCAST_BLOCKS)
+    blocks = blocks.withColumn("indexes", F.transform(F.lit(list(columns)), field_index)).drop("header")
     well_formed, indexes = F.col("well_formed"), F.col("indexes")
     texts = split_records(lines, blocks).select(
         *RECORD_ORDER,

@@ -12,10 +12,10 @@ from dockledger.feeds import Feed
 from dockledger.incremental.loads import received_between
 from dockledger.operators.reshape import union_all
 from dockledger.session import shuffle_partitions, side_by_side, with_settings
-from dockledger.sources.csv_lines import restore_exports
+from dockledger.sources.csv_lines import restore_files
 from dockledger.sources.files import SharedPath
 from dockledger.sources.scratch import scratch_folder
-from dockledger.sources.tables import read_feed
+from dockledger.sources.tables import read_feed, read_line_archive
 from dockledger.streaming.base import StreamJob
 
 ROWS_PER_STATE_PARTITION = 500_000
@@ -42,12 +42,12 @@ def _record_waves(spark: SparkSession, data_dir: str, feeds: tuple[Feed, ...], c
 
 def _export_waves(spark: SparkSession, data_dir: str, feeds: tuple[Feed, ...], count: int) -> list[Wave]:
     """The archived CSV exports staged as whole files, dealt out over the waves."""
-    waves: list[Wave] = [{} for _ in range(count)]
+    staging, wave_no = SharedPath(spark, scratch_folder(spark, "waves")), F.pmod(F.xxhash64("file_name"), F.lit(count))
     for feed in feeds:
-        staging = SharedPath(spark, restore_exports(spark, data_dir, feed))
-        for number, name in enumerate(staging.names()):
-            waves[number % count][f"{feed.name}/{name}"] = staging / name
-    return waves
+        archive = read_line_archive(spark, data_dir, feed)
+        restore_files(archive.withColumn("wave", wave_no), str(staging / feed.name), "wave")
+    waves = [[f"{feed.name}/wave={number}" for feed in feeds] for number in range(count)]
+    return [{place: staging / place for place in wave if (staging / place).exists()} for wave in waves]
 
 
 def _sized_for_history(spark: SparkSession, data_dir: str, feeds: tuple[Feed, ...]) -> SparkSession:

@@ -95,6 +95,12 @@ def test_a_backfill_empties_days_in_its_range_and_leaves_the_others_outdated(sto
     assert store.folders(tables.CLEAN, [date(2024, 1, 1)]) == untouched
 
 
+def test_a_backfill_does_not_run_ahead_of_the_watermark(store, feeds, january):
+    loads.catch_up_at_once(store, january, tables.upsert_clean)
+    tables.backfill_clean(store, *feeds, date(2024, 1, 2), date(2024, 1, 4))
+    assert rows_of(store.read(tables.CLEAN)) == rows_of(clean_table(*january))
+
+
 def test_alerts_are_withdrawn_and_revived_but_never_repeated(spark, store):
     def drops(run_no, *days):
         figures = {"current_value": run_no, "previous_value": 9, "pct_change": -0.5}

@@ -190,3 +190,6 @@ def test_imported_files_update_a_stored_table_and_leave_outdated_folders(spark,
     )
     main(["outdated", f"{tmp_path}/store"])
     assert capsys.readouterr().out.split() == first_version
+    with pytest.raises(SystemExit):
+        main(["update", "clean", f"--data={tmp_path}/data", f"--store={tmp_path}/store"])
+    assert "each table needs its own" in capsys.readouterr().err

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dockledger.session import side_by_side, with_settings
+from dockledger.sources import csv_records
 from dockledger.sources.csv_lines import lines_from_files
 from dockledger.sources.csv_records import accepted, ingest, parse_records, quarantined, read_ingested
 from dockledger.sources.csv_tables import export_in_order, read_csv_in_order
@@ -47,14 +48,14 @@ def test_a_file_read_in_many_splits_keeps_its_header_and_numbering(spark, tmp_pa
     assert rows_of(accepted(parse_records(lines, COLUMNS))) == bag(("big.csv", n, "x", n) for n in range(1, 5001))
 
 
-def test_csv_text_is_parsed_without_a_shuffle_and_alike_with_one(spark, tmp_path, capsys, request):
+@pytest.mark.parametrize(("max_blocks", "is_shuffled"), [(1, False), (0, True)])
+def test_only_text_in_too_many_blocks_is_shuffled(spark, tmp_path, capsys, monkeypatch, max_blocks, is_shuffled):
+    monkeypatch.setattr(csv_records, "MAX_BROADCAST_BLOCKS", max_blocks)
     (tmp_path / "a.csv").write_text("id,units\n\nA,1\n \nB,2\n")
-    unshuffled = accepted(parse_records(lines_from_files(spark, str(tmp_path)), COLUMNS))
-    unshuffled.explain()
-    assert "Exchange hashpartitioning" not in capsys.readouterr().out
-    request.getfixturevalue("as_if_large")
-    shuffled = accepted(parse_records(lines_from_files(spark, str(tmp_path)), COLUMNS))
-    assert rows_of(unshuffled) == rows_of(shuffled) == bag([("a.csv", 1, "A", 1), ("a.csv", 2, "B", 2)])
+    records = accepted(parse_records(lines_from_files(spark, str(tmp_path)), COLUMNS))
+    records.explain()
+    assert ("Exchange hashpartitioning" in capsys.readouterr().out) == is_shuffled
+    assert rows_of(records) == bag([("a.csv", 1, "A", 1), ("a.csv", 2, "B", 2)])
 
 
 def test_an_export_keeps_order_and_values_for_any_reader(spark, tmp_path):
