@@ -160,7 +160,7 @@ def list_queries(args: Namespace) -> None:
 def describe_query(args: Namespace) -> None:
     """Say what a query returns and which settings it takes."""
     query = catalog.all_queries()[args.query]
-    print(inspect.getdoc(query).replace("``", ""), end="\n\n")
+    print(inspect.getdoc(query).replace("``", "`"), end="\n\n")
     for name, default in _parameters(query).items():
         print(f"  --set {name}=...  (default: {json.dumps(default)})")
 

@@ -24,16 +24,18 @@ def register_orders(store: Store, orders_load: DataFrame) -> None:
     """Keep each order's latest raw record, valid or not, with its number of copies and its first arrival."""
     load = orders_load.dropna(subset="order_id").withColumn("copies", F.lit(1))
     load = load.withColumnRenamed("received_at", "first_received_at")
-    known = store.read(ORDER_REGISTER).join(load.select("order_id").distinct(), "order_id", "semi")
-    months = ORDER_REGISTER.periods_in(union_all([known, load]))
+    load_ids = load.select("order_id").distinct()
+    months = ORDER_REGISTER.periods_in(union_all([store.read(ORDER_REGISTER).join(load_ids, "order_id", "semi"), load]))
+    stored = store.read(ORDER_REGISTER, months)
     record = F.struct("seq", *[name for name in ORDERS.columns if name != "order_id"])
     merged = (
-        union_all([store.read(ORDER_REGISTER, months), load])
+        union_all([stored.join(load_ids, "order_id", "semi"), load])
         .groupBy("order_id")
         .agg(
             F.max_by(record, "seq").alias("latest"),
             F.sum("copies").alias("copies"),
             F.min("first_received_at").alias("first_received_at"),
         )
+        .select("*", "latest.*")
     )
-    store.replace_periods(ORDER_REGISTER, merged.select("*", "latest.*"), months)
+    store.replace_periods(ORDER_REGISTER, union_all([stored.join(load_ids, "order_id", "anti"), merged]), months)

@@ -31,9 +31,11 @@ from dockledger.sources.store import Store, Table
 
 _ALERT_FIGURES = {"current_value": "bigint", "previous_value": "double", "pct_change": "double"}
 _ALERT_HISTORY = {"first_run": "int", "last_run": "int", "state": "string"}
-KPI_HISTORY = {"revisions": "int", "last_changed": "date"}
+_KPI_HISTORY = {"revisions": "int", "last_changed": "date"}
 
-DAILY_KPI = Table("daily_factory_kpi", {**kpi.KPI_COLUMNS, **KPI_HISTORY, **dict.fromkeys(kpi.TALLIES, "bigint")})
+DAILY_KPI = Table("daily_factory_kpi", {**kpi.KPI_COLUMNS, **_KPI_HISTORY})
+# The KPI table with its tallies, and with the days that have emptied: they keep their history in case they return.
+_DAILY_TALLIES = Table("daily_tallies", {**DAILY_KPI.columns, **dict.fromkeys(kpi.TALLIES, "bigint")})
 CLEAN = Table("factory_orders_clean", CLEAN_COLUMNS, "order_day", "day")
 CLEAN_CHANGES = Table("clean_changes", {"merge_no": "int", "change": "string", **CLEAN_COLUMNS})
 ALERTS = Table("alert_log", {"date": "date", **_ALERT_HISTORY, **_ALERT_FIGURES})
@@ -78,22 +80,24 @@ def merge_into_kpis(store: Store, orders_load: DataFrame, deliveries_load: DataF
     """
     corrections = _tally_corrections(post_load(store, orders_load, deliveries_load))
     measures = F.struct(*kpi.KPI_MEASURES)
-    stored = store.read(DAILY_KPI).withColumns({"sign": F.lit(1), "published": measures})
+    stored = store.read(_DAILY_TALLIES).withColumns({"sign": F.lit(1), "published": measures})
     days = (
         union_all([stored, corrections])
         .groupBy("date")
         .agg(
             *[F.sum(F.col("sign") * F.col(name)).alias(name) for name in kpi.TALLIES],
-            *[F.max(name).alias(name) for name in ("published", *KPI_HISTORY)],
+            *[F.max(name).alias(name) for name in ("published", *_KPI_HISTORY)],
         )
     )
     load_month = F.trunc(F.lit(store.marks.get("watermark")).cast("date"), "month")
-    changed = ~F.col("published").eqNullSafe(measures)
+    has_orders = F.col("orders") > 0
+    changed = has_orders & ~F.col("published").eqNullSafe(measures)
     history = {
         "revisions": F.coalesce("revisions", F.lit(0)) + changed.cast("int"),
         "last_changed": F.when(changed, load_month).otherwise(F.col("last_changed")),
     }
-    store.replace(DAILY_KPI, days.where(F.col("orders") > 0).select("*", *kpi.tally_kpis()).withColumns(history))
+    store.replace(_DAILY_TALLIES, days.select("*", *kpi.tally_kpis()).withColumns(history))
+    store.replace(DAILY_KPI, store.read(_DAILY_TALLIES).where(has_orders))
 
 
 def _clean_rows_and_days(store: Store, touched: Touched) -> tuple[DataFrame, set[date]]:

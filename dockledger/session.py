@@ -28,6 +28,8 @@ def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSess
     session = spark.newSession()
     # Without this, a spark.checkpoint.dir that was set for the session alone could not be copied.
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    # A copy adds no jars. With a class loader of its own, it would compile all generated code anew.
+    session.conf.set("spark.sql.artifact.isolation.enabled", "false")
     inherited = session.conf.getAll
     for key, value in {**spark.conf.getAll, **settings}.items():
         if inherited.get(key) != value:

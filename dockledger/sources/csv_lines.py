@@ -86,7 +86,8 @@ def _scan_records(spark: SparkSession, path: str) -> DataFrame:
 def lines_from_scan(scan: DataFrame, path: str) -> CsvLines:
     """Number the lines of a scan as they are read, skipping blank ones; files are named relative to ``path``.
 
-    The scan must not have been shuffled, and must be split the same way every time it is run.
+    A task's counter moves on only when it is evaluated, so the numbers of a block have no gaps. The scan must
+    not have been shuffled, and must be split the same way every time it is run.
     """
     depth = SharedPath(scan.sparkSession, path).folder_depth()
     relative = _percent_decode(F.regexp_replace("source", rf"\A[^/]*(?://[^/]*)?/(?:[^/]+/){{{depth}}}", ""))

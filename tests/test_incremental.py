@@ -68,6 +68,13 @@ def test_only_touched_days_are_restated_and_emptied_ones_go(store, feeds):
     )
 
 
+def test_a_day_that_comes_back_keeps_its_earlier_revisions(spark, store):
+    orders = [order("A"), order("A", quantity=0, received_at=FEBRUARY), order("A", received_at="2024-03-01 00:00:00")]
+    feeds = raw_feed(spark, ORDERS, orders), raw_feed(spark, DELIVERIES, [])
+    loads.catch_up_by_month(store, feeds, tables.merge_into_kpis)
+    assert rows_of(store.read(tables.DAILY_KPI), "revisions", "last_changed") == bag([(2, date(2024, 3, 1))])
+
+
 def test_a_merge_logs_its_changes_and_rewrites_only_touched_days(store, feeds, january):
     loads.catch_up_at_once(store, january, tables.merge_into_clean)
     untouched = store.folders(tables.CLEAN, [date(2023, 12, 30)])
