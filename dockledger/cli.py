@@ -57,12 +57,16 @@ def _parameters(query: Callable) -> dict[str, object]:
     return {name: parameter.default for name, parameter in list(inspect.signature(query).parameters.items())[2:]}
 
 
+def _assignments(texts: Sequence[str]) -> dict[str, str]:
+    return {name: value for name, _, value in (text.partition("=") for text in texts)}
+
+
 def _query_arguments(query: Callable, settings: Sequence[str]) -> dict[str, object]:
     """``name=value`` settings as keyword arguments: text and times as they are written, the rest as JSON."""
     hints, known = typing.get_type_hints(query), _parameters(query)
     readers = {str: str, str | None: str, datetime | None: datetime.fromisoformat}
     arguments = {}
-    for name, _, text in (setting.partition("=") for setting in settings):
+    for name, text in _assignments(settings).items():
         if name not in known:
             raise ValueError(f"{query.__name__} has no setting {name!r}; it has: {', '.join(known) or 'none'}")
         arguments[name] = readers.get(hints[name], json.loads)(text)
@@ -70,7 +74,7 @@ def _query_arguments(query: Callable, settings: Sequence[str]) -> dict[str, obje
 
 
 def _raw_files(args: Namespace) -> batch.RawFiles:
-    return batch.RawFiles(args.orders, args.deliveries, args.multiline)
+    return batch.RawFiles(args.orders, args.deliveries, args.multiline, _assignments(args.date_layout))
 
 
 def _show_or_save(args: Namespace, compute: Callable[[SparkSession], DataFrame]) -> None:
@@ -182,6 +186,7 @@ OPTIONS = {
     "--orders": {"required": True, "help": "order CSV file, or a folder of them"},
     "--deliveries": {"required": True, "help": "delivery CSV file, or a folder of them"},
     "--multiline": {"action": "store_true", "help": "allow line breaks inside quoted values"},
+    "--date-layout": {"action": "append", "default": [], "metavar": "COLUMN=LAYOUT", "help": "such as dd.MM.yyyy"},
     "--kpis": {"required": True, "help": "saved KPI file or folder"},
     "--output": {"required": True, "help": "folder in which each output gets its own folder"},
     "--data": {"required": True, "help": "folder with the feed tables"},
@@ -199,7 +204,7 @@ OPTIONS = {
     "--set": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "see the describe command"},
 }
 
-_FILES = ("--orders", "--deliveries", "--multiline")
+_FILES = ("--orders", "--deliveries", "--multiline", "--date-layout")
 _ALERTING = ("--threshold", "--run-time")
 _RESULT = ("--rows", "--save-to", "--csv")
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from dockledger.functions.dates import day_of, month_of, seconds_between
 from dockledger.operators.reshape import as_rows
+from dockledger.session import shuffle_partitions
 
 # 2 ** 14 HyperLogLog registers: 8 kB at most, and a standard error of 0.8%.
 DISTINCT_PRECISION = 14
@@ -59,12 +60,14 @@ def lead_time_quantiles(delivered: DataFrame, percents: Sequence[int]) -> DataFr
 def heavy_keys(raw: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
     """Per column, the values that hold at least ``share`` of its non-null rows, in one pass.
 
-    To be sure of all of those, values down to nine tenths of that share are reported too.
+    To be sure of all of those, values down to nine tenths of that share are reported too. One task merges a
+    column's sketches, so the scan is coalesced to make no more of them than there are shuffle partitions.
     """
     reported_share = 0.9 * share
     top = F.call_function("approx_top_k", F.col("value"), F.lit(math.ceil(2 / share)), F.lit(TRACKED_KEYS))
     return (
-        raw.select(as_rows({"column_name": name, "value": F.col(name)} for name in columns))
+        raw.coalesce(shuffle_partitions(raw.sparkSession))
+        .select(as_rows({"column_name": name, "value": F.col(name)} for name in columns))
         .dropna()
         .groupBy("column_name")
         .agg(top.alias("top"), F.count("*").alias("total_rows"))

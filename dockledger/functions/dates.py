@@ -43,6 +43,8 @@ def parse_timestamp(text: Column, layout: str = ISO_TIMESTAMP) -> Column:
 
     A layout is made of ``yyyy``, ``MM``, ``dd``, optionally ``HH``, ``mm``, ``ss``, and literal characters.
     """
+    if not {"yyyy", "MM", "dd"} <= set(_FIELD.findall(layout)):
+        raise ValueError(f"a date layout needs yyyy, MM and dd, unlike {layout!r}")
     iso = _in_iso_order(text, layout)
     readable = text.rlike(_shape(layout, "{digits}")) & iso.between(str(FIRST_YEAR), str(LAST_YEAR + 1))
     return F.when(readable, iso.try_cast("timestamp_ntz"))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from datetime import datetime
 from functools import partial
 
@@ -15,7 +16,7 @@ from dockledger.functions.dates import timestamp_literal
 from dockledger.jobs.outputs import ALERT_LOG, CLEAN_TABLE, KPI_TABLE, QUALITY_REPORT, Run
 from dockledger.operators.ordered import running_count, scan_in_order
 from dockledger.plans.kpi import KPI_COLUMNS, daily_from_clean
-from dockledger.plans.layers import clean_table
+from dockledger.plans.layers import clean_table, convert_date_layouts
 from dockledger.quality.checks import quality_report, report_order
 from dockledger.session import side_by_side
 from dockledger.sources.csv_lines import CsvLines, lines_from_files
@@ -31,11 +32,17 @@ class RawFiles:
     """Where the raw feeds lie: each is a CSV file, a folder of them, or a published export.
 
     With ``multiline``, quoted values may hold line breaks, but each file is then read by a single task.
+    ``date_layouts`` says, by column, how the sender writes dates where that differs from the feed's standard.
     """
 
     orders: str
     deliveries: str
     multiline: bool = False
+    date_layouts: Mapping[str, str] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        if unknown := self.date_layouts.keys() - {name for feed in FEEDS for name in feed.date_layouts}:
+            raise ValueError(f"not a date column: {', '.join(sorted(unknown))}")
 
     def paths(self, spark: SparkSession) -> list[str]:
         """Where to read each feed. Raises if one is missing, so that a job fails before it writes."""
@@ -57,13 +64,15 @@ def read_saved_kpis(spark: SparkSession, kpi_path: str) -> DataFrame:
     return accepted(parse_records(lines_from_files(spark, Versions(spark, kpi_path).current()), KPI_COLUMNS))
 
 
-def _ingest_feed(run: Run, feed: Feed, lines: CsvLines) -> DataFrame:
-    folder = run.publish(f"ingested_{feed.name}", partial(ingest, lines, feed.columns))
-    return as_raw_feed(read_ingested(run.spark, feed.columns, folder))
+def _ingest_feeds(run: Run, raw_files: RawFiles) -> list[DataFrame]:
+    """Both folders as raw feeds. They are stored first, so that the text is parsed once however often it is needed."""
 
+    def ingest_feed(feed: Feed, lines: CsvLines) -> DataFrame:
+        folder = run.publish(f"ingested_{feed.name}", partial(ingest, lines, feed.columns))
+        records = as_raw_feed(read_ingested(run.spark, feed.columns, folder))
+        return convert_date_layouts(records, feed, raw_files.date_layouts)
 
-def _ingest_feeds(run: Run, raw_files: RawFiles) -> list[DataFrame]:
-    return side_by_side(run.spark, *[partial(_ingest_feed, run, *source) for source in raw_files.lines(run.spark)])
+    return side_by_side(run.spark, *[partial(ingest_feed, *source) for source in raw_files.lines(run.spark)])
 
 
 def _publish_kpis(run: Run, feeds: list[DataFrame]) -> str:

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import operator
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockledger.feeds import DELIVERIES, ORDERS, Feed
-from dockledger.functions.dates import day_of, days_between, parse_timestamp
+from dockledger.functions.dates import day_of, days_between, format_timestamp, parse_timestamp
 from dockledger.functions.labels import standard_label
 from dockledger.operators.dedup import keep_last
 from dockledger.operators.joins import attach_children, too_large_to_broadcast
@@ -37,6 +38,14 @@ CLEAN_COLUMNS = {
 }
 
 
+def convert_date_layouts(raw: DataFrame, feed: Feed, layouts: Mapping[str, str]) -> DataFrame:
+    """Rewrite date texts from a sender's own ``layouts``, given by column, into the feed's. Other texts stay."""
+    for name in sorted(layouts.keys() & feed.date_layouts.keys()):
+        converted = format_timestamp(parse_timestamp(F.col(name), layouts[name]), feed.date_layouts[name])
+        raw = raw.withColumn(name, F.coalesce(converted, name))
+    return raw
+
+
 def read_date(feed: Feed, column: str) -> Column:
     """One of a raw record's date texts as a timestamp; null if it is unreadable."""
     return parse_timestamp(F.col(column), feed.date_layouts[column])

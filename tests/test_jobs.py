@@ -89,6 +89,15 @@ def test_the_kpi_and_monitoring_jobs_publish_the_four_tables(spark, tmp_path, pl
     ]
 
 
+def test_a_sender_may_write_dates_in_a_declared_layout(tmp_path, places, capsys):
+    (tmp_path / "orders.csv").write_text(ORDERS_CSV.replace(",2024-01-05,", ",01/05/2024,"))
+    main(["kpi", *places, "--date-layout=expected_delivery_date=MM/dd/yyyy"])
+    assert published_lines(tmp_path, KPI_TABLE.name)[1:] == ["2024-01-01,3,3,0.5,0.67", "2024-01-03,1,0,0.0,"]
+    with pytest.raises(SystemExit):
+        main(["kpi", *places, "--date-layout=due=MM/dd/yyyy"])
+    assert "not a date column: due" in capsys.readouterr().err
+
+
 def test_a_refresh_resumes_after_a_crash_and_starts_over_for_new_input(spark, tmp_path, places, monkeypatch):
     def write_half_and_crash(report, folder, order):
         report.limit(1).write.csv(folder, header=True)

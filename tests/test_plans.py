@@ -39,6 +39,12 @@ def test_a_blanket_order_is_joined_by_salt(plan_of):
     assert re.search(r"SortMergeJoin \[order_id#\d+, _salt", plan_of("clean_orders"))
 
 
+@pytest.mark.parametrize("name", ["clean_orders", "daily_kpi", "kpi_restatements", "orphan_deliveries"])
+def test_a_feed_is_never_broadcast_however_small_its_files(spark, plan_of, name):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1g")
+    assert "Broadcast" not in plan_of(name)
+
+
 @pytest.mark.parametrize(
     "name", ["clean_orders", "kpi_cube", "kpi_restatements", "calendar_volume_alerts", "alert_threshold_sweep"]
 )

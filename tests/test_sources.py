@@ -48,6 +48,15 @@ def test_a_file_read_in_many_splits_keeps_its_header_and_numbering(spark, tmp_pa
     assert rows_of(accepted(parse_records(lines, COLUMNS))) == bag(("big.csv", n, "x", n) for n in range(1, 5001))
 
 
+def test_losing_cores_between_the_two_scans_changes_no_record(spark, tmp_path):
+    (tmp_path / "big.csv").write_text("units,id\n" + "".join(f"{number},x\n" for number in range(1, 2001)))
+    cores = "spark.sql.leafNodeDefaultParallelism"
+    session = with_settings(spark, {"spark.sql.files.openCostInBytes": "1", cores: "7"})
+    records = accepted(parse_records(lines_from_files(session, str(tmp_path)), COLUMNS))
+    records.sparkSession.conf.set(cores, "3")
+    assert rows_of(records) == bag(("big.csv", n, "x", n) for n in range(1, 2001))
+
+
 @pytest.mark.parametrize(("max_blocks", "is_shuffled"), [(1, False), (0, True)])
 def test_only_text_in_too_many_blocks_is_shuffled(spark, tmp_path, capsys, monkeypatch, max_blocks, is_shuffled):
     monkeypatch.setattr(csv_records, "MAX_BROADCAST_BLOCKS", max_blocks)
