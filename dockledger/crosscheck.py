@@ -1,7 +1,7 @@
 """Plain DuckDB statements of what the exact queries return, for checking results on data of modest size.
 
 Each lies in the ``sql`` folder of its query's package. ``{name}`` in a statement stands for the statement
-of that name, as a subquery.
+of that name, as a subquery. They are written to be obviously right, not fast: some pair all rows of a key.
 """
 
 from __future__ import annotations

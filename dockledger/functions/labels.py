@@ -53,5 +53,9 @@ def nearest_label(label: Column, vocabulary: Mapping[str, str], max_edits: int)
 
 
 def loose_id(text: Column) -> Column:
-    """An id without what typing gets wrong: only its ASCII letters and digits, in upper case."""
-    return F.upper(F.regexp_replace(text, "[^A-Za-z0-9]+", ""))
+    """An id without what typing gets wrong: only its ASCII letters and digits, in upper case.
+
+    Nearly all ids are like that already, and are recognized without the cost of rewriting them.
+    """
+    rewritten = F.translate(F.regexp_replace(text, "[^A-Za-z0-9]+", ""), ascii_lowercase, ascii_uppercase)
+    return F.when(text.rlike("[^A-Z0-9]"), rewritten).otherwise(text)

@@ -35,7 +35,7 @@ _KPI_HISTORY = {"revisions": "int", "last_changed": "date"}
 
 DAILY_KPI = Table("daily_factory_kpi", {**kpi.KPI_COLUMNS, **_KPI_HISTORY})
 # The KPI table with its tallies, and with the days that have emptied: they keep their history in case they return.
-_DAILY_TALLIES = Table("daily_tallies", {**DAILY_KPI.columns, **dict.fromkeys(kpi.TALLIES, "bigint")})
+DAILY_TALLIES = Table("daily_tallies", {**DAILY_KPI.columns, **dict.fromkeys(kpi.TALLIES, "bigint")})
 CLEAN = Table("factory_orders_clean", CLEAN_COLUMNS, "order_day", "day")
 CLEAN_CHANGES = Table("clean_changes", {"merge_no": "int", "change": "string", **CLEAN_COLUMNS})
 ALERTS = Table("alert_log", {"date": "date", **_ALERT_HISTORY, **_ALERT_FIGURES})
@@ -80,7 +80,7 @@ def merge_into_kpis(store: Store, orders_load: DataFrame, deliveries_load: DataF
     """
     corrections = _tally_corrections(post_load(store, orders_load, deliveries_load))
     measures = F.struct(*kpi.KPI_MEASURES)
-    stored = store.read(_DAILY_TALLIES).withColumns({"sign": F.lit(1), "published": measures})
+    stored = store.read(DAILY_TALLIES).withColumns({"sign": F.lit(1), "published": measures})
     days = (
         union_all([stored, corrections])
         .groupBy("date")
@@ -96,8 +96,8 @@ def merge_into_kpis(store: Store, orders_load: DataFrame, deliveries_load: DataF
         "revisions": F.coalesce("revisions", F.lit(0)) + changed.cast("int"),
         "last_changed": F.when(changed, load_month).otherwise(F.col("last_changed")),
     }
-    store.replace(_DAILY_TALLIES, days.select("*", *kpi.tally_kpis()).withColumns(history))
-    store.replace(DAILY_KPI, store.read(_DAILY_TALLIES).where(has_orders))
+    store.replace(DAILY_TALLIES, days.select("*", *kpi.tally_kpis()).withColumns(history))
+    store.replace(DAILY_KPI, store.read(DAILY_TALLIES).where(has_orders))
 
 
 def _clean_rows_and_days(store: Store, touched: Touched) -> tuple[DataFrame, set[date]]:

@@ -7,7 +7,7 @@ import pytest
 
 from dockledger import catalog
 from dockledger.cli import main
-from dockledger.incremental.tables import DAILY_KPI
+from dockledger.incremental.tables import DAILY_KPI, DAILY_TALLIES
 from dockledger.jobs import batch
 from dockledger.jobs.outputs import ALERT_LOG, CLEAN_TABLE, KPI_TABLE, OUTPUTS, QUALITY_REPORT, control_totals
 from dockledger.sources.store import Store
@@ -190,7 +190,7 @@ def test_imported_files_update_a_stored_table_and_leave_outdated_folders(spark,
         main(["update", "kpis", f"--data={tmp_path}/data", f"--store={tmp_path}/store"])
         return Store(spark, f"{tmp_path}/store")
 
-    first_version = import_and_update("2024-02-01").folders(DAILY_KPI)
+    first = import_and_update("2024-02-01")
     header, *records = ORDERS_CSV.splitlines()
     (tmp_path / "orders.csv").write_text(f"{header}\n{records[2]}\n")
     restored_order_b = import_and_update("2024-02-02").read(DAILY_KPI)
@@ -198,7 +198,7 @@ def test_imported_files_update_a_stored_table_and_leave_outdated_folders(spark,
         [(date(2024, 1, 1), 4, 4, 0.6, 0.5, 2), (date(2024, 1, 3), 1, 0, 0.0, None, 1)]
     )
     main(["outdated", f"{tmp_path}/store"])
-    assert capsys.readouterr().out.split() == first_version
+    assert capsys.readouterr().out.split() == [*first.folders(DAILY_TALLIES), *first.folders(DAILY_KPI)]
     with pytest.raises(SystemExit):
         main(["update", "clean", f"--data={tmp_path}/data", f"--store={tmp_path}/store"])
     assert "each table needs its own" in capsys.readouterr().err
