@@ -73,10 +73,8 @@ def _id_counts(table: DataFrame, size: int) -> np.ndarray:
 
 
 def _train_phase(model: AttentionModel, table: DataFrame, size: int, rate: float, seed: int) -> AttentionModel:
-    start = table.sparkSession.sparkContext.broadcast(model)
-
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = start.value.with_weights(start.value.flat.copy())
+        own = model.with_weights(model.flat.copy())
         optimizer, shuffle, tokens = Adam(own.flat, rate), np.random.default_rng(seed), 0
         for _, ids, offsets in _unpacked(batches, size):
             for batch in windows(ids, offsets, own.shape.context, 0, shuffle):
@@ -112,14 +110,13 @@ def attention_scores(corpus: TokenizedCorpus, model: AttentionModel) -> DataFram
     Overlapping windows score each id once. A null or empty text is its end alone, repeated rows are each scored,
     and rows without an id are left out.
     """
-    shared, size = corpus.table.sparkSession.sparkContext.broadcast(model), corpus.size
+    size = corpus.size
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = shared.value
         for chunk, ids, offsets in _unpacked(batches, size):
             totals = np.zeros(len(chunk))
-            for batch in windows(ids, offsets, own.shape.context, own.shape.overlap):
-                np.add.at(totals, batch.owners, (own.log_chances(batch) * batch.counted).sum(axis=1))
+            for batch in windows(ids, offsets, model.shape.context, model.shape.overlap):
+                np.add.at(totals, batch.owners, (model.log_chances(batch) * batch.counted).sum(axis=1))
             identity = {name: chunk[name] for name in DOCUMENT}
             yield pa.record_batch({**identity, "n_subwords": np.diff(offsets), "score": totals / math.log(10)})
 
