@@ -7,7 +7,7 @@ from collections.abc import Collection, Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockledger.operators.joins import look_up
+from dockledger.operators.joins import look_up_each
 
 
 def summable(value: Column) -> Column:
@@ -22,8 +22,8 @@ def log_quantity() -> Column:
 
 def with_group_totals(orders: DataFrame, keys: Iterable[str], values: Collection[str]) -> DataFrame:
     """Orders with ``<value>_by_<key>``: the sum of each value over all orders that share that key."""
-    enriched = orders
-    for key in keys:
-        totals = orders.groupBy(key).agg(*[F.sum(value).cast("double").alias(f"{value}_by_{key}") for value in values])
-        enriched = look_up(enriched, totals, key, "order_id")
-    return enriched
+    totals = {
+        key: orders.groupBy(key).agg(*[F.sum(value).cast("double").alias(f"{value}_by_{key}") for value in values])
+        for key in keys
+    }
+    return look_up_each(orders, totals, "order_id")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockledger.operators.joins import look_up
+from dockledger.operators.joins import look_up_each
 from dockledger.sources.scratch import materialize
 
 # What an order is matched on, from the most to the least telling.
@@ -25,9 +25,9 @@ def impute_suppliers(orders: DataFrame, score_from: str) -> DataFrame:
     trains = F.col("supplier_id").isNotNull() & (F.col("order_day") < score_from)
     orders = materialize(orders.select("order_id", "supplier_id", *CLUES, trains.alias("trains")))
     training, scored = orders.where("trains"), orders.where(~F.col("trains"))
-    for clue in CLUES:
-        counts = training.dropna(subset=clue).groupBy(clue, "supplier_id").count()
-        scored = look_up(scored, counts.groupBy(clue).agg(_commonest_supplier().alias(f"by_{clue}")), clue, "order_id")
+    counts = {clue: training.dropna(subset=clue).groupBy(clue, "supplier_id").count() for clue in CLUES}
+    usual = {clue: counts[clue].groupBy(clue).agg(_commonest_supplier().alias(f"by_{clue}")) for clue in CLUES}
+    scored = look_up_each(scored, usual, "order_id")
     overall = training.groupBy("supplier_id").count().agg(_commonest_supplier()).scalar()
     prediction = F.coalesce(*[f"by_{clue}" for clue in CLUES], overall)
     return scored.select("order_id", "supplier_id", prediction.alias("predicted_supplier"))

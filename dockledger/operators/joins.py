@@ -7,7 +7,8 @@ hot keys are found in a sample, their rows are dealt out over salts, and only th
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +17,6 @@ from dockledger.session import shuffle_partitions, work_units
 
 # A key is hot if it alone would fill this much of an average task, and would put this many rows on each salt.
 HOT_SHARE_OF_TASK, HOT_ROWS_PER_SALT = 0.5, 8
-# Any key beyond the hottest thousand holds under a thousandth of the rows, and is joined unsalted.
-MAX_HOT_KEYS = 1000
 
 _SALT = "_salt"
 
@@ -39,17 +38,24 @@ def broadcast_if_small(stored: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= max_rows else too_large_to_broadcast(stored)
 
 
-def salt_of(spark: SparkSession, row_id: str) -> Column:
+def salt_of(spark: SparkSession, row_id: Column | str) -> Column:
     """A number from 0 that deals rows out evenly over all tasks, and is the same when a task is retried."""
     return F.pmod(F.xxhash64(row_id), F.lit(work_units(spark))).cast("int")
 
 
-def _hot_keys(sample: DataFrame, key: str) -> list:
-    counts = sample.rollup(key).agg(F.grouping(key).alias("is_total"), F.count("*").alias("sampled"))
-    frequent = counts.where(F.col("sampled") >= HOT_ROWS_PER_SALT).orderBy(F.desc("is_total"), F.desc("sampled"))
-    largest = frequent.limit(1 + MAX_HOT_KEYS).collect()
-    rows_per_task = sum(row.sampled for row in largest if row.is_total) / shuffle_partitions(sample.sparkSession)
-    return [row[key] for row in largest if not row.is_total and row.sampled >= HOT_SHARE_OF_TASK * rows_per_task]
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], row_id: Column | str) -> dict[str, list]:
+    """The hot values of each key column, from one pass over a sample. A column has at most two for each task.
+
+    The sample is the rows of salt 0, so every hot key is certain to have a row there.
+    """
+    tasks = shuffle_partitions(rows.sparkSession)
+    sample = rows.where(salt_of(rows.sparkSession, row_id) == 0)
+    column = F.coalesce(*[F.when(F.grouping(key) == 0, key) for key in keys]).alias("_column")
+    counts = sample.groupingSets([[], *[[key] for key in keys]], *keys).agg(column, F.count("*").alias("_sampled"))
+    frequent = counts.where(F.col("_sampled") >= HOT_ROWS_PER_SALT).orderBy(F.desc("_sampled"), "_column")
+    largest = frequent.limit(1 + len(keys) * math.ceil(tasks / HOT_SHARE_OF_TASK)).collect()
+    hot = [row for row in largest if row["_sampled"] >= HOT_SHARE_OF_TASK * largest[0]["_sampled"] / tasks]
+    return {key: [row[key] for row in hot if row["_column"] == key] for key in keys}
 
 
 def _is_one_of(key: str, values: list) -> Column:
@@ -57,13 +63,13 @@ def _is_one_of(key: str, values: list) -> Column:
     return listed | F.col(key).isNull() if None in values else listed
 
 
-def _salted(many: DataFrame, one: DataFrame, key: str, row_id: str) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Both sides and the columns to join them on; without hot keys, the sides stay as they are.
-
-    The sample is the rows of salt 0, so every hot key is certain to have a row there.
-    """
+def _salted(
+    many: DataFrame, one: DataFrame, key: str, row_id: Column | str, hot_keys: list | None = None
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides and the columns to join them on; without hot keys, the sides stay as they are."""
     salt = salt_of(many.sparkSession, row_id)
-    hot_keys = _hot_keys(many.where(salt == 0), key)
+    if hot_keys is None:
+        hot_keys = find_hot_keys(many, [key], row_id)[key]
     if not hot_keys:
         return many, one, [key]
     is_hot = _is_one_of(key, hot_keys)
@@ -75,19 +81,33 @@ def _salted(many: DataFrame, one: DataFrame, key: str, row_id: str) -> tuple[Dat
     )
 
 
-def look_up(rows: DataFrame, table: DataFrame, key: str, row_id: str, how: str = "left") -> DataFrame:
+def look_up(
+    rows: DataFrame, table: DataFrame, key: str, row_id: Column | str, how: str = "left", hot_keys: list | None = None
+) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row, or a few, per key. Null matches null.
 
     ``row_id`` is a column that varies among the rows of one key. ``how`` is ``left``, ``inner``, ``semi``
-    or ``anti``.
+    or ``anti``. Pass the ``hot_keys`` of a base table if ``rows`` are costly to compute or joined again and again.
     """
-    rows, table, keys = _salted(rows, table, key, row_id)
+    rows, table, keys = _salted(rows, table, key, row_id, hot_keys)
     return join_null_safe(rows, table, keys, how).drop(_SALT)
 
 
-def attach_children(parents: DataFrame, children: DataFrame, key: str, child_id: str, how: str = "left") -> DataFrame:
-    """One row per parent and child of it and, if ``how`` is ``left``, one per childless parent."""
-    children, parents, keys = _salted(children, parents, key, child_id)
+def look_up_each(rows: DataFrame, tables: Mapping[str, DataFrame], row_id: Column | str) -> DataFrame:
+    """Join ``rows`` to one table for each of several of their columns, sampling them only once."""
+    for key, hot_keys in find_hot_keys(rows, list(tables), row_id).items():
+        rows = look_up(rows, tables[key], key, row_id, hot_keys=hot_keys)
+    return rows
+
+
+def attach_children(
+    parents: DataFrame, children: DataFrame, key: str, child_id: str, how: str = "left", hot_keys: list | None = None
+) -> DataFrame:
+    """One row per parent and child of it and, if ``how`` is ``left``, one per childless parent.
+
+    For a left join, any ``hot_keys`` that are passed must have been found in these very children.
+    """
+    children, parents, keys = _salted(children, parents, key, child_id, hot_keys)
     if _SALT not in keys:
         return parents.join(children, keys, how)
     pairs = parents.join(children.withColumn("_matched", F.lit(True)), keys, how)

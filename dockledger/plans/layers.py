@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockledger.feeds import DELIVERIES, ORDERS, Feed
+from dockledger.feeds import DELIVERIES, FEEDS, ORDERS, Feed
 from dockledger.functions.dates import day_of, days_between, format_timestamp, parse_timestamp
 from dockledger.functions.labels import standard_label
 from dockledger.operators.dedup import keep_last
@@ -99,14 +99,25 @@ def is_on_time(delay_days: Column) -> Column:
     return delay_days <= 0
 
 
-def pair_deliveries(orders: DataFrame, deliveries: DataFrame, how: str = "left") -> DataFrame:
-    """The clean rows of valid orders and valid deliveries; ``inner`` leaves out undelivered orders."""
+def pair_deliveries(
+    orders: DataFrame,
+    deliveries: DataFrame,
+    how: str = "left",
+    feeds: Sequence[Feed] = FEEDS,
+    hot_keys: list | None = None,
+) -> DataFrame:
+    """The clean rows of valid orders and valid deliveries; ``inner`` leaves out undelivered orders.
+
+    Columns that the two ``feeds`` have beyond the standard ones come last.
+    """
+    further = [name for feed, usual in zip(feeds, FEEDS) for name in feed.columns if name not in usual.columns]
     pairs = attach_children(
-        too_large_to_broadcast(orders).select(*ORDERS.columns).withColumnRenamed("updated_at", "updated_at_order"),
-        deliveries.select(*DELIVERIES.columns).withColumnRenamed("updated_at", "updated_at_delivery"),
+        too_large_to_broadcast(orders).select(*feeds[0].columns).withColumnRenamed("updated_at", "updated_at_order"),
+        deliveries.select(*feeds[1].columns).withColumnRenamed("updated_at", "updated_at_delivery"),
         key="order_id",
         child_id="delivery_id",
         how=how,
+        hot_keys=hot_keys,
     )
     delay = days_between(F.col("expected_delivery_date"), F.col("delivery_date"))
     derived = {
@@ -115,12 +126,12 @@ def pair_deliveries(orders: DataFrame, deliveries: DataFrame, how: str = "left")
         "has_delivery": F.col("delivery_id").isNotNull().cast("int"),
         "order_day": day_of("order_date"),
     }
-    return pairs.withColumns(derived).select(*CLEAN_COLUMNS)
+    return pairs.withColumns(derived).select(*CLEAN_COLUMNS, *further)
 
 
-def clean_table(orders_raw: DataFrame, deliveries_raw: DataFrame) -> DataFrame:
+def clean_table(orders_raw: DataFrame, deliveries_raw: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """Prepare layer: one row per valid order and valid delivery of it, or per undelivered valid order."""
-    return pair_deliveries(valid_records(orders_raw, ORDERS), valid_records(deliveries_raw, DELIVERIES))
+    return pair_deliveries(valid_records(orders_raw, feeds[0]), valid_records(deliveries_raw, feeds[1]), feeds=feeds)
 
 
 def delivered_rows(orders_raw: DataFrame, deliveries_raw: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dockledger.feeds import DELIVERIES, FEEDS, ORDERS, Feed
 from dockledger.functions.numbers import total
-from dockledger.operators.joins import look_up, too_large_to_broadcast
+from dockledger.operators.joins import find_hot_keys, look_up, too_large_to_broadcast
 from dockledger.operators.reshape import as_rows, union_all
 from dockledger.plans.layers import has_positive_quantity, has_required_fields, is_valid, read_date, read_dates
 
@@ -69,8 +69,9 @@ def rejected_deliveries(orders_raw: DataFrame, deliveries_raw: DataFrame) -> Dat
         "ORPHAN": F.col("order_kept").isNull(),
         "ORDER_REJECTED": ~F.col("order_kept"),
     }
+    hot_keys = find_hot_keys(deliveries_raw, ["order_id"], "seq")["order_id"]
     return (
-        look_up(_with_copies(deliveries_raw, DELIVERIES), orders, "order_id", "seq")
+        look_up(_with_copies(deliveries_raw, DELIVERIES), orders, "order_id", "seq", hot_keys=hot_keys)
         .select(*deliveries_raw.columns, _first_reason(faults).alias("reason"))
         .where(F.col("reason").isNotNull())
     )

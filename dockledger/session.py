@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 T = TypeVar("T")
 
 UNITS_PER_PARTITION = 8
+MAX_CONCURRENT_ACTIONS = 16
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -49,6 +50,6 @@ def work_units(spark: SparkSession) -> int:
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions at the same time, so that one's stragglers leave no cores idle."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(min(len(actions), MAX_CONCURRENT_ACTIONS)) as pool:
         futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

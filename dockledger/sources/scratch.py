@@ -7,6 +7,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,11 @@ from dockledger.sources.files import TemporaryFolder
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch scope", default=None)
 
 
+@cache
+def _single_machine_root() -> str:
+    return tempfile.mkdtemp(prefix="dockledger-")
+
+
 def _checkpoint_root(spark: SparkSession) -> str:
     """The folder in ``spark.checkpoint.dir``. Only a single-machine session may do without one."""
     context = spark.sparkContext
@@ -23,8 +29,7 @@ def _checkpoint_root(spark: SparkSession) -> str:
         return root
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="dockledger-"))
-    return context.getCheckpointDir()
+    return _single_machine_root()
 
 
 @contextmanager
