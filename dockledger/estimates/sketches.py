@@ -10,14 +10,17 @@ from pyspark.sql import functions as F
 
 from dockledger.functions.dates import day_of, month_of, seconds_between
 from dockledger.operators.reshape import as_rows
-from dockledger.session import shuffle_partitions
 
 # 2 ** 14 HyperLogLog registers: 8 kB at most, and a standard error of 0.8%.
 DISTINCT_PRECISION = 14
 # Quantiles are off by at most one two-thousandth of the rows.
 QUANTILE_ACCURACY = 2000
-# Counts of heavy keys are off by less than one two-thousandth of the rows.
-TRACKED_KEYS = 6000
+# With this many tracked keys for each that could be heavy, counts are off by under a twentieth of a heavy key's.
+TRACKED_PER_HEAVY_KEY = 60
+# Spark's own limit.
+MAX_TRACKED_KEYS = 1_000_000
+# The sketches of this many tasks are merged by one task, before another merges the results.
+SKETCHES_PER_MERGE = 512
 
 _COUNTED = {"orders": "order_id", "materials": "material_id"}
 
@@ -60,17 +63,22 @@ def lead_time_quantiles(delivered: DataFrame, percents: Sequence[int]) -> DataFr
 def heavy_keys(raw: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
     """Per column, the values that hold at least ``share`` of its non-null rows, in one pass.
 
-    To be sure of all of those, values down to nine tenths of that share are reported too. One task merges a
-    column's sketches, so the scan is coalesced to make no more of them than there are shuffle partitions.
+    To be sure of all of those, values down to nine tenths of that share are reported too.
     """
-    reported_share = 0.9 * share
-    top = F.call_function("approx_top_k", F.col("value"), F.lit(math.ceil(2 / share)), F.lit(TRACKED_KEYS))
+    least_share = TRACKED_PER_HEAVY_KEY / MAX_TRACKED_KEYS
+    if not least_share <= share <= 1:
+        raise ValueError(f"the share must lie between {least_share:.5f} and 1, not {share}")
+    reported_share, tracked = 0.9 * share, F.lit(round(TRACKED_PER_HEAVY_KEY / share))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("value"), tracked)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    top = F.call_function("approx_top_k_estimate", merged, F.lit(math.ceil(2 / share)))
     return (
-        raw.coalesce(shuffle_partitions(raw.sparkSession))
-        .select(as_rows({"column_name": name, "value": F.col(name)} for name in columns))
+        raw.select(as_rows({"column_name": name, "value": F.col(name)} for name in columns))
         .dropna()
+        .groupBy("column_name", F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE))
+        .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
         .groupBy("column_name")
-        .agg(top.alias("top"), F.count("*").alias("total_rows"))
+        .agg(top.alias("top"), F.sum("rows").alias("total_rows"))
         .select("column_name", F.inline("top").alias("key_value", "approx_rows"), "total_rows")
         .where(F.col("approx_rows") >= reported_share * F.col("total_rows"))
     )

@@ -1,51 +1,62 @@
 """Daily order volume per plant: the recent overall level, times a weekly rhythm, times the plant's share.
 
-Level and rhythm are medians over all plants together, so neither an outage nor a small plant's noise bends them.
+Every training day counts, and the more the more recent it is. Level and rhythm are robust means over all plants
+together, so neither an outage nor a small plant's noise bends them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from datetime import date, timedelta
-from itertools import accumulate
-from statistics import median
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockledger.alerts.volume import daily_volumes
-from dockledger.functions.numbers import total
 from dockledger.operators.reshape import as_rows
 from dockledger.sources.scratch import materialize
 
-# How many of the last training days each part is learned from.
-LEVEL_DAYS, SHARE_DAYS, RHYTHM_DAYS = 28, 56, 84
+# After how many days a day's weight has halved: for the level, the plants' shares and the weekly rhythm.
+HALF_LIVES = (10.0, 28.0, 56.0)
 
 
-def _expected_totals(totals: Mapping[int, int]) -> list[float]:
-    """All plants' volume on the first seven forecast days, from the totals by days before the first."""
-    overall = median(totals.values())
-    rhythm = [median([rows for age, rows in totals.items() if -age % 7 == day] or [overall]) for day in range(7)]
-    levels = [rows / rhythm[-age % 7] for age, rows in totals.items() if age <= LEVEL_DAYS and rhythm[-age % 7]]
-    return [usual * median(levels or [1]) for usual in rhythm]
-
+def _middle_mean(values: np.ndarray, weights: np.ndarray) -> float:
+    """The weighted mean of the values between the quartiles; 0 if none has any weight."""
+    if not weights.any():
+        return 0.0
+    order = np.argsort(values, kind="stable")
+    reached = np.clip(np.cumsum(weights[order]) / weights.sum(), 0.25, 0.75)
+    return float(2 * np.diff(reached, prepend=0.25) @ values[order])
 
-def _plant_shares(volumes: DataFrame, totals: Mapping[int, int]) -> DataFrame:
-    """Each plant's ``share`` of the recent volume, counted from its first order if it opened lately."""
-    age = F.col("age")
-    totals_since = F.lit(list(accumulate(float(totals.get(past, 0)) for past in range(1, SHARE_DAYS + 1))))
-    own = total(F.when(age <= SHARE_DAYS, F.col("total_orders")))
-    share = F.try_divide(own, F.element_at(totals_since, F.least(F.max(age), F.lit(SHARE_DAYS))))
-    return volumes.groupBy("plant_id").agg(F.coalesce(share, F.lit(0.0)).alias("share"))
 
-
-def forecast_volumes(orders: DataFrame, first_day: date, days: int) -> DataFrame:
+def _expected_totals(seen: dict[int, int], level_half_life: float, rhythm_half_life: float) -> np.ndarray:
+    """All plants' volume on the first seven forecast days, from the totals by days before the first."""
+    ages = np.arange(1, max(seen, default=1) + 1)
+    totals, weekdays = np.array([seen.get(age, 0) for age in ages.tolist()], float), -ages % 7
+    weights = 0.5 ** (ages / rhythm_half_life)
+    by_weekday = [weights * (weekdays == day) if day in weekdays else weights for day in range(7)]
+    rhythm = np.array([_middle_mean(totals, own) for own in by_weekday])
+    usual = rhythm[weekdays]
+    return rhythm * _middle_mean(totals[usual > 0] / usual[usual > 0], 0.5 ** (ages[usual > 0] / level_half_life))
+
+
+def _plant_shares(volumes: DataFrame, half_life: float) -> DataFrame:
+    """Each plant's ``share`` of the weighted volume since its first order. The window has one row per day."""
+    weighted = F.sum((F.col("total_orders") * F.pow(0.5, F.col("age") / half_life)).cast("decimal(28,12)"))
+    days = volumes.groupBy("age").agg(weighted.alias("overall"))
+    since = days.withColumn("overall", F.sum("overall").over(Window.orderBy("age")).cast("double"))
+    plants = volumes.groupBy("plant_id").agg(weighted.cast("double").alias("own"), F.max("age").alias("age"))
+    return plants.join(since, "age").withColumn("share", F.coalesce(F.try_divide("own", "overall"), F.lit(0.0)))
+
+
+def forecast_volumes(
+    orders: DataFrame, first_day: date, days: int, half_lives: tuple[float, float, float] = HALF_LIVES
+) -> DataFrame:
     """The ``forecast_orders`` per plant for ``days`` days, learned from the dated orders before ``first_day``."""
+    level, share, rhythm = half_lives
     volumes = daily_volumes(orders.dropna(subset="plant_id"), "plant_id")
     volumes = materialize(volumes.withColumn("age", F.datediff(F.lit(first_day), "date")).where(F.col("age") > 0))
-    seen = dict(volumes.groupBy(F.least("age", F.lit(RHYTHM_DAYS + 1))).agg(F.sum("total_orders")).collect())
-    totals = {age: seen.get(age, 0) for age in range(1, min(max(seen, default=1), RHYTHM_DAYS) + 1)}
-    week = _expected_totals(totals)
+    week = _expected_totals(dict(volumes.groupBy("age").agg(F.sum("total_orders")).collect()), level, rhythm)
     calendar = as_rows({"date": first_day + timedelta(day), "expected": float(week[day % 7])} for day in range(days))
-    plant_days = _plant_shares(volumes, totals).select("plant_id", "share", calendar)
+    plant_days = _plant_shares(volumes, share).select("plant_id", "share", calendar)
     return plant_days.select("plant_id", "date", (F.col("share") * F.col("expected")).alias("forecast_orders"))

@@ -1,27 +1,14 @@
-"""Supplier segments by k-means on how reliably, punctually and completely each delivers.
-
-Each of Lloyd's iterations is one aggregation over the suppliers. They start from centres that are fitted to a
-summary of fixed size, the suppliers counted on a grid. Unlike MLlib's seeding from sampled rows, that gives the
-same segments however the data is split, makes many restarts cheap, and leaves few iterations to run.
-"""
+"""Supplier segments by k-means on how reliably, punctually and completely each delivers."""
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockledger.functions.numbers import clamp
+from dockledger.operators.kmeans import fit_centres, nearest_centre
 from dockledger.sources.scratch import materialize
 
 MIN_ORDERS = 10
-# Eight cells per standard deviation, out to four of them: 65 ** 3 cells at most. Outliers share the outermost.
-CELLS_PER_SIGMA, OUTERMOST_CELL = 8, 32
-RESTARTS, MAX_ITERATIONS = 30, 300
-# Centres have settled when an iteration moves none by more than this many standard deviations.
-SETTLED_SIGMAS = 1e-4
-
-Centres = list[list[float]]
 
 
 def _supplier_shares(outcomes: DataFrame) -> DataFrame:
@@ -40,58 +27,11 @@ def _standardized(df: DataFrame, names: list[str]) -> list[Column]:
     return [(F.col(name) - mean) / sigma if sigma else F.lit(0.0) for name, (mean, sigma) in zip(names, moments)]
 
 
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-
-
-def _fit_once(points: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
-    """k-means++ seeding, then Lloyd's iterations."""
-    centres, chance = points[:0], weights
-    while len(centres) < count and chance.any():
-        centres = np.vstack([centres, points[random.choice(len(points), p=chance / chance.sum())]])
-        chance = weights * _squared_distances(points, centres).min(axis=1)
-    for _ in range(MAX_ITERATIONS):
-        nearest = _squared_distances(points, centres).argmin(axis=1)
-        memberships = [weights * (nearest == used) for used in np.unique(nearest)]
-        moved = np.array([np.average(points, axis=0, weights=membership) for membership in memberships])
-        if np.array_equal(moved, centres):
-            break
-        centres = moved
-    return centres
-
-
-def _starting_centres(df: DataFrame, axes: list[Column], count: int) -> Centres:
-    cell = [clamp(F.rint(axis * CELLS_PER_SIGMA), -OUTERMOST_CELL, OUTERMOST_CELL) for axis in axes]
-    cells = df.groupBy(F.array(*cell)).agg(F.count("*"), *[F.round(F.avg(axis), 9) for axis in axes]).collect()
-    summary = np.array([cell[1:] for cell in sorted(cells)], dtype=float)
-    weights, points, random = summary[:, 0], summary[:, 1:], np.random.default_rng(0)
-    fits = [_fit_once(points, weights, count, random) for _ in range(RESTARTS)]
-    best = min(fits, key=lambda centres: weights @ _squared_distances(points, centres).min(axis=1))
-    return sorted(best.tolist(), key=sum, reverse=True)
-
-
-def _nearest(axes: list[Column], centres: Centres) -> Column:
-    distances = F.array(*[sum((axis - at) ** 2 for axis, at in zip(axes, centre)) for centre in centres])
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
-
-
-def _settled_centres(df: DataFrame, axes: list[Column], centres: Centres) -> Centres:
-    """Move each centre to the mean of the rows nearest to it, until none moves. The highest centre comes first."""
-    mean = F.array(*[F.round(F.avg(axis), 9) for axis in axes]).alias("mean")
-    for _ in range(MAX_ITERATIONS):
-        segments = df.groupBy(_nearest(axes, centres)).agg(mean).collect()
-        moved = sorted(sorted(segment.mean for segment in segments), key=sum, reverse=True)
-        if len(moved) == len(centres) and np.allclose(moved, centres, rtol=0, atol=SETTLED_SIGMAS):
-            break
-        centres = moved
-    return centres
-
-
 def segment_suppliers(outcomes: DataFrame, count: int) -> DataFrame:
     """Each supplier with enough orders, its three shares and its ``segment``; segment 0 performs best."""
     suppliers = materialize(_supplier_shares(outcomes))
     if suppliers.isEmpty():
         return suppliers.withColumn("segment", F.lit(0))
-    axes = _standardized(suppliers, suppliers.columns[1:])
-    centres = _settled_centres(suppliers, axes, _starting_centres(suppliers, axes, count))
-    return suppliers.withColumn("segment", _nearest(axes, centres))
+    point = F.array(*_standardized(suppliers, suppliers.columns[1:]))
+    centres = sorted(fit_centres(suppliers, "supplier_id", point, count), key=sum, reverse=True)
+    return suppliers.withColumn("segment", nearest_centre(point, centres))

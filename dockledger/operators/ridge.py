@@ -1,28 +1,27 @@
 """Ridge regression on categorical factors: one additive effect per member of each factor.
 
-Spark reduces the rows to the normal equations, a sparse matrix of how often two members occur together.
-Conjugate gradients then solve them: in memory if the matrix is counted and found small, and otherwise with
-one join and one aggregation per iteration, so that not even the vector of effects has to fit on one machine.
+Spark reduces the rows to the normal equations, a sparse matrix of how often two members occur together, and
+solves them by conjugate gradients in the form of Chronopoulos and Gear (1989). An iteration is one join and one
+aggregation, so not even the vector of effects has to fit on one machine.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockledger.operators.joins import look_up
+from dockledger.operators.joins import find_hot_keys, look_up
 from dockledger.operators.reshape import as_rows
 from dockledger.sources.scratch import materialize
 
-MAX_ENTRIES_IN_MEMORY = 1_000_000
 # No effect is further than this from the exact minimum.
 TOLERANCE = 1e-9
 
+_VECTORS = ("scale", "effect", "residual", "direction", "image")
+
 
 def _normal_equations(cells: DataFrame, factors: Sequence[str], mean: float, penalty: float) -> DataFrame:
     """The ``weight`` at each ``row`` and ``column``; entries on the diagonal also hold their row's ``target``."""
@@ -32,46 +31,35 @@ def _normal_equations(cells: DataFrame, factors: Sequence[str], mean: float, pen
         cells.select("rows", "total", entries)
         .groupBy("row", "column")
         .agg(F.sum("rows").alias("rows"), (F.sum("total") - mean * F.sum("rows")).alias("target"))
-        .withColumn("weight", F.col("rows") + F.when(F.col("row") == F.col("column"), float(penalty)).otherwise(0.0))
+        .withColumn("weight", F.col("rows") + F.when(_on_diagonal(), float(penalty)).otherwise(0.0))
     )
 
 
-def _diagonal(equations: DataFrame) -> DataFrame:
-    return equations.where(F.col("row") == F.col("column"))
-
+def _on_diagonal() -> Column:
+    return F.col("row") == F.col("column")
 
-def _solve_in_memory(equations: DataFrame, max_residual: float) -> DataFrame:
-    entries = equations.toArrow().to_pandas().sort_values(["row", "column"])
-    rows, names = pd.factorize(entries["row"])
-    columns, weights = names.get_indexer(entries["column"]), entries["weight"].to_numpy()
-    scale, residual = weights[rows == columns], entries["target"].to_numpy()[rows == columns]
-    effects, direction = np.zeros(len(names)), residual / scale
-    while np.linalg.norm(residual) > max_residual:
-        product = np.bincount(rows, weights * direction[columns])
-        energy = residual @ (residual / scale)
-        stride = energy / (direction @ product)
-        effects, residual = effects + stride * direction, residual - stride * product
-        direction = residual / scale + residual @ (residual / scale) / energy * direction
-    return equations.sparkSession.createDataFrame(pa.table({"row": pa.array(names, pa.string()), "effect": effects}))
 
-
-def _solve_distributed(equations: DataFrame, max_residual: float) -> DataFrame:
-    residual, scale, direction = F.col("residual"), F.col("scale"), F.col("direction")
-    state = _diagonal(equations).select(
-        "row", F.col("weight").alias("scale"), F.col("target").alias("residual"), F.lit(0.0).alias("effect")
-    )
-    state, last_energy = state.withColumn("direction", F.lit(0.0)), 1.0
+def _solve(equations: DataFrame, max_residual: float) -> DataFrame:
+    """``product`` is the matrix times the residual scaled by its diagonal, and ``image`` it times the direction."""
+    residual, product = F.col("residual"), F.col("product")
+    scaled = residual / F.col("scale")
+    carried = [F.max(F.when(_on_diagonal(), F.col(name))).alias(name) for name in _VECTORS]
+    sums = F.sum(residual * scaled), F.sum(product * scaled), F.sum(residual * residual)
+    hot_keys = find_hot_keys(equations, ["column"], "row")["column"]
+    start = dict.fromkeys(_VECTORS, F.lit(0.0)) | {"scale": F.col("weight"), "residual": F.col("target")}
+    state, last_energy, stride = equations.where(_on_diagonal()).withColumns(start), math.inf, 1.0
     while True:
-        energy, norm = state.agg(F.sum(residual * residual / scale), F.sqrt(F.sum(residual * residual))).first()
-        if norm <= max_residual:
+        vectors = state.select(F.col("row").alias("column"), *_VECTORS)
+        terms = look_up(equations, vectors, "column", "row", "inner", hot_keys).groupBy("row")
+        state = materialize(terms.agg(F.sum(F.col("weight") * scaled).alias("product"), *carried))
+        energy, curvature, squares = state.agg(*sums).first()
+        if math.sqrt(squares or 0) <= max_residual:
             return state.select("row", "effect")
-        state = state.withColumn("direction", residual / scale + energy / last_energy * direction)
-        terms = look_up(equations, state.select(F.col("row").alias("column"), direction), "column", "row")
-        product = terms.groupBy("row").agg(F.sum(F.col("weight") * direction).alias("product"))
-        state = materialize(state.join(product, "row"))
-        stride = energy / state.agg(F.sum(direction * F.col("product"))).first()[0]
-        moved = {"effect": F.col("effect") + stride * direction, "residual": residual - stride * F.col("product")}
-        state, last_energy = state.withColumns(moved).drop("product"), energy
+        momentum, last_energy = energy / last_energy, energy
+        stride = energy / (curvature - momentum * energy / stride)
+        direction, image = scaled + momentum * F.col("direction"), product + momentum * F.col("image")
+        moved = {"effect": F.col("effect") + stride * direction, "residual": residual - stride * image}
+        state = state.withColumns({"direction": direction, "image": image, **moved})
 
 
 def additive_effects(df: DataFrame, factors: Sequence[str], target: str, penalty: float) -> DataFrame:
@@ -84,10 +72,9 @@ def additive_effects(df: DataFrame, factors: Sequence[str], target: str, penalty
     cells = materialize(cells.agg(F.count("*").alias("rows"), F.sum(target).alias("total")))
     mean = cells.agg(F.sum("total") / F.sum("rows")).first()[0] or 0.0
     equations = materialize(_normal_equations(cells, factors, mean, penalty))
-    solve = _solve_in_memory if equations.count() <= MAX_ENTRIES_IN_MEMORY else _solve_distributed
     name = F.split("row", "=", 2)
     return (
-        _diagonal(equations)
-        .join(solve(equations, penalty * TOLERANCE), "row")
+        equations.where(_on_diagonal())
+        .join(_solve(equations, penalty * TOLERANCE), "row")
         .select(name[0].alias("factor"), name[1].alias("member"), "rows", "effect", F.lit(mean).alias("mean"))
     )

@@ -50,7 +50,8 @@ def test_quantiles_are_within_half_a_percent_of_their_rank(spark, data_dir):
             assert values[low - 1] <= estimate <= values[high - 1]
 
 
-def test_all_heavy_keys_and_no_light_ones_are_reported(spark, data_dir):
+@pytest.mark.parametrize("share", [0.01, 0.0002])
+def test_all_heavy_keys_and_no_light_ones_are_reported(spark, data_dir, share):
     exact = database(data_dir).sql(
         """
         SELECT feed, name, key, count(*), sum(count(*)) OVER (PARTITION BY feed, name)
@@ -64,12 +65,12 @@ def test_all_heavy_keys_and_no_light_ones_are_reported(spark, data_dir):
         """
     )
     counts = {row[:3]: row[3:] for row in exact.fetchall()}
-    reported = {row[:3]: row[3:] for row in queries.approx_heavy_keys(spark, data_dir).collect()}
-    assert {key for key, (rows, whole) in counts.items() if rows >= 0.01 * whole} <= reported.keys()
+    reported = {row[:3]: row[3:] for row in queries.approx_heavy_keys(spark, data_dir, share).collect()}
+    assert {key for key, (rows, whole) in counts.items() if rows >= share * whole} <= reported.keys()
     for key, estimate in reported.items():
         rows, whole = counts[key]
-        assert rows >= 0.008 * whole
-        assert estimate == (pytest.approx(rows, abs=0.002 * whole), whole)
+        assert rows >= 0.8 * share * whole
+        assert estimate == (pytest.approx(rows, abs=0.2 * share * whole), whole)
 
 
 def test_the_orphan_screen_reports_only_orphans_and_nearly_all(spark, data_dir):

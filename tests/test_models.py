@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from dockledger import catalog
 from dockledger.feeds import DELIVERIES, DIMENSIONS, ORDERS
 from dockledger.models import anomalies, forecast, lead_times, queries, risk, segments, suppliers
+from dockledger.plans.layers import dated_orders
 from dockledger.plans.outcomes import order_outcomes
 from dockledger.quality.rules import suggest_and_check
 from dockledger.sources.scratch import materialize
@@ -100,6 +101,13 @@ def test_the_forecast_ignores_orders_from_its_first_day_on(outcomes):
     assert all(orders >= 0 for _, _, orders in one)
 
 
+def test_even_the_oldest_training_days_shape_the_forecast(spark, medium_dir):
+    orders = materialize(dated_orders(read_feeds(spark, medium_dir)[0]))
+    last_100_days = orders.where("order_day >= '2023-11-25'")
+    one, other = (rows_of(forecast.forecast_volumes(rows, date(2024, 3, 4), 7)) for rows in (orders, last_100_days))
+    assert one.total() == other.total() and one != other
+
+
 def test_proposed_suppliers_are_mostly_right(spark, medium_dir, truth):
     proposals = queries.impute_missing_supplier(spark, medium_dir).toPandas()
     is_scored = truth.supplier_id.isna() | (truth.order_day >= "2024-03-01")
@@ -133,8 +141,8 @@ def test_segments_are_tight_and_all_used(spark, request, data):
     assert distances[found.index, found.segment].sum() <= 0.4 * (points.to_numpy() ** 2).sum()
 
 
-def test_segments_settle_even_from_a_coarse_start(spark, medium_dir, monkeypatch):
-    monkeypatch.setattr(segments, "CELLS_PER_SIGMA", 0.7)
+def test_segments_settle_even_from_a_single_start(spark, medium_dir, monkeypatch):
+    monkeypatch.setattr("dockledger.operators.kmeans.RESTARTS", 1)
     found = queries.supplier_segments(spark, medium_dir).toPandas()
     shares = found[["delivered_share", "on_time_share", "filled_share"]]
     points = shares / shares.std(ddof=0)

@@ -15,6 +15,7 @@ from dockledger.operators.changes import apply_changes, find_changes
 from dockledger.operators.components import connected_components
 from dockledger.operators.gaps import missing_runs
 from dockledger.operators.joins import attach_children, join_null_safe, look_up
+from dockledger.operators.key_ranges import in_ranges_of
 from tests.support import bag, clip_by_hand, frame, largest_partition_share, rows_of
 
 
@@ -124,9 +125,16 @@ def test_clipping_is_exact_whatever_the_size_of_the_summaries(spark, monkeypatch
     assert rows_of(clipping.clip_outliers(df, "key", "value", "id", 4), "key", "value", "step") == expected
 
 
-@pytest.mark.parametrize("entries_in_memory", [0, ridge.MAX_ENTRIES_IN_MEMORY])
-def test_both_ridge_solvers_find_the_exact_minimum(spark, monkeypatch, entries_in_memory):
-    monkeypatch.setattr(ridge, "MAX_ENTRIES_IN_MEMORY", entries_in_memory)
+def test_key_ranges_hold_every_key_and_skip_the_gaps(spark):
+    stored = spark.range(100_000).select(F.format_string("PO%06d", "id").alias("key"))
+    odd, recent = ["", "P", "PO", "é" * 40, "PO000007"], [f"PO{number:06d}" for number in range(99_000, 100_000)]
+    for keys, matched in (([None], 0), (odd, 1), (odd + recent, 1001)):
+        wanted = frame(spark, key=keys).select(F.col("key").cast("string"))
+        condition = in_ranges_of(wanted, "key")
+        assert (wanted.where(~condition).dropna().count(), stored.where(condition).count()) == (0, matched)
+
+
+def test_the_ridge_solver_finds_the_exact_minimum(spark):
     chance = np.random.default_rng(1)
     rows = pd.DataFrame({"a": chance.choice(["x", "y=1", ""], 200), "b": chance.choice(["x", "z"], 200)})
     rows["days"] = chance.integers(0, 5, 200) + 6 * (rows.a == "x")
