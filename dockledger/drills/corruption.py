@@ -1,23 +1,20 @@
-"""Dirtied copies of the feeds, and a drill that checks the quality report against the injected amounts."""
+"""Dirtied copies of any table, and a drill that checks the quality report against the injected amounts."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockledger.feeds import DELIVERIES, ORDERS, Feed
 from dockledger.functions.dates import seconds_between, timestamp_literal
 from dockledger.functions.labels import mapped
-from dockledger.functions.numbers import exact
 from dockledger.operators import defects
 from dockledger.operators.dedup import keep_last
 from dockledger.operators.joins import look_up, too_large_to_broadcast
-from dockledger.operators.reshape import union_all
-from dockledger.operators.sampling import share_of, shuffle_rows, ticket
+from dockledger.operators.sampling import share_of, shuffle_rows
 from dockledger.plans.layers import is_valid, read_dates
 from dockledger.quality import checks
 from dockledger.session import side_by_side
@@ -25,11 +22,7 @@ from dockledger.sources.scratch import materialize
 
 DEFAULT_SEED = 42
 
-# What an invented orphan delivery looks like.
-ORPHAN_ORDER_PREFIX, ORPHAN_DELIVERY_PREFIX = "ORDX", "DELX"
-ORPHAN_QUANTITIES = range(20, 181)
-ORPHAN_STATUSES = ("Delivered", "Complete")
-ORPHAN_FALLBACK_TIME = "2024-01-05 00:00:00"
+_ROW_ID = ("origin", "row_no")
 
 
 @dataclass(frozen=True)
@@ -38,27 +31,42 @@ class Corruption:
 
     copy_share: float
     damages: Sequence[defects.Damage]
-    orphan_share: float = 0.0
-    min_orphans: int = 0
+    orphans: defects.Orphans | None = None
 
     def copies(self, rows: int) -> int:
         """How many copies a table of ``rows`` gets."""
         return share_of(rows, self.copy_share)
 
-    def orphans(self, rows: int) -> int:
+    def orphan_rows(self, rows: int) -> int:
         """How many orphans a table of ``rows`` gets; its copies count towards the share."""
-        return max(self.min_orphans, math.floor(exact(self.orphan_share) * (rows + self.copies(rows))))
+        return self.orphans.count(rows + self.copies(rows)) if self.orphans else 0
 
     def final_rows(self, rows: int) -> int:
         """How many rows a table of ``rows`` has once it is dirtied."""
-        return rows + self.copies(rows) + self.orphans(rows)
+        return rows + self.copies(rows) + self.orphan_rows(rows)
 
     def damaged_rows(self, rows: int, flag: str) -> int:
         """How many rows the damage with this flag hits."""
         return sum(share_of(self.final_rows(rows), damage.share) for damage in self.damages if damage.flag == flag)
 
 
-# The usual defects of each feed: their shares and the messy status spellings.
+def plausible_delivery(deliveries: DataFrame, chance: Callable[[str], Column]) -> dict[str, Column]:
+    """The values of an invented delivery that has no fault of its own: within the feed's period, of a usual size."""
+    earliest, latest = F.min("delivery_date"), F.max("delivery_date")
+    usual = F.exp(F.avg(F.log(DELIVERIES.quantity).cast("decimal(8,6)")))
+    dated = read_dates(deliveries, DELIVERIES)
+    start, seconds, quantity = dated.agg(earliest.cast("string"), seconds_between(earliest, latest), usual).first()
+    offset = F.make_dt_interval(secs=chance("time") % ((seconds or 0) + 1))
+    moment = (timestamp_literal(start or "1970-01-01 00:00:00") + offset).cast("string")
+    return {
+        "delivery_date": moment,
+        "delivered_quantity": 1 + chance("quantity") % round(2 * (quantity or 1)),
+        "delivery_status": defects.choose(list(DELIVERIES.status_labels), chance("status")),
+        "updated_at": moment,
+    }
+
+
+# The usual defects of each feed: their shares, the messy status spellings and the prefixes of invented ids.
 ORDER_CORRUPTION = Corruption(
     copy_share=0.03,
     damages=(
@@ -69,80 +77,45 @@ ORDER_CORRUPTION = Corruption(
 )
 DELIVERY_CORRUPTION = Corruption(
     copy_share=0.025,
-    orphan_share=0.01,
-    min_orphans=5,
+    orphans=defects.Orphans(
+        key="delivery_id",
+        foreign_key="order_id",
+        share=0.01,
+        minimum=5,
+        key_prefix="DELX",
+        foreign_prefix="ORDX",
+        values=plausible_delivery,
+    ),
     damages=(
         defects.negatives("delivered_quantity", 0.01),
         defects.label_noise("delivery_status", 0.03, ("delivered", " delivered ", "completed", "ONTIME")),
     ),
 )
 
-_ORDER_ROW_ID = ("source_seq", "is_copy")
-_DELIVERY_ROW_ID = ("origin", "row_no")
-
-
-def dirty_orders(orders: DataFrame, corruption: Corruption = ORDER_CORRUPTION, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Any table with a unique ``seq``, which becomes ``source_seq``, with copies added and values damaged."""
-    rows = orders.count()
-    copies = corruption.copies(rows)
-    copied = defects.append_copies(orders, ["seq"], copies, seed).withColumnRenamed("seq", "source_seq")
-    return defects.damage_values(copied, _ORDER_ROW_ID, corruption.damages, rows + copies, seed)
-
-
-def invent_orphans(deliveries: DataFrame, orders: DataFrame, count: int, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Deliveries, numbered by ``row_no`` and dated within the feed's period, whose only fault is their order."""
-    spark, number = deliveries.sparkSession, F.col("row_no")
-    earliest, latest = F.min("delivery_date"), F.max("delivery_date")
-    (start, seconds), delivery_id, order_id = side_by_side(
-        spark,
-        read_dates(deliveries, DELIVERIES).agg(earliest.cast("string"), seconds_between(earliest, latest)).first,
-        lambda: defects.unused_id(deliveries, "delivery_id", ORPHAN_DELIVERY_PREFIX, number),
-        lambda: defects.unused_id(orders, "order_id", ORPHAN_ORDER_PREFIX, number),
-    )
-    chance = {purpose: ticket(["row_no"], seed, f"orphan {purpose}") for purpose in ("time", "quantity", "status")}
-    offset = F.make_dt_interval(secs=chance["time"] % ((seconds or 0) + 1))
-    moment = (timestamp_literal(start or ORPHAN_FALLBACK_TIME) + offset).cast("string")
-    values = {
-        "delivery_id": delivery_id,
-        "order_id": order_id,
-        "delivery_date": moment,
-        "delivered_quantity": ORPHAN_QUANTITIES.start + chance["quantity"] % len(ORPHAN_QUANTITIES),
-        "delivery_status": defects.choose(ORPHAN_STATUSES, chance["status"]),
-        "updated_at": moment,
-    }
-    return spark.range(count).toDF("row_no").withColumns(values)
-
 
-def dirty_deliveries(
-    deliveries: DataFrame, orders: DataFrame, corruption: Corruption = DELIVERY_CORRUPTION, seed: int = DEFAULT_SEED
+def dirty(
+    table: DataFrame, corruption: Corruption, seed: int = DEFAULT_SEED, parents: DataFrame | None = None
 ) -> DataFrame:
-    """Raw deliveries with copies and orphans added, as ``origin`` tells, and then values damaged."""
-    rows = deliveries.count()
-    copied, orphans = side_by_side(
-        deliveries.sparkSession,
-        lambda: defects.append_copies(deliveries, ["seq"], corruption.copies(rows), seed),
-        lambda: invent_orphans(deliveries, orders, corruption.orphans(rows), seed),
-    )
-    origin = F.when(F.col("is_copy"), "COPY").otherwise("ORIGINAL")
-    grown = union_all(
-        [
-            copied.withColumns({"origin": origin, "row_no": F.col("seq")}).drop("is_copy"),
-            orphans.withColumn("origin", F.lit("ORPHAN")),
-        ]
-    ).withColumnRenamed("seq", "source_seq")
-    return defects.damage_values(grown, _DELIVERY_ROW_ID, corruption.damages, corruption.final_rows(rows), seed)
-
-
-def corrupt_orders(orders: DataFrame, corruption: Corruption = ORDER_CORRUPTION, seed: int = DEFAULT_SEED) -> DataFrame:
-    """``dirty_orders`` with a shuffled ``position``."""
-    return shuffle_rows(dirty_orders(orders, corruption, seed), _ORDER_ROW_ID, seed)
-
-
-def corrupt_deliveries(
-    deliveries: DataFrame, orders: DataFrame, corruption: Corruption = DELIVERY_CORRUPTION, seed: int = DEFAULT_SEED
+    """Any table with a unique ``seq``, which becomes ``source_seq``, with rows added and then values damaged.
+
+    ``origin`` tells an ORIGINAL from a COPY and an ORPHAN. Orphans need the ``parents`` that they must not match.
+    """
+    grown, rows = defects.append_copies(table, ["seq"], corruption.copy_share, seed)
+    grown = grown.withColumn("row_no", F.col("seq"))
+    if corruption.orphans:
+        if parents is None:
+            raise ValueError("orphans need the table of their parents")
+        grown = defects.append_orphans(grown, parents, corruption.orphans, corruption.orphan_rows(rows), seed, "row_no")
+    origin = F.when(F.col("is_copy"), "COPY").when(~F.col("is_copy"), "ORIGINAL").otherwise("ORPHAN")
+    named = grown.withColumn("origin", origin).withColumnRenamed("seq", "source_seq")
+    return defects.damage_values(named, _ROW_ID, corruption.damages, corruption.final_rows(rows), seed)
+
+
+def corrupt(
+    table: DataFrame, corruption: Corruption, seed: int = DEFAULT_SEED, parents: DataFrame | None = None
 ) -> DataFrame:
-    """``dirty_deliveries`` with a shuffled ``position``."""
-    return shuffle_rows(dirty_deliveries(deliveries, orders, corruption, seed), _DELIVERY_ROW_ID, seed).drop("row_no")
+    """``dirty`` with a shuffled ``position``, in whose order the rows are partitioned."""
+    return shuffle_rows(dirty(table, corruption, seed, parents), _ROW_ID, seed).drop("row_no")
 
 
 def _valid_as_raw(raw: DataFrame, feed: Feed) -> DataFrame:
@@ -166,14 +139,14 @@ def detection_drill(orders: DataFrame, deliveries: DataFrame, seed: int = DEFAUL
         orders.count,
         deliveries.count,
         lambda: dict(checks.check_results(orders, deliveries).select("check_name", "failed_count").collect()),
-        lambda: dirty_orders(orders, seed=seed),
-        lambda: dirty_deliveries(deliveries, orders, seed=seed),
+        lambda: dirty(orders, ORDER_CORRUPTION, seed),
+        lambda: dirty(deliveries, DELIVERY_CORRUPTION, seed, orders),
     )
     injected = {
         checks.DUPLICATE_ORDERS: ORDER_CORRUPTION.copies(order_rows),
         checks.MISSING_SUPPLIERS: ORDER_CORRUPTION.damaged_rows(order_rows, "nulled"),
         checks.INVALID_QUANTITIES: ORDER_CORRUPTION.damaged_rows(order_rows, "negated"),
-        checks.ORPHAN_DELIVERIES: DELIVERY_CORRUPTION.orphans(delivery_rows),
+        checks.ORPHAN_DELIVERIES: DELIVERY_CORRUPTION.orphan_rows(delivery_rows),
     }
     return checks.check_results(*dirtied).select(
         "check_name",

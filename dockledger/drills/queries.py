@@ -2,22 +2,31 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from dockledger.drills import corruption
 from dockledger.drills.corruption import DEFAULT_SEED
 from dockledger.feeds import DELIVERIES, ORDERS, Feed
 from dockledger.operators.sampling import sample_fraction, shuffle_rows
-from dockledger.sources.csv_tables import export_in_order
+from dockledger.session import side_by_side
+from dockledger.sources.csv_tables import write_csv
 from dockledger.sources.scratch import materialize, scratch_folder
 from dockledger.sources.tables import read_feed, read_feeds
+from dockledger.sources.versions import Versions
 
 
 def _export(corrupted: DataFrame, feed: Feed, output_dir: str | None) -> DataFrame:
-    stored = materialize(corrupted)
-    folder = output_dir or scratch_folder(stored.sparkSession, "corrupted")
-    export_in_order(stored, f"{folder}/{feed.table}", feed.columns, "position")
-    return stored
+    """The rows are in order of position already, so the CSV files and the result share one shuffle."""
+    spark = corrupted.sparkSession
+    versions = Versions(spark, f"{output_dir or scratch_folder(spark, 'corrupted')}/{feed.table}")
+    corrupted.persist()
+    try:
+        publish = partial(versions.publish, partial(write_csv, corrupted.select(*feed.columns)))
+        return side_by_side(spark, publish, partial(materialize, corrupted))[1]
+    finally:
+        corrupted.unpersist()
 
 
 def corrupt_orders_job(
@@ -29,7 +38,7 @@ def corrupt_orders_job(
     Copies are made first, so they can differ from their originals. The result depends on the seed and the rows
     alone.
     """
-    corrupted = corruption.corrupt_orders(read_feed(spark, data_dir, ORDERS), seed=seed)
+    corrupted = corruption.corrupt(read_feed(spark, data_dir, ORDERS), corruption.ORDER_CORRUPTION, seed)
     columns = ["source_seq", "is_copy", "position", *ORDERS.columns, "nulled", "negated", "relabelled"]
     return _export(corrupted.select(columns), ORDERS, output_dir)
 
@@ -43,7 +52,7 @@ def corrupt_deliveries_job(
     negative quantity or a messy status.
     """
     orders, deliveries = read_feeds(spark, data_dir)
-    corrupted = corruption.corrupt_deliveries(deliveries, orders, seed=seed)
+    corrupted = corruption.corrupt(deliveries, corruption.DELIVERY_CORRUPTION, seed, orders)
     columns = ["position", "origin", "source_seq", *DELIVERIES.columns, "negated", "relabelled"]
     return _export(corrupted.select(columns), DELIVERIES, output_dir)
 

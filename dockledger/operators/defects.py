@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
-from dockledger.operators.sampling import pick_lowest, sample_rows, share_of, ticket
+from dockledger.functions.numbers import exact
+from dockledger.operators.reshape import union_all
+from dockledger.operators.sampling import pick_lowest, pick_share, share_of, ticket
+from dockledger.session import side_by_side
 
 
 @dataclass(frozen=True)
@@ -24,6 +29,28 @@ class Damage:
     damaged: Callable[[Column, Column], Column]
 
 
+@dataclass(frozen=True)
+class Orphans:
+    """Rows with an unused ``key`` whose ``foreign_key`` matches no parent: a ``share``, and at least ``minimum``.
+
+    ``parent_key`` is the parents' column, if it has another name. Text ids begin with the prefixes. ``values`` gives
+    further columns from the table and a source of random numbers by purpose; all others are null.
+    """
+
+    key: str
+    foreign_key: str
+    share: float
+    minimum: int = 0
+    parent_key: str | None = None
+    key_prefix: str = "X"
+    foreign_prefix: str = "X"
+    values: Callable[[DataFrame, Callable[[str], Column]], Mapping[str, Column]] = lambda table, chance: {}
+
+    def count(self, rows: int) -> int:
+        """How many orphans a table of ``rows`` gets."""
+        return max(self.minimum, math.floor(exact(self.share) * rows))
+
+
 def choose(options: Sequence[object], chance: Column) -> Column:
     """One of ``options``, evenly by a non-negative random number."""
     return F.get(F.lit(list(options)), (chance % len(options)).cast("int"))
@@ -44,10 +71,10 @@ def label_noise(column: str, share: float, labels: Sequence[str], flag: str = "r
     return Damage(flag, column, share, lambda value, chance: choose(labels, chance))
 
 
-def append_copies(df: DataFrame, id_columns: Sequence[str], copies: int, seed: int) -> DataFrame:
-    """All rows, and one more copy of ``copies`` different ones; ``is_copy`` tells them apart."""
-    copied = sample_rows(df, id_columns, copies, seed)
-    return df.withColumn("is_copy", F.lit(False)).unionByName(copied.withColumn("is_copy", F.lit(True)))
+def append_copies(df: DataFrame, id_columns: Sequence[str], share: float, seed: int) -> tuple[DataFrame, int]:
+    """All rows and a copy, marked ``is_copy``, of exactly a ``share`` of them; and how many rows there were."""
+    picked, rows = pick_share(df, id_columns, share, seed)
+    return df.withColumn("is_copy", F.explode(F.when(picked, F.lit([False, True])).otherwise(F.lit([False])))), rows
 
 
 def damage_values(
@@ -62,8 +89,25 @@ def damage_values(
     return df
 
 
-def unused_id(taken: DataFrame, column: str, prefix: str, number: Column) -> Column:
-    """``prefix`` and ``number``, padded with zeros to be longer than any id with that prefix in ``taken``."""
+def _unused_id(taken: DataFrame, column: str, prefix: str, number: Column) -> Column:
+    """For each number from 0, an id that ``taken`` lacks: a higher one, or a longer one than any with that prefix."""
+    data_type = taken.schema[column].dataType
+    if isinstance(data_type, NumericType):
+        return (number + 1 + (taken.agg(F.max(column)).first()[0] or 0)).cast(data_type)
     longest = taken.where(F.col(column).startswith(prefix)).agg(F.max(F.length(column))).first()[0]
     digits = 1 if longest is None else longest - len(prefix) + 1
     return F.concat(F.lit(prefix), F.format_string(f"%0{digits}d", number))
+
+
+def append_orphans(
+    df: DataFrame, parents: DataFrame, orphans: Orphans, count: int, seed: int, number: str
+) -> DataFrame:
+    """All rows and ``count`` orphans, which are numbered from 0 in the column ``number``."""
+    key, foreign_key, values = side_by_side(
+        df.sparkSession,
+        lambda: _unused_id(df, orphans.key, orphans.key_prefix, F.col(number)),
+        lambda: _unused_id(parents, orphans.parent_key or orphans.foreign_key, orphans.foreign_prefix, F.col(number)),
+        lambda: orphans.values(df, lambda purpose: ticket([number], seed, f"orphan {purpose}")),
+    )
+    invented = df.sparkSession.range(count).toDF(number)
+    return union_all([df, invented.withColumns({**values, orphans.key: key, orphans.foreign_key: foreign_key})])

@@ -7,15 +7,17 @@ the sample is then a plain filter.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockledger.functions.numbers import exact
-from dockledger.operators.ordered import MAX_SLICES, number_by_block
-from dockledger.session import work_units
+from dockledger.operators.ordered import MAX_SLICES
+from dockledger.session import shuffle_partitions
 
 TICKET_BITS = 63
 # A pass over the ids narrows each search by this many bits, and returns at most 2 ** 12 counts for it.
@@ -65,18 +67,35 @@ class _Search:
         self.limit += 1 << self.bits
 
 
+def _histograms(df: DataFrame, searches: Sequence[_Search]) -> list[list[tuple[int, int]]]:
+    bins = df.select(F.posexplode(F.array(*[search.bin() for search in searches])).alias("draw", "bin"))
+    counts = bins.where(F.col("bin").isNotNull()).groupBy("draw", "bin").count().collect()
+    return [[(number, rows) for draw, number, rows in counts if draw == own] for own in range(len(searches))]
+
+
+def _settle(df: DataFrame, searches: Sequence[_Search]) -> list[Column]:
+    while pending := [search for search in searches if search.wanted]:
+        for search, histogram in zip(pending, _histograms(df, pending)):
+            search.narrow(histogram)
+    return [search.ticket <= search.limit - 1 for search in searches]
+
+
 def pick_lowest(df: DataFrame, draws: Sequence[tuple[Column, int]]) -> list[Column]:
     """For each ticket and count, a condition that exactly that many rows of ``df`` meet.
 
     All draws share their passes: two for a million rows, four or five for a trillion.
     """
-    searches = [_Search(draw, count) for draw, count in draws]
-    while pending := [search for search in searches if search.wanted]:
-        bins = df.select(F.posexplode(F.array(*[search.bin() for search in pending])).alias("draw", "bin"))
-        counts = bins.where(F.col("bin").isNotNull()).groupBy("draw", "bin").count().collect()
-        for number, search in enumerate(pending):
-            search.narrow([(bin_number, rows) for draw, bin_number, rows in counts if draw == number])
-    return [search.ticket <= search.limit - 1 for search in searches]
+    return _settle(df, [_Search(draw, count) for draw, count in draws])
+
+
+def pick_share(df: DataFrame, id_columns: Sequence[str], fraction: float, seed: int) -> tuple[Column, int]:
+    """A condition that exactly ``fraction`` of the rows meet, and the number of all rows, which the search learns."""
+    search = _Search(ticket(id_columns, seed, "sample"), wanted=0)
+    [histogram] = _histograms(df, [search])
+    rows = sum(count for _, count in histogram)
+    search.wanted = share_of(rows, fraction)
+    search.narrow(histogram)
+    return _settle(df, [search])[0], rows
 
 
 def sample_rows(df: DataFrame, id_columns: Sequence[str], rows: int, seed: int) -> DataFrame:
@@ -87,12 +106,20 @@ def sample_rows(df: DataFrame, id_columns: Sequence[str], rows: int, seed: int)
 
 def sample_fraction(df: DataFrame, id_columns: Sequence[str], fraction: float, seed: int) -> DataFrame:
     """Exactly ``fraction`` of the rows, rounded half to even."""
-    return sample_rows(df, id_columns, share_of(df.count(), fraction), seed)
+    return df.where(pick_share(df, id_columns, fraction, seed)[0])
 
 
 def shuffle_rows(df: DataFrame, id_columns: Sequence[str], seed: int) -> DataFrame:
-    """``df`` with a ``position`` that is a random permutation of 1 to n."""
-    blocks = min(work_units(df.sparkSession), MAX_SLICES)
-    block = F.shiftright("_ticket", TICKET_BITS - (blocks - 1).bit_length())
-    drawn = df.withColumn("_ticket", ticket(id_columns, seed, "shuffle"))
-    return number_by_block(drawn, block, ["_ticket", *id_columns]).drop("_ticket")
+    """``df`` with a ``position`` that is a random permutation of 1 to n.
+
+    Each partition holds one range of tickets, so the rows come out in order of position from a single shuffle.
+    """
+    blocks = min(shuffle_partitions(df.sparkSession), MAX_SLICES)
+    block = F.shiftright(F.shiftright("_ticket", 32) * blocks, TICKET_BITS - 32).cast("int")
+    drawn = df.withColumn("_ticket", ticket(id_columns, seed, "shuffle")).withColumn("_block", block)
+    sizes = dict(drawn.groupBy("_block").count().collect())
+    starts = list(accumulate((sizes.get(number, 0) for number in range(blocks)), initial=0))
+    before = F.from_json(F.lit(json.dumps(starts)), "array<bigint>")[F.col("_block")]
+    place = F.row_number().over(Window.partitionBy("_block").orderBy("_ticket", *id_columns))
+    dealt = drawn.repartitionById(blocks, F.col("_block"))
+    return dealt.withColumn("position", before + place).drop("_ticket", "_block")

@@ -27,6 +27,11 @@ def assert_even(picked_seqs, all_seqs):
     assert np.abs(picks_per_tenth - fair).max() <= 5 * math.sqrt(fair) + 1
 
 
+def assert_written_in_order(spark, folder, feed, rows):
+    written = read_csv_in_order(spark, Versions(spark, f"{folder}/{feed.table}").current(), feed.columns)
+    assert rows_of(written) == bag([None if row[name] == "" else row[name] for name in written.columns] for row in rows)
+
+
 def negated(quantity):
     return None if quantity is None else -abs(quantity)
 
@@ -65,13 +70,12 @@ def test_corrupted_orders_differ_from_their_source_only_as_flagged(spark, awkwar
         expected |= {"quantity": negated(expected["quantity"])} if row.negated else {}
         expected |= {"status": row.status} if row.relabelled else {}
         assert all(row[name] == expected[name] for name in ORDERS.columns)
-    written = read_csv_in_order(spark, Versions(spark, f"{tmp_path}/{ORDERS.table}").current(), ORDERS.columns)
-    assert rows_of(written) == bag([None if row[name] == "" else row[name] for name in written.columns] for row in rows)
+    assert_written_in_order(spark, tmp_path, ORDERS, rows)
 
 
-def test_corrupted_deliveries_get_copies_then_orphans_then_damage(spark, awkward_dir):
+def test_corrupted_deliveries_get_copies_then_orphans_then_damage(spark, awkward_dir, tmp_path):
     source = originals(spark, awkward_dir, DELIVERIES)
-    rows = queries.corrupt_deliveries_job(spark, awkward_dir).collect()
+    rows = queries.corrupt_deliveries_job(spark, awkward_dir, output_dir=str(tmp_path)).collect()
     copies = share_of(len(source), 0.025)
     origins = {("ORIGINAL",): len(source), ("COPY",): copies, ("ORPHAN",): (len(source) + copies) // 100}
     assert bag([row.origin] for row in rows) == origins
@@ -83,13 +87,14 @@ def test_corrupted_deliveries_get_copies_then_orphans_then_damage(spark, awkward
         expected |= {"delivered_quantity": negated(expected["delivered_quantity"])} if row.negated else {}
         expected |= {"delivery_status": row.delivery_status} if row.relabelled else {}
         assert all(row[name] == expected[name] for name in DELIVERIES.columns)
+    assert_written_in_order(spark, tmp_path, DELIVERIES, rows)
 
 
 @pytest.mark.parametrize("taken", [[], ["0", "1", "02", ""]], ids=["empty feeds", "already corrupted feeds"])
 def test_orphans_have_unused_ids_and_no_other_fault(spark, taken):
     orders = raw_feed(spark, ORDERS, [order(f"ORDX{number}") for number in taken])
     deliveries = raw_feed(spark, DELIVERIES, [delivery(f"DELX{number}", "A") for number in taken])
-    dirtied = corruption.dirty_deliveries(deliveries, orders)
+    dirtied = corruption.dirty(deliveries, corruption.DELIVERY_CORRUPTION, parents=orders)
     orphans = read_dates(dirtied.where("origin = 'ORPHAN'"), DELIVERIES).collect()
     assert len({row.delivery_id for row in orphans} - {f"DELX{number}" for number in taken}) == len(orphans) == 5
     assert all(row.order_id.startswith("ORDX") and row.order_id[4:] not in taken for row in orphans)
@@ -100,6 +105,23 @@ def test_any_table_is_corrupted_the_same_however_it_is_split(spark):
     table = frame(spark, seq=range(500), weight=[-(2**63), *range(499)])
     damages = [defects.negatives("weight", 1.0), defects.nulls("weight", 0.2)]
     recipe = corruption.Corruption(copy_share=0.1, damages=damages)
-    one, other = (rows_of(corruption.corrupt_orders(split, recipe, 9)) for split in (table, table.repartition(7)))
+    one, other = (rows_of(corruption.corrupt(split, recipe, 9)) for split in (table, table.repartition(7)))
     assert one == other
     assert one.total() == 550
+
+
+@pytest.mark.parametrize(("rows", "expected"), [(200, 5), (2000, 20)])
+def test_a_table_with_other_names_and_types_gets_its_orphans(spark, rows, expected):
+    invoices = frame(spark, seq=range(rows), invoice_no=range(rows), payer=["C1"] * rows, cents=[7] * rows)
+    customers = frame(spark, customer=["C1", "GONE0", "GONE12"])
+    keys = {"key": "invoice_no", "foreign_key": "payer", "parent_key": "customer", "foreign_prefix": "GONE"}
+    orphans = defects.Orphans(**keys, share=0.01, minimum=5, values=lambda _, chance: {"cents": chance("cents") % 3})
+    recipe = corruption.Corruption(copy_share=0.025, damages=[], orphans=orphans)
+    dirtied = corruption.corrupt(invoices, recipe, parents=customers).collect()
+    invented = [row for row in dirtied if row.origin == "ORPHAN"]
+    assert len(dirtied) == recipe.final_rows(rows)
+    assert len({row.invoice_no for row in invented} - set(range(rows))) == len(invented) == expected
+    assert all(row.payer.startswith("GONE") and row.payer not in ("GONE0", "GONE12") for row in invented)
+    assert all(row.cents < 3 for row in invented)
+    with pytest.raises(ValueError, match="parents"):
+        corruption.dirty(invoices, recipe)
