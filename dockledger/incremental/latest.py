@@ -1,7 +1,7 @@
 """The order register: each order's latest raw record, upserted load by load. A higher ``seq`` always wins.
 
-An order stays in the month of its first arrival. A load finds the months that hold its ids from two columns,
-and rewrites only those.
+The upsert merges on read. A load adds one row for each of its orders and reads nothing stored, and an order's rows
+are folded into one whenever the table is read or compacted.
 """
 
 from __future__ import annotations
@@ -10,32 +10,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockledger.feeds import ORDERS
-from dockledger.operators.reshape import union_all
 from dockledger.sources.store import Store, Table
 
+
+def _one_row_per_order(rows: DataFrame) -> DataFrame:
+    record = F.struct(*[name for name in ORDERS.columns if name != "order_id"], "seq")
+    return (
+        rows.groupBy("order_id")
+        .agg(
+            F.max_by(record, "seq").alias("latest"),
+            F.sum("copies").alias("copies"),
+            F.min("first_received_at").alias("first_received_at"),
+        )
+        .select("order_id", "latest.*", "copies", "first_received_at")
+    )
+
+
 ORDER_REGISTER = Table(
     "order_register",
     {**ORDERS.columns, "seq": "bigint", "copies": "bigint", "first_received_at": "timestamp_ntz"},
-    "first_received_at",
+    fold=_one_row_per_order,
 )
 
 
 def register_orders(store: Store, orders_load: DataFrame) -> None:
     """Keep each order's latest raw record, valid or not, with its number of copies and its first arrival."""
     load = orders_load.dropna(subset="order_id").withColumn("copies", F.lit(1))
-    load = load.withColumnRenamed("received_at", "first_received_at")
-    load_ids = load.select("order_id").distinct()
-    months = ORDER_REGISTER.periods_in(union_all([store.read(ORDER_REGISTER).join(load_ids, "order_id", "semi"), load]))
-    stored = store.read(ORDER_REGISTER, months)
-    record = F.struct("seq", *[name for name in ORDERS.columns if name != "order_id"])
-    merged = (
-        union_all([stored.join(load_ids, "order_id", "semi"), load])
-        .groupBy("order_id")
-        .agg(
-            F.max_by(record, "seq").alias("latest"),
-            F.sum("copies").alias("copies"),
-            F.min("first_received_at").alias("first_received_at"),
-        )
-        .select("*", "latest.*")
-    )
-    store.replace_periods(ORDER_REGISTER, union_all([stored.join(load_ids, "order_id", "anti"), merged]), months)
+    store.append(ORDER_REGISTER, _one_row_per_order(load.withColumnRenamed("received_at", "first_received_at")))
+
+
+def read_register(store: Store) -> DataFrame:
+    """The register, with one row per order."""
+    return _one_row_per_order(store.read(ORDER_REGISTER))

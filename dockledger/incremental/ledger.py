@@ -1,82 +1,99 @@
 """Ledgers of the latest order and delivery records, kept between loads. A higher ``seq`` wins whenever it comes.
 
-A record that becomes its id's latest is posted with ``sign`` 1, and the one that it replaces is reversed by an
-entry with ``sign`` -1. So a load writes in proportion to its own size, and a sum over the latest records is a
-signed sum over the ledger. A load scans the ledgers for its ids, but carries only their entries any further.
+A record that becomes its id's latest is posted with ``sign`` 1, and the one that it replaces is reversed by a copy
+with ``sign`` -1. So a load writes in proportion to its own size, and a sum over the latest records is a signed sum
+over the ledger. The files are sorted by id, and a load reads only the pages that hold the ranges of its own ids.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockledger.feeds import DELIVERIES, FEEDS, ORDERS, Feed
+from dockledger.functions.dates import day_of
 from dockledger.operators.dedup import keep_last
 from dockledger.operators.joins import look_up
+from dockledger.operators.key_ranges import in_ranges_of
 from dockledger.operators.reshape import as_rows, union_all
 from dockledger.plans.layers import is_valid, read_dates
 from dockledger.session import side_by_side
 from dockledger.sources.store import Store, Table
 
-# After this many loads a ledger is rewritten without its reversed entries, which bounds its number of folders.
-LOADS_PER_COMPACTION = 100
+
+def standing(entries: DataFrame, feed: Feed) -> DataFrame:
+    """The records that no entry reverses."""
+    ordered = entries.withColumn("posting", F.struct("seq", F.col("sign") < 0))
+    return keep_last(ordered, [feed.key], "posting").where(F.col("sign") > 0).drop("posting")
+
+
+def _netted(entries: DataFrame, amount: str = "sign") -> DataFrame:
+    """Entries that are otherwise equal as one, without those that cancel out."""
+    equal = entries.groupBy(*[name for name in entries.columns if name not in (amount, "load_no")])
+    return equal.agg(F.sum(amount).alias(amount), F.max("load_no").alias("load_no")).where(F.col(amount) != 0)
+
+
+def ledger_of(feed: Feed) -> Table:
+    """A feed's ledger, in which dates are already read."""
+    timestamps = dict.fromkeys(feed.date_layouts, "timestamp_ntz")
+    posting = {"seq": "bigint", "load_no": "bigint", "sign": "int"}
+    return Table(f"{feed.name}_ledger", {**feed.columns, **timestamps, **posting}, sorted_by=feed.key, fold=_netted)
+
+
+# By how many ``loads`` each load changed an order's valid deliveries of a day. A blanket order has few such rows.
+DELIVERY_TALLIES = Table(
+    "delivery_tallies",
+    {"order_id": "string", "came": "date", "load_no": "bigint", "loads": "bigint"},
+    sorted_by="order_id",
+    fold=partial(_netted, amount="loads"),
+)
+# The valid entries of the delivery ledger once more, for finding all deliveries of an amended order.
+DELIVERIES_BY_ORDER = replace(ledger_of(DELIVERIES), name="deliveries_by_order", sorted_by="order_id")
 
 
 @dataclass(frozen=True)
 class Touched:
     """The orders whose clean rows a load may have changed.
 
-    ``orders`` and ``deliveries`` are all ledger entries, of any load, of valid records that name one of the
-    ``order_ids``. Their column ``is_new`` marks the entries of this load.
+    ``order_entries`` and ``delivery_entries`` are what it posted for valid records. ``orders`` and ``tallies`` are
+    the valid order entries and the delivery tallies, of any load, of the orders that those name. Their column
+    ``is_new`` marks the rows of this load.
     """
 
-    order_ids: DataFrame
+    order_entries: DataFrame
+    delivery_entries: DataFrame
     orders: DataFrame
-    deliveries: DataFrame
-
-
-def ledger_of(feed: Feed) -> Table:
-    """A feed's ledger, in which dates are already read. A reversal holds only the feed's required fields."""
-    timestamps = dict.fromkeys(feed.date_layouts, "timestamp_ntz")
-    posting = {"seq": "bigint", "load_no": "bigint", "sign": "int"}
-    return Table(f"{feed.name}_ledger", {**feed.columns, **timestamps, **posting})
+    tallies: DataFrame
 
 
-def standing(entries: DataFrame, feed: Feed) -> DataFrame:
-    """The entries that no later one reverses."""
-    ordered = entries.withColumn("posting", 2 * F.col("load_no") + (F.col("sign") > 0).cast("int"))
-    return keep_last(ordered, [feed.key], "posting").where(F.col("sign") > 0).drop("posting")
+def _near(store: Store, table: Table, wanted: DataFrame) -> DataFrame:
+    """The rows of a sorted table that lie in the key ranges of the ``wanted`` ones."""
+    rows = store.read(table)
+    return rows.where(in_ranges_of(wanted, table.sorted_by)) if store.folders(table) else rows
 
 
 def _entries(ledger: DataFrame, load: DataFrame, feed: Feed) -> DataFrame:
     """What a load of raw rows adds to a ledger: at most one record and one reversal per id."""
-    record, reversal = [*feed.columns, "seq"], [*feed.required, "seq"]
+    record = [*feed.columns, "seq"]
     arrived = read_dates(load.dropna(subset=feed.key), feed)
     known = ledger.join(arrived.select(feed.key).distinct(), feed.key, "semi")
     versions = union_all(
-        [
-            arrived.select(feed.key, F.struct(*record).alias("new")),
-            known.select(feed.key, F.struct(*reversal).alias("old")),
-        ]
+        rows.select(feed.key, F.struct(*record).alias(side)) for side, rows in (("new", arrived), ("old", known))
     )
     latest = versions.groupBy(feed.key).agg(*[F.max_by(side, f"{side}.seq").alias(side) for side in ("new", "old")])
     entries = as_rows(
-        [
-            {**{name: F.col(f"new.{name}") for name in record}, "sign": 1},
-            {**{name: F.col(f"old.{name}") if name in reversal else None for name in record}, "sign": -1},
-        ]
+        {**{name: F.col(f"{side}.{name}") for name in record}, "sign": sign} for side, sign in (("new", 1), ("old", -1))
     )
     return latest.where("old IS NULL OR new.seq > old.seq").select(entries).dropna(subset="seq")
 
 
 def _post(store: Store, feed: Feed, load: DataFrame, load_no: int) -> DataFrame:
     ledger = ledger_of(feed)
-    if load_no % LOADS_PER_COMPACTION == 0:
-        store.replace(ledger, standing(store.read(ledger), feed))
-    return store.append(ledger, _entries(store.read(ledger), load, feed).withColumn("load_no", F.lit(load_no)))
+    entries = _entries(_near(store, ledger, load), load, feed)
+    return store.append(ledger, entries.withColumn("load_no", F.lit(load_no))).where(is_valid(feed))
 
 
 def post_load(store: Store, orders_load: DataFrame, deliveries_load: DataFrame) -> Touched:
@@ -84,13 +101,25 @@ def post_load(store: Store, orders_load: DataFrame, deliveries_load: DataFrame)
     load_no = store.marks["loads"] = store.marks.get("loads", 0) + 1
     loads = zip(FEEDS, (orders_load, deliveries_load))
     posted = side_by_side(store.spark, *[partial(_post, store, feed, load, load_no) for feed, load in loads])
-    order_ids = union_all(entries.select("order_id") for entries in posted).distinct()
-    orders, deliveries = (
-        store.read(ledger_of(feed)).where(is_valid(feed)).withColumn("is_new", F.col("load_no") == load_no)
-        for feed in (ORDERS, DELIVERIES)
+    order_ids = union_all(entries.select("order_id") for entries in posted)
+    moves = posted[1].select("order_id", day_of("delivery_date").alias("came"), "load_no", F.col("sign").alias("loads"))
+    in_ranges, _ = side_by_side(
+        store.spark,
+        partial(in_ranges_of, order_ids, "order_id"),
+        partial(store.append, DELIVERY_TALLIES, _netted(moves, "loads")),
     )
-    return Touched(
-        order_ids,
-        orders=orders.join(order_ids, "order_id", "semi"),
-        deliveries=look_up(deliveries, order_ids, "order_id", "seq", "semi"),
+    orders, tallies = (
+        rows.where(in_ranges)
+        .join(order_ids.distinct(), "order_id", "semi")
+        .withColumn("is_new", F.col("load_no") == load_no)
+        for rows in (store.read(ledger_of(ORDERS)).where(is_valid(ORDERS)), store.read(DELIVERY_TALLIES))
     )
+    return Touched(*posted, orders, tallies)
+
+
+def file_by_order(store: Store, touched: Touched) -> DataFrame:
+    """File a load's delivery entries by order. Returns the deliveries that its amended orders had before it."""
+    amended = touched.order_entries.select("order_id")
+    earlier = _near(store, DELIVERIES_BY_ORDER, amended)
+    store.append(DELIVERIES_BY_ORDER, touched.delivery_entries)
+    return standing(look_up(earlier, amended.distinct(), "order_id", "seq", "semi"), DELIVERIES)

@@ -35,7 +35,7 @@ def incremental_order_upsert(spark: SparkSession, data_dir: str, store_dir: str
     """
     store = _open_store(spark, store_dir)
     loads.catch_up_by_month(store, [read_feed(spark, data_dir, ORDERS)], latest.register_orders)
-    return store.read(latest.ORDER_REGISTER)
+    return latest.read_register(store)
 
 
 def incremental_kpi_refresh(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,10 +11,10 @@ from pyspark.sql import functions as F
 from dockledger.feeds import DELIVERIES, ORDERS
 from dockledger.functions.dates import day_of
 from dockledger.functions.numbers import total
-from dockledger.incremental.ledger import Touched, post_load, standing
+from dockledger.incremental.ledger import Touched, file_by_order, post_load, standing
 from dockledger.incremental.loads import received_between
-from dockledger.operators.changes import apply_changes, find_changes
-from dockledger.operators.joins import look_up, too_large_to_broadcast
+from dockledger.operators.changes import INSERT, apply_changes, find_changes
+from dockledger.operators.joins import find_hot_keys, too_large_to_broadcast
 from dockledger.operators.reshape import as_rows, union_all
 from dockledger.plans import kpi
 from dockledger.plans.layers import (
@@ -27,6 +28,7 @@ from dockledger.plans.layers import (
 )
 from dockledger.plans.outcomes import delivery_totals
 from dockledger.session import side_by_side
+from dockledger.sources.scratch import materialize
 from dockledger.sources.store import Store, Table
 
 _ALERT_FIGURES = {"current_value": "bigint", "previous_value": "double", "pct_change": "double"}
@@ -41,23 +43,23 @@ CLEAN_CHANGES = Table("clean_changes", {"merge_no": "int", "change": "string", *
 ALERTS = Table("alert_log", {"date": "date", **_ALERT_HISTORY, **_ALERT_FIGURES})
 
 
-def _balances(name: str) -> list[Column]:
-    """Aggregates over ledger entries: how many records they stand for before and after the load."""
-    earlier_sign = F.when(~F.col("is_new"), F.col("sign"))
-    return [total(earlier_sign).alias(f"{name}_before"), F.sum("sign").alias(f"{name}_after")]
+def _balances(name: str, amount: str) -> list[Column]:
+    """Aggregates over signed amounts: how many records they stand for before and after the load."""
+    earlier = F.when(~F.col("is_new"), F.col(amount))
+    return [total(earlier).alias(f"{name}_before"), F.sum(amount).alias(f"{name}_after")]
 
 
 def _tally_corrections(touched: Touched) -> DataFrame:
     """The ``date`` and tallies of each touched order after the load, with ``sign`` 1, and before it, with -1.
 
-    Deliveries are netted per order and day before any shuffle, so a blanket order costs no more than its days.
+    Deliveries come as stored tallies per order and day, so a blanket order costs no more than its days.
     """
     orders = (
         touched.orders.repartition("order_id")
         .groupBy("order_id", day_of("order_date").alias("date"), day_of("expected_delivery_date").alias("due"))
-        .agg(*_balances("orders"))
+        .agg(*_balances("orders", "sign"))
     )
-    deliveries = touched.deliveries.groupBy("order_id", day_of("delivery_date").alias("came")).agg(*_balances("loads"))
+    deliveries = touched.tallies.groupBy("order_id", "came").agg(*_balances("loads", "loads"))
     states = as_rows(
         {"sign": sign, "stands": F.col(f"orders_{moment}") > 0, "loads": F.col(f"loads_{moment}")}
         for moment, sign in (("before", -1), ("after", 1))
@@ -100,35 +102,49 @@ def merge_into_kpis(store: Store, orders_load: DataFrame, deliveries_load: DataF
     store.replace(DAILY_KPI, store.read(DAILY_TALLIES).where(has_orders))
 
 
-def _clean_rows_and_days(store: Store, touched: Touched) -> tuple[DataFrame, set[date]]:
-    """The clean rows that the touched orders have now, and every order day that they have or have had."""
-    orders = validate(standing(touched.orders, ORDERS), ORDERS)
-    deliveries = validate(standing(touched.deliveries, DELIVERIES), DELIVERIES)
-    rows, days = side_by_side(
-        store.spark,
-        lambda: pair_deliveries(orders, deliveries),
-        lambda: CLEAN.periods_in(touched.orders.withColumn("order_day", day_of("order_date"))),
-    )
-    return rows, days
+def _clean_rows(orders: DataFrame, deliveries: DataFrame, tallies: DataFrame, hot_keys: list) -> DataFrame:
+    """The clean rows of these deliveries, and of those orders that by their tallies have no delivery at all."""
+    valid = validate(standing(orders, ORDERS), ORDERS)
+    pairs = pair_deliveries(valid, validate(deliveries, DELIVERIES), "inner", hot_keys=hot_keys)
+    served = tallies.groupBy("order_id").agg(F.sum("loads").alias("loads")).where("loads > 0")
+    return pairs.union(pair_deliveries(valid.join(served, "order_id", "anti"), deliveries.limit(0), hot_keys=[]))
+
+
+def _clean_changes(store: Store, touched: Touched) -> DataFrame:
+    """What a load changes in the clean table, worked out from the ledgers alone.
+
+    Only an amended order has all its deliveries paired anew. For any other, such as a blanket order with one more
+    delivery, only the deliveries of this load are looked at.
+    """
+    posted = touched.delivery_entries
+    unchanged = file_by_order(store, touched).join(posted, "delivery_id", "anti").withColumn("sign", F.lit(0))
+    needed = unchanged.unionByName(posted), touched.orders, touched.tallies
+    deliveries, orders, tallies = side_by_side(store.spark, *[partial(materialize, rows) for rows in needed])
+    hot_keys = find_hot_keys(deliveries, ["order_id"], "delivery_id")["order_id"]
+    old = _clean_rows(orders.where("NOT is_new"), deliveries.where("sign <= 0"), tallies.where("NOT is_new"), hot_keys)
+    return find_changes(old, _clean_rows(orders, deliveries.where("sign >= 0"), tallies, hot_keys), CLEAN_KEY)
+
+
+def _apply_to_clean(store: Store, touched: Touched, changes: DataFrame) -> None:
+    """Rewrite the days that lose or alter a row. A day that only gains rows gets them in a file of their own."""
+    superseded = touched.order_entries.where("sign < 0").select(day_of("order_date").alias("order_day"))
+    altered = changes.where(F.col("change") != INSERT).select("order_day").union(superseded)
+    days = CLEAN.periods_in(altered) | store.scattered_periods(CLEAN)
+    store.replace_periods(CLEAN, apply_changes(store.read(CLEAN, days), changes, CLEAN_KEY), days, add_rest=True)
 
 
 def upsert_clean(store: Store, orders_load: DataFrame, deliveries_load: DataFrame) -> None:
-    """Replace the clean rows of the orders that a load touches, and leave the files of all other days untouched."""
+    """Insert, update and delete the clean rows that a load changes, and leave all other files untouched."""
     touched = post_load(store, orders_load, deliveries_load)
-    rows, days = _clean_rows_and_days(store, touched)
-    others = look_up(store.read(CLEAN, days), touched.order_ids, "order_id", "delivery_id", "anti")
-    store.replace_periods(CLEAN, others.unionByName(rows), days)
+    _apply_to_clean(store, touched, materialize(_clean_changes(store, touched)))
 
 
 def merge_into_clean(store: Store, orders_load: DataFrame, deliveries_load: DataFrame) -> None:
-    """As ``upsert_clean``, but row by row: the inserts, updates and deletes are logged under the next ``merge_no``."""
+    """As ``upsert_clean``, and log the inserts, updates and deletes under the next ``merge_no``."""
     touched = post_load(store, orders_load, deliveries_load)
-    rows, days = _clean_rows_and_days(store, touched)
-    stored = store.read(CLEAN, days)
-    changes = find_changes(look_up(stored, touched.order_ids, "order_id", "delivery_id", "semi"), rows, CLEAN_KEY)
     merge_no = store.marks["merges"] = store.marks.get("merges", 0) + 1
-    logged = store.append(CLEAN_CHANGES, changes.withColumn("merge_no", F.lit(merge_no)))
-    store.replace_periods(CLEAN, apply_changes(stored, logged, CLEAN_KEY), days)
+    changes = _clean_changes(store, touched).withColumn("merge_no", F.lit(merge_no))
+    _apply_to_clean(store, touched, store.append(CLEAN_CHANGES, changes))
 
 
 def changes_after(store: Store, merge_no: int) -> DataFrame:

@@ -10,10 +10,12 @@ from __future__ import annotations
 import copy
 import json
 import uuid
-from collections.abc import Collection, Iterator, Mapping
+from collections import Counter
+from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
+from itertools import count
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,15 +25,26 @@ from dockledger.functions.dates import day_of, month_of
 from dockledger.sources.files import SharedPath
 from dockledger.sources.tables import schema_of
 
+# This many appended folders of one generation are merged into one of the next, so a table has O(log n) of them.
+FOLDERS_PER_MERGE = 8
+# Parquet skips by row group and page, so small ones make a search of a sorted table cheap.
+_SEARCHABLE = {"parquet.block.size": str(16 << 20), "parquet.page.row.count.limit": "256"}
+
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. With a ``time_column`` it is split by day or month, and rewritten period by period."""
+    """A stored table. With a ``time_column`` it is split by day or month, and rewritten period by period.
+
+    The files of a table that is ``sorted_by`` a column hold disjoint ranges of it within each folder. ``fold``
+    reduces appended rows to fewer that mean the same, and is applied when their folders are merged.
+    """
 
     name: str
     columns: Mapping[str, str]
     time_column: str | None = None
     grain: Literal["day", "month"] = "month"
+    sorted_by: str | None = None
+    fold: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
     def period(self) -> Column:
         """The first day of the period that a row is stored in."""
@@ -42,6 +55,15 @@ class Table:
         return {period for [period] in rows.select(self.period()).distinct().collect()}
 
 
+def _commit_name(version: int) -> str:
+    return f"{version:012d}.json"
+
+
+def _label(part_name: str) -> str:
+    """The period of a folder or, in a table without periods, its generation."""
+    return part_name.partition(" ")[0]
+
+
 class Store:
     """The tables and marks in one folder, as of its latest commit."""
 
@@ -50,8 +72,8 @@ class Store:
         self._folder = folder
         self._commits = SharedPath(spark, f"{folder}/commits")
         self._state = {"version": 0, "marks": {}, "tables": {}}
-        if names := self._commits.names():
-            self._state = json.loads((self._commits / names[-1]).read_text())
+        if version := self._latest_version():
+            self._state = json.loads((self._commits / _commit_name(version)).read_text())
 
     @property
     def marks(self) -> dict:
@@ -65,16 +87,21 @@ class Store:
         try:
             yield
             self._state["version"] += 1
-            self._commits.create_file(f"{self._state['version']:012d}.json", json.dumps(self._state, indent=1))
+            self._commits.create_file(_commit_name(self._state["version"]), json.dumps(self._state, indent=1))
         except BaseException:
             self._state = before
             raise
 
     def folders(self, table: Table, periods: Collection[date] | None = None) -> list[str]:
         """The Parquet folders that now make up a table, or some of its periods."""
-        parts = self._parts(table)
-        wanted = parts.keys() if periods is None else parts.keys() & map(str, periods)
-        return [f"{self._folder}/{parts[name]}" for name in sorted(wanted)]
+        labels = set(map(str, periods or ()))
+        parts = sorted(self._parts(table).items())
+        return [f"{self._folder}/{part}" for name, part in parts if periods is None or _label(name) in labels]
+
+    def scattered_periods(self, table: Table) -> set[date]:
+        """The periods that have been added to so often that they are worth rewriting."""
+        folders = Counter(map(_label, self._parts(table)))
+        return {date.fromisoformat(period) for period, number in folders.items() if number >= FOLDERS_PER_MERGE}
 
     def outdated_folders(self) -> list[str]:
         """The folders that neither a table nor a write in progress uses. Their owner may remove them."""
@@ -97,8 +124,9 @@ class Store:
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to a table that is not split by period, and return them as stored."""
+        self._compact(table)
         part = self._write(table, rows)
-        self._parts(table)[part] = part
+        self._parts(table)[f"0 {part}"] = part
         return self.spark.read.schema(schema_of(table.columns)).parquet(f"{self._folder}/{part}")
 
     def replace(self, table: Table, rows: DataFrame) -> None:
@@ -106,22 +134,49 @@ class Store:
         parts = self._write_periods(table, rows) if table.time_column else {"all": self._write(table, rows)}
         self._state["tables"][table.name] = parts
 
-    def replace_periods(self, table: Table, rows: DataFrame, periods: Collection[date]) -> None:
-        """Make ``rows`` the content of the given periods; those without rows end up empty."""
+    def replace_periods(self, table: Table, rows: DataFrame, periods: Collection[date], add_rest: bool = False) -> None:
+        """Make ``rows`` the content of the given periods; those without rows end up empty.
+
+        Rows of other periods are an error or, with ``add_rest``, join those that are stored.
+        """
         replaced = set(map(str, periods))
         written = self._write_periods(table, rows)
-        if outside := written.keys() - replaced:
+        if not add_rest and (outside := set(map(_label, written)) - replaced):
             raise ValueError(f"rows for {table.name} lie outside the replaced periods: {sorted(outside)}")
-        kept = {period: part for period, part in self._parts(table).items() if period not in replaced}
+        kept = {name: part for name, part in self._parts(table).items() if _label(name) not in replaced}
         self._state["tables"][table.name] = kept | written
 
+    def _latest_version(self) -> int:
+        """Commits are numbered without gaps, so the last is found by doubling and halving, not by listing all."""
+        version, step = 0, 1
+        while (self._commits / _commit_name(step)).exists():
+            step *= 2
+        while step := step // 2:
+            version += step * (self._commits / _commit_name(version + step)).exists()
+        return version
+
+    def _compact(self, table: Table) -> None:
+        parts = self._parts(table)
+        for generation in count():
+            names = [name for name in parts if _label(name) == str(generation)]
+            if len(names) < FOLDERS_PER_MERGE:
+                return
+            folders = [f"{self._folder}/{parts.pop(name)}" for name in names]
+            merged = self._write(table, table.fold(self.spark.read.schema(schema_of(table.columns)).parquet(*folders)))
+            parts[f"{generation + 1} {merged}"] = merged
+
     def _parts(self, table: Table) -> dict[str, str]:
         return self._state["tables"].setdefault(table.name, {})
 
     def _write(self, table: Table, rows: DataFrame, *partition_columns: str) -> str:
         part = f"{table.name}/{self._state['version'] + 1}-{uuid.uuid4().hex}"
         typed = [F.col(name).cast(data_type) for name, data_type in table.columns.items()]
-        writer = rows.select(*typed, *partition_columns).write
+        rows = rows.select(*typed, *partition_columns)
+        if table.sorted_by:
+            # The hash spreads a dominant key over several tasks.
+            ranges = rows.repartitionByRange(table.sorted_by, F.hash(*table.columns))
+            rows = ranges.sortWithinPartitions(table.sorted_by)
+        writer = rows.write.options(**_SEARCHABLE if table.sorted_by else {})
         writer.partitionBy(*partition_columns).parquet(f"{self._folder}/{part}")
         return part
 
@@ -130,4 +185,4 @@ class Store:
         placed = rows.withColumn("period", table.period())
         part = self._write(table, placed.hint("rebalance", "period") if table.grain == "day" else placed, "period")
         names = SharedPath(self.spark, f"{self._folder}/{part}").names()
-        return {name.removeprefix("period="): f"{part}/{name}" for name in names}
+        return {f"{name.removeprefix('period=')} {part}": f"{part}/{name}" for name in names}

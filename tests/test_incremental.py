@@ -52,7 +52,7 @@ def test_a_load_counts_once_despite_a_crash_and_a_replay(spark, tmp_path, store,
     assert loads.pending_months(resumed, feeds[:1]) == [datetime(2024, 2, 1)]
     for _ in range(2):
         loads.apply_load(resumed, feeds[:1], datetime(2024, 2, 1), latest.register_orders)
-    register = rows_of(resumed.read(latest.ORDER_REGISTER), "order_id", "seq", "copies")
+    register = rows_of(latest.read_register(resumed), "order_id", "seq", "copies")
     assert register == bag([("A", 1, 1), ("B", 5, 2), ("C", 3, 1), ("D", 4, 1)])
 
 
@@ -142,7 +142,7 @@ def test_a_load_appends_only_what_it_changes(spark, store, feeds, january):
     ids=["KPIs", "clean table"],
 )
 def test_overlapping_loads_end_in_the_batch_result(spark, store, awkward_dir, monkeypatch, merge, table, statement):
-    monkeypatch.setattr(ledger, "LOADS_PER_COMPACTION", 3)
+    monkeypatch.setattr("dockledger.sources.store.FOLDERS_PER_MERGE", 2)
     for remainders in ([2], [0, 2], [1]):
         in_load = F.pmod("seq", F.lit(3)).isin(remainders)
         with store.transaction():
