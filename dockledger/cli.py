@@ -15,8 +15,9 @@ from dockledger import catalog
 from dockledger.alerts.volume import DROP_THRESHOLD
 from dockledger.feeds import FEEDS, ORDERS
 from dockledger.incremental import latest, loads, tables
-from dockledger.jobs import batch
+from dockledger.jobs import batch, mart
 from dockledger.operators.reshape import union_all
+from dockledger.plans.layers import clean_table
 from dockledger.quality.csv_files import audit_files
 from dockledger.session import build_session
 from dockledger.sources.csv_tables import write_csv
@@ -25,7 +26,7 @@ from dockledger.sources.store import Store
 from dockledger.sources.tables import read_feed, read_feeds
 from dockledger.sources.versions import Versions
 from dockledger.streaming import deadlines, intake, views, windows
-from dockledger.streaming.base import with_state_on_disk
+from dockledger.streaming.base import MAX_BATCH_BYTES
 
 STREAM_JOBS = {
     "csv-ingest": intake.CsvIngest,
@@ -74,7 +75,9 @@ def _query_arguments(query: Callable, settings: Sequence[str]) -> dict[str, obje
 
 
 def _raw_files(args: Namespace) -> batch.RawFiles:
-    return batch.RawFiles(args.orders, args.deliveries, args.multiline, _assignments(args.date_layout))
+    multiline = [feed.name for feed in FEEDS if args.multiline]
+    widening = {name: getattr(args, name, False) for name in ("fractional", "keep_further")}
+    return batch.RawFiles(args.orders, args.deliveries, multiline, _assignments(args.date_layout), **widening)
 
 
 def _show_or_save(args: Namespace, compute: Callable[[SparkSession], DataFrame]) -> None:
@@ -136,9 +139,15 @@ def run_backfill(args: Namespace) -> None:
     tables.backfill_clean(Store(spark, args.store), *read_feeds(spark, args.data), args.first_day, args.last_day)
 
 
+def run_mart(args: Namespace) -> None:
+    """Publish the clean table as facts and dimensions for dashboards, keeping the keys of earlier runs."""
+    spark = build_session()
+    mart.publish_mart(Store(spark, args.store), clean_table(*read_feeds(spark, args.data)))
+
+
 def run_stream(args: Namespace) -> None:
     """Run a stream job over the files that have landed, or keep it running."""
-    job = STREAM_JOBS[args.job](with_state_on_disk(build_session()), args.inbox, args.store)
+    job = STREAM_JOBS[args.job](build_session(), args.inbox, args.store, args.max_batch_bytes)
     if args.every:
         job.start(processingTime=args.every).awaitTermination()
     else:
@@ -187,6 +196,8 @@ OPTIONS = {
     "--deliveries": {"required": True, "help": "delivery CSV file, or a folder of them"},
     "--multiline": {"action": "store_true", "help": "allow line breaks inside quoted values"},
     "--date-layout": {"action": "append", "default": [], "metavar": "COLUMN=LAYOUT", "help": "such as dd.MM.yyyy"},
+    "--fractional": {"action": "store_true", "help": "accept quantities such as 12.5"},
+    "--keep-further": {"action": "store_true", "help": "keep the files' other columns in the clean table"},
     "--kpis": {"required": True, "help": "saved KPI file or folder"},
     "--output": {"required": True, "help": "folder in which each output gets its own folder"},
     "--data": {"required": True, "help": "folder with the feed tables"},
@@ -198,6 +209,7 @@ OPTIONS = {
     "--run-time": {"type": datetime.fromisoformat, "help": "the time to record for this run; by default now"},
     "--stop-after-kpis": {"action": "store_true", "help": "leave monitoring to the next start"},
     "--every": {"metavar": "INTERVAL", "help": "keep running, for example every '5 minutes'"},
+    "--max-batch-bytes": {"type": int, "default": MAX_BATCH_BYTES, "help": "leave further files to the next batch"},
     "--rows": {"type": int, "default": 20, "help": "how many rows to show"},
     "--save-to": {"help": "new folder for the whole result"},
     "--csv": {"action": "store_true", "help": "save as CSV instead of Parquet"},
@@ -205,20 +217,22 @@ OPTIONS = {
 }
 
 _FILES = ("--orders", "--deliveries", "--multiline", "--date-layout")
+_WIDENING = ("--fractional", "--keep-further")
 _ALERTING = ("--threshold", "--run-time")
 _RESULT = ("--rows", "--save-to", "--csv")
 
 # Each command's function and options.
 COMMANDS = {
-    "kpi": (run_kpi, *_FILES, "--output"),
-    "monitor": (run_monitor, *_FILES, "--kpis", "--output", *_ALERTING),
+    "kpi": (run_kpi, *_FILES, *_WIDENING, "--output"),
+    "monitor": (run_monitor, *_FILES, "--fractional", "--kpis", "--output", *_ALERTING),
     "alerts": (run_alerts, "--kpis", "--output", *_ALERTING),
-    "refresh": (run_refresh, *_FILES, "--output", *_ALERTING, "--stop-after-kpis"),
+    "refresh": (run_refresh, *_FILES, *_WIDENING, "--output", *_ALERTING, "--stop-after-kpis"),
     "audit": (run_audit, *_FILES, *_RESULT),
     "import": (run_import, *_FILES, "--data", "--run-time"),
     "update": (run_update, "table", "--data", "--store"),
     "backfill": (run_backfill, "--data", "--store", "--first-day", "--last-day"),
-    "stream": (run_stream, "job", "--inbox", "--store", "--every", "--rows"),
+    "mart": (run_mart, "--data", "--store"),
+    "stream": (run_stream, "job", "--inbox", "--store", "--every", "--max-batch-bytes", "--rows"),
     "query": (run_query, "query", "--data", "--set", *_RESULT),
     "list": (list_queries,),
     "describe": (describe_query, "query"),

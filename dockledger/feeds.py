@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from dockledger.functions.dates import ISO_DATE, ISO_TIMESTAMP
 
@@ -92,5 +92,8 @@ DELIVERIES = Feed(
 
 FEEDS = (ORDERS, DELIVERIES)
 
+# The orders as a second system exports them: with fractional quantities, and line breaks inside quoted values.
+MULTILINE_ORDERS = replace(ORDERS, lines_table="multiline_csv_lines", columns={**ORDERS.columns, "quantity": "double"})
+
 # The order columns that reports break their figures down by.
 DIMENSIONS = ("plant_id", "supplier_id", "material_id")

@@ -20,7 +20,10 @@ NULL_TOKENS = (
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _FIELD_CONTENT = r'"?+((?<=")(?:[^"]++|"")*+|[^",]*+)"?+,'
+# As far as the end of a record goes, only a quote at the start of a field opens a value.
+_FINISHED_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,'
 _WHOLE_NUMBER = r"\A-?[0-9]{1,15}(\.0)?\z"
+_DECIMAL_NUMBER = r"\A-?[0-9]{1,15}(\.[0-9]++)?\z"
 
 
 def is_blank(line: Column) -> Column:
@@ -28,6 +31,16 @@ def is_blank(line: Column) -> Column:
     return F.trim(line) == ""
 
 
+def without_carriage_return(line: Column) -> Column:
+    """A line without the CR of a CR LF at its end."""
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
+def ends_inside_quotes(text: Column) -> Column:
+    """Whether the beginning of a record leaves a quoted value open."""
+    return text.rlike(rf'\A(?:{_FINISHED_FIELD})*+"(?:[^"]++|"")*+\z')
+
+
 def split_fields(line: Column) -> Column:
     """The line's fields without their enclosing quotes; null if its quoting is broken."""
     return F.when(~line.contains('"'), F.split(line, ",")).when(
@@ -50,6 +63,8 @@ def typed_value(text: Column, data_type: str) -> Column:
     """A field's text as ``data_type``; null for a null token and for text that is no such value."""
     if data_type == "bigint":
         return F.when(text.rlike(_WHOLE_NUMBER), F.substring_index(text, ".", 1).try_cast("bigint"))
+    if data_type == "double":
+        return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double"))
     if data_type in ("date", "timestamp_ntz"):
         return F.coalesce(parse_timestamp(text, ISO_DATE), parse_timestamp(text, ISO_TIMESTAMP)).cast(data_type)
     return F.when(~text.isin(*NULL_TOKENS), text.try_cast(data_type))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 from functools import partial
@@ -13,14 +13,24 @@ from pyspark.sql import functions as F
 from dockledger.alerts.volume import DROP_THRESHOLD, as_alert_log, compare_with_previous, keep_drops
 from dockledger.feeds import FEEDS, Feed
 from dockledger.functions.dates import timestamp_literal
+from dockledger.jobs.layout import Layout
 from dockledger.jobs.outputs import ALERT_LOG, CLEAN_TABLE, KPI_TABLE, QUALITY_REPORT, Run
 from dockledger.operators.ordered import running_count, scan_in_order
+from dockledger.operators.reshape import union_all
 from dockledger.plans.kpi import KPI_COLUMNS, daily_from_clean
 from dockledger.plans.layers import clean_table, convert_date_layouts
 from dockledger.quality.checks import quality_report, report_order
-from dockledger.session import side_by_side
-from dockledger.sources.csv_lines import CsvLines, lines_from_files
-from dockledger.sources.csv_records import RECORD_ORDER, accepted, as_raw_feed, ingest, parse_records, read_ingested
+from dockledger.session import side_by_side, with_settings
+from dockledger.sources.csv_lines import CsvLines, lines_from_files, load_files
+from dockledger.sources.csv_records import (
+    RECORD_ORDER,
+    accepted,
+    as_raw_feed,
+    header_names_in,
+    ingest,
+    parse_records,
+    read_ingested,
+)
 from dockledger.sources.csv_tables import write_csv, write_report
 from dockledger.sources.files import SharedPath
 from dockledger.sources.tables import feed_path, read_feed
@@ -31,14 +41,17 @@ from dockledger.sources.versions import Versions
 class RawFiles:
     """Where the raw feeds lie: each is a CSV file, a folder of them, or a published export.
 
-    With ``multiline``, quoted values may hold line breaks, but each file is then read by a single task.
-    ``date_layouts`` says, by column, how the sender writes dates where that differs from the feed's standard.
+    ``multiline`` names the feeds whose quoted values may hold line breaks. ``date_layouts`` says, by column, how the
+    sender writes dates where that differs from the feed's standard. With ``fractional``, a quantity such as 12.5 is
+    valid. With ``keep_further``, the clean table also has every other column of any header, as text.
     """
 
     orders: str
     deliveries: str
-    multiline: bool = False
+    multiline: Sequence[str] = ()
     date_layouts: Mapping[str, str] = field(default_factory=dict)
+    fractional: bool = False
+    keep_further: bool = False
 
     def __post_init__(self) -> None:
         if unknown := self.date_layouts.keys() - {name for feed in FEEDS for name in feed.date_layouts}:
@@ -50,36 +63,57 @@ class RawFiles:
 
     def lines(self, spark: SparkSession) -> list[tuple[Feed, CsvLines]]:
         """Each feed with its lines."""
-        return [(feed, lines_from_files(spark, path, self.multiline)) for feed, path in zip(FEEDS, self.paths(spark))]
+        sources = zip(FEEDS, self.paths(spark))
+        return [(feed, lines_from_files(spark, path, feed.name in self.multiline)) for feed, path in sources]
+
+    def layout(self, sources: Sequence[tuple[Feed, CsvLines]]) -> Layout:
+        """The columns to read from the feeds' lines."""
+        further = {
+            feed.name: [name for name in header_names_in(lines) if name not in feed.columns]
+            for feed, lines in sources
+            if self.keep_further
+        }
+        return Layout(self.fractional, further)
 
     def fingerprint(self, spark: SparkSession, *settings: object) -> str:
         """An id that stays the same for as long as the files and the settings do. No file is opened."""
-        files = spark.read.load(self.paths(spark), "binaryFile", recursiveFileLookup=True)
-        listing = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+        files = union_all(load_files(spark, path, "binaryFile") for path in self.paths(spark))
+        listing = F.bit_xor(F.xxhash64(F.regexp_replace("path", "//[^/]*", ""), "length", "modificationTime"))
         return files.agg(F.hex(F.xxhash64(listing, F.lit(repr((self, settings)))))).first()[0]
 
 
 def read_saved_kpis(spark: SparkSession, kpi_path: str) -> DataFrame:
-    """A saved KPI table, read by header. A row with an unreadable date is kept, with a null date."""
-    return accepted(parse_records(lines_from_files(spark, Versions(spark, kpi_path).current()), KPI_COLUMNS))
+    """The order volumes of a saved KPI table, read by header. A row with an unreadable date has a null date."""
+    columns = {name: KPI_COLUMNS[name] for name in ("date", "total_orders")}
+    return accepted(parse_records(lines_from_files(spark, Versions(spark, kpi_path).current()), columns))
 
 
-def _ingest_feeds(run: Run, raw_files: RawFiles) -> list[DataFrame]:
+def _ingest_feeds(run: Run, raw_files: RawFiles) -> tuple[list[DataFrame], Layout]:
     """Both folders as raw feeds. They are stored first, so that the text is parsed once however often it is needed."""
+    sources = raw_files.lines(run.spark)
+    layout = raw_files.layout(sources)
 
     def ingest_feed(feed: Feed, lines: CsvLines) -> DataFrame:
-        folder = run.publish(f"ingested_{feed.name}", partial(ingest, lines, feed.columns))
-        records = as_raw_feed(read_ingested(run.spark, feed.columns, folder))
+        columns = layout.widen(feed).columns
+        folder = run.publish(f"ingested_{feed.name}", partial(ingest, lines, columns, gathered=layout.gathered(feed)))
+        records = as_raw_feed(read_ingested(run.spark, columns, folder))
         return convert_date_layouts(records, feed, raw_files.date_layouts)
 
-    return side_by_side(run.spark, *[partial(ingest_feed, *source) for source in raw_files.lines(run.spark)])
+    return side_by_side(run.spark, *[partial(ingest_feed, *source) for source in sources]), layout
 
 
-def _publish_kpis(run: Run, feeds: list[DataFrame]) -> str:
-    """The KPIs are computed from the published clean table, so the two agree even across a restart."""
-    run.publish(CLEAN_TABLE.name, lambda folder: write_csv(clean_table(*feeds), folder))
-    kpis = daily_from_clean(CLEAN_TABLE.read(run.spark, run.output_dir))
-    return run.publish(KPI_TABLE.name, partial(write_report, kpis, order=F.asc("date")))
+def _publish_kpis(run: Run, feeds: list[DataFrame], layout: Layout) -> str:
+    """Both outputs come from one stored Parquet copy of the clean table, so they agree even across a restart."""
+    clean = clean_table(*feeds, [layout.widen(feed) for feed in FEEDS])
+    stored = run.publish(f"{CLEAN_TABLE.name}_parquet", clean.write.parquet)
+    # Senders' column names may differ in case alone.
+    rows = with_settings(run.spark, {"spark.sql.caseSensitive": "true"}).read.schema(clean.schema).parquet(stored)
+    _, kpi_path = side_by_side(
+        run.spark,
+        partial(run.publish, CLEAN_TABLE.name, partial(write_csv, layout.spread(rows))),
+        partial(run.publish, KPI_TABLE.name, partial(write_report, daily_from_clean(rows), order=F.asc("date"))),
+    )
+    return kpi_path
 
 
 def _publish_alerts(run: Run, saved_kpis: DataFrame, threshold: float, run_time: datetime | None) -> None:
@@ -97,13 +131,16 @@ def _monitor(run: Run, feeds: list[DataFrame], saved_kpis: DataFrame, threshold:
     )
 
 
-def run_kpi_job(spark: SparkSession, raw_files: RawFiles, output_dir: str) -> None:
+def run_kpi_job(spark: SparkSession, raw_files: RawFiles, output_dir: str) -> Layout:
     """Clean and join the raw CSV feeds, and publish the clean table and the daily KPIs.
 
-    Malformed lines are set aside in the ``outcome=quarantined`` partition of ``ingested_<feed>``.
+    Malformed lines are set aside in the ``outcome=quarantined`` partition of ``ingested_<feed>``. Returns the
+    layout of the clean table.
     """
     run = Run(spark, output_dir)
-    _publish_kpis(run, _ingest_feeds(run, raw_files))
+    feeds, layout = _ingest_feeds(run, raw_files)
+    _publish_kpis(run, feeds, layout)
+    return layout
 
 
 def run_monitoring_job(
@@ -115,7 +152,8 @@ def run_monitoring_job(
     run_time: datetime | None = None,
 ) -> None:
     """Check the raw CSV feeds and the saved KPIs, and publish the quality report and the alert log."""
-    feeds = [accepted(parse_records(lines, feed.columns)) for feed, lines in raw_files.lines(spark)]
+    layout = Layout(raw_files.fractional)
+    feeds = [accepted(parse_records(lines, layout.widen(feed).columns)) for feed, lines in raw_files.lines(spark)]
     _monitor(Run(spark, output_dir), feeds, read_saved_kpis(spark, kpi_path), threshold, run_time or datetime.now())
 
 
@@ -145,8 +183,8 @@ def run_full_refresh(
     """
     run = Run(spark, output_dir, raw_files.fingerprint(spark, threshold, run_time))
     run_time = run_time or run.started_at()
-    feeds = _ingest_feeds(run, raw_files)
-    kpi_path = _publish_kpis(run, feeds)
+    feeds, layout = _ingest_feeds(run, raw_files)
+    kpi_path = _publish_kpis(run, feeds, layout)
     if not stop_after_kpis:
         _monitor(run, feeds, read_saved_kpis(spark, kpi_path), threshold, run_time)
 
@@ -157,8 +195,11 @@ def run_import_job(spark: SparkSession, raw_files: RawFiles, data_dir: str, run_
     They are numbered after the records already there and count as received at ``run_time``, so files that are
     imported twice look like resends. Malformed lines are set aside as in the KPI job.
     """
+    if raw_files.fractional or raw_files.keep_further:
+        raise ValueError("the feed tables hold whole quantities and the standard columns only")
     received_at = timestamp_literal(run_time or datetime.now().replace(microsecond=0))
-    for feed, records in zip(FEEDS, _ingest_feeds(Run(spark, data_dir), raw_files)):
+    feeds, _ = _ingest_feeds(Run(spark, data_dir), raw_files)
+    for feed, records in zip(FEEDS, feeds):
         path, last_seq = feed_path(data_dir, feed), 0
         if SharedPath(spark, path).exists():
             last_seq = read_feed(spark, data_dir, feed).agg(F.max("seq")).first()[0] or 0

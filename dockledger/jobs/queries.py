@@ -2,18 +2,37 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dockledger.alerts.volume import DROP_THRESHOLD
-from dockledger.feeds import FEEDS
-from dockledger.jobs import batch
+from dockledger.feeds import DELIVERIES, FEEDS, ORDERS
+from dockledger.incremental.loads import received_before
+from dockledger.jobs import batch, mart
 from dockledger.jobs.outputs import ALERT_LOG, CLEAN_TABLE, KPI_TABLE, QUALITY_REPORT, control_totals
+from dockledger.plans.layers import CLEAN_COLUMNS, clean_table
 from dockledger.session import side_by_side
-from dockledger.sources.csv_lines import restore_exports
+from dockledger.sources.csv_lines import restore_exports, restore_multiline_exports
+from dockledger.sources.csv_tables import read_csv_columns
 from dockledger.sources.scratch import scratch_folder
+from dockledger.sources.store import Store
+from dockledger.sources.tables import read_feeds
+from dockledger.sources.versions import CURRENT
+
+# The further columns that the wide report shows after a standard one, each with its feed and its name there.
+_SHOWN_AFTER = {
+    "updated_at_order": {
+        "unit": (ORDERS.name, "unit"),
+        "unit_price": (ORDERS.name, "unit_price"),
+        "remark": (ORDERS.name, "remark"),
+        "export_user_order": (ORDERS.name, "export_user"),
+    },
+    "updated_at_delivery": {"export_user_delivery": (DELIVERIES.name, "export_user")},
+}
 
 
 def _restored_exports(spark: SparkSession, data_dir: str) -> batch.RawFiles:
@@ -74,3 +93,39 @@ def full_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     batch.run_full_refresh(spark, exports, output_dir, stop_after_kpis=True)
     batch.run_full_refresh(spark, exports, output_dir)
     return control_totals(spark, output_dir)
+
+
+def wide_clean_job(spark: SparkSession, data_dir: str, output_dir: str | None = None, runs: int = 2) -> DataFrame:
+    """The clean table with fractional quantities, units, prices and remarks, as read from its fixed path.
+
+    The KPI job runs on the order exports whose records span lines, and keeps every column that any header has. Those
+    values come from the record that cleaning keeps. Each of the ``runs`` replaces the one before it.
+    """
+    folders = side_by_side(
+        spark,
+        partial(restore_multiline_exports, spark, data_dir),
+        partial(restore_exports, spark, data_dir, DELIVERIES),
+    )
+    exports = batch.RawFiles(*folders, multiline=[ORDERS.name], fractional=True, keep_further=True)
+    output_dir = output_dir or scratch_folder(spark, "outputs")
+    *_, layout = (batch.run_kpi_job(spark, exports, output_dir) for _ in range(runs))
+    published, shown = layout.published_names(), {}
+    for name in CLEAN_COLUMNS:
+        shown |= {name: name} | {alias: published.get(origin) for alias, origin in _SHOWN_AFTER.get(name, {}).items()}
+    present = {alias: name for alias, name in shown.items() if name}
+    clean = read_csv_columns(spark, f"{output_dir}/{CLEAN_TABLE.name}/{CURRENT}", layout.clean_columns(), present)
+    return clean.select(*[alias if alias in present else F.lit(None).cast("string").alias(alias) for alias in shown])
+
+
+def dashboard_mart_job(
+    spark: SparkSession, data_dir: str, runs: Sequence[str | None] = ("2024-03-01", None), store_dir: str | None = None
+) -> DataFrame:
+    """The facts of the dashboard mart after runs at the given times; a run without a time sees all records.
+
+    Each run replaces the facts and adds its new plants, suppliers and materials to their dimensions. No member is
+    ever removed or renumbered, so saved dashboard filters keep their meaning. A missing member has key 0.
+    """
+    store, feeds = Store(spark, store_dir or scratch_folder(spark, "mart")), read_feeds(spark, data_dir)
+    for run_time in runs:
+        mart.publish_mart(store, clean_table(*[received_before(raw, run_time) for raw in feeds]))
+    return mart.read_facts(store)

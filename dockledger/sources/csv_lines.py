@@ -5,25 +5,32 @@ Files are handled in blocks of bounded size, so a huge file is read by many task
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import re
+import uuid
+from dataclasses import dataclass, replace
+from pathlib import PurePosixPath
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from dockledger.feeds import Feed
-from dockledger.functions.csv_fields import is_blank
+from dockledger.feeds import MULTILINE_ORDERS, Feed
+from dockledger.functions.csv_fields import is_blank, without_carriage_return
 from dockledger.session import with_settings, work_units
+from dockledger.sources.csv_multiline import join_records
 from dockledger.sources.files import SharedPath
 from dockledger.sources.scratch import scratch_folder
-from dockledger.sources.tables import read_line_archive, schema_of
+from dockledger.sources.tables import read_line_archive
 
 MIN_BLOCK_LINES, MAX_BLOCK_LINES = 5_000, 1_000_000
-MAX_MULTILINE_FIELDS = 64
 BLOCK = ("source", "block")
 
 # A restored file is a folder of numbered segments, which tasks write side by side.
 _SEGMENT = r"(?:\A|/)file=([^/]*)\.segments/segment=(-?[0-9]+)/[^/]+\z"
+# A file that is read through a link has its own name, in hex, in the link's.
+_LINK = r"\Aviewfs://links-[0-9a-f]+/([0-9a-f]+)"
+# The folder of a restored file whose name any file system takes and no reader mistakes for a marker.
+_PLAIN_NAME = re.compile(r"file=((?!_[A-Z]+\.segments)\w[\w.-]*)\.segments")
 
 
 @dataclass(frozen=True)
@@ -65,22 +72,24 @@ def _with_block(scan: DataFrame, line: Column) -> DataFrame:
     return scan.select(source.alias("source"), block.alias("block"), line.alias("line"))
 
 
-def scan_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """The lines of all files at or below ``path``, for ``lines_from_scan``. Lines end in LF or CR LF."""
-    text = F.col("value")
-    line = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return _with_block(reader.text(path, lineSep="\n", recursiveFileLookup=True), line)
+def load_files(spark: SparkSession, path: str, file_format: str, **options: str) -> DataFrame:
+    """Read all files at or below ``path``.
+
+    Spark skips a name such as ``_late.csv`` even when asked for it. Those files are read in place through links
+    of Hadoop's view file system, which exist only in the options of this one scan.
+    """
+    table, links = f"links-{uuid.uuid4().hex}", []
+    for name, target in SharedPath(spark, path).passed_over_files().items():
+        link = name.encode().hex() + re.sub(r"[^.a-z0-9]", "", PurePosixPath(name).suffix)
+        options[f"fs.viewfs.mounttable.{table}.link./{link}"] = target
+        links.append(f"viewfs://{table}/{link}")
+    return spark.read.load([path, *links], file_format, recursiveFileLookup=True, **options)
 
 
-def _scan_records(spark: SparkSession, path: str) -> DataFrame:
-    """As ``scan_text``, but Spark's CSV reader finds where records end, and each becomes one fully quoted line."""
-    names = [f"field_{number}" for number in range(MAX_MULTILINE_FIELDS)]
-    reader = spark.read.schema(schema_of(dict.fromkeys(names, "string")))
-    records = reader.csv(path, multiLine=True, escape='"', recursiveFileLookup=True)
-    escaped = F.transform(F.array(*names), lambda field: F.replace(field, F.lit('"'), F.lit('""')))
-    line = F.concat(F.lit('"'), F.array_join(escaped, '","', ""), F.lit('"'))
-    too_wide = F.raise_error(f"multi-line CSV files must have fewer than {MAX_MULTILINE_FIELDS} columns")
-    return _with_block(records, F.when(F.col(names[-1]).isNull(), line).otherwise(too_wide))
+def stream_text(reader: DataStreamReader, path: str) -> DataFrame:
+    """The lines of the files that land at or below ``path``, for ``lines_from_scan``. Lines end in LF or CR LF."""
+    text = reader.text(path, lineSep="\n", recursiveFileLookup=True)
+    return _with_block(text, without_carriage_return(F.col("value")))
 
 
 def lines_from_scan(scan: DataFrame, path: str) -> CsvLines:
@@ -92,9 +101,10 @@ def lines_from_scan(scan: DataFrame, path: str) -> CsvLines:
     depth = SharedPath(scan.sparkSession, path).folder_depth()
     relative = _percent_decode(F.regexp_replace("source", rf"\A[^/]*(?://[^/]*)?/(?:[^/]+/){{{depth}}}", ""))
     restored_name = _percent_decode(_percent_decode(F.regexp_extract(relative, _SEGMENT, 1)))
+    linked_name = F.when(F.col("source").rlike(_LINK), F.unhex(F.regexp_extract("source", _LINK, 1)).cast("string"))
     return CsvLines(
         scan.withColumn("line_order", F.when(~is_blank(F.col("line")), F.monotonically_increasing_id())),
-        file_name=F.when(relative.rlike(_SEGMENT), restored_name).otherwise(relative),
+        file_name=linked_name.when(relative.rlike(_SEGMENT), restored_name).otherwise(relative),
         block_order=F.struct(F.regexp_extract(relative, _SEGMENT, 2).try_cast("bigint"), "block"),
         place=F.col("line_order") - F.col("first_order"),
     )
@@ -109,31 +119,62 @@ def _with_fixed_splits(spark: SparkSession) -> SparkSession:
 def lines_from_files(spark: SparkSession, path: str, multiline: bool = False) -> CsvLines:
     """The lines of one CSV file or of a folder of them.
 
-    ``multiline`` allows line breaks inside quoted values. Such files can't be split, and their quoting is trusted.
+    Lines end in LF or CR LF. ``multiline`` allows those inside quoted values too, at the price of one shuffle.
     """
-    session = _with_fixed_splits(spark)
-    return lines_from_scan(_scan_records(session, path) if multiline else scan_text(session.read, path), path)
+    text = load_files(_with_fixed_splits(spark), path, "text", lineSep="\n")
+    lines = lines_from_scan(_with_block(text, without_carriage_return(F.col("value"))), path)
+    return replace(lines, rows=join_records(_with_block(text, F.col("value")))) if multiline else lines
 
 
-def restore_files(archive: DataFrame, folder: str, *subfolders: str) -> None:
-    """Turn an archive table back into files, in a new folder that ``lines_from_files`` can read.
-
-    ``subfolders`` are further columns, the same for all lines of a file, by which to group the files.
-    """
+def _write_lines(archive: DataFrame, folder: str, path: list[str], line_end: str) -> None:
+    """Write one file for each value of the ``path`` columns, among which ``file`` spells the file's name."""
     safe_name = F.replace(F.url_encode("file_name"), F.lit("+"), F.lit("%20"))
-    path = [*subfolders, "file", "segment"]
     (
-        archive.withColumns({"file": F.concat(safe_name, F.lit(".segments")), "segment": _block_number(archive)})
+        archive.withColumn("file", F.concat(safe_name, F.lit(".segments")))
         .repartition(*path)
         .sortWithinPartitions(*path, "line_no")
         .select(*path, "line")
         .write.partitionBy(*path)
-        .text(folder, lineSep="\r\n")
+        .text(folder, lineSep=line_end)
     )
 
 
+def restore_files(archive: DataFrame, folder: str, *subfolders: str) -> None:
+    """Turn an archive of one-line records back into files, in a new folder that ``lines_from_files`` can read.
+
+    ``subfolders`` are further columns, the same for all lines of a file, by which to group the files.
+    """
+    segmented = archive.withColumn("segment", _block_number(archive))
+    _write_lines(segmented, folder, [*subfolders, "file", "segment"], "\r\n")
+
+
+def restore_whole_files(archive: DataFrame, folder: str) -> None:
+    """Turn an archive back into the very files that were sent, under their own names, in a new folder.
+
+    A file has one writer, so each is written by one task. One with an unusual name lies in a folder that spells it.
+    """
+    spark = archive.sparkSession
+    staging, root = SharedPath(spark, f"{scratch_folder(spark, 'staging')}/files"), SharedPath(spark, folder)
+    _write_lines(archive, str(staging), ["file"], "\n")
+    root.make_folder()
+    for name in staging.names():
+        if plain := _PLAIN_NAME.fullmatch(name):
+            [part] = (staging / name).names()
+            (staging / name / part).move_to(root / plain[1])
+        else:
+            (root / name).make_folder()
+            (staging / name).move_to(root / name / "segment=0")
+
+
 def restore_exports(spark: SparkSession, data_dir: str, feed: Feed) -> str:
     """Restore a feed's archived CSV exports to a scratch folder, and return that folder."""
     folder = f"{scratch_folder(spark, 'exports')}/{feed.name}"
     restore_files(read_line_archive(spark, data_dir, feed), folder)
     return folder
+
+
+def restore_multiline_exports(spark: SparkSession, data_dir: str) -> str:
+    """Restore the archived order exports whose records span lines to a scratch folder, and return that folder."""
+    folder = f"{scratch_folder(spark, 'exports')}/{MULTILINE_ORDERS.name}"
+    restore_whole_files(read_line_archive(spark, data_dir, MULTILINE_ORDERS), folder)
+    return folder

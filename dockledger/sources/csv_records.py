@@ -6,7 +6,7 @@ lines come before it. The second joins that small table to the lines, and parses
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -70,24 +70,39 @@ def field_index(name: Column | str) -> Column:
     return (F.array_position("header", name) - 1).cast("int")
 
 
-def parse_records(lines: CsvLines, columns: Mapping[str, str]) -> DataFrame:
+def header_names_in(lines: CsvLines) -> list[str]:
+    """The names that any file's header has, by their earliest place in one and then by name."""
+    names = describe_blocks(lines).select(F.posexplode("header").alias("place", "name"))
+    return [name for _, name in sorted(row[::-1] for row in names.groupBy("name").agg(F.min("place")).collect())]
+
+
+def parse_records(
+    lines: CsvLines, columns: Mapping[str, str], gathered: Mapping[str, Sequence[str]] | None = None
+) -> DataFrame:
     """One row per line after a header, with its ``outcome``.
 
     An accepted row has the typed ``columns``, null where the field is absent; a quarantined one has the ``line``.
+    A column that ``gathered`` names is not a field itself, but an array of the text of the fields listed there.
     """
+    gathered = gathered or {}
+    places = {name: F.transform(F.lit(list(gathered.get(name, [name]))), field_index) for name in columns}
     blocks = broadcast_if_small(describe_blocks(lines), MAX_BROADCAST_BLOCKS)
-    blocks = blocks.withColumn("indexes", F.transform(F.lit(list(columns)), field_index)).drop("header")
-    well_formed, indexes = F.col("well_formed"), F.col("indexes")
+    blocks = blocks.withColumn("indexes", F.array(*places.values())).drop("header")
+    well_formed = F.col("well_formed")
+
+    def text_of(name: str, indexes: Column) -> Column:
+        if name in gathered:
+            return F.transform(indexes, lambda index: typed_value(unquote(F.get("fields", index)), "string"))
+        return unquote(F.get("fields", indexes[0]))
+
     texts = split_records(lines, blocks).select(
         *RECORD_ORDER,
-        *[
-            F.when(well_formed, unquote(F.get("fields", indexes[number]))).alias(name)
-            for number, name in enumerate(columns)
-        ],
+        *[F.when(well_formed, text_of(name, F.col("indexes")[at])).alias(name) for at, name in enumerate(columns)],
         F.when(~well_formed, F.col("line")).alias("line"),
         F.when(well_formed, ACCEPTED).otherwise(QUARANTINED).alias("outcome"),
     )
-    return texts.withColumns({name: typed_value(F.col(name), data_type) for name, data_type in columns.items()})
+    typed = {name: typed_value(F.col(name), data_type) for name, data_type in columns.items() if name not in gathered}
+    return texts.withColumns(typed)
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
@@ -111,9 +126,11 @@ def read_ingested(spark: SparkSession, columns: Mapping[str, str], table_dir: st
     return spark.read.schema(schema).parquet(table_dir)
 
 
-def ingest(lines: CsvLines, columns: Mapping[str, str], table_dir: str) -> None:
+def ingest(
+    lines: CsvLines, columns: Mapping[str, str], table_dir: str, gathered: Mapping[str, Sequence[str]] | None = None
+) -> None:
     """Store the parsed lines in a new folder.
 
     The typed table and the quarantine are the two partitions of one write, so the text is parsed once.
     """
-    parse_records(lines, columns).write.partitionBy("outcome").parquet(table_dir)
+    parse_records(lines, columns, gathered).write.partitionBy("outcome").parquet(table_dir)

@@ -40,7 +40,7 @@ def write_csv(df: DataFrame, path: str) -> None:
 def export_in_order(df: DataFrame, path: str, columns: Iterable[str], order: str) -> str:
     """Replace the export at ``path`` by files that, read in name order, hold the rows by ``order``.
 
-    Returns the folder of the new version.
+    Returns the fixed path at which readers find it.
     """
     too_many_files = shuffle_partitions(df.sparkSession) > MAX_ORDERED_FILES
     ranges = df.repartitionByRange(MAX_ORDERED_FILES, order) if too_many_files else df.repartitionByRange(order)
@@ -59,6 +59,16 @@ def read_csv(spark: SparkSession, path: str, columns: Mapping[str, str]) -> Data
     return spark.read.schema(schema_of(columns)).options(**options).csv(path)
 
 
+def read_csv_columns(
+    spark: SparkSession, path: str, columns: Mapping[str, str], wanted: Mapping[str, str]
+) -> DataFrame:
+    """Some of a table's ``columns``, whose names may differ in case alone; ``wanted`` maps new names to theirs."""
+    by_place = {name: f"column_{place}" for place, name in enumerate(columns)}
+    reader = spark.read.schema(schema_of({by_place[name]: data_type for name, data_type in columns.items()}))
+    rows = reader.options(**_DIALECT, multiLine=True, mode="FAILFAST").csv(path)
+    return rows.select(*[F.col(by_place[name]).alias(new_name) for new_name, name in wanted.items()])
+
+
 def read_csv_in_order(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
     """As ``read_csv``, with each record's ``position``, from 1, when the files are read in name order."""
     records = read_csv(spark, path, columns).select(

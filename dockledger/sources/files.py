@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable
 
@@ -36,13 +37,35 @@ class SharedPath:
         status = self._files.getFileStatus(self._path)
         return status.getPath().depth() - int(status.isFile())
 
-    def names(self, pattern: str = "*") -> list[str]:
-        """The sorted entries of this folder that match a glob, without hidden ones; none if it isn't a folder."""
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
+    def names(self, pattern: str = "*", hidden: bool = False) -> list[str]:
+        """The sorted entries of this folder that match a glob, hidden ones on request; none if it isn't a folder."""
         if not self._files.isDirectory(self._path):
             return []
         entries = self._files.listStatus(self._path, _hadoop_class(self._spark, "GlobFilter")(pattern))
         names = (entry.getPath().getName() for entry in entries)
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(name for name in names if hidden or not name.startswith(("_", ".")))
+
+    def passed_over_files(self) -> dict[str, str]:
+        """The files at or below here that Spark skips for a leading underscore: their URIs by relative name.
+
+        Markers in capitals, such as ``_SUCCESS``, and the contents of hidden folders are not among them.
+        """
+        as_path, found = _hadoop_class(self._spark, "Path"), {}
+        root = self._files.getFileStatus(self._path)
+        entries = [root] if root.isFile() else []
+        folders = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", root.getPath().toString())
+        while root.isDirectory() and self._files.globStatus(as_path(folders)):
+            entries += self._files.globStatus(as_path(f"{folders}/_*"))
+            folders += "/[^_.]*"
+        for path in (entry.getPath() for entry in entries if entry.isFile()):
+            if re.fullmatch(r"_(?![A-Z]+$)[^=]*", path.getName()):
+                relative = path.toUri().getPath().split("/")[1 + self.folder_depth() :]
+                found["/".join(relative)] = path.toUri().toString()
+        return found
 
     def make_folder(self) -> None:
         """Create this folder and its parents."""

@@ -2,22 +2,35 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dockledger.feeds import DELIVERIES, ORDERS, Feed
+from dockledger.feeds import DELIVERIES, MULTILINE_ORDERS, ORDERS, Feed
 from dockledger.operators.reshape import append_in_order
-from dockledger.sources.csv_lines import lines_from_archive, lines_from_files, restore_exports
+from dockledger.sources.csv_lines import (
+    CsvLines,
+    lines_from_archive,
+    lines_from_files,
+    restore_exports,
+    restore_multiline_exports,
+)
 from dockledger.sources.csv_records import RECORD_ORDER, accepted, ingest, parse_records, read_ingested
 from dockledger.sources.csv_tables import export_in_order, read_csv_in_order
 from dockledger.sources.scratch import materialize, scratch_folder
 from dockledger.sources.tables import read_feed, read_line_archive
+from dockledger.sources.versions import Versions
+
+
+def _stored_records(spark: SparkSession, lines: CsvLines, columns: Mapping[str, str]) -> DataFrame:
+    table_dir = f"{scratch_folder(spark, 'ingested')}/records"
+    ingest(lines, columns, table_dir)
+    return accepted(read_ingested(spark, columns, table_dir))
 
 
 def _ingest_exports(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    table_dir = f"{scratch_folder(spark, 'ingested')}/{feed.name}"
-    ingest(lines_from_files(spark, restore_exports(spark, data_dir, feed)), feed.columns, table_dir)
-    return accepted(read_ingested(spark, feed.columns, table_dir))
+    return _stored_records(spark, lines_from_files(spark, restore_exports(spark, data_dir, feed)), feed.columns)
 
 
 def ingest_orders_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +52,18 @@ def ingest_deliveries_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ingest_exports(spark, data_dir, DELIVERIES)
 
 
+def ingest_multiline_csv(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The typed records of order exports whose quoted values hold line breaks, numbered in file order.
+
+    It reads ``folder``, which may be an export of this library, or else the data folder's archive. Quantities may
+    be fractional, and the sender's remark is kept. A record with broken quoting or surplus fields goes to a
+    quarantine and keeps its ``record_no``.
+    """
+    path = Versions(spark, folder).current() if folder else restore_multiline_exports(spark, data_dir)
+    columns = {**MULTILINE_ORDERS.columns, "remark": "string"}
+    return _stored_records(spark, lines_from_files(spark, path, multiline=True), columns)
+
+
 def export_orders_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The raw orders as a receiver finds them after a CSV export in feed order.
 

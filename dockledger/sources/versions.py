@@ -1,12 +1,14 @@
-"""Replacing an output without deleting anything.
+"""Replacing an output at a fixed path, without deleting anything.
 
-Every write goes to the next numbered folder, ``<output>/v000001`` and on, and ends by leaving a marker there.
-The output is the highest version with a marker. So readers never see half a write, and a run that fails leaves
-the last good version in place. Earlier versions stay until their owner removes them.
+Readers always find the output in ``<output>/current``. A write goes to a hidden numbered folder beside it,
+``_v000001`` and on, and takes that name only once it is complete, while the version before it goes back to its
+number. So readers never see half a write or two runs at once, and a run that fails leaves the last good version
+in place. Earlier versions stay until their owner removes them.
 """
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Callable
 
@@ -14,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dockledger.sources.files import SharedPath
 
+CURRENT = "current"
 _MARKER = "_PUBLISHED"
 
 
@@ -22,42 +25,49 @@ class Versions:
 
     def __init__(self, spark: SparkSession, path: str):
         self._path = SharedPath(spark, path)
+        self._current = self._path / CURRENT
 
     def publish(self, write: Callable[[str], object], run_id: str = "") -> str:
-        """Call ``write`` with a new folder, make that the current version, and return it."""
-        folder = self._folder(max(self._numbers(), default=0) + 1)
-        write(str(folder))
-        folder.create_file(_MARKER, run_id)
-        return str(folder)
+        """Call ``write`` with a new folder, make that the current version, and return the fixed path."""
+        replaced = self._marker().get("version", 0)
+        if not replaced and self._current.exists():
+            raise FileExistsError(f"{self._current} is in the way, and was not published by a job")
+        number = max([replaced, *self._numbers()]) + 1
+        draft = self._folder(number)
+        write(str(draft))
+        draft.create_file(_MARKER, json.dumps({"version": number, "run_id": run_id}))
+        if replaced:
+            self._current.move_to(self._folder(replaced))
+        draft.move_to(self._current)
+        return str(self._current)
 
     def current(self) -> str:
         """The folder of the current version. A file, or a folder without versions, stands for itself."""
-        if newest := self._newest():
-            return str(newest)
+        if self._marker():
+            return str(self._current)
         if self._numbers() or not self._path.exists():
             raise FileNotFoundError(f"nothing to read at {self._path}")
         return str(self._path)
 
     def published_by(self) -> str | None:
         """The id of the run that wrote the current version, if there is one."""
-        newest = self._newest()
-        return (newest / _MARKER).read_text() if newest else None
+        return self._marker().get("run_id")
 
     def outdated_folders(self) -> list[str]:
         """The folders of all writes before the current version, finished or not. Their owner may remove them."""
-        newest = self._newest()
-        folders = [str(self._folder(number)) for number in sorted(self._numbers())]
-        return folders[: folders.index(str(newest))] if newest else []
+        current = self._marker().get("version", 0)
+        return [str(self._folder(number)) for number in sorted(self._numbers()) if number < current]
+
+    def _marker(self) -> dict:
+        marker = self._current / _MARKER
+        return json.loads(marker.read_text()) if marker.exists() else {}
 
     def _numbers(self) -> list[int]:
-        return [int(name[1:]) for name in self._path.names("v[0-9]*") if re.fullmatch("v[0-9]{6,}", name)]
+        names = self._path.names("_v[0-9]*", hidden=True)
+        return [int(name[2:]) for name in names if re.fullmatch("_v[0-9]{6,}", name)]
 
     def _folder(self, number: int) -> SharedPath:
-        return self._path / f"v{number:06d}"
-
-    def _newest(self) -> SharedPath | None:
-        folders = map(self._folder, sorted(self._numbers(), reverse=True))
-        return next((folder for folder in folders if (folder / _MARKER).exists()), None)
+        return self._path / f"_v{number:06d}"
 
 
 def publish_table(df: DataFrame, path: str) -> DataFrame:

@@ -6,7 +6,7 @@ from abc import ABC, abstractmethod
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from dockledger.feeds import ORDERS, Feed
 from dockledger.session import with_settings
@@ -14,6 +14,8 @@ from dockledger.sources.scratch import materialize, scratch_scope
 from dockledger.sources.store import Store
 from dockledger.sources.tables import schema_of
 
+MAX_BATCH_BYTES = 4 << 30
+
 _STREAM_SETTINGS = {
     # Watermarks need zoned timestamps. In UTC, casting to them and back meets no daylight saving.
     "spark.sql.session.timeZone": "UTC",
@@ -22,6 +24,7 @@ _STREAM_SETTINGS = {
     # The slowest watermark decides, so no job loses rows to one that runs ahead.
     "spark.sql.streaming.multipleWatermarkPolicy": "min",
 }
+# Some jobs remember every order id, which would outgrow the executors' heap. A session may choose otherwise.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -30,15 +33,6 @@ _STATE_ON_DISK = {
 }
 
 
-def with_state_on_disk(spark: SparkSession) -> SparkSession:
-    """A session for jobs that run for good: unless told otherwise, it keeps stream state in RocksDB.
-
-    Some jobs remember every order id, which outgrows the executors' heap, where Spark keeps state by default.
-    """
-    chosen = spark.conf.getAll
-    return with_settings(spark, {key: value for key, value in _STATE_ON_DISK.items() if key not in chosen})
-
-
 def event_time(moment: Column) -> Column:
     """A zone-less timestamp of a stream as one that can carry a watermark."""
     return moment.cast("timestamp")
@@ -48,23 +42,31 @@ class StreamJob(ABC):
     """A job that follows the files landing in ``<inbox>/<feed name>`` and keeps all it knows in ``folder``.
 
     It can be stopped at any time: a new job on the same folder carries on without losing or repeating rows.
+    A backlog is taken oldest file first, in batches of about ``max_batch_bytes``; None takes all of it at once.
     """
 
     feeds: tuple[Feed, ...] = (ORDERS,)
     settings = _STREAM_SETTINGS
 
-    def __init__(self, spark: SparkSession, inbox: str, folder: str):
-        self.spark, self.inbox, self.folder = spark, inbox, folder
+    def __init__(self, spark: SparkSession, inbox: str, folder: str, max_batch_bytes: int | None = MAX_BATCH_BYTES):
+        self.spark, self.inbox, self.folder, self.max_batch_bytes = spark, inbox, folder, max_batch_bytes
         self.checkpoint = f"{folder}/checkpoint"
 
     @cached_property
     def stream_session(self) -> SparkSession:
         """The session that runs the streaming query, with the job's ``settings``."""
-        return with_settings(self.spark, self.settings)
+        chosen = self.spark.conf.getAll
+        defaults = {key: value for key, value in _STATE_ON_DISK.items() if key not in chosen}
+        return with_settings(self.spark, {**defaults, **self.settings})
+
+    def reader(self) -> DataStreamReader:
+        """A reader that leaves the files beyond a batch's size to the next batch."""
+        reader = self.stream_session.readStream
+        return reader.option("maxBytesPerTrigger", self.max_batch_bytes) if self.max_batch_bytes else reader
 
     def arrivals(self, feed: Feed) -> DataFrame:
         """The stream of a feed's raw records, from Parquet files."""
-        reader = self.stream_session.readStream.schema(schema_of(feed.stored_columns))
+        reader = self.reader().schema(schema_of(feed.stored_columns))
         return reader.parquet(f"{self.inbox}/{feed.name}", recursiveFileLookup=True)
 
     @abstractmethod
@@ -95,8 +97,8 @@ class StoredStreamJob(StreamJob):
     # A batch without input would publish nothing; expired state goes with the next one that has some.
     settings = {**_STREAM_SETTINGS, "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
-    def __init__(self, spark: SparkSession, inbox: str, folder: str):
-        super().__init__(spark, inbox, folder)
+    def __init__(self, spark: SparkSession, inbox: str, folder: str, max_batch_bytes: int | None = MAX_BATCH_BYTES):
+        super().__init__(spark, inbox, folder, max_batch_bytes)
         self.store = Store(spark, folder)
 
     @abstractmethod

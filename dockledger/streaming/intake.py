@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,20 +11,27 @@ from pyspark.sql import functions as F
 from dockledger.feeds import ORDERS
 from dockledger.functions.dates import hours, timestamp_literal
 from dockledger.session import side_by_side
-from dockledger.sources.csv_lines import lines_from_scan, scan_text
+from dockledger.sources.csv_lines import lines_from_scan, stream_text
 from dockledger.sources.csv_records import accepted, parse_records, quarantined
+from dockledger.sources.files import SharedPath
 from dockledger.sources.store import Table
 from dockledger.streaming.base import StoredStreamJob, event_time
 
 
 class CsvIngest(StoredStreamJob):
-    """Append the typed records of each new order CSV file to a table. Files must appear whole."""
+    """Append the typed records of each new order CSV file to a table. Files must appear whole.
+
+    In a watched folder, a name with a leading underscore counts as an upload in progress and is warned about.
+    """
 
     records = Table("order_records", {"file_name": "string", "record_no": "bigint", **ORDERS.columns})
     quarantine = Table("quarantined_lines", {"file_name": "string", "record_no": "bigint", "line": "string"})
 
     def plan(self) -> DataFrame:
-        return scan_text(self.stream_session.readStream, f"{self.inbox}/{ORDERS.name}")
+        folder = f"{self.inbox}/{ORDERS.name}"
+        if unseen := SharedPath(self.spark, folder).passed_over_files():
+            warnings.warn(f"not ingested until they lose their leading underscore: {', '.join(unseen)}", stacklevel=2)
+        return stream_text(self.reader(), folder)
 
     def prepare(self, batch: DataFrame) -> DataFrame:
         return parse_records(lines_from_scan(batch, f"{self.inbox}/{ORDERS.name}"), ORDERS.columns)

@@ -15,8 +15,8 @@ from dockledger.session import shuffle_partitions, side_by_side, with_settings
 from dockledger.sources.csv_lines import restore_files
 from dockledger.sources.files import SharedPath
 from dockledger.sources.scratch import scratch_folder
-from dockledger.sources.tables import read_feed, read_line_archive
-from dockledger.streaming.base import StreamJob
+from dockledger.sources.tables import feed_path, read_feed, read_line_archive
+from dockledger.streaming.base import MAX_BATCH_BYTES, StreamJob
 
 ROWS_PER_STATE_PARTITION = 500_000
 
@@ -27,7 +27,7 @@ Wave = dict[str, SharedPath]
 def _record_waves(spark: SparkSession, data_dir: str, feeds: tuple[Feed, ...], count: int) -> list[Wave]:
     """The raw feeds staged as waves of about equal size, in order of arrival."""
     raw = {feed.name: read_feed(spark, data_dir, feed) for feed in feeds}
-    quantiles = F.percentile_approx("received_at", [number / count for number in range(1, count + 1)], 100)
+    quantiles = F.percentile_approx("received_at", [number / count for number in range(1, count + 1)], 32 * count)
     ends = union_all(raw.values()).agg(quantiles.cast("array<string>")).first()[0] or []
     spans = list(pairwise([None, *ends[:-1], None]))
     staging = SharedPath(spark, scratch_folder(spark, "waves"))
@@ -60,23 +60,32 @@ def _sized_for_history(spark: SparkSession, data_dir: str, feeds: tuple[Feed, ..
 
 
 def _play(spark: SparkSession, worker: SparkSession, job_type: type[StreamJob], waves: list[Wave]) -> DataFrame:
-    """The job runs in ``worker``, is stopped after each wave, and is resumed from its checkpoint."""
+    """The job runs in ``worker``, is stopped after each wave, and is resumed from its checkpoint.
+
+    The files of a wave are in no order, so each wave is one batch.
+    """
     inbox, folder = SharedPath(spark, scratch_folder(spark, "inbox")), scratch_folder(spark, "stream")
     for feed in job_type.feeds:
         (inbox / feed.name).make_folder()
     for wave in waves:
         for place, staged in wave.items():
             staged.move_to(inbox / place)
-        job_type(worker, str(inbox), folder).catch_up()
+        job_type(worker, str(inbox), folder, max_batch_bytes=None).catch_up()
     return job_type(spark, str(inbox), folder).finish()
 
 
 def replay(spark: SparkSession, data_dir: str, job_type: type[StreamJob], batches: int) -> DataFrame:
-    """A job's final result when the raw records reach it in ``batches``, with a restart after each."""
-    waves = _record_waves(spark, data_dir, job_type.feeds, batches)
+    """A job's final result when the raw records reach it in ``batches``, with a restart after each.
+
+    A long history is cut into more batches, so that none is much larger than a live job's.
+    """
+    size = sum(SharedPath(spark, feed_path(data_dir, feed)).size() for feed in job_type.feeds)
+    waves = _record_waves(spark, data_dir, job_type.feeds, max(batches, size // MAX_BATCH_BYTES))
     return _play(spark, _sized_for_history(spark, data_dir, job_type.feeds), job_type, waves)
 
 
 def replay_exports(spark: SparkSession, data_dir: str, job_type: type[StreamJob], batches: int) -> DataFrame:
     """As ``replay``, for a job that takes the archived CSV exports."""
-    return _play(spark, spark, job_type, _export_waves(spark, data_dir, job_type.feeds, batches))
+    size = sum(SharedPath(spark, f"{data_dir}/{feed.lines_table}.parquet").size() for feed in job_type.feeds)
+    waves = _export_waves(spark, data_dir, job_type.feeds, max(batches, size // MAX_BATCH_BYTES))
+    return _play(spark, spark, job_type, waves)

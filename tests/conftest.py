@@ -1,47 +1,66 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from dockledger import catalog
 from dockledger.session import build_session
 from tests.awkward_feeds import write_awkward_feeds
 from tests.support import write_feeds
 
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.session.timeZone": "America/New_York",
+    "spark.driver.memory": "3g",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     """A session in a zone with daylight saving, on which no result may depend."""
-    settings = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.sql.session.timeZone": "America/New_York",
-        "spark.driver.memory": "3g",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
-    }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*]", SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
 
 
+def _data_dir(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return _data_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _data_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return _data_dir("sf0.1")
+
+
+@pytest.fixture
+def run(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable[..., DataFrame]:
+    """Run a query by name on a new data folder with the records and lines that ``write_feeds`` takes."""
+
+    def run_query(name: str, *records: Iterable, **lines: Iterable) -> DataFrame:
+        return catalog.all_queries()[name](spark, write_feeds(tmp_path_factory.mktemp("feeds"), *records, **lines))
+
+    return run_query
 
 
 @pytest.fixture(scope="session")

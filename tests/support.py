@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from dockledger import crosscheck
-from dockledger.feeds import DELIVERIES, FEEDS, ORDERS, Feed
+from dockledger.feeds import DELIVERIES, FEEDS, MULTILINE_ORDERS, ORDERS, Feed
 from dockledger.sources.tables import schema_of
 
 _ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "timestamp_ntz": pa.timestamp("us")}
@@ -41,6 +41,11 @@ def order(order_id: str | None, **values: object) -> dict:
     }
 
 
+def placed(order_id: str, day: str, **values: object) -> dict:
+    """As ``order``, placed on another day of 2024, such as ``02-29``."""
+    return order(order_id, order_date=f"2024-{day} 08:00:00", **values)
+
+
 def delivery(delivery_id: str | None, order_id: str | None, **values: object) -> dict:
     """A valid raw delivery that is on time for ``order``, except for the given values."""
     return {
@@ -81,10 +86,12 @@ def write_feeds(
     deliveries: Iterable[Mapping] = (),
     order_lines: Iterable[tuple] = (),
     delivery_lines: Iterable[tuple] = (),
+    multiline_lines: Iterable[tuple] = (),
 ) -> str:
-    """Write a data folder with the four tables, and return its path."""
-    for feed, records, lines in ((ORDERS, orders, order_lines), (DELIVERIES, deliveries, delivery_lines)):
+    """Write a data folder with the five tables, and return its path."""
+    for feed, records in zip(FEEDS, (orders, deliveries)):
         pq.write_table(feed_table(feed, records), folder / f"{feed.table}.parquet")
+    for feed, lines in ((ORDERS, order_lines), (DELIVERIES, delivery_lines), (MULTILINE_ORDERS, multiline_lines)):
         archive = pa.Table.from_pylist([dict(zip(_LINE_SCHEMA.names, line)) for line in lines], _LINE_SCHEMA)
         pq.write_table(archive, folder / f"{feed.lines_table}.parquet")
     return str(folder)

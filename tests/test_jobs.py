@@ -1,5 +1,6 @@
 """The batch jobs through the command line, on made-up CSV files whose results were worked out by hand."""
 
+import csv
 from datetime import date
 from pathlib import Path
 
@@ -51,12 +52,12 @@ def places(spark, tmp_path):
 
 
 def published_lines(tmp_path: Path, name: str) -> list[str]:
-    [part] = max((tmp_path / "out" / name).glob("v*")).glob("*.csv")
+    [part] = (tmp_path / "out" / name / "current").glob("*.csv")
     return part.read_text().splitlines()
 
 
 def version_counts(tmp_path: Path) -> list[int]:
-    return [len(list((tmp_path / "out" / output.name).glob("v*"))) for output in OUTPUTS]
+    return [len(list((tmp_path / "out" / output.name).iterdir())) for output in OUTPUTS]
 
 
 def test_the_kpi_and_monitoring_jobs_publish_the_four_tables(spark, tmp_path, places):
@@ -98,6 +99,32 @@ def test_a_sender_may_write_dates_in_a_declared_layout(tmp_path, places, capsys)
     assert "not a date column: due" in capsys.readouterr().err
 
 
+def test_fractional_quantities_and_further_columns_are_kept_on_request(tmp_path, places):
+    header, first, second, *_ = ORDERS_CSV.splitlines()
+    records = [f"{header},price,Price,note,order_day", f"{first},1,2,old,x", f'{second},9.90,NA,"two\nlines"']
+    (tmp_path / "orders.csv").write_text("\n".join(records).replace(",20,", ",12.5,"))
+    (tmp_path / "deliveries.csv").write_text(f"note,{DELIVERIES_CSV.splitlines()[0]}\nwet,d1,A,2024-01-04 20:00:00,0.5")
+    main(["kpi", *places, "--multiline", "--fractional", "--keep-further"])
+    parts = (tmp_path / "out" / CLEAN_TABLE.name / "current").glob("*.csv")
+    [row] = [row for part in parts for row in csv.DictReader(part.read_text().splitlines(keepends=True))]
+    further = {"price": "9.90", "Price": "", "note_order": "two\nlines", "order_day_order": "", "note_delivery": "wet"}
+    assert list(row) == [*CLEAN_TABLE.columns, *further]
+    assert row.items() >= {"quantity": "12.5", "delivered_quantity": "0.5", **further}.items()
+    assert published_lines(tmp_path, KPI_TABLE.name)[1:] == ["2024-01-01,1,1,1.0,-1.0"]
+
+
+def test_the_wide_report_names_each_feeds_user_and_fills_in_absent_columns(run):
+    header, first, *_ = ORDERS_CSV.splitlines()
+    orders = [f"{header},export_user,unit", f"{first},ann,kg".replace(",10,", ",123456789012.25,")]
+    wide = run(
+        "wide_clean_job",
+        multiline_lines=[("_late.csv", *line) for line in enumerate(orders)],
+        delivery_lines=[("a.csv", *line) for line in enumerate(DELIVERIES_CSV.splitlines())],
+    )
+    shown = ["quantity", "unit", "remark", "export_user_order", "export_user_delivery", "delivered_quantity"]
+    assert [tuple(row) for row in wide.select(shown).collect()] == [(123456789012.25, "kg", None, "ann", None, 20.0)]
+
+
 def test_a_refresh_resumes_after_a_crash_and_starts_over_for_new_input(spark, tmp_path, places, monkeypatch):
     def write_half_and_crash(report, folder, order):
         report.limit(1).write.csv(folder, header=True)

@@ -104,7 +104,32 @@ def test_a_failed_write_leaves_the_last_good_version_current(spark, tmp_path):
     with pytest.raises(OSError, match="disk full"):
         versions.publish(write_and_fail, "second")
     assert (versions.current(), versions.published_by()) == (good, "first")
-    assert versions.outdated_folders() == [f"{tmp_path}/v000001"]
+    assert versions.outdated_folders() == [f"{tmp_path}/_v000001"]
+
+
+def test_a_plain_reader_finds_only_the_last_export_at_the_fixed_path(spark, tmp_path):
+    (tmp_path / "mine.txt").write_text("kept")
+    for units in ([1, 2, 3], [4]):
+        export_in_order(frame(spark, units=units), str(tmp_path), ["units"], "units")
+    assert rows_of(spark.read.csv(f"{tmp_path}/current", header=True)) == bag([["4"]])
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["_v000001", "current", "mine.txt"]
+
+
+def test_a_folder_that_no_job_published_is_never_moved(spark, tmp_path):
+    (tmp_path / "current").mkdir()
+    with pytest.raises(FileExistsError, match="in the way"):
+        Versions(spark, str(tmp_path)).publish(spark.range(1).write.parquet)
+
+
+def test_appended_folders_are_merged_geometrically(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("dockledger.sources.store.FOLDERS_PER_MERGE", 2)
+    table = Table("numbers", {"id": "bigint"})
+    for number in range(12):
+        store = Store(spark, str(tmp_path))
+        with store.transaction():
+            store.append(table, spark.range(number, number + 1, numPartitions=1))
+        assert len(store.folders(table)) == number.bit_count() + 1
+    assert rows_of(store.read(table)) == bag(zip(range(12)))
 
 
 def test_a_store_publishes_tables_and_marks_together_or_not_at_all(spark, tmp_path):

@@ -1,5 +1,6 @@
 """Stream jobs batch by batch: what they publish when, at the exact limits, and after a crash."""
 
+import os
 from datetime import date, datetime
 from itertools import count
 
@@ -10,7 +11,8 @@ from pyspark.errors import StreamingQueryException
 from dockledger.cli import main
 from dockledger.feeds import FEEDS
 from dockledger.streaming import deadlines, intake, views, windows
-from tests.support import bag, delivery, feed_table, order, rows_of
+from dockledger.streaming.replay import replay
+from tests.support import bag, delivery, feed_table, order, rows_of, write_feeds
 
 
 class Stream:
@@ -145,3 +147,38 @@ def test_the_command_line_resumes_from_state_on_disk(stream, capsys, job, shown)
         main(["stream", job, f"--inbox={stream.folder}/inbox", f"--store={stream.folder}/job"])
     assert shown in capsys.readouterr().out
     assert list((stream.folder / "job/checkpoint/state").rglob("*.changelog"))
+
+
+def test_a_replay_keeps_its_state_on_disk_too(spark, tmp_path):
+    class Inspected(deadlines.OrphanWait):
+        def finish(self):
+            return self.spark.read.text(f"{self.checkpoint}/offsets/0", wholetext=True)
+
+    offsets = replay(spark, write_feeds(tmp_path, [order("A")], [delivery("d1", "B")]), Inspected, 1)
+    assert "RocksDBStateStoreProvider" in offsets.first().value
+
+
+def test_a_backlog_is_taken_in_several_batches_and_few_folders(stream, monkeypatch):
+    monkeypatch.setattr("dockledger.sources.store.FOLDERS_PER_MERGE", 2)
+    for day in range(1, 6):
+        path = stream.folder / f"inbox/orders/{day}.parquet"
+        records = [order("resent", seq=2 * day, **at(day)), order(f"O{day}", seq=2 * day + 1, **at(day))]
+        pq.write_table(feed_table(FEEDS[0], records), path)
+        os.utime(path, (day, day))
+    job = intake.DropResends(stream.spark, f"{stream.folder}/inbox", f"{stream.folder}/job", max_batch_bytes=1)
+    job.catch_up()
+    assert rows_of(job.result(), "seq") == bag(zip([2, 3, 5, 7, 9, 11]))
+    assert (job.store.marks["batch"], len(job.store.folders(job.passed))) == (4, 2)
+
+
+def test_windows_that_no_record_can_reach_leave_the_state(stream):
+    for day in (1, 10, 10):
+        counts = stream.send(windows.DefectWindows, [order("A", order_date=f"2024-01-{day:02d} 00:00:00", **at(day))])
+    state = stream.spark.read.load(stream.job(windows.DefectWindows).checkpoint, "statestore")
+    assert (counts.count(), state.count()) == (8, 4)
+
+
+def test_a_landed_file_that_the_stream_cannot_see_is_reported(stream):
+    (stream.folder / "inbox/orders/_late.csv").write_text("order_id\nA\n")
+    with pytest.warns(UserWarning, match="_late.csv"):
+        stream.job(intake.CsvIngest).plan()
