@@ -35,7 +35,8 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _training_sample(docs: DataFrame, labels: DataFrame, max_documents: int, max_lines: int) -> pa.Table:
     """The line features of whole labelled documents, drawn by a hash of their ids."""
     draw = [F.xxhash64("doc_id"), "doc_id"]
-    judged = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").cast("int").alias("label"))
+    label = F.min("quality").cast("int").alias("label")
+    judged = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(label)
     chosen = judged.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(*draw).limit(max_documents)
     labelled = docs.join(join_side(chosen), "doc_id")
     described = materialize(labelled.mapInArrow(_describe, f"{DOCUMENT_SCHEMA}, label int, features array<float>"))

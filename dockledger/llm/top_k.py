@@ -122,7 +122,8 @@ def top_inner_products(
         winners, scores = best_candidates(*_matrices(askers["weights"], block["vector"]), k + 1)
         query_ids = np.repeat(askers["query_id"].to_numpy(), winners.shape[1])
         vec_ids = block["vec_id"].to_numpy()[winners.ravel()]
-        return pa.table({"query_id": query_ids, "vec_id": vec_ids, "score": scores.ravel()}).filter(query_ids != vec_ids)
+        pairs = pa.table({"query_id": query_ids, "vec_id": vec_ids, "score": scores.ravel()})
+        return pairs.filter(query_ids != vec_ids)
 
     tile = ("row", "column")
     asking = asking.select("*", _own_block("query_id", rows).alias("row"), _every_block(columns).alias("column"))

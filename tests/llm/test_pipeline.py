@@ -18,7 +18,8 @@ COPY, QUOTING = (70, GOOD[3][1].replace("\n", " \n"), "source1"), (71, f"{prose(
 def data_dir(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
     labelled = [*range(30), *range(40, 55)]
-    pq.write_table(pa.table({"doc_id": labelled, "quality": [int(n < 40) for n in labelled]}), folder / "labels.parquet")
+    labels = pa.table({"doc_id": labelled, "quality": [int(n < 40) for n in labelled]})
+    pq.write_table(labels, folder / "labels.parquet")
     pq.write_table(pa.table({"item_id": [1], "text": [prose(91, 20)]}), folder / "benchmark.parquet")
     corpus(spark, [*GOOD, *JUNK, COPY, QUOTING], "source").write.parquet(str(folder / "documents.parquet"))
     return str(folder)

@@ -33,7 +33,8 @@ def test_bit_sliced_distances_equal_counted_ones(radius):
     flips = np.uint64(1) << random.choice([0, 1, 7, 8, 20, 31, 32, 45, 62, 63], (300, 5)).astype(np.uint64)
     values = np.bitwise_or.reduce(flips, axis=1) ^ np.uint64(0x0123456789ABCDEF)
     firsts = np.repeat([0, 1, 70], [1, 69, 230])
-    expected = [(i, j) for i in range(300) for j in range(firsts[i], i) if (values[i] ^ values[j]).bit_count() <= radius]
+    pairs = [(i, j) for i in range(300) for j in range(firsts[i], i)]
+    expected = [(i, j) for i, j in pairs if (values[i] ^ values[j]).bit_count() <= radius]
     assert sorted(zip(*close_pairs(values, firsts, radius))) == expected
 
 

@@ -38,12 +38,15 @@ def test_pretokens_give_the_ids_of_the_whole_text(spark, monkeypatch, name):
     @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=60).map("".join), min_size=1, max_size=8))
     def check(texts):
         ids, offsets = encoder.encode(Strings.from_arrow(pa.array(texts)), 7)
-        assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == [library_encoder(name)(t) + [7] for t in texts]
+        expected = [library_encoder(name)(text) + [7] for text in texts]
+        assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
 
     check()
 
 
-@pytest.mark.parametrize(("name", "common_words"), [(PIECE_TOKENIZER, 0), (PIECE_TOKENIZER, 50), (WORD_TOKENIZER, 10**6)])
+@pytest.mark.parametrize(
+    ("name", "common_words"), [(PIECE_TOKENIZER, 0), (PIECE_TOKENIZER, 50), (WORD_TOKENIZER, 10**6)]
+)
 def test_counts_equal_the_library_however_the_join_is_split(spark, name, common_words):
     rows = awkward_rows()
     expected = [(doc_id, len(text.encode()), len(library_encoder(name)(text))) for doc_id, text in with_id(rows)]
@@ -57,5 +60,6 @@ def test_corpora_without_text_or_rows(spark):
 
 
 def test_the_report_flags_documents_beyond_the_limit(spark, small_dir):
-    counts = [(n, len(text.encode()), len(library_encoder(PIECE_TOKENIZER)(text))) for n, text in stored_rows(small_dir)]
+    encode = library_encoder(PIECE_TOKENIZER)
+    counts = [(n, len(text.encode()), len(encode(text))) for n, text in stored_rows(small_dir)]
     assert rows_of(queries.token_counts(spark, small_dir)) == bag((*row, row[2] > 4096) for row in counts)
