@@ -1,8 +1,8 @@
 """An adaptive context-mixing range coder for blocks of token ids.
 
 Three predictions are mixed for every id: how often each id has occurred so far (order 0), and the id that usually
-followed the last id (order 1) and the last two ids (order 2). The weights follow how often those two guesses
-were right when they were as confident as now. All arithmetic is in integers, so blocks decode alike everywhere.
+followed the last id (order 1) and the last two ids (order 2). Each gets the weight that it has earned when the
+guesses were as confident as now. All arithmetic is in integers, so blocks decode alike everywhere.
 
 A block is cut into lanes that each have a range coder of their own. They share the model and advance together,
 so every step is a few array operations over thousands of ids. Nothing is carried over between blocks.
@@ -19,13 +19,13 @@ import zlib
 import numpy as np
 
 _CHECKSUM, _HEADER = "<I", "<IQII"
-_MAX_LANES, _MIN_LANE_IDS = 4096, 256
+_MAX_LANES, _MIN_LANE_IDS = 8192, 256
 _WEIGHT_BITS = 7
 _MAX_DISTINCT_IDS = 1 << 20
 _ORDER_2_BITS, _ORDER_2_MULTIPLIER = 18, 40503
 _MAX_CONFIDENCE = 3
 _STATES = 32
-_STEPS_PER_REFRESH = 32
+_STEPS_PER_CREDIT, _STEPS_PER_REFRESH = 16, 64
 # A coder's range lies between 2**31 and 2**63, which leaves one bit for a carry.
 _LOW_BITS, _WORD_BITS = 31, 32
 
@@ -49,13 +49,12 @@ class _Successors:
         entries = self._table.take(contexts)
         self._contexts, self.guess, self.confidence = contexts, entries >> 2, entries & _MAX_CONFIDENCE
 
-    def update(self, symbols: np.ndarray) -> np.ndarray:
-        """Learn what came, the last lane winning in a shared context, and return where the guess was right."""
-        right, unsure = symbols == self.guess, self.confidence == 0
+    def update(self, symbols: np.ndarray, right: np.ndarray) -> None:
+        """Learn what came. Where lanes share a context, the last one wins."""
+        unsure = self.confidence == 0
         guess = self.guess + unsure * (symbols - self.guess)
         confidence = self.confidence + (right & (self.confidence < _MAX_CONFIDENCE)) - ~(right | unsure)
         self._table.put(self._contexts, guess << 2 | confidence)
-        return right
 
 
 class _Mixture:
@@ -65,27 +64,35 @@ class _Mixture:
         self._order_0_bits = max(12, (symbols - 1).bit_length() + 3)
         self.bits = self._order_0_bits + _WEIGHT_BITS
         self._counts = np.ones(symbols, np.int64)
-        # By state: how often no guess, only that of order 1, only that of order 2, or both were right.
-        self._outcomes = np.tile([8, 1, 1, 0], (_STATES, 1))
+        # By order and state: how much of the probability of recent symbols that order has supplied.
+        self._credit = np.repeat([[1024], [256], [256]], _STATES, axis=1)
         self._order_1, self._order_2 = _Successors(symbols), _Successors(1 << _ORDER_2_BITS)
         self._last = self._before_last = np.zeros(lanes, np.int64)
-        self._steps, self._new_symbols, self._new_outcomes = 0, [], []
-        self._refresh()
+        self._steps, self._new_symbols = 0, []
+        self._refresh_order_0()
+        self._refresh_weights()
 
-    def _refresh(self) -> None:
+    def _refresh_order_0(self) -> None:
         if self._new_symbols:
             self._counts += 8 * np.bincount(np.concatenate(self._new_symbols), minlength=len(self._counts))
-            self._outcomes += np.bincount(np.concatenate(self._new_outcomes), minlength=4 * _STATES).reshape(-1, 4)
-            self._new_symbols, self._new_outcomes = [], []
+            self._new_symbols = []
         spare = (1 << self._order_0_bits) - len(self._counts)
         self._widths = (1 + self._counts * spare // self._counts.sum()).astype(np.int32)
         self._starts = np.cumsum(self._widths, dtype=np.int32) - self._widths
         self._symbol_at = np.repeat(np.arange(len(self._widths), dtype=np.int32), self._widths)
-        right = np.stack([self._outcomes[:, 1], self._outcomes[:, 2:].sum(axis=1)])
-        shares = right * ((1 << _WEIGHT_BITS) - 1) // self._outcomes.sum(axis=1)
+
+    def _refresh_weights(self) -> None:
+        shares = 1 + self._credit[1:] * ((1 << _WEIGHT_BITS) - 3) // self._credit.sum(axis=0)
         rest = (1 << _WEIGHT_BITS) - shares.sum(axis=0)
         self._weights = np.vstack([rest, shares << self._order_0_bits]).astype(np.int32)
 
+    def _give_credit(self, parts: list[np.ndarray], width: np.ndarray) -> None:
+        """One step of online expectation maximization for the weights."""
+        self._credit -= self._credit >> 1
+        for credit, part in zip(self._credit, parts):
+            np.add.at(credit, self._state, (part.astype(np.int64) << 8) // width)
+        self._refresh_weights()
+
     def predict(self) -> None:
         """Look up the guesses and weights for the next step."""
         first, second = self._order_1, self._order_2
@@ -106,16 +113,19 @@ class _Mixture:
     def advance(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and width of each symbol's interval, before the model learns from it."""
         places = symbols.astype(np.int64)
-        start, width = self._scale * self._starts.take(places), self._scale * self._widths.take(places)
+        start, parts = self._scale * self._starts.take(places), [self._scale * self._widths.take(places)]
         for order, mass in ((self._order_1, self._mass_1), (self._order_2, self._mass_2)):
+            right = order.guess == symbols
             start += mass * (order.guess < symbols)
-            width += mass * (order.guess == symbols)
-        right = self._order_1.update(symbols) + self._order_2.update(symbols) * np.uint8(2)
-        self._new_outcomes.append(self._state << 2 | right)
+            parts.append(mass * right)
+            order.update(symbols, right)
+        width = parts[0] + parts[1] + parts[2]
         self._new_symbols.append(places)
         self._before_last, self._last, self._steps = self._last, places, self._steps + 1
+        if self._steps % _STEPS_PER_CREDIT == 0 or self._steps < _STEPS_PER_CREDIT:
+            self._give_credit(parts, width)
         if self._steps % _STEPS_PER_REFRESH == 0 or self._steps.bit_count() == 1:
-            self._refresh()
+            self._refresh_order_0()
         return start.astype(np.uint64), width.astype(np.uint64)
 
 

@@ -55,5 +55,4 @@ def publish_tokens(docs: DataFrame, output_dir: str | None = None, tokenizer_dir
     """Write token files to a new folder, or else to scratch space, and list the documents as read back from them."""
     path = output_dir or f"{scratch_folder(docs.sparkSession, 'tokens')}/files"
     write_token_files(docs, path, tokenizer_path(WORD_TOKENIZER, tokenizer_dir), END_OF_DOCUMENT)
-    stored = read_token_files(docs.sparkSession, path)
-    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    return read_token_files(docs.sparkSession, path, with_ids=False)

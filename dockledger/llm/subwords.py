@@ -25,8 +25,8 @@ from tokenizers import Tokenizer
 
 from dockledger.llm.arrays import Parts, Strings, offsets_of, ranges
 
-_WORDS_PER_CALL = 4096
-_CACHED_WORDS = 1 << 20
+_WORDS_PER_CALL = 256
+_CACHED_WORDS = 1 << 21
 _SPACE_MARK = "▁"
 # The split pattern of vocabularies that mark word ends: contractions, letters, a digit, or other visible signs.
 _WORD_END_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -54,7 +54,8 @@ class Pretokenizer:
             spaced = np.insert(texts.data, texts.offsets[:-1][filled], ord(" "))
             texts = Strings(spaced, offsets_of(texts.lengths + filled))
         before = np.zeros(len(texts.data), bool)
-        before[1:] = self.cuts.ravel()[texts.data[:-1].astype(np.uint16) << 8 | texts.data[1:]]
+        pairs = texts.data[:-1].astype(np.uint16) << 8 | texts.data[1:]
+        before[1:] = pc.take(self.cuts.ravel().view(np.uint8), pairs, boundscheck=False).to_numpy().view(bool)
         return texts.cut(before)
 
 
@@ -121,6 +122,9 @@ class _JsonTokenizer(Subwords):
                 cuts[:, _codes(string.whitespace)] = True
             _keep_together(cuts, (token.content for token in added))
         self.pretokens = Pretokenizer(cuts)
+        self._ends_word = np.zeros(self.size, bool)
+        if cuts[:, ord(" ")].all() and (suffix := getattr(self._model.model, "end_of_word_suffix", None)):
+            self._ends_word[[i for piece, i in self._model.get_vocab().items() if piece.endswith(suffix)]] = True
 
     def _ends_words_after_letters(self) -> bool:
         normalizer, splitter = (
@@ -141,6 +145,22 @@ class _JsonTokenizer(Subwords):
     def _encode(self, pretokens: list[str]) -> list[list[int]]:
         return [encoded.ids for encoded in self._model.encode_batch_fast(pretokens, add_special_tokens=False)]
 
+    def encode(self, pretokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """A call costs more than a word, so if pieces mark word ends, single words are encoded many to a text."""
+        if not self._ends_word.any():
+            return super().encode(pretokens)
+        texts = pretokens.cast(pa.large_binary()).view(pa.large_string())
+        single = pc.match_substring_regex(texts, r"^\s*\pL+$").to_numpy(zero_copy_only=False)
+        words, encoded = pretokens.filter(single), [super().encode(pretokens.filter(~single))]
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            some = words.slice(first, _WORDS_PER_CALL)
+            ids = np.array(self._encode([b" ".join(map(bytes.lstrip, some.to_numpy(False))).decode()])[0], np.int32)
+            lengths = np.diff(np.flatnonzero(self._ends_word[ids]), prepend=-1).astype(np.int32)
+            encoded.append((ids, lengths) if len(lengths) == len(some) else super().encode(some))
+        ids, lengths = map(np.concatenate, zip(*encoded))
+        places = np.argsort(np.argsort(single, kind="stable"))
+        return ids[ranges(offsets_of(lengths)[places], lengths[places])], lengths[places]
+
 
 @dataclass(frozen=True)
 class TokenizerFile:
@@ -168,15 +188,15 @@ class TextEncoder:
     def __init__(self, subwords: Subwords):
         self._subwords = subwords
         self._words = pa.array([], pa.large_binary())
-        self._ids = self._lengths = np.zeros(0, np.int32)
+        self._ids, self._offsets = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
     def _learn(self, words: pa.Array) -> np.ndarray:
         """The places of distinct pre-tokens in the cache, after adding those that it lacks."""
         if len(self._words) > _CACHED_WORDS or self._words.nbytes > 32 * _CACHED_WORDS:
             # Frequent words are met early, so the older half is the one worth keeping.
             kept = len(self._words) // 2
-            self._words, self._lengths = self._words[:kept], self._lengths[:kept]
-            self._ids = self._ids[: self._lengths.sum()]
+            self._words, self._offsets = self._words[:kept], self._offsets[: kept + 1]
+            self._ids = self._ids[: self._offsets[-1]]
         found = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         places = np.full(len(words), -1)
         places[found[found >= 0]] = np.flatnonzero(found >= 0)
@@ -185,7 +205,8 @@ class TextEncoder:
         new_words = words.take(missing)
         ids, lengths = self._subwords.encode(new_words)
         self._words = pa.concat_arrays([self._words, new_words])
-        self._ids, self._lengths = np.concatenate([self._ids, ids]), np.concatenate([self._lengths, lengths])
+        self._offsets = np.concatenate([self._offsets[:-1], len(self._ids) + offsets_of(lengths)])
+        self._ids = np.concatenate([self._ids, ids])
         return places
 
     def encode(self, texts: Strings, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -193,6 +214,10 @@ class TextEncoder:
         parts = self._subwords.pretokens(texts)
         words, codes = parts.coded()
         places = self._learn(words)
-        starts, lengths = offsets_of(self._lengths)[places].take(codes), self._lengths[places].take(codes)
-        offsets = offsets_of(lengths)[parts.bounds]
-        return np.insert(self._ids.take(ranges(starts, lengths)), offsets[1:], end_id), offsets + np.arange(len(offsets))
+        starts, lengths = self._offsets[places], np.diff(self._offsets)[places]
+        # The end is one more word. Gathering from this small table rather than the cache keeps it in fast memory.
+        table, lengths = np.append(self._ids[ranges(starts, lengths)], np.int32(end_id)), np.append(lengths, 1)
+        codes = np.insert(codes, parts.bounds[1:], len(words))
+        packed = Strings(table.view(np.uint8), offsets_of(lengths) * table.itemsize).to_arrow()
+        encoded = Strings.from_arrow(packed.take(codes))
+        return encoded.data.view(np.int32), encoded.offsets[parts.bounds + np.arange(len(texts) + 1)] // table.itemsize

@@ -8,18 +8,21 @@ Spark writes the files, so they appear whole or not at all on whatever store the
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dockledger.llm.arrays import CHUNK_BYTES, Strings, offsets_of, text_chunks
+from dockledger.llm.arrays import Strings, offsets_of, text_chunks
 from dockledger.llm.corpus import documents, join_side, text_bytes
-from dockledger.llm.range_coder import decode_block, encode_block
+from dockledger.llm.range_coder import checksum, decode_block, encode_block
 from dockledger.llm.subwords import TextEncoder, TokenizerFile
 
 PART_BYTES = 128 << 20
+BLOCK_BYTES = 4 << 20
 # ``offset`` counts the ids of the part's earlier blocks.
 _BLOCK = "part int, offset long, n_ids long, doc_ids array<long>, lengths array<long>, coded binary"
 
@@ -30,7 +33,7 @@ def write_token_files(
     tokenizer_path: str,
     end_id: int,
     part_bytes: int = PART_BYTES,
-    block_bytes: int = CHUNK_BYTES,
+    block_bytes: int = BLOCK_BYTES,
 ) -> None:
     """Tokenize the documents, append ``end_id`` to each, and write them to a new folder.
 
@@ -55,24 +58,30 @@ def write_token_files(
     blocks.write.parquet(path, compression="none")
 
 
-def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _decode(batches: Iterator[pa.RecordBatch], with_ids: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start, doc_ids, lengths, coded in zip(*batch.columns):
             ids, bounds = decode_block(coded.as_py()), offsets_of(lengths.values.to_numpy())
-            packed = Strings(ids.astype("<u4", copy=False).view(np.uint8), 4 * bounds).to_arrow().cast(pa.binary())
-            starts = start.as_py() + bounds[:-1]
-            yield pa.record_batch({"doc_id": doc_ids.values, "start": starts, "n_tokens": lengths.values, "ids": packed})
-
-
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """Per document: ``doc_id``, its ``start`` among all ids, ``n_tokens``, and ``ids`` as little-endian uint32.
-
-    A block that fails its checksums fails the job.
+            columns = {
+                "doc_id": doc_ids.values,
+                "start": start.as_py() + bounds[:-1],
+                "n_tokens": lengths.values,
+                "ids_crc32": [checksum(ids[first:end]) for first, end in pairwise(bounds.tolist())],
+            }
+            if with_ids:
+                columns["ids"] = Strings(ids.astype("<u4").view(np.uint8), 4 * bounds).to_arrow().cast(pa.binary())
+            yield pa.record_batch(columns)
+
+
+def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> DataFrame:
+    """Per document: ``doc_id``, its ``start`` among all ids, ``n_tokens``, ``ids_crc32``, and on request its ``ids``.
+
+    The ids are little-endian unsigned 32-bit integers. Every block is decoded either way, and one that fails its
+    checksums fails the job.
     """
     blocks = spark.read.schema(_BLOCK).parquet(path)
     files = blocks.groupBy("part").agg(F.sum("n_ids").alias("n_ids"))
     bases = files.select("part", (F.sum("n_ids").over(Window.orderBy("part")) - F.col("n_ids")).alias("base"))
     placed = blocks.join(join_side(bases), "part").withColumn("start", F.col("base") + F.col("offset"))
-    return placed.select("start", "doc_ids", "lengths", "coded").mapInArrow(
-        _decode, "doc_id long, start long, n_tokens long, ids binary"
-    )
+    schema = "doc_id long, start long, n_tokens long, ids_crc32 long" + (", ids binary" if with_ids else "")
+    return placed.select("start", "doc_ids", "lengths", "coded").mapInArrow(partial(_decode, with_ids=with_ids), schema)

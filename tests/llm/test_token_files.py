@@ -26,7 +26,8 @@ def by_hand(rows):
     tokenizer, start = Tokenizer.from_file(tokenizer_path(WORD_TOKENIZER)), 0
     for doc_id, text in sorted(with_id(rows)):
         ids = [*tokenizer.encode(text, add_special_tokens=False).ids, 1]
-        yield doc_id, start, len(ids), np.array(ids, "<u4").tobytes()
+        packed = np.array(ids, "<u4").tobytes()
+        yield doc_id, start, len(ids), zlib.crc32(packed), packed
         start += len(ids)
 
 
@@ -69,5 +70,5 @@ def test_an_empty_corpus_reads_back_empty(spark, tmp_path):
 
 
 def test_the_report_has_each_documents_checksum(spark, small_dir):
-    expected = [(*place, zlib.crc32(ids)) for *place, ids in by_hand(stored_rows(small_dir))]
+    expected = [row[:-1] for row in by_hand(stored_rows(small_dir))]
     assert rows_of(queries.token_files(spark, small_dir)) == bag(expected)
