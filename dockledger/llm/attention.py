@@ -7,8 +7,10 @@ class comes from the corpus's counts. That is a proper distribution over all ids
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate, pairwise
 
 import numpy as np
 
@@ -16,7 +18,8 @@ from dockledger.llm.arrays import offsets_of, owners_of
 
 _POSITIONS_PER_STEP = 2048
 # Scores are cut off here, so that their exponentials need no shifting to stay within 32-bit floats.
-_MAX_SCORE = 40
+_MAX_SCORE = 50
+_BITS_PER_NAT = 1 / math.log(2)
 
 
 @dataclass(frozen=True)
@@ -43,8 +46,8 @@ class Shape:
 
     def views(self, flat: np.ndarray) -> dict[str, np.ndarray]:
         """The named parts of a flat array of weights or gradients."""
-        ends = np.cumsum([np.prod(shape) for shape in self.layout().values()])
-        return {name: part.reshape(shape) for (name, shape), part in zip(self.layout().items(), np.split(flat, ends))}
+        bounds = pairwise(accumulate(map(math.prod, self.layout().values()), initial=0))
+        return {name: flat[slice(*ends)].reshape(shape) for (name, shape), ends in zip(self.layout().items(), bounds)}
 
 
 @dataclass(frozen=True)
@@ -102,26 +105,27 @@ def windows(
         yield Batch(texts, before.take(positions, mode="clip"), ids.take(positions, mode="clip"), counted)
 
 
-def _row_sums(values: np.ndarray) -> np.ndarray:
-    """Sums along a short last axis, which a matrix product does several times faster than ``sum``."""
-    size = values.shape[-1]
-    return (values.reshape(-1, size) @ np.ones(size, values.dtype)).reshape(*values.shape[:-1], 1)
-
-
 def _exponentiate(scores: np.ndarray) -> np.ndarray:
-    return np.exp(np.clip(scores, -_MAX_SCORE, _MAX_SCORE, out=scores), out=scores)
+    """Two to the power of the scores, in place. That is faster than e, so the weights are scaled to bits first."""
+    if max(scores.max(), -scores.min()) > _MAX_SCORE:
+        np.clip(scores, -_MAX_SCORE, _MAX_SCORE, out=scores)
+    return np.exp2(scores, out=scores)
 
 
 @dataclass(frozen=True)
 class _Activations:
+    """The two wide arrays, ``attention`` and ``odds``, are never divided by their sums; narrower ones are instead."""
+
     embedded: np.ndarray
     keys: np.ndarray
     queries: np.ndarray
     attention: np.ndarray
+    attention_scale: np.ndarray
     mixed: np.ndarray
     update: np.ndarray
     hidden: np.ndarray
     odds: np.ndarray
+    odds_sums: np.ndarray
 
 
 class AttentionModel:
@@ -132,6 +136,7 @@ class AttentionModel:
         self._weights = shape.views(flat)
         back = np.subtract.outer(np.arange(shape.context), np.arange(shape.context))
         self._distances, self._causal = np.abs(back), (back >= 0).astype(flat.dtype)
+        self._cells = np.arange(shape.embedded * shape.width).reshape(shape.embedded, -1)
 
     def __reduce__(self) -> tuple:
         return type(self), (self.shape, self.vocabulary, self.flat)
@@ -154,46 +159,47 @@ class AttentionModel:
         embedded = weights["embedding"].take(rows, axis=0)
         keys = np.ascontiguousarray(embedded.transpose(0, 2, 1))
         queries = embedded @ weights["query_key"]
-        attention = queries @ keys
-        attention += weights["distance"][self._distances]
-        attention = _exponentiate(attention)
-        attention *= self._causal
-        attention *= 1 / _row_sums(attention)
-        mixed = (attention @ embedded).reshape(-1, width)
+        attention = _exponentiate((queries * _BITS_PER_NAT) @ keys)
+        attention *= np.exp(weights["distance"])[self._distances] * self._causal
+        # A product with ones sums and spreads along a short axis several times faster than ``sum`` does.
+        scale = 1 / (attention @ np.ones((rows.shape[1], width), attention.dtype))
+        mixed = (attention @ embedded * scale).reshape(-1, width)
         update = np.tanh(mixed @ weights["value"])
         hidden = embedded.reshape(-1, width) + update
-        scores = hidden.reshape(embedded.shape) @ weights["output"]
-        scores += np.tile(weights["prior"], (rows.shape[1], 1))
-        odds = _exponentiate(scores).reshape(len(hidden), -1)
-        return _Activations(embedded, keys, queries, attention, mixed, update, hidden, odds)
+        odds = _exponentiate(hidden.reshape(embedded.shape) @ (weights["output"] * _BITS_PER_NAT))
+        odds = odds.reshape(len(hidden), -1)
+        sums = odds @ np.exp(weights["prior"])
+        return _Activations(embedded, keys, queries, attention, scale, mixed, update, hidden, odds, sums)
 
     def log_chances(self, batch: Batch) -> np.ndarray:
         """The natural log of each target's probability, given the inputs of its window up to its own place."""
-        odds = self._forward(self.vocabulary.rows.take(batch.inputs)).odds
-        chosen = odds[np.arange(len(odds)), self.vocabulary.classes.take(batch.targets).ravel()]
-        of_class = np.log(chosen) - np.log(_row_sums(odds)[:, 0])
+        seen = self._forward(self.vocabulary.rows.take(batch.inputs))
+        classes = self.vocabulary.classes.take(batch.targets).ravel()
+        chosen = seen.odds[np.arange(len(classes)), classes]
+        of_class = np.log(chosen / seen.odds_sums) + self._weights["prior"][classes]
         return of_class.reshape(batch.targets.shape) + self.vocabulary.within_class.take(batch.targets)
 
     def gradient(self, batch: Batch) -> np.ndarray:
         """The gradient of the counted targets' mean negative log probability."""
-        rows, weights = self.vocabulary.rows.take(batch.inputs), self._weights
-        seen, flat = self._forward(rows), np.zeros_like(self.flat)
-        gradients, stacked = self.shape.views(flat), seen.embedded.shape
-
-        share = (batch.counted / np.count_nonzero(batch.counted)).astype(flat.dtype).reshape(-1, 1)
-        d_scores = seen.odds
-        d_scores *= share / _row_sums(d_scores)
-        d_scores[np.arange(len(share)), self.vocabulary.classes.take(batch.targets).ravel()] -= share[:, 0]
-        gradients["prior"][:] = np.ones(len(share), flat.dtype) @ d_scores
-        gradients["output"][:] = seen.hidden.T @ d_scores
-        d_embedded = d_scores.reshape(*rows.shape, -1) @ np.ascontiguousarray(weights["output"].T)
+        rows, classes = self.vocabulary.rows.take(batch.inputs), self.vocabulary.classes.take(batch.targets).ravel()
+        seen, weights, flat = self._forward(rows), self._weights, np.zeros_like(self.flat)
+        gradients, stacked, prior = self.shape.views(flat), seen.embedded.shape, np.exp(self._weights["prior"])
+
+        # The gradient of the class scores is ``errors`` times ``share`` by row and ``prior`` by column.
+        errors, share = seen.odds, batch.counted.ravel() / (seen.odds_sums * int(np.count_nonzero(batch.counted)))
+        errors[np.arange(len(classes)), classes] -= seen.odds_sums / prior[classes]
+        gradients["prior"][:] = share @ errors * prior
+        share = np.repeat(share, self.shape.width).reshape(seen.hidden.shape)
+        errors = errors.reshape(*rows.shape, -1)
+        gradients["output"][:] = ((seen.hidden * share).reshape(stacked).transpose(0, 2, 1) @ errors).sum(0) * prior
+        d_embedded = errors @ np.ascontiguousarray((weights["output"] * prior).T) * share.reshape(stacked)
 
         d_update = d_embedded.reshape(seen.update.shape) * (1 - seen.update * seen.update)
         gradients["value"][:] = seen.mixed.T @ d_update
-        d_mixed = d_update.reshape(stacked) @ np.ascontiguousarray(weights["value"].T)
+        d_mixed = d_update.reshape(stacked) @ np.ascontiguousarray(weights["value"].T) * seen.attention_scale
         d_embedded += seen.attention.transpose(0, 2, 1) @ d_mixed
         d_attention = d_mixed @ seen.keys
-        d_attention -= _row_sums(d_mixed * seen.mixed.reshape(stacked))
+        d_attention -= (d_mixed * seen.mixed.reshape(stacked)) @ np.ones(seen.keys.shape[1:], flat.dtype)
         d_attention *= seen.attention
         gradients["distance"][:] = np.bincount(self._distances.ravel(), d_attention.sum(axis=0).ravel())
 
@@ -201,8 +207,7 @@ class AttentionModel:
         gradients["query_key"][:] = seen.embedded.reshape(len(share), -1).T @ d_queries.reshape(len(share), -1)
         d_embedded += d_attention.transpose(0, 2, 1) @ seen.queries
         d_embedded += d_queries @ np.ascontiguousarray(weights["query_key"].T)
-        cells = rows.reshape(-1, 1) * self.shape.width + np.arange(self.shape.width)
-        np.add.at(gradients["embedding"].ravel(), cells.ravel(), d_embedded.ravel())
+        np.add.at(gradients["embedding"].ravel(), self._cells.take(rows, axis=0).ravel(), d_embedded.ravel())
         return flat
 
 
@@ -211,15 +216,20 @@ class Adam:
 
     def __init__(self, weights: np.ndarray, rate: float, decays: tuple[float, float] = (0.9, 0.99)):
         self._weights, self._rate, self._decays, self._steps = weights, rate, decays, 0
-        self._mean, self._square = np.zeros_like(weights), np.zeros_like(weights)
+        self._sum, self._squares = np.zeros_like(weights), np.zeros_like(weights)
 
     def step(self, gradient: np.ndarray) -> None:
-        """Move the weights against a gradient."""
+        """Move the weights against a gradient, whose array is used up as working space."""
         self._steps += 1
         fast, slow = self._decays
-        # Without this, the averages of unused weights would decay into subnormal numbers, which are very slow.
-        gradient = gradient + 1e-15
-        self._mean += (1 - fast) * (gradient - self._mean)
-        self._square += (1 - slow) * (gradient * gradient - self._square)
-        rate = self._rate * (1 - slow**self._steps) ** 0.5 / (1 - fast**self._steps)
-        self._weights -= rate * self._mean / (np.sqrt(self._square) + 1e-7)
+        # Without this, the sums of unused weights would decay into subnormal numbers, which are very slow.
+        gradient += 1e-15
+        self._sum *= fast
+        self._sum += gradient
+        self._squares *= slow
+        self._squares += np.square(gradient, out=gradient)
+        move = np.sqrt(self._squares, out=gradient)
+        move += 1e-6
+        np.divide(self._sum, move, out=move)
+        move *= self._rate * (1 - fast) / (1 - fast**self._steps) * math.sqrt((1 - slow**self._steps) / (1 - slow))
+        self._weights -= move
