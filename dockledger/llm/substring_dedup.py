@@ -112,24 +112,31 @@ class _Search:
             single["fresh"] = np.packbits(np.arange(self.windows.reach + 1) == window)
             yield self._suffix_rows(scramble(context[is_fresh, window : window + length] @ multipliers), single)
 
+    def _suffix_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        pending = np.zeros(0, self.windows.suffix_type)
+        for rows, texts in text_chunks(batches, _HASHED_BYTES):
+            positions, offsets = list_parts(rows["positions"])
+            owners = owners_of(offsets)
+            # Positions come by id, so some may be those of a longer text with the same id.
+            inside = positions < texts.lengths[owners]
+            suffixes = self.windows.suffixes(texts, owners[inside], positions[inside])
+            for name in DOCUMENT:
+                suffixes[name] = rows[name].to_numpy()[owners[inside]]
+            pending = np.concatenate([pending, suffixes])
+            *full, pending = np.split(pending, range(self.batch_size, len(pending), self.batch_size))
+            yield from full
+        if len(pending):
+            yield pending
+
     def within_task(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Every suffix with a fresh window is passed on, so a full index can be dropped without losing a match."""
         index = SuffixIndex(self.windows)
-        for rows, texts in text_chunks(batches):
-            positions, offsets = list_parts(rows["positions"])
-            owners = owners_of(offsets)
-            inside = positions + ANCHOR_BYTES <= texts.lengths[owners]
-            owners, positions = owners[inside], positions[inside]
-            for first in range(0, len(owners), self.batch_size):
-                chosen = slice(first, first + self.batch_size)
-                suffixes = self.windows.suffixes(texts, owners[chosen], positions[chosen])
-                for name in DOCUMENT:
-                    suffixes[name] = rows[name].to_numpy()[owners[chosen]]
-                if len(index) >= self.capacity:
-                    index = SuffixIndex(self.windows)
-                repeats, novel = index.add(suffixes)
-                yield self._range_rows(repeats)
-                yield from self._routed(novel)
+        for suffixes in self._suffix_batches(batches):
+            if len(index) >= self.capacity:
+                index = SuffixIndex(self.windows)
+            repeats, novel = index.add(suffixes)
+            yield self._range_rows(repeats)
+            yield from self._routed(self.windows.trimmed(novel))
 
     def between_tasks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Takes findings in order of shard, and gives all ranges."""

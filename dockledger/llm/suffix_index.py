@@ -57,30 +57,45 @@ class Windows:
         around = [("after", "u1", (self.length,)), ("before", "u1", (self.reach,))]
         return np.dtype([*place, *around, ("fresh", "u1", (self.reach // 8 + 1,))])
 
+    def _ranking(self, texts: Strings) -> tuple[np.ndarray, np.ndarray]:
+        """A quick hash of the 32 bytes at each place, and the lowest in the window that starts ``reach`` before it."""
+        data = np.pad(texts.data, (0, self.length))
+        order = np.ndarray(len(data) - 3, "<u4", data, strides=1) * _GOLDEN_RATIO
+        for half in (4, 8, 16):
+            order = ((order ^ (order >> 15))[:-half] + order[half:]) * _GOLDEN_RATIO
+        return order, np.pad(_sliding(np.minimum, order, self.reach + 1), self.reach)
+
     def anchors(self, texts: Strings) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The text, position and hash of at least one anchor in every window, about one in 35 bytes."""
         if len(texts.data) < self.length:
             return tuple(np.zeros((3, 0), np.int64))
-        order = np.ndarray(len(texts.data) - 3, "<u4", texts.data, strides=1) * _GOLDEN_RATIO
-        for half in (4, 8, 16):
-            order = ((order ^ (order >> 15))[:-half] + order[half:]) * _GOLDEN_RATIO
-        lowest = np.pad(_sliding(np.minimum, order, self.reach + 1), self.reach)
-        places = np.flatnonzero(order == _sliding(np.maximum, lowest, self.reach + 1))
+        (order, lowest), anchors = self._ranking(texts), sliding_window_view(texts.data, ANCHOR_BYTES)
+        places = np.flatnonzero((order == _sliding(np.maximum, lowest, self.reach + 1))[: len(anchors)])
         owners = np.searchsorted(texts.offsets, places, "right") - 1
-        hashes = anchor_hashes(sliding_window_view(texts.data, ANCHOR_BYTES)[places])
-        return owners, places - texts.offsets[owners], hashes
+        return owners, places - texts.offsets[owners], anchor_hashes(anchors[places])
 
     def suffixes(self, texts: Strings, owners: np.ndarray, positions: np.ndarray) -> np.ndarray:
-        """The suffixes at these places, without their document's identity. Only windows within the text are fresh."""
-        suffixes = np.zeros(len(owners), self.suffix_type)
-        around = (texts.offsets[owners] + positions)[:, None] + np.arange(-self.reach, self.length)
-        context = texts.data.take(around, mode="clip")
-        starts = positions[:, None] + np.arange(-self.reach, 1)
-        suffixes["position"] = positions
+        """The suffixes at these places, without their document's identity.
+
+        Fresh are the windows that lie within the text and have an anchor there.
+        """
+        suffixes, places = np.zeros(len(owners), self.suffix_type), texts.offsets[owners] + positions
+        context = sliding_window_view(np.pad(texts.data, (self.reach, self.length)), self.reach + self.length)[places]
+        (order, lowest), shifts = self._ranking(texts), np.arange(-self.reach, 1)
+        anchored = sliding_window_view(lowest, self.reach + 1)[places] == order[places, None]
+        room = texts.lengths[owners] - self.length - positions
+        inside = (shifts >= -positions[:, None]) & (shifts <= room[:, None])
+        suffixes["position"], suffixes["fresh"] = positions, np.packbits(anchored & inside, axis=1)
         suffixes["after"], suffixes["before"] = context[:, self.reach :], context[:, self.reach - 1 :: -1]
-        suffixes["fresh"] = np.packbits((starts >= 0) & (starts <= texts.lengths[owners, None] - self.length), axis=1)
         return suffixes
 
+    def trimmed(self, suffixes: np.ndarray) -> np.ndarray:
+        """With zeros, which a shuffle compresses away, for the bytes that no fresh window holds."""
+        fresh, trimmed = self.fresh(suffixes), suffixes.copy()
+        trimmed["before"] *= np.arange(self.reach) < self.reach - fresh.argmax(axis=1)[:, None]
+        trimmed["after"] *= np.arange(self.length) < self.length - fresh[:, ::-1].argmax(axis=1)[:, None]
+        return trimmed
+
     def fresh(self, suffixes: np.ndarray) -> np.ndarray:
         """A row of flags for each suffix: which of its windows are not known to start earlier too."""
         return np.unpackbits(suffixes["fresh"], axis=1, count=self.reach + 1).view(bool)
