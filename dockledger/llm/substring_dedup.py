@@ -5,12 +5,15 @@
    settles the repeats within the task, and a passage with any number of copies leaves it about once.
 3. What is left is shuffled by anchor, and each shard feeds it to another index for the repeats between tasks.
 4. The ranges found are cut out of the documents.
+
+A corpus that grows keeps the suffixes of its batches in a store, so earlier texts are never read again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -24,15 +27,17 @@ from dockledger.llm.corpus import DOCUMENT, DOCUMENT_SCHEMA, documents
 from dockledger.llm.suffix_index import ANCHOR_BYTES, Repeats, SuffixIndex, Windows, anchor_hashes
 from dockledger.session import shuffle_partitions
 from dockledger.sources.scratch import materialize
+from dockledger.sources.store import Store, Table
 
 MIN_BYTES = 100
 INDEX_SUFFIXES = 1 << 17
 _BATCHES_PER_INDEX = 16
 _HASHED_BYTES = 1 << 18
 _MAX_CROWDED_ANCHORS = 1 << 20
-# A row holds either a suffix on its way to its shard, or a range that has been found repeated.
-_FINDING = f"shard long, {DOCUMENT_SCHEMA}, start int, end int, suffix binary"
+# A row holds either a suffix or a range that has been found repeated. ``route`` decides its shard.
+_FINDING = f"route long, {DOCUMENT_SCHEMA}, start int, end int, suffix binary"
 _RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
+_STORED_SUFFIXES = Table("suffixes", {"anchor": "bigint", "suffix": "binary"})
 
 
 def _with_equal_neighbour(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -43,16 +48,18 @@ def _with_equal_neighbour(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
         yield batch.filter(~(differs[:-1] & differs[1:]))
 
 
-def _recurring_anchors(docs: DataFrame, windows: Windows) -> DataFrame:
-    """The anchors worth indexing. Range partitioning spreads even one anchor's occurrences over many tasks."""
-
+def _anchors(docs: DataFrame, windows: Windows) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_chunks(batches, _HASHED_BYTES):
             owners, positions, hashes = windows.anchors(texts)
             place = {"doc_id": rows["doc_id"].take(owners), "position": positions.astype(np.int32)}
             yield pa.record_batch({"anchor": hashes, **place})
 
-    anchors = docs.select("doc_id", "text").mapInArrow(find, "anchor long, doc_id long, position int")
+    return docs.select("doc_id", "text").mapInArrow(find, "anchor long, doc_id long, position int")
+
+
+def _recurring(anchors: DataFrame) -> DataFrame:
+    """The anchors worth indexing. Range partitioning spreads even one anchor's occurrences over many tasks."""
     ordered = anchors.repartitionByRange("anchor", "doc_id").sortWithinPartitions("anchor")
     return ordered.mapInArrow(_with_equal_neighbour, anchors.schema)
 
@@ -82,7 +89,7 @@ class _Search:
         absent = {"start": pa.int32(), "end": pa.int32(), "suffix": pa.binary()}
         columns = {name: values.get(name, pa.nulls(len(places))).cast(kind) for name, kind in absent.items()}
         identity = {name: places[name].copy() for name in DOCUMENT}
-        return pa.record_batch({"shard": hashes.view(np.int64) % self.shards, **identity, **columns})
+        return pa.record_batch({"route": hashes.view(np.int64), **identity, **columns})
 
     def _range_rows(self, repeats: Repeats) -> pa.RecordBatch:
         keys = [repeats.suffixes[name] for name in DOCUMENT]
@@ -138,19 +145,50 @@ class _Search:
             yield self._range_rows(repeats)
             yield from self._routed(self.windows.trimmed(novel))
 
-    def between_tasks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Takes findings in order of shard, and gives all ranges."""
+    def _unpacked(self, rows: pa.RecordBatch) -> np.ndarray:
+        return Strings.from_arrow(rows["suffix"]).data.view(self.windows.suffix_type)
+
+    def from_store(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Stored suffixes as findings."""
+        for batch in batches:
+            yield from self._routed(self._unpacked(batch))
+
+    def within_shards(self, batches: Iterator[pa.RecordBatch], with_suffixes: bool) -> Iterator[pa.RecordBatch]:
+        """Takes findings in order of shard, and starts a new index for each shard."""
         index, current = SuffixIndex(self.windows), None
         for batch in batches:
             yield batch.filter(batch["suffix"].is_null())
             arrived = batch.filter(batch["suffix"].is_valid())
-            suffixes = Strings.from_arrow(arrived["suffix"]).data.view(self.windows.suffix_type)
-            shards = arrived["shard"].to_numpy()
+            suffixes, shards = self._unpacked(arrived), arrived["route"].to_numpy()
             firsts = np.flatnonzero(run_starts(shards, np.arange(len(shards)) // self.batch_size))
             for first, end in pairwise([*firsts, len(shards)]):
                 if shards[first] != current:
                     index, current = SuffixIndex(self.windows), shards[first]
-                yield self._range_rows(index.add(suffixes[first:end])[0])
+                repeats, novel = index.add(suffixes[first:end])
+                yield self._range_rows(repeats)
+                if with_suffixes:
+                    yield self._suffix_rows(anchor_hashes(novel["after"][:, :ANCHOR_BYTES]), novel)
+
+
+def _search_for(anchors: DataFrame, windows: Windows, capacity: int) -> _Search:
+    """A search with enough shards for the suffixes at these anchors."""
+    total = anchors.count()
+    crowded = anchors.groupBy("anchor").count().where(F.col("count") > max(capacity, total // _MAX_CROWDED_ANCHORS))
+    shards = max(shuffle_partitions(anchors.sparkSession), total // capacity + 1)
+    return _Search(windows, capacity, shards, crowded.toArrow()["anchor"].to_numpy())
+
+
+def _within_tasks(search: _Search, docs: DataFrame, anchors: DataFrame) -> DataFrame:
+    """The findings of each task among its own documents."""
+    positions = anchors.groupBy("doc_id").agg(F.collect_set("position").alias("positions"))
+    return docs.join(positions, "doc_id").mapInArrow(search.within_task, _FINDING)
+
+
+def _between_tasks(search: _Search, findings: DataFrame, with_suffixes: bool = False) -> DataFrame:
+    """All repeated ranges and, on request, the suffixes with a new window, whose ``route`` is their anchor."""
+    sharded = findings.withColumn("route", F.pmod("route", F.lit(search.shards))).repartition("route")
+    ordered = sharded.sortWithinPartitions("route", "doc_id")
+    return ordered.mapInArrow(partial(search.within_shards, with_suffixes=with_suffixes), _FINDING)
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,6 +207,12 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _without_ranges(docs: DataFrame, ranges: DataFrame) -> DataFrame:
+    """This join is on the id alone, like that with the anchors, so that the texts are shuffled once for the two."""
+    found = ranges.groupBy("doc_id").agg(F.collect_list(F.struct("variant", "start", "end")).alias("found"))
+    return docs.join(found, "doc_id", "left").mapInArrow(_cut_out, _RESULT)
+
+
 def remove_repeats(rows: DataFrame, min_bytes: int = MIN_BYTES, index_suffixes: int = INDEX_SUFFIXES) -> DataFrame:
     """Remove each byte that lies in a string of ``min_bytes`` which also starts earlier in the corpus.
 
@@ -180,22 +224,30 @@ def remove_repeats(rows: DataFrame, min_bytes: int = MIN_BYTES, index_suffixes:
     are ordered by their hash. Rows without an id are left out.
     """
     docs, windows = documents(rows), Windows(min_bytes)
-    anchors = materialize(_recurring_anchors(docs, windows))
-    total = anchors.count()
-    crowd = max(index_suffixes, total // _MAX_CROWDED_ANCHORS)
-    crowded = anchors.groupBy("anchor").count().where(F.col("count") > crowd).toArrow()["anchor"].to_numpy()
-    shards = max(shuffle_partitions(rows.sparkSession), total // index_suffixes + 1)
-    search = _Search(windows, index_suffixes, shards, crowded)
+    anchors = materialize(_recurring(_anchors(docs, windows)))
+    search = _search_for(anchors, windows, index_suffixes)
+    return _without_ranges(docs, _between_tasks(search, _within_tasks(search, docs, anchors)))
 
-    # Both joins are on the id alone, so that the texts are shuffled once for the two.
-    positions = anchors.groupBy("doc_id").agg(F.collect_set("position").alias("positions"))
-    found = (
-        docs.join(positions, "doc_id")
-        .mapInArrow(search.within_task, _FINDING)
-        .repartition("shard")
-        .sortWithinPartitions("shard", "doc_id")
-        .mapInArrow(search.between_tasks, _FINDING)
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("variant", "start", "end")).alias("found"))
-    )
-    return docs.join(found, "doc_id", "left").mapInArrow(_cut_out, _RESULT)
+
+def remove_repeats_from_batch(
+    store: Store, rows: DataFrame, min_bytes: int = MIN_BYTES, index_suffixes: int = INDEX_SUFFIXES
+) -> DataFrame:
+    """As ``remove_repeats``, for the next batch of a corpus, whose ids must be above those of all earlier batches.
+
+    Call it in a transaction of the store, and save the result before that ends. The store gains the batch's new
+    suffixes, also those that occur once so far, and merges its folders geometrically.
+    """
+    docs, windows = documents(rows), Windows(min_bytes)
+    lowest, highest = docs.agg(F.min("doc_id"), F.max("doc_id")).first()
+    if lowest is None:
+        return rows.sparkSession.createDataFrame([], _RESULT)
+    if store.marks.setdefault("min_bytes", min_bytes) != min_bytes or lowest < store.marks.get("next_id", lowest):
+        raise ValueError(f"the batch doesn't continue the store's corpus: {store.marks}")
+    anchors = materialize(_anchors(docs, windows))
+    earlier = materialize(store.read(_STORED_SUFFIXES).join(anchors.select("anchor").distinct(), "anchor", "semi"))
+    search = _search_for(anchors.select("anchor").union(earlier.select("anchor")), windows, index_suffixes)
+    both = _within_tasks(search, docs, anchors).union(earlier.mapInArrow(search.from_store, _FINDING))
+    findings = materialize(_between_tasks(search, both, with_suffixes=True).where(F.col("doc_id") >= lowest))
+    store.append(_STORED_SUFFIXES, findings.dropna(subset="suffix").withColumnRenamed("route", "anchor"))
+    store.marks["next_id"] = highest + 1
+    return _without_ranges(docs, findings.dropna(subset="start"))

@@ -8,8 +8,9 @@ import pytest
 
 from dockledger.llm import queries
 from dockledger.llm.arrays import Strings
-from dockledger.llm.substring_dedup import remove_repeats
+from dockledger.llm.substring_dedup import remove_repeats, remove_repeats_from_batch
 from dockledger.llm.suffix_index import SuffixIndex, Windows
+from dockledger.sources.store import Store
 from tests.llm.corpora import awkward_rows, corpus, prose, stored_rows, with_id
 from tests.support import bag, rows_of
 
@@ -69,6 +70,18 @@ def test_levels_stay_sorted_and_few_and_copies_take_no_room():
     assert np.all(add(-1, prose(5, 200)).suffixes["doc_id"] == 5)
 
 
+def test_batches_against_a_store_equal_one_run_over_all(spark, small_dir, tmp_path):
+    def add(batch):
+        store = Store(spark, str(tmp_path))
+        with store.transaction():
+            return found(remove_repeats_from_batch(store, corpus(spark, batch)))
+
+    rows = sorted(stored_rows(small_dir))
+    assert add(rows[:70]) + add([]) + add(rows[70:140]) + add(rows[140:]) == bag(by_hand(rows, 100))
+    with pytest.raises(ValueError, match="continue"):
+        add(rows[-1:])
+
+
 def test_an_empty_corpus_gives_no_rows(spark):
     assert remove_repeats(corpus(spark, [])).count() == 0
 
