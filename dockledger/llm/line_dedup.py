@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -61,22 +62,35 @@ def _build_shard(lines: pa.Table) -> pa.Table:
     return pa.table({**load, "levels": [perfect.to_bytes()], "slots": [slots.tobytes()]})
 
 
+def _common_slots(batches: Iterator[pa.RecordBatch], min_documents: int) -> Iterator[pa.RecordBatch]:
+    """Shards with only the slots whose count is high enough, and the ``numbers`` of those slots."""
+    for batch in batches:
+        arrays = [np.frombuffer(slots, _SLOT) for slots in batch["slots"].to_pylist()]
+        numbers = [np.flatnonzero(slots["documents"] >= min_documents) for slots in arrays]
+        kept = {name: batch[name] for name in ("shard", "n_probes", "levels")}
+        slots = [slots[common].tobytes() for slots, common in zip(arrays, numbers)]
+        yield pa.record_batch({**kept, "slots": slots, "numbers": [each.astype("<u4").tobytes() for each in numbers]})
+
+
 @dataclass(frozen=True)
 class _Shard:
     perfect: PerfectHash
+    numbers: np.ndarray
     slots: np.ndarray
 
     @classmethod
     def load(cls, stored: dict) -> _Shard:
-        return cls(PerfectHash.from_bytes(stored["levels"]), np.frombuffer(stored["slots"], _SLOT))
+        numbers, slots = np.frombuffer(stored["numbers"], "<u4"), np.frombuffer(stored["slots"], _SLOT)
+        return cls(PerfectHash.from_bytes(stored["levels"]), numbers, slots)
 
-    def is_surplus(self, probes: pa.Table | pa.RecordBatch, min_documents: int) -> np.ndarray:
-        """Marks the lines that enough documents hold, unless they are in the last of those."""
+    def is_surplus(self, probes: pa.Table | pa.RecordBatch) -> np.ndarray:
+        """Marks the common lines, unless they are in the last document that holds them."""
         keys = _keys(probes)
-        places = self.perfect.slots(keys)
-        slots = self.slots[places]
-        known = (places >= 0) & (slots["fingerprint"] == keys[:, 1] >> 32)
-        return known & (slots["documents"] >= min_documents) & (slots["last_doc_id"] != probes["doc_id"].to_numpy())
+        numbers = self.perfect.slots(keys)
+        nearest = np.searchsorted(self.numbers[:-1], numbers)
+        slots = self.slots[nearest]
+        common = (self.numbers[nearest] == numbers) & (slots["fingerprint"] == keys[:, 1] >> 32)
+        return common & (slots["last_doc_id"] != probes["doc_id"].to_numpy())
 
 
 def _rewrite(rows: pa.RecordBatch, dropped: pa.Array) -> pa.RecordBatch:
@@ -125,16 +139,18 @@ class LineIndex:
     ) -> DataFrame:
         """Apply the index to these or other documents; see ``drop_common_lines``.
 
-        An index of up to ``max_broadcast`` bytes goes to the documents. A larger one stays where it is, and the
-        documents' hashes go to its shards. The result is the same.
+        Only the perfect hashes and the slots of common lines are needed. Up to ``max_broadcast`` bytes of those go to
+        the documents. More stay where they are, and the documents' hashes go to the shards. The result is the same.
         """
-        level_bytes = F.aggregate("levels", F.lit(0), lambda total, level: total + F.octet_length(level))
-        size = self.shards.agg(F.sum(F.octet_length("slots") + level_bytes)).first()[0] or 0
-        probe = self._probe_in_place if size <= max_broadcast else self._probe_at_shards
-        return probe(documents(rows), min_documents)
-
-    def _probe_in_place(self, docs: DataFrame, min_documents: int) -> DataFrame:
-        stored = docs.sparkSession.sparkContext.broadcast([row.asDict() for row in self.shards.collect()])
+        keep_common = partial(_common_slots, min_documents=min_documents)
+        needed = materialize(self.shards.mapInArrow(keep_common, f"{_SHARD}, numbers binary").where("slots <> X''"))
+        arrays = F.concat("levels", F.array("slots", "numbers"))
+        size = F.aggregate(arrays, F.lit(0), lambda total, array: total + F.length(array))
+        fits = (needed.agg(F.sum(size)).first()[0] or 0) <= max_broadcast
+        return (self._probe_in_place if fits else self._probe_at_shards)(documents(rows), needed)
+
+    def _probe_in_place(self, docs: DataFrame, needed: DataFrame) -> DataFrame:
+        stored = docs.sparkSession.sparkContext.broadcast([row.asDict() for row in needed.collect()])
         shard_count, min_characters = self.shard_count, self.min_characters
 
         def strip_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,25 +158,25 @@ class LineIndex:
             for rows, _ in text_chunks(batches):
                 owners, probes = _probes(rows, min_characters)
                 homes, surplus = probes["high"].to_numpy() % shard_count, np.zeros(len(probes), bool)
-                for number, shard in shards.items():
+                for number in shards.keys() & set(homes.tolist()):
                     here = homes == number
-                    surplus[here] = shard.is_surplus(probes.filter(here), min_documents)
+                    surplus[here] = shards[number].is_surplus(probes.filter(here))
                 bounds = offsets_of(np.bincount(owners[surplus], minlength=len(rows)))
                 yield _rewrite(rows, pa.ListArray.from_arrays(bounds, probes["line_no"].filter(surplus)))
 
         return docs.mapInArrow(strip_lines, _RESULT)
 
-    def _probe_at_shards(self, docs: DataFrame, min_documents: int) -> DataFrame:
+    def _probe_at_shards(self, docs: DataFrame, needed: DataFrame) -> DataFrame:
         """A shard is copied as often as its load demands, so that the probes of a common line are spread out."""
 
         def answer(probes: pa.Table, stored: pa.Table) -> pa.Table:
-            surplus = _Shard.load(stored.to_pylist()[0]).is_surplus(probes, min_documents)
+            surplus = _Shard.load(stored.to_pylist()[0]).is_surplus(probes)
             return probes.filter(surplus).select([*DOCUMENT, "line_no"])
 
         def strip_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (_rewrite(rows, rows["dropped"]) for rows, _ in text_chunks(batches))
 
-        loads = self.shards.withColumn("copies", F.ceil(F.col("n_probes") / (2 * self.shard_lines)))
+        loads = needed.withColumn("copies", F.ceil(F.col("n_probes") / (2 * self.shard_lines)))
         copies = loads.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
         probes = (
             _all_probes(docs, self.min_characters)
