@@ -126,7 +126,13 @@ def _clean_changes(store: Store, touched: Touched) -> DataFrame:
 
 
 def _apply_to_clean(store: Store, touched: Touched, changes: DataFrame) -> None:
-    """Rewrite the days that lose or alter a row. A day that only gains rows gets them in a file of their own."""
+    """Rewrite the days that lose or alter a row. A day that only gains rows gets them in a file of their own.
+
+    The first load starts the table afresh, since the ledgers know nothing of rows that a backfill stored before.
+    """
+    if store.marks["loads"] == 1:
+        store.replace(CLEAN, changes)
+        return
     superseded = touched.order_entries.where("sign < 0").select(day_of("order_date").alias("order_day"))
     altered = changes.where(F.col("change") != INSERT).select("order_day").union(superseded)
     days = CLEAN.periods_in(altered) | store.scattered_periods(CLEAN)

@@ -12,7 +12,7 @@ from dockledger.functions.dates import day_of
 from dockledger.operators import ordered
 from dockledger.operators.dedup import keep_last
 from dockledger.operators.joins import too_large_to_broadcast
-from dockledger.operators.reshape import union_all
+from dockledger.operators.reshape import as_rows, union_all
 from dockledger.plans.kpi import kpis_from_tallies, tally
 from dockledger.plans.layers import is_valid, read_dates, standardize_status, valid_records
 from dockledger.plans.outcomes import delivery_totals
@@ -101,7 +101,8 @@ def _holds_at_start_of(day: Column) -> Column:
 def kpis_as_known(orders_raw: DataFrame, deliveries_raw: DataFrame, ages: Sequence[int]) -> DataFrame:
     """Each day's KPIs from the records received before the start of the day that is ``age_days`` later.
 
-    The feeds are read once for all days and ages: a record counts at the cut-offs within its spell.
+    The feeds are read once for all days and ages: a record counts at the cut-offs within its spell. Deliveries
+    are netted by the days on which spells begin and end, so even a blanket order has a row per pair of days at most.
     """
     cut_off = F.date_add("date", "age_days")
     orders = (
@@ -111,12 +112,15 @@ def kpis_as_known(orders_raw: DataFrame, deliveries_raw: DataFrame, ages: Sequen
         .where(_holds_at_start_of(cut_off))
         .select("order_id", "date", "age_days", "due")
     )
+    edges = as_rows([{"since": F.col("spell.arrived"), "step": 1}, {"since": F.col("spell.replaced"), "step": -1}])
     deliveries = (
         _valid_spells(deliveries_raw, DELIVERIES)
-        .groupBy("order_id", "spell", day_of("delivery_date").alias("delivery_day"))
-        .agg(F.count("*").alias("loads"))
+        .select("order_id", day_of("delivery_date").alias("delivery_day"), edges)
+        .dropna(subset="since")
+        .groupBy("order_id", "since", "delivery_day")
+        .agg(F.sum("step").alias("loads"))
     )
-    loads, delay = F.when(_holds_at_start_of(cut_off), F.col("loads")), F.datediff("delivery_day", "due")
+    loads, delay = F.when(F.col("since") < cut_off, F.col("loads")), F.datediff("delivery_day", "due")
     outcomes = (
         orders.join(too_large_to_broadcast(deliveries), "order_id", "left")
         .groupBy("order_id", "date", "age_days")

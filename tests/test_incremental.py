@@ -108,6 +108,12 @@ def test_a_backfill_does_not_run_ahead_of_the_watermark(store, feeds, january):
     assert rows_of(store.read(tables.CLEAN)) == rows_of(clean_table(*january))
 
 
+def test_loads_after_a_backfill_of_an_empty_store_repeat_no_row(store, feeds):
+    tables.backfill_clean(store, *feeds, date(2024, 1, 1), date(2024, 1, 4))
+    loads.catch_up_at_once(store, feeds, tables.upsert_clean)
+    assert rows_of(store.read(tables.CLEAN)) == rows_of(clean_table(*feeds))
+
+
 def test_alerts_are_withdrawn_and_revived_but_never_repeated(spark, store):
     def drops(run_no, *days):
         figures = {"current_value": run_no, "previous_value": 9, "pct_change": -0.5}
