@@ -10,6 +10,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from dockledger.llm.memory import release_memory
+
 CHUNK_BYTES = 4 << 20
 
 
@@ -143,3 +145,4 @@ def text_chunks(
         for first, end in spans_of_size(pc.binary_length(batch[column]).to_numpy(), size):
             rows = batch.slice(first, end - first)
             yield rows, Strings.from_arrow(rows[column])
+        release_memory()

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from dockledger.llm.arrays import list_parts, owners_of, run_starts, spans_of_size
 from dockledger.llm.bit_slices import BITS, bits_of, close_pairs, words_of
 from dockledger.llm.corpus import DOCUMENT, DOCUMENT_SCHEMA, documents, lower_words, only, without
+from dockledger.llm.memory import releases_memory
 from dockledger.operators.components import connected_components
 from dockledger.operators.joins import look_up
 from dockledger.session import shuffle_partitions
@@ -49,6 +50,7 @@ def _majority_bits(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return words_of(2 * np.hstack(votes) > np.diff(offsets)[:, None]).view(np.int64)
 
 
+@releases_memory
 def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, end in spans_of_size(np.diff(list_parts(batch["hashes"])[1]), _HASHES_PER_STEP):

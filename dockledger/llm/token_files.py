@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from dockledger.llm.arrays import Strings, offsets_of, text_chunks
 from dockledger.llm.corpus import documents, join_side, text_bytes
+from dockledger.llm.memory import releases_memory
 from dockledger.llm.range_coder import checksum, decode_block, encode_block
 from dockledger.llm.subwords import TextEncoder, TokenizerFile
 
@@ -43,6 +44,7 @@ def write_token_files(
     docs = documents(rows).select("doc_id", "text")
     tokenizer = TokenizerFile.read(rows.sparkSession, tokenizer_path)
 
+    @releases_memory
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, offset = TextEncoder(tokenizer.load()), 0
         for block, texts in text_chunks(batches, block_bytes):
@@ -58,6 +60,7 @@ def write_token_files(
     blocks.write.parquet(path, compression="none")
 
 
+@releases_memory
 def _decode(batches: Iterator[pa.RecordBatch], with_ids: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start, doc_ids, lengths, coded in zip(*batch.columns):
