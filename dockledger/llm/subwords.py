@@ -64,19 +64,41 @@ class Subwords(ABC):
 
     size: int
     pretokens: Pretokenizer
+    # The pre-tokens that are one word, if the vocabulary marks where words begin or end.
+    _single_word: str | None = None
 
     @abstractmethod
-    def _encode(self, pretokens: list[str]) -> list[list[int]]: ...
+    def _encode(self, pretokens: list[str]) -> list[list[int]]:
+        """The ids of each pre-token."""
+
+    @abstractmethod
+    def _word_lengths(self, ids: np.ndarray) -> np.ndarray:
+        """How many of a text's ids each of its words has, going by the vocabulary's marks."""
+
+    def _one_by_one(self, pretokens: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        encoded = self._encode([pretoken.decode(errors="replace") for pretoken in pretokens])
+        return np.fromiter(chain.from_iterable(encoded), np.int32), np.fromiter(map(len, encoded), np.int64)
+
+    def _as_one_text(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """A call to the library costs more than a word. If the words can't be told apart again, they go singly."""
+        text = b" ".join([b"", *map(bytes.lstrip, words)]).decode()
+        ids = np.array(self._encode([text])[0], np.int32)
+        lengths = self._word_lengths(ids)
+        return (ids, lengths) if len(lengths) == len(words) else self._one_by_one(words)
 
     def encode(self, pretokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all these pre-tokens, and how many each has."""
-        ids, lengths = [np.zeros(0, np.int32)], [np.zeros(0, np.int32)]
-        for first in range(0, len(pretokens), _WORDS_PER_CALL):
-            words = pretokens.slice(first, _WORDS_PER_CALL).to_pylist()
-            encoded = self._encode([word.decode(errors="replace") for word in words])
-            ids.append(np.fromiter(chain.from_iterable(encoded), np.int32))
-            lengths.append(np.fromiter(map(len, encoded), np.int32))
-        return np.concatenate(ids), np.concatenate(lengths)
+        single = np.zeros(len(pretokens), bool)
+        if self._single_word:
+            texts = pretokens.cast(pa.large_binary()).view(pa.large_string())
+            single = pc.match_substring_regex(texts, self._single_word).to_numpy(zero_copy_only=False)
+        encoded = [(np.zeros(0, np.int32), np.zeros(0, np.int64))]
+        for chosen, encode in ((~single, self._one_by_one), (single, self._as_one_text)):
+            listed = pretokens.filter(chosen).to_numpy(zero_copy_only=False).tolist()
+            encoded += [encode(listed[at : at + _WORDS_PER_CALL]) for at in range(0, len(listed), _WORDS_PER_CALL)]
+        ids, lengths = map(np.concatenate, zip(*encoded))
+        places = np.argsort(np.argsort(single, kind="stable"), kind="stable")
+        return ids[ranges(offsets_of(lengths)[places], lengths[places])], lengths[places]
 
 
 class _SentencePieces(Subwords):
@@ -85,8 +107,8 @@ class _SentencePieces(Subwords):
     def __init__(self, model: bytes):
         self._model = processor = SentencePieceProcessor(model_proto=model)
         self.size = processor.get_piece_size()
-        ordinary = (i for i in range(self.size) if not (processor.is_byte(i) or processor.is_control(i)))
-        pieces = processor.id_to_piece(list(ordinary))
+        vocabulary = processor.id_to_piece(list(range(self.size)))
+        pieces = [piece for i, piece in enumerate(vocabulary) if not (processor.is_byte(i) or processor.is_control(i))]
         sample = " Ａ  ﬁ\t\n"
         unchanged = processor.normalize(sample) == f" {sample}".replace(" ", _SPACE_MARK)
         if not (unchanged and processor.is_byte(processor.encode("\n")[-1])):
@@ -97,6 +119,11 @@ class _SentencePieces(Subwords):
         _keep_together(cuts, chain(pieces, (piece.replace(_SPACE_MARK, " ") for piece in pieces)))
         _keep_together(cuts, [f"{_SPACE_MARK} "])
         self.pretokens = Pretokenizer(cuts, leading_space=True)
+        self._single_word = r"^ \pL+$"
+        self._begins_word = np.array([piece.startswith(_SPACE_MARK) for piece in vocabulary])
+
+    def _word_lengths(self, ids: np.ndarray) -> np.ndarray:
+        return np.diff(np.flatnonzero(self._begins_word[ids]), append=len(ids))
 
     def _encode(self, pretokens: list[str]) -> list[list[int]]:
         # A line feed joins nothing, so it keeps the space that the model puts first away from the pre-token.
@@ -125,6 +152,7 @@ class _JsonTokenizer(Subwords):
         self._ends_word = np.zeros(self.size, bool)
         if cuts[:, ord(" ")].all() and (suffix := getattr(self._model.model, "end_of_word_suffix", None)):
             self._ends_word[[i for piece, i in self._model.get_vocab().items() if piece.endswith(suffix)]] = True
+            self._single_word = r"^\s*\pL+$"
 
     def _ends_words_after_letters(self) -> bool:
         normalizer, splitter = (
@@ -145,21 +173,8 @@ class _JsonTokenizer(Subwords):
     def _encode(self, pretokens: list[str]) -> list[list[int]]:
         return [encoded.ids for encoded in self._model.encode_batch_fast(pretokens, add_special_tokens=False)]
 
-    def encode(self, pretokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """A call costs more than a word, so if pieces mark word ends, single words are encoded many to a text."""
-        if not self._ends_word.any():
-            return super().encode(pretokens)
-        texts = pretokens.cast(pa.large_binary()).view(pa.large_string())
-        single = pc.match_substring_regex(texts, r"^\s*\pL+$").to_numpy(zero_copy_only=False)
-        words, encoded = pretokens.filter(single), [super().encode(pretokens.filter(~single))]
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words.slice(first, _WORDS_PER_CALL)
-            ids = np.array(self._encode([b" ".join(map(bytes.lstrip, some.to_numpy(False))).decode()])[0], np.int32)
-            lengths = np.diff(np.flatnonzero(self._ends_word[ids]), prepend=-1).astype(np.int32)
-            encoded.append((ids, lengths) if len(lengths) == len(some) else super().encode(some))
-        ids, lengths = map(np.concatenate, zip(*encoded))
-        places = np.argsort(np.argsort(single, kind="stable"))
-        return ids[ranges(offsets_of(lengths)[places], lengths[places])], lengths[places]
+    def _word_lengths(self, ids: np.ndarray) -> np.ndarray:
+        return np.diff(np.flatnonzero(self._ends_word[ids]), prepend=-1)
 
 
 @dataclass(frozen=True)
