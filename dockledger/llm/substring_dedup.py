@@ -171,10 +171,11 @@ class _Search:
 
 
 def _search_for(anchors: DataFrame, windows: Windows, capacity: int) -> _Search:
-    """A search with enough shards for the suffixes at these anchors."""
+    """A search with enough shards for the suffixes at these anchors, and as many for every task."""
     total = anchors.count()
     crowded = anchors.groupBy("anchor").count().where(F.col("count") > max(capacity, total // _MAX_CROWDED_ANCHORS))
-    shards = max(shuffle_partitions(anchors.sparkSession), total // capacity + 1)
+    tasks = shuffle_partitions(anchors.sparkSession)
+    shards = tasks * (total // (tasks * capacity) + 1)
     return _Search(windows, capacity, shards, crowded.toArrow()["anchor"].to_numpy())
 
 
@@ -186,8 +187,9 @@ def _within_tasks(search: _Search, docs: DataFrame, anchors: DataFrame) -> DataF
 
 def _between_tasks(search: _Search, findings: DataFrame, with_suffixes: bool = False) -> DataFrame:
     """All repeated ranges and, on request, the suffixes with a new window, whose ``route`` is their anchor."""
-    sharded = findings.withColumn("route", F.pmod("route", F.lit(search.shards))).repartition("route")
-    ordered = sharded.sortWithinPartitions("route", "doc_id")
+    sharded = findings.withColumn("route", F.pmod("route", F.lit(search.shards)))
+    dealt = sharded.repartitionById(shuffle_partitions(findings.sparkSession), F.col("route").cast("int"))
+    ordered = dealt.sortWithinPartitions("route", "doc_id")
     return ordered.mapInArrow(partial(search.within_shards, with_suffixes=with_suffixes), _FINDING)
 
 
