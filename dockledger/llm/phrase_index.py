@@ -59,7 +59,7 @@ class PhraseIndex:
         terms = phrases.select(
             "phrase_id", F.size("words").alias("length"), F.posexplode("words").alias("offset", "word")
         ).select("phrase_id", "length", "offset", F.xxhash64("word").alias("term"))
-        frequencies = self._lists_of(terms).groupBy("term").count()
+        frequencies = join_side(self._lists_of(terms).groupBy("term").count())
         rarest_first = Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("count"), "offset")
         return materialize(
             terms.join(frequencies, "term", "left")
