@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from dockledger.llm.arrays import Parts, Strings, owners_of, piece_sums, text_chunks
 from dockledger.llm.corpus import DOCUMENT, DOCUMENT_SCHEMA
+from dockledger.llm.memory import releases_memory
 from dockledger.sources.scratch import materialize
 
 COMMON_WORDS = 1 << 18
@@ -30,6 +31,7 @@ def _added_up(tallies: list[tuple[pa.Array, np.ndarray]]) -> pa.RecordBatch:
 def word_counts(docs: DataFrame, split: Splitter) -> DataFrame:
     """Each distinct ``word`` of the texts, as bytes, with its ``count``. Tasks add up before they shuffle."""
 
+    @releases_memory
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tallies = []
         for _, texts in text_chunks(batches):
@@ -69,6 +71,7 @@ def sum_over_words(
     shared = docs.sparkSession.sparkContext.broadcast(common.combine_chunks())
     sums = ("n_bytes", "n_words", *values)
 
+    @releases_memory
     def join_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value["word"].combine_chunks().cast(pa.large_binary())
         columns = {name: np.append(shared.value[name].to_numpy(), 0) for name in values}

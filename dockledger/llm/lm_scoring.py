@@ -19,6 +19,7 @@ from dockledger.llm.arrays import Parts, Strings, text_chunks
 from dockledger.llm.attention import Adam, AttentionModel, Shape, windows
 from dockledger.llm.corpus import DOCUMENT, DOCUMENT_SCHEMA, documents
 from dockledger.llm.lexicon import sum_over_words, word_counts
+from dockledger.llm.memory import releases_memory
 from dockledger.llm.subwords import TextEncoder, TokenizerFile
 from dockledger.sources.scratch import materialize
 
@@ -41,6 +42,7 @@ class TokenizedCorpus:
         tokenizer = TokenizerFile.read(rows.sparkSession, tokenizer_path)
         size = tokenizer.load().size + 1
 
+        @releases_memory
         def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             encoder = TextEncoder(tokenizer.load())
             for chunk, texts in text_chunks(batches):

@@ -20,6 +20,8 @@ from dockledger.llm.simhash import near_duplicates
 from dockledger.llm.substring_dedup import remove_repeats
 from dockledger.llm.token_counts import count_tokens
 from dockledger.llm.top_k import quantize, top_inner_products
+from dockledger.session import with_settings
+from dockledger.sources.scratch import materialize
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,11 +80,12 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's log10 probability under word counts and under self-attention. One in seven is held out."""
-    docs, held_out = read_table(spark, data_dir, "documents"), recipe.in_fold(2, 7)
+    docs, held_out = read_table(with_settings(spark, recipe.SMALL_BATCHES), data_dir, "documents"), recipe.in_fold(2, 7)
     corpus = TokenizedCorpus.build(docs, tokenizer_path(recipe.PIECE_TOKENIZER, tokenizer_dir))
     scores = attention_scores(corpus, train_attention_model(corpus.where(~held_out))).dropDuplicates(DOCUMENT)
     both = unigram_scores(docs, docs.where(~held_out)).join(scores, DOCUMENT).withColumn("held_out", held_out)
-    return both.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    report = both.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    return materialize(report, spark)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

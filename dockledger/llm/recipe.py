@@ -19,6 +19,8 @@ END_OF_DOCUMENT = 1
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_BUDGET = 1.5
 MAX_EPOCHS = 2
+# Spark hands Python up to 64 MB at a time, and both sides hold several copies. The tasks work in smaller chunks anyway.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(12 << 20)}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
