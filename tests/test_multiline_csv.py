@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 
 from dockledger.feeds import ORDERS
 from dockledger.functions.csv_fields import NULL_TOKENS
+from dockledger.jobs.queries import wide_clean_job
 from dockledger.quality.csv_files import audit_files
 from dockledger.session import with_settings
 from dockledger.sources import queries
@@ -80,11 +81,22 @@ def test_archived_files_of_any_name_are_ingested(run):
     assert run("ingest_multiline_csv").count() == 0
 
 
-def test_the_archive_equals_reading_each_file_from_the_start(spark, small_dir):
-    lines = sorted(tuple(row.values()) for row in pq.read_table(f"{small_dir}/multiline_csv_lines.parquet").to_pylist())
-    files = {name: "".join(f"{row[2]}\n" for row in rows) for name, rows in groupby(lines, lambda row: row[0])}
-    records = queries.ingest_multiline_csv(spark, small_dir).drop("quantity")
-    assert rows_of(records) == bag(table_by_hand(files, records.columns[2:]))
+def archived_files(data_dir):
+    lines = sorted(tuple(row.values()) for row in pq.read_table(f"{data_dir}/multiline_csv_lines.parquet").to_pylist())
+    return {name: "".join(f"{row[2]}\n" for row in rows) for name, rows in groupby(lines, lambda row: row[0])}
+
+
+def test_the_archive_equals_reading_each_file_from_the_start(spark, medium_dir):
+    records = queries.ingest_multiline_csv(spark, medium_dir).drop("quantity")
+    assert rows_of(records) == bag(table_by_hand(archived_files(medium_dir), records.columns[2:]))
+
+
+def test_further_values_reach_the_published_table_from_each_orders_last_record(spark, medium_dir):
+    columns = ["order_id", "quantity", "unit", "unit_price", "remark", "export_user"]
+    last = {record[2]: record[3:] for record in table_by_hand(archived_files(medium_dir), columns)}
+    published = wide_clean_job(spark, medium_dir, runs=1).select(*columns[:-1], "export_user_order").collect()
+    assert len({row.order_id for row in published}) > 0.8 * len(last)
+    assert all(row[1:] == (float(last[row.order_id][0]), *last[row.order_id][1:]) for row in published)
 
 
 def test_an_export_can_be_ingested_again(spark, awkward_dir, tmp_path):
