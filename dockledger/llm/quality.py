@@ -44,9 +44,10 @@ def _training_sample(docs: DataFrame, labels: DataFrame, max_documents: int, max
     fitting, room = [], max_lines * len(FEATURES)
     for doc_id, (variant, size) in sizes.limit(max_documents).collect():
         if size <= room:
-            fitting.append((doc_id, variant))
+            fitting.append({"doc_id": doc_id, "variant": variant})
             room -= size
-    sample = described.join(F.broadcast(docs.sparkSession.createDataFrame(fitting, DOCUMENT_SCHEMA)), DOCUMENT)
+    listed = pa.Table.from_pylist(fitting, pa.schema({"doc_id": pa.int64(), "variant": pa.int32()}))
+    sample = described.join(F.broadcast(docs.sparkSession.createDataFrame(listed)), DOCUMENT)
     return sample.dropDuplicates(["doc_id"]).withColumn("draw", draw[0]).toArrow().sort_by("draw")
 
 
