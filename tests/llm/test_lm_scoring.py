@@ -55,6 +55,13 @@ def test_probabilities_sum_to_one_and_ignore_what_follows():
     assert np.isclose(changed, chances).all(axis=0).tolist() == [True, True, True, False, False, False]
 
 
+def test_extreme_weights_still_give_finite_scores_and_gradients():
+    model = tiny_model()
+    model = model.with_weights(10 * model.flat.astype(np.float32))
+    [batch] = windows(np.arange(24) % 12, np.array([0, 24]), TINY.context, TINY.overlap)
+    assert np.isfinite(model.log_chances(batch)).all() and np.isfinite(model.gradient(batch)).all()
+
+
 def test_overlapping_windows_count_every_id_once():
     offsets = np.cumsum([0, *range(1, 40), 5000])
     batches = windows(np.arange(offsets[-1]), offsets, 8, 3)
