@@ -3,6 +3,9 @@
 One masked attention layer with a learned bias for each distance reads the ids before a token and predicts its
 class. The classes cut the vocabulary into equal shares of the corpus by frequency, and an id's chance within its
 class comes from the corpus's counts. That is a proper distribution over all ids for the price of a small softmax.
+
+Both softmaxes use an exponential that is linear between the powers of two (Schraudolph, 1999). It takes a cast and
+an addition on any processor. Shares are taken of its own sums, so they add up to 1, and the gradients are exact.
 """
 
 from __future__ import annotations
@@ -13,12 +16,13 @@ from dataclasses import dataclass
 from itertools import accumulate, pairwise
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from dockledger.llm.arrays import offsets_of, owners_of
 
-_POSITIONS_PER_STEP = 2048
-# Scores are cut off here, so that their exponentials need no shifting to stay within 32-bit floats.
-_MAX_SCORE = 50
+POSITIONS_PER_BATCH = 4096
+# Scores and biases are cut off here, so that their exponentials need no shifting to stay within 32-bit floats.
+_MAX_SCORE = 25
 _BITS_PER_NAT = 1 / math.log(2)
 
 
@@ -85,7 +89,12 @@ class Batch:
 
 
 def windows(
-    ids: np.ndarray, offsets: np.ndarray, context: int, overlap: int, shuffle: np.random.Generator | None = None
+    ids: np.ndarray,
+    offsets: np.ndarray,
+    context: int,
+    overlap: int,
+    shuffle: np.random.Generator | None = None,
+    batch_positions: int = POSITIONS_PER_BATCH,
 ) -> Iterator[Batch]:
     """Cover texts, which each end in the end id, with windows that count every id exactly once.
 
@@ -97,19 +106,52 @@ def windows(
     owners = owners_of(bounds)
     numbers = np.arange(len(owners)) - bounds[owners]
     order = shuffle.permutation(len(owners)) if shuffle else np.arange(len(owners))
-    before, places, size = np.roll(ids, 1), np.arange(context), max(1, _POSITIONS_PER_STEP // context)
-    for chosen in np.split(order, range(size, len(order), size)):
-        texts, number = owners[chosen], numbers[chosen, None]
-        positions = offsets[texts, None] + number * stride + places
-        counted = (positions < offsets[texts + 1, None]) & ((places >= overlap) | (number == 0))
-        yield Batch(texts, before.take(positions, mode="clip"), ids.take(positions, mode="clip"), counted)
+    owners, numbers = owners[order], numbers[order]
+    starts = offsets[owners] + numbers * stride
+    firsts, ends = overlap * (numbers > 0), np.minimum(offsets[owners + 1] - starts, context)
+    spans = sliding_window_view(np.concatenate([ids[-1:], ids, np.zeros(context, ids.dtype)]), context + 1)
+    leading, size = np.tri(context + 1, context, -1, bool), max(1, batch_positions // context)
+    for chosen in (slice(first, first + size) for first in range(0, len(owners), size)):
+        seen = spans[starts[chosen]]
+        counted = leading.take(ends[chosen], axis=0) & ~leading.take(firsts[chosen], axis=0)
+        yield Batch(owners[chosen], seen[:, :-1], seen[:, 1:], counted)
+
+
+def _patterns(values: np.ndarray) -> np.ndarray:
+    """A view of floats as the integers with the same bits."""
+    return values.view(f"i{values.itemsize}")
+
+
+def _scaled(scores: np.ndarray) -> np.ndarray:
+    """Scores, or the weights that make them, as distances between bit patterns."""
+    return scores * (_BITS_PER_NAT * 2.0 ** np.finfo(scores.dtype).nmant)
+
+
+def _exponentiate(scaled: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    """About e to the power of ``_scaled`` scores plus a bias, in place: the floats that far from the pattern of 1."""
+    limit, patterns = _scaled(scaled.dtype.type(_MAX_SCORE)), _patterns(scaled)
+    if max(scaled.max(), -scaled.min()) > limit:
+        np.clip(scaled, -limit, limit, out=scaled)
+    np.copyto(patterns.ravel(), scaled.ravel(), casting="unsafe")
+    patterns += _scaled(bias.clip(-_MAX_SCORE, _MAX_SCORE)).astype(patterns.dtype) + _patterns(scaled.dtype.type(1))
+    return scaled
+
+
+def _slopes(powers: np.ndarray) -> np.ndarray:
+    """How fast these exponentials grow per bit of score, in place: the power of two below each."""
+    patterns = _patterns(powers)
+    patterns &= -1 << np.finfo(powers.dtype).nmant
+    return powers
+
+
+def _spread(values: np.ndarray, shape: tuple[int, ...]) -> np.ndarray:
+    """One value per row, repeated along it. Broadcasting along a short axis is several times slower."""
+    return np.repeat(values, shape[-1]).reshape(shape)
 
 
-def _exponentiate(scores: np.ndarray) -> np.ndarray:
-    """Two to the power of the scores, in place. That is faster than e, so the weights are scaled to bits first."""
-    if max(scores.max(), -scores.min()) > _MAX_SCORE:
-        np.clip(scores, -_MAX_SCORE, _MAX_SCORE, out=scores)
-    return np.exp2(scores, out=scores)
+def _row_sums(values: np.ndarray) -> np.ndarray:
+    """Sums along the last axis, as a flat array. A product with ones is several times faster than ``sum``."""
+    return values.reshape(-1, values.shape[-1]) @ np.ones(values.shape[-1], values.dtype)
 
 
 @dataclass(frozen=True)
@@ -155,58 +197,63 @@ class AttentionModel:
         return AttentionModel(self.shape, self.vocabulary, flat)
 
     def _forward(self, rows: np.ndarray) -> _Activations:
-        weights, width = self._weights, self.shape.width
-        embedded = weights["embedding"].take(rows, axis=0)
-        keys = np.ascontiguousarray(embedded.transpose(0, 2, 1))
-        queries = embedded @ weights["query_key"]
-        attention = _exponentiate((queries * _BITS_PER_NAT) @ keys)
-        attention *= np.exp(weights["distance"])[self._distances] * self._causal
-        # A product with ones sums and spreads along a short axis several times faster than ``sum`` does.
-        scale = 1 / (attention @ np.ones((rows.shape[1], width), attention.dtype))
-        mixed = (attention @ embedded * scale).reshape(-1, width)
-        update = np.tanh(mixed @ weights["value"])
-        hidden = embedded.reshape(-1, width) + update
-        odds = _exponentiate(hidden.reshape(embedded.shape) @ (weights["output"] * _BITS_PER_NAT))
-        odds = odds.reshape(len(hidden), -1)
-        sums = odds @ np.exp(weights["prior"])
-        return _Activations(embedded, keys, queries, attention, scale, mixed, update, hidden, odds, sums)
+        weights, stacked = self._weights, (*rows.shape, self.shape.width)
+        embedded = weights["embedding"].take(rows.ravel(), axis=0)
+        keys = np.ascontiguousarray(embedded.reshape(stacked).transpose(0, 2, 1))
+        queries = (embedded @ weights["query_key"]).reshape(stacked)
+        attention = _exponentiate(_scaled(queries) @ keys, weights["distance"].take(self._distances))
+        attention *= self._causal
+        scale = _spread(1 / _row_sums(attention), embedded.shape)
+        mixed = (attention @ embedded.reshape(stacked)).reshape(embedded.shape)
+        mixed *= scale
+        update = mixed @ weights["value"]
+        update /= 1 + np.abs(update)
+        hidden = embedded + update
+        scores = (hidden @ _scaled(weights["output"])).reshape(len(rows), -1)
+        odds = _exponentiate(scores, np.tile(weights["prior"], rows.shape[1])).reshape(len(hidden), -1)
+        return _Activations(embedded, keys, queries, attention, scale, mixed, update, hidden, odds, _row_sums(odds))
+
+    def _target_cells(self, batch: Batch) -> np.ndarray:
+        """Where the class of each target lies in the flattened odds."""
+        return self.vocabulary.classes.take(batch.targets).ravel() + self.shape.classes * np.arange(batch.targets.size)
 
     def log_chances(self, batch: Batch) -> np.ndarray:
         """The natural log of each target's probability, given the inputs of its window up to its own place."""
         seen = self._forward(self.vocabulary.rows.take(batch.inputs))
-        classes = self.vocabulary.classes.take(batch.targets).ravel()
-        chosen = seen.odds[np.arange(len(classes)), classes]
-        of_class = np.log(chosen / seen.odds_sums) + self._weights["prior"][classes]
+        of_class = np.log(seen.odds.take(self._target_cells(batch)) / seen.odds_sums)
         return of_class.reshape(batch.targets.shape) + self.vocabulary.within_class.take(batch.targets)
 
     def gradient(self, batch: Batch) -> np.ndarray:
         """The gradient of the counted targets' mean negative log probability."""
-        rows, classes = self.vocabulary.rows.take(batch.inputs), self.vocabulary.classes.take(batch.targets).ravel()
+        rows, targets = self.vocabulary.rows.take(batch.inputs), self._target_cells(batch)
         seen, weights, flat = self._forward(rows), self._weights, np.zeros_like(self.flat)
-        gradients, stacked, prior = self.shape.views(flat), seen.embedded.shape, np.exp(self._weights["prior"])
-
-        # The gradient of the class scores is ``errors`` times ``share`` by row and ``prior`` by column.
-        errors, share = seen.odds, batch.counted.ravel() / (seen.odds_sums * int(np.count_nonzero(batch.counted)))
-        errors[np.arange(len(classes)), classes] -= seen.odds_sums / prior[classes]
-        gradients["prior"][:] = share @ errors * prior
-        share = np.repeat(share, self.shape.width).reshape(seen.hidden.shape)
-        errors = errors.reshape(*rows.shape, -1)
-        gradients["output"][:] = ((seen.hidden * share).reshape(stacked).transpose(0, 2, 1) @ errors).sum(0) * prior
-        d_embedded = errors @ np.ascontiguousarray((weights["output"] * prior).T) * share.reshape(stacked)
-
-        d_update = d_embedded.reshape(seen.update.shape) * (1 - seen.update * seen.update)
+        gradients, stacked, narrow = self.shape.views(flat), seen.queries.shape, seen.embedded.shape
+
+        # The gradient of the class scores is ``errors`` times ``share`` by row.
+        share = batch.counted.ravel() / (seen.odds_sums * (int(np.count_nonzero(batch.counted)) / _BITS_PER_NAT))
+        chosen, errors = seen.odds.take(targets), _slopes(seen.odds)
+        errors.put(targets, errors.take(targets) / chosen * (chosen - seen.odds_sums))
+        gradients["prior"][:] = share @ errors
+        share = _spread(share, narrow)
+        gradients["output"][:] = (errors.T @ (seen.hidden * share)).T
+        d_embedded = errors @ weights["output"].T
+        d_embedded *= share
+
+        d_update = d_embedded * np.square(1 - np.abs(seen.update))
         gradients["value"][:] = seen.mixed.T @ d_update
-        d_mixed = d_update.reshape(stacked) @ np.ascontiguousarray(weights["value"].T) * seen.attention_scale
-        d_embedded += seen.attention.transpose(0, 2, 1) @ d_mixed
-        d_attention = d_mixed @ seen.keys
-        d_attention -= (d_mixed * seen.mixed.reshape(stacked)) @ np.ones(seen.keys.shape[1:], flat.dtype)
-        d_attention *= seen.attention
+        d_mixed = d_update @ weights["value"].T
+        d_mixed *= seen.attention_scale
+        d_embedded += (seen.attention.transpose(0, 2, 1) @ d_mixed.reshape(stacked)).reshape(narrow)
+        d_mixed *= _BITS_PER_NAT
+        d_attention = d_mixed.reshape(stacked) @ seen.keys
+        d_attention -= _row_sums(d_mixed * seen.mixed).reshape(*rows.shape, 1)
+        d_attention *= _slopes(seen.attention)
         gradients["distance"][:] = np.bincount(self._distances.ravel(), d_attention.sum(axis=0).ravel())
 
-        d_queries = d_attention @ seen.embedded
-        gradients["query_key"][:] = seen.embedded.reshape(len(share), -1).T @ d_queries.reshape(len(share), -1)
-        d_embedded += d_attention.transpose(0, 2, 1) @ seen.queries
-        d_embedded += d_queries @ np.ascontiguousarray(weights["query_key"].T)
+        d_queries = (d_attention @ seen.embedded.reshape(stacked)).reshape(narrow)
+        gradients["query_key"][:] = seen.embedded.T @ d_queries
+        d_embedded += (d_attention.transpose(0, 2, 1) @ seen.queries).reshape(narrow)
+        d_embedded += d_queries @ weights["query_key"].T
         np.add.at(gradients["embedding"].ravel(), self._cells.take(rows, axis=0).ravel(), d_embedded.ravel())
         return flat
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +24,16 @@ from dockledger.llm.memory import releases_memory
 from dockledger.llm.subwords import TextEncoder, TokenizerFile
 from dockledger.sources.scratch import materialize
 
-# Each phase's share of the texts, in 64ths, and its learning rate.
-_PHASES = ((1, 0.03), (3, 0.03), (12, 0.02), (48, 0.01))
+
+class _Phase(NamedTuple):
+    """A share of the texts in 64ths, with its learning rate and the positions that one step learns from."""
+
+    share: int
+    rate: float
+    batch_positions: int
+
+
+_PHASES = (_Phase(1, 0.03, 2048), _Phase(3, 0.03, 2048), _Phase(12, 0.02, 4096), _Phase(48, 0.01, 4096))
 # Real numbers are summed as whole multiples of this, so that no sum depends on the order of its terms.
 _UNIT = 2.0**-32
 
@@ -74,12 +83,12 @@ def _id_counts(table: DataFrame, size: int) -> np.ndarray:
     return np.bincount(totals["id"].to_numpy(), totals["n"].to_numpy(), size)
 
 
-def _train_phase(model: AttentionModel, table: DataFrame, size: int, rate: float, seed: int) -> AttentionModel:
+def _train_phase(model: AttentionModel, table: DataFrame, size: int, phase: _Phase, seed: int) -> AttentionModel:
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = model.with_weights(model.flat.copy())
-        optimizer, shuffle, tokens = Adam(own.flat, rate), np.random.default_rng(seed), 0
+        optimizer, shuffle, tokens = Adam(own.flat, phase.rate), np.random.default_rng(seed), 0
         for _, ids, offsets in _unpacked(batches, size):
-            for batch in windows(ids, offsets, own.shape.context, 0, shuffle):
+            for batch in windows(ids, offsets, own.shape.context, 0, shuffle, phase.batch_positions):
                 optimizer.step(own.gradient(batch))
             tokens += len(ids)
         if tokens:
@@ -99,10 +108,11 @@ def train_attention_model(corpus: TokenizedCorpus, shape: Shape = Shape(), seed:
     The weights depend on the seed and on how the texts are partitioned.
     """
     model = AttentionModel.untrained(_id_counts(corpus.table, corpus.size), shape, seed)
-    lot, first = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(sum(share for share, _ in _PHASES))), 0
-    for share, rate in _PHASES:
-        model = _train_phase(model, corpus.table.where(lot.between(first, first + share - 1)), corpus.size, rate, seed)
-        first += share
+    lot, first = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(sum(phase.share for phase in _PHASES))), 0
+    for phase in _PHASES:
+        texts = corpus.table.where(lot.between(first, first + phase.share - 1))
+        model = _train_phase(model, texts, corpus.size, phase, seed)
+        first += phase.share
     return model
 
 
