@@ -1,8 +1,8 @@
 """A small causal self-attention language model in NumPy, with its gradients written out.
 
 One masked attention layer with a learned bias for each distance reads the ids before a token and predicts its
-class. The classes cut the vocabulary into equal shares of the corpus by frequency, and an id's chance within its
-class comes from the corpus's counts. That is a proper distribution over all ids for the price of a small softmax.
+class. A class holds ids that follow the same ids in the corpus, and an id's chance within its class comes from the
+corpus's counts. That is a proper distribution over all ids for the price of a small softmax.
 
 Both softmaxes use an exponential that is linear between the powers of two (Schraudolph, 1999). It takes a cast and
 an addition on any processor. Shares are taken of its own sums, so they add up to 1, and the gradients are exact.
@@ -21,6 +21,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from dockledger.llm.arrays import offsets_of, owners_of
 
 POSITIONS_PER_BATCH = 4096
+_GROUPING_PASSES = 20
 # Scores and biases are cut off here, so that their exponentials need no shifting to stay within 32-bit floats.
 _MAX_SCORE = 25
 _BITS_PER_NAT = 1 / math.log(2)
@@ -54,6 +55,25 @@ class Shape:
         return {name: flat[slice(*ends)].reshape(shape) for (name, shape), ends in zip(self.layout().items(), bounds)}
 
 
+def embedding_rows(counts: np.ndarray, shape: Shape) -> np.ndarray:
+    """Each id's row of the embedding: its rank by frequency or, for the rare ones, a shared row in the last quarter."""
+    ranks = np.argsort(np.argsort(-counts, kind="stable"))
+    return np.where(ranks < shape.embedded, ranks, shape.embedded - 1 - ranks % (shape.embedded // 4))
+
+
+def _classes_by_context(follows: np.ndarray, count: int) -> np.ndarray:
+    """Group rows by what they follow, moving each again and again to the class that explains its counts best.
+
+    The first ``count`` rows stay in a class each, so none runs empty. Rows that follow nothing stay too.
+    """
+    rows = np.arange(len(follows))
+    classes, movable = rows % count, (rows >= count) & follows.any(axis=1)
+    for _ in range(_GROUPING_PASSES):
+        totals = np.eye(count)[classes].T @ follows + 0.1
+        classes[movable] = (follows[movable] @ np.log(totals.T / totals.sum(axis=1))).argmax(axis=1)
+    return classes
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """For each id: its row of the embedding, its class, and the natural log of its chance within that class."""
@@ -64,17 +84,15 @@ class Vocabulary:
     class_shares: np.ndarray
 
     @classmethod
-    def from_counts(cls, counts: np.ndarray, shape: Shape) -> Vocabulary:
-        """From how often each id occurs in the training texts. Unseen ids keep a small chance."""
-        shares = (counts + 0.1) / (counts + 0.1).sum()
-        order = np.argsort(-counts, kind="stable")
-        ranks, running, ends = np.argsort(order), np.concatenate([[0], np.cumsum(shares[order])]), [0]
-        for left in range(shape.classes, 1, -1):
-            goal = running[ends[-1]] + (1 - running[ends[-1]]) / left
-            ends.append(min(max(np.searchsorted(running, goal) - 1, ends[-1] + 1), len(counts) - left + 1))
-        classes = np.searchsorted(ends, ranks, "right") - 1
+    def from_counts(cls, counts: np.ndarray, shape: Shape, follows: np.ndarray | None = None) -> Vocabulary:
+        """From how often each id occurs in the training texts, and each row ``follows`` each kind of id.
+
+        Unseen ids keep a small chance. Without ``follows``, the rows are dealt out to the classes in turn.
+        """
+        rows, shares = embedding_rows(counts, shape), (counts + 0.1) / (counts + 0.1).sum()
+        follows = np.zeros((shape.embedded, 1)) if follows is None else follows
+        classes = _classes_by_context(follows, shape.classes)[rows]
         class_shares = np.bincount(classes, shares)
-        rows = np.where(ranks < shape.embedded, ranks, shape.embedded - 1 - ranks % (shape.embedded // 4))
         return cls(rows, classes, np.log(shares / class_shares[classes]), class_shares)
 
 
@@ -184,11 +202,13 @@ class AttentionModel:
         return type(self), (self.shape, self.vocabulary, self.flat)
 
     @classmethod
-    def untrained(cls, counts: np.ndarray, shape: Shape, seed: int = 0) -> AttentionModel:
+    def untrained(
+        cls, counts: np.ndarray, shape: Shape, seed: int = 0, follows: np.ndarray | None = None
+    ) -> AttentionModel:
         """Small random weights, with which the model predicts about the frequencies of the ids."""
         size = sum(np.prod(part) for part in shape.layout().values())
         flat = np.random.default_rng(seed).normal(0, 0.1, size).astype(np.float32)
-        vocabulary = Vocabulary.from_counts(counts, shape)
+        vocabulary = Vocabulary.from_counts(counts, shape, follows)
         shape.views(flat)["prior"][:] = np.log(vocabulary.class_shares)
         return cls(shape, vocabulary, flat)
 

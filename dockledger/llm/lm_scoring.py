@@ -7,7 +7,7 @@ tasks train their own copy from the same weights, and Spark averages the copies
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockledger.llm.arrays import Parts, Strings, text_chunks
-from dockledger.llm.attention import Adam, AttentionModel, Shape, windows
+from dockledger.llm.attention import Adam, AttentionModel, Shape, embedding_rows, windows
 from dockledger.llm.corpus import DOCUMENT, DOCUMENT_SCHEMA, documents
 from dockledger.llm.lexicon import sum_over_words, word_counts
 from dockledger.llm.memory import releases_memory
@@ -34,6 +34,8 @@ class _Phase(NamedTuple):
 
 
 _PHASES = (_Phase(1, 0.03, 2048), _Phase(3, 0.03, 2048), _Phase(12, 0.02, 4096), _Phase(48, 0.01, 4096))
+# Ids are grouped by how often they follow each of this many: the most frequent ids, and all others as one.
+_PREDECESSORS = 256
 # Real numbers are summed as whole multiples of this, so that no sum depends on the order of its terms.
 _UNIT = 2.0**-32
 
@@ -73,14 +75,30 @@ def _unpacked(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa
         yield chunk, ids, packed.offsets // ids.itemsize
 
 
-def _id_counts(table: DataFrame, size: int) -> np.ndarray:
+def _tally(corpus: TokenizedCorpus, cells: int, cell_of: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """How many of the corpus's ids fall into each of a fixed number of cells. Tasks add up before they shuffle."""
+    size = corpus.size
+
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(cells, np.int64)
         for _, ids, _ in _unpacked(batches, size):
-            counts = np.bincount(ids)
-            yield pa.record_batch({"id": np.flatnonzero(counts), "n": counts[counts > 0]})
+            counts += np.bincount(cell_of(ids), minlength=cells)
+        yield pa.record_batch({"cell": np.flatnonzero(counts), "n": counts[counts > 0]})
+
+    totals = corpus.table.select("ids").mapInArrow(tally, "cell long, n long").groupBy("cell").sum("n").toArrow()
+    return np.bincount(*(column.to_numpy() for column in totals.columns), cells)
+
+
+def _untrained_model(corpus: TokenizedCorpus, shape: Shape, seed: int) -> AttentionModel:
+    counts = _tally(corpus, corpus.size, lambda ids: ids)
+    rows = embedding_rows(counts, shape).astype(np.int32)
+
+    def pair_of(ids: np.ndarray) -> np.ndarray:
+        own = rows.take(ids)
+        return own * _PREDECESSORS + np.roll(own, 1).clip(0, _PREDECESSORS - 1)
 
-    totals = table.mapInArrow(tally, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
-    return np.bincount(totals["id"].to_numpy(), totals["n"].to_numpy(), size)
+    follows = _tally(corpus, shape.embedded * _PREDECESSORS, pair_of)
+    return AttentionModel.untrained(counts, shape, seed, follows.reshape(shape.embedded, _PREDECESSORS))
 
 
 def _train_phase(model: AttentionModel, table: DataFrame, size: int, phase: _Phase, seed: int) -> AttentionModel:
@@ -107,7 +125,7 @@ def train_attention_model(corpus: TokenizedCorpus, shape: Shape = Shape(), seed:
 
     The weights depend on the seed and on how the texts are partitioned.
     """
-    model = AttentionModel.untrained(_id_counts(corpus.table, corpus.size), shape, seed)
+    model = _untrained_model(corpus, shape, seed)
     lot, first = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(sum(phase.share for phase in _PHASES))), 0
     for phase in _PHASES:
         texts = corpus.table.where(lot.between(first, first + phase.share - 1))

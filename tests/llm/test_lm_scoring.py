@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from dockledger.llm import queries
-from dockledger.llm.attention import Adam, AttentionModel, Batch, Shape, windows
+from dockledger.llm.attention import Adam, AttentionModel, Batch, Shape, Vocabulary, windows
 from dockledger.llm.lm_scoring import TokenizedCorpus, attention_scores, train_attention_model, unigram_scores
 from dockledger.llm.recipe import PIECE_TOKENIZER, in_fold, read_table, tokenizer_path
 from tests.llm.corpora import awkward_rows, corpus, lower_words, prose, stored_rows, with_id
@@ -62,6 +62,26 @@ def test_extreme_weights_still_give_finite_scores_and_gradients():
     assert np.isfinite(model.log_chances(batch)).all() and np.isfinite(model.gradient(batch)).all()
 
 
+def test_both_float_widths_give_the_same_chances():
+    model = tiny_model()
+    [batch] = windows(np.arange(24) % 12, np.array([0, 24]), TINY.context, TINY.overlap)
+    narrow = model.with_weights(model.flat.astype(np.float32))
+    assert narrow.log_chances(batch) == pytest.approx(model.log_chances(batch), abs=1e-4)
+
+
+def test_ids_that_follow_the_same_ids_share_a_class():
+    counts, predecessors = np.arange(8.0, 0, -1), [0, 1, 2, 3, 4, 3, 3, 0]
+    vocabulary = Vocabulary.from_counts(counts, TINY, np.eye(5)[predecessors] * counts[:, None])
+    assert vocabulary.classes.tolist() == predecessors
+    assert np.bincount(vocabulary.classes, np.exp(vocabulary.within_class)) == pytest.approx(1)
+
+
+def test_each_target_is_predicted_from_the_id_before_it():
+    ids = np.array([1, 2, 3, 4, 5, 6, 9, 9, 7, 9])
+    [batch] = windows(ids, np.array([0, 7, 8, 10]), 4, 1)
+    assert batch.inputs[batch.counted].tolist() == [9, *ids[:-1]]
+
+
 def test_overlapping_windows_count_every_id_once():
     offsets = np.cumsum([0, *range(1, 40), 5000])
     batches = windows(np.arange(offsets[-1]), offsets, 8, 3)
@@ -98,7 +118,7 @@ def test_held_out_texts_are_likelier_than_under_subword_frequencies(spark, mediu
     )
     counts = np.bincount(taught, minlength=tokenized.size) + 0.1
     score = attention_scores(held_out, train_attention_model(training)).toPandas().score.sum()
-    assert score > 0.9 * np.log10(counts[unseen] / counts.sum()).sum()
+    assert score > 0.8 * np.log10(counts[unseen] / counts.sum()).sum()
 
 
 def test_the_report_learns_from_six_folds_of_seven(spark, small_dir):
