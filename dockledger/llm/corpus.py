@@ -31,9 +31,14 @@ def text_bytes(docs: DataFrame) -> int:
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
+def lower_ascii(text: Column | str) -> Column:
+    """A text with its letters A to Z, and no others, in lower case."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
 def lower_words(text: Column | str, pattern: str = SPACED_WORD) -> Column:
     """The matches of a pattern in a text whose letters A to Z are put in lower case."""
-    return F.regexp_extract_all(F.translate(text, ascii_uppercase, ascii_lowercase), F.lit(pattern), 0)
+    return F.regexp_extract_all(lower_ascii(text), F.lit(pattern), 0)
 
 
 def join_side(table: DataFrame) -> DataFrame:

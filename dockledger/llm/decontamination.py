@@ -48,7 +48,6 @@ def benchmark_overlap(
         .join(quoted.agg(F.array_sort(F.collect_set("item_id")).alias("items")), DOCUMENT, "left")
         .withColumns({"n_hit": F.size(within_text).cast("long"), "items": F.coalesce("items", F.array())})
         .withColumn("contaminated", (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= percent * F.col("n_words")))
-        .withColumn("row", F.explode(F.sequence(F.lit(1), "n_rows")))
         .select(*DOCUMENT, "n_words", "n_hit", "items", "contaminated")
     )
 

@@ -11,11 +11,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dockledger.llm.corpus import DOCUMENT, DOCUMENT_SCHEMA, documents, join_side, lower_words
+from dockledger.llm.corpus import DOCUMENT, DOCUMENT_SCHEMA, documents, join_side, lower_ascii, lower_words
 from dockledger.sources.scratch import materialize, scratch_folder
 
-# Digits, lower-case letters and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Digits, letters and everything beyond ASCII.
+WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _MATCH = [*DOCUMENT, "phrase_id", "start", "length"]
 
 
@@ -24,9 +24,15 @@ def index_words(text: Column | str) -> Column:
     return lower_words(text, WORD)
 
 
+def _term(word: Column) -> Column:
+    """The hash of a word with A to Z in lower case. For ASCII words ``lower`` does that too, and much faster."""
+    lowered = F.when(F.length(word) == F.octet_length(word), F.lower(word)).otherwise(lower_ascii(word))
+    return F.when(word.isNotNull(), F.xxhash64(lowered)).alias("term")
+
+
 @dataclass(frozen=True)
 class PhraseIndex:
-    """``postings`` has a row per word: ``term``, document and ``position``. A text without words has one of nulls."""
+    """``postings`` has a row per word: ``term``, document and ``position``. A null term marks the end of each text."""
 
     postings: DataFrame
 
@@ -34,9 +40,9 @@ class PhraseIndex:
     def build(cls, rows: DataFrame, path: str | None = None) -> PhraseIndex:
         """Index every word of the documents, in a new folder at ``path`` or else in scratch space."""
         path = path or f"{scratch_folder(rows.sparkSession, 'index')}/postings"
-        words = documents(rows).select(*DOCUMENT, F.posexplode_outer(index_words("text")).alias("position", "word"))
-        term = F.when(F.col("word").isNotNull(), F.xxhash64("word"))
-        words.select(term.alias("term"), *DOCUMENT, "position").sortWithinPartitions("term").write.parquet(path)
+        ended = F.array_append(F.regexp_extract_all("text", F.lit(WORD), 0), F.lit(None).cast("string"))
+        words = documents(rows).select(*DOCUMENT, F.posexplode(ended).alias("position", "word"))
+        words.select(_term(F.col("word")), *DOCUMENT, "position").sortWithinPartitions("term").write.parquet(path)
         return cls.open(rows.sparkSession, path)
 
     @classmethod
@@ -45,11 +51,9 @@ class PhraseIndex:
         return cls(spark.read.schema(f"term long, {DOCUMENT_SCHEMA}, position int").parquet(path))
 
     def word_counts(self) -> DataFrame:
-        """Each document's ``n_words``, and the number of equal rows, ``n_rows``, in which it was indexed."""
-        return self.postings.groupBy(*DOCUMENT).agg(
-            F.coalesce(F.max("position") + 1, F.lit(0)).cast("long").alias("n_words"),
-            F.count_if(F.coalesce("position", F.lit(0)) == 0).alias("n_rows"),
-        )
+        """Each indexed row's ``n_words``. The ends sort first, so only the first pages of each segment are read."""
+        ends = self.postings.where(F.col("term").isNull())
+        return ends.select(*DOCUMENT, F.col("position").cast("long").alias("n_words"))
 
     def _lists_of(self, terms: DataFrame) -> DataFrame:
         return self.postings.join(join_side(terms.select("term").distinct()), "term", "left_semi")
@@ -58,7 +62,7 @@ class PhraseIndex:
         """The terms of the phrases whose every word is in the index; a phrase's rarest term has ``rarity`` 1."""
         terms = phrases.select(
             "phrase_id", F.size("words").alias("length"), F.posexplode("words").alias("offset", "word")
-        ).select("phrase_id", "length", "offset", F.xxhash64("word").alias("term"))
+        ).select("phrase_id", "length", "offset", _term(F.col("word")))
         frequencies = join_side(self._lists_of(terms).groupBy("term").count())
         rarest_first = Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("count"), "offset")
         return materialize(

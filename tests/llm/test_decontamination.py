@@ -34,6 +34,7 @@ def test_overlap_equals_a_search_of_every_window(spark):
     long_item, thirteen = prose(50, 30), prose(51, 13)
     items = [(9, long_item), (10, long_item), (10, long_item), (11, thirteen), (12, "Two, words"), (13, "ONE")]
     items += [(14, "la " * 13), (15, None), (16, "?!"), (None, "no id here"), (17, prose(2, 20)), (18, "one unknown")]
+    items += [(19, "École nÖrd")]
     rows = [
         (1, f"{prose(60, 20)} {long_item.replace(' ', ' - ')} {prose(61, 5)}"),
         (2, " ".join(long_item.split()[:12])),
@@ -42,13 +43,15 @@ def test_overlap_equals_a_search_of_every_window(spark):
         (5, "La " * 500),
         (6, "there is NO ID HERE"),
         (7, " ".join(reversed(thirteen.split()))),
+        (8, "ÉCOLE NÖRD"),
+        (9, "école nörd"),
         *awkward_rows(),
     ]
     overlap = benchmark_overlap(PhraseIndex.build(corpus(spark, rows)), benchmark(spark, items)).collect()
     assert bag((r.doc_id, r.n_words, r.n_hit, tuple(r["items"]), r.contaminated) for r in overlap) == bag(
         by_hand(rows, items)
     )
-    assert {row.doc_id for row in overlap if row.contaminated} == {1, 3, 5, 6, 1004, 1005, -5}
+    assert {row.doc_id for row in overlap if row.contaminated} == {1, 3, 5, 6, 8, 1004, 1005, -5}
 
 
 def test_slop_finds_words_near_their_place(spark, tmp_path):
