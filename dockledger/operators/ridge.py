@@ -2,7 +2,7 @@
 
 Spark reduces the rows to the normal equations, a sparse matrix of how often two members occur together, and
 solves them by conjugate gradients in the form of Chronopoulos and Gear (1989). An iteration is one join and one
-aggregation, so not even the vector of effects has to fit on one machine.
+aggregation, whose inner products are summed as it is stored. Not even the vector of effects has to fit on one machine.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from dockledger.operators.joins import find_hot_keys, look_up
@@ -44,15 +44,17 @@ def _solve(equations: DataFrame, max_residual: float) -> DataFrame:
     residual, product = F.col("residual"), F.col("product")
     scaled = residual / F.col("scale")
     carried = [F.max(F.when(_on_diagonal(), F.col(name))).alias(name) for name in _VECTORS]
-    sums = F.sum(residual * scaled), F.sum(product * scaled), F.sum(residual * residual)
+    inner_products = {"energy": residual * scaled, "curvature": product * scaled, "squares": residual * residual}
+    sums = [F.sum(term).alias(name) for name, term in inner_products.items()]
     hot_keys = find_hot_keys(equations, ["column"], "row")["column"]
     start = dict.fromkeys(_VECTORS, F.lit(0.0)) | {"scale": F.col("weight"), "residual": F.col("target")}
     state, last_energy, stride = equations.where(_on_diagonal()).withColumns(start), math.inf, 1.0
     while True:
         vectors = state.select(F.col("row").alias("column"), *_VECTORS)
         terms = look_up(equations, vectors, "column", "row", "inner", hot_keys).groupBy("row")
-        state = materialize(terms.agg(F.sum(F.col("weight") * scaled).alias("product"), *carried))
-        energy, curvature, squares = state.agg(*sums).first()
+        multiplied, totals = terms.agg(F.sum(F.col("weight") * scaled).alias("product"), *carried), Observation()
+        state = materialize(multiplied.observe(totals, *sums))
+        energy, curvature, squares = map(totals.get.get, inner_products)
         if math.sqrt(squares or 0) <= max_residual:
             return state.select("row", "effect")
         momentum, last_energy = energy / last_energy, energy
