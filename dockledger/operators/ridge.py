@@ -1,8 +1,9 @@
 """Ridge regression on categorical factors: one additive effect per member of each factor.
 
 Spark reduces the rows to the normal equations, a sparse matrix of how often two members occur together, and
-solves them by conjugate gradients in the form of Chronopoulos and Gear (1989). An iteration is one join and one
-aggregation, whose inner products are summed as it is stored. Not even the vector of effects has to fit on one machine.
+solves them by conjugate gradients in the form of Chronopoulos and Gear (1989). The matrix is cut into parts that stay
+on the executors. An iteration shuffles only vectors, and its inner products are summed as it is stored, so the driver
+gets three numbers from it. Not even the vector of effects has to fit on one machine.
 """
 
 from __future__ import annotations
@@ -13,14 +14,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from dockledger.operators.joins import find_hot_keys, look_up
+from dockledger.operators.joins import look_up_each, too_large_to_broadcast
 from dockledger.operators.reshape import as_rows
 from dockledger.sources.scratch import materialize
 
 # No effect is further than this from the exact minimum.
 TOLERANCE = 1e-9
+ENTRIES_PER_PART = 250_000
 
-_VECTORS = ("scale", "effect", "residual", "direction", "image")
+_ENDS = ("row", "column")
 
 
 def _normal_equations(cells: DataFrame, factors: Sequence[str], mean: float, penalty: float) -> DataFrame:
@@ -39,21 +41,53 @@ def _on_diagonal() -> Column:
     return F.col("row") == F.col("column")
 
 
+def _in_parts(equations: DataFrame, parts: int) -> DataFrame:
+    """The matrix, with each entry in the ``part`` of the rarer of its two members.
+
+    A rare member's value is then needed in few parts, and a dominant member's entries are spread over all of them.
+    """
+    diagonal = equations.where(_on_diagonal())
+    sizes = {end: too_large_to_broadcast(diagonal.select(end, F.col("rows").alias(f"{end}_size"))) for end in _ENDS}
+    entries = look_up_each(equations.select(*_ENDS, "weight"), sizes, F.struct(*_ENDS))
+    rarer = F.when(F.col("row_size") < F.col("column_size"), F.col("row")).otherwise(F.col("column"))
+    part = F.pmod(F.xxhash64(rarer), F.lit(parts)).cast("int")
+    return materialize(entries.select(*_ENDS, "weight", part.alias("part"))).repartitionById(parts, "part")
+
+
+def _multiplied(matrix: DataFrame, parts: int, state: DataFrame, vector: Column) -> DataFrame:
+    """The state with the matrix times ``vector`` as its ``product``. A value goes to the parts it is ``needed_in``."""
+    values = state.select(F.explode("needed_in").alias("part"), F.col("row").alias("column"), vector.alias("value"))
+    terms = matrix.join(values.repartitionById(parts, "part").hint("shuffle_hash"), ["part", "column"])
+    products = terms.groupBy("row").agg(F.sum(F.col("weight") * F.col("value")).alias("product"))
+    return state.drop("product").join(too_large_to_broadcast(products), "row")
+
+
 def _solve(equations: DataFrame, max_residual: float) -> DataFrame:
+    parts = 1 + equations.count() // ENTRIES_PER_PART
+    matrix = _in_parts(equations, parts).persist()
+    try:
+        routes = matrix.groupBy(F.col("column").alias("row")).agg(F.collect_set("part").alias("needed_in"))
+        start = equations.where(_on_diagonal()).select(
+            "row",
+            F.col("weight").alias("scale"),
+            F.col("target").alias("residual"),
+            *[F.lit(0.0).alias(name) for name in ("effect", "direction", "image")],
+        )
+        return _iterate(matrix, parts, materialize(start.join(too_large_to_broadcast(routes), "row")), max_residual)
+    finally:
+        matrix.unpersist()
+
+
+def _iterate(matrix: DataFrame, parts: int, state: DataFrame, max_residual: float) -> DataFrame:
     """``product`` is the matrix times the residual scaled by its diagonal, and ``image`` it times the direction."""
     residual, product = F.col("residual"), F.col("product")
     scaled = residual / F.col("scale")
-    carried = [F.max(F.when(_on_diagonal(), F.col(name))).alias(name) for name in _VECTORS]
     inner_products = {"energy": residual * scaled, "curvature": product * scaled, "squares": residual * residual}
     sums = [F.sum(term).alias(name) for name, term in inner_products.items()]
-    hot_keys = find_hot_keys(equations, ["column"], "row")["column"]
-    start = dict.fromkeys(_VECTORS, F.lit(0.0)) | {"scale": F.col("weight"), "residual": F.col("target")}
-    state, last_energy, stride = equations.where(_on_diagonal()).withColumns(start), math.inf, 1.0
+    last_energy, stride = math.inf, 1.0
     while True:
-        vectors = state.select(F.col("row").alias("column"), *_VECTORS)
-        terms = look_up(equations, vectors, "column", "row", "inner", hot_keys).groupBy("row")
-        multiplied, totals = terms.agg(F.sum(F.col("weight") * scaled).alias("product"), *carried), Observation()
-        state = materialize(multiplied.observe(totals, *sums))
+        totals = Observation()
+        state = materialize(_multiplied(matrix, parts, state, scaled).observe(totals, *sums))
         energy, curvature, squares = map(totals.get.get, inner_products)
         if math.sqrt(squares or 0) <= max_residual:
             return state.select("row", "effect")
@@ -77,6 +111,6 @@ def additive_effects(df: DataFrame, factors: Sequence[str], target: str, penalty
     name = F.split("row", "=", 2)
     return (
         equations.where(_on_diagonal())
-        .join(_solve(equations, penalty * TOLERANCE), "row")
+        .join(too_large_to_broadcast(_solve(equations, penalty * TOLERANCE)), "row")
         .select(name[0].alias("factor"), name[1].alias("member"), "rows", "effect", F.lit(mean).alias("mean"))
     )

@@ -145,6 +145,27 @@ def test_the_ridge_solver_finds_the_exact_minimum(spark):
     assert found == pytest.approx(dict(zip(design, exact)), abs=1e-9)
 
 
+def test_the_ridge_solver_broadcasts_nothing_and_leaves_its_matrix_in_place(spark, monkeypatch, capsys):
+    store, plans = ridge.materialize, []
+
+    def explain_and_store(rows):
+        rows.explain()
+        plans.append(capsys.readouterr().out)
+        return store(rows)
+
+    monkeypatch.setattr(ridge, "materialize", explain_and_store)
+    monkeypatch.setattr(ridge, "ENTRIES_PER_PART", 4, raising=False)
+    rows = pd.DataFrame({"a": ["x", "x", "x", "y"], "b": ["u", "u", "v", "v"], "days": [1, 2, 4, 9]})
+    design = pd.get_dummies(rows[["a", "b"]], dtype=float)
+    exact = np.linalg.solve(design.T @ design + 10 * np.eye(4), design.T @ (rows.days - rows.days.mean()))
+    effects = explain_and_store(ridge.additive_effects(frame(spark, **rows), ["a", "b"], "days", 10)).collect()
+    found = {f"{row.factor}_{row.member}": row.effect for row in effects}
+    assert found == pytest.approx(dict(zip(design, exact)), abs=1e-9)
+    assert "Broadcast" not in "".join(plans)
+    above_matrix, matrix, _ = plans[-2].partition("ShuffledHashJoin")[2].partition("InMemoryTableScan")
+    assert matrix and "Exchange" not in above_matrix
+
+
 def test_a_bloom_filter_has_no_false_alarms_and_few_misses(spark):
     ids = spark.range(40_000).withColumn("key", F.concat(F.lit("PO"), "id"))
     absent = bloom.certainly_absent(ids, "key", "id", bloom.build_filter(ids.where("id < 20000"), "key"))
