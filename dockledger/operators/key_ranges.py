@@ -9,14 +9,32 @@ from pyspark.sql import functions as F
 
 MAX_RANGES = 128
 _MAX_PREFIX = 24
+# The most keys, or ranges of them, that the driver takes at once.
+_MAX_FETCHED = 16 * MAX_RANGES
 
+_Range = tuple[str, str]
 
-def _any_of(conditions: list[Column]) -> Column:
-    """Their disjunction as a balanced tree, which keeps the plan shallow."""
-    if len(conditions) <= 1:
-        return conditions[0] if conditions else F.lit(False)
-    half = len(conditions) // 2
-    return _any_of(conditions[:half]) | _any_of(conditions[half:])
+
+def _in_any(key: Column, ranges: list[_Range]) -> Column:
+    """Whether a key lies in one of the sorted ranges, as a binary search. A row meets few of the comparisons."""
+
+    def outside_gaps(bounds: Column, part: list[_Range]) -> Column:
+        if len(part) == 1:
+            return bounds
+        lower, upper = part[: len(part) // 2], part[len(part) // 2 :]
+        return bounds & (outside_gaps(key <= lower[-1][1], lower) | outside_gaps(key >= upper[0][0], upper))
+
+    return outside_gaps(key.between(ranges[0][0], ranges[-1][1]), ranges) if ranges else F.lit(False)
+
+
+def _merged(ranges: list[_Range], length: int) -> tuple[list[_Range], int]:
+    """The ranges merged by the longest prefix, of ``length`` at most, that leaves few enough; and its length."""
+    while True:
+        groups = [list(group) for _, group in groupby(sorted(ranges), lambda ends: ends[0][:length])]
+        ranges = [(group[0][0], group[-1][1]) for group in groups]
+        if len(ranges) <= MAX_RANGES:
+            return ranges, length
+        length -= 1
 
 
 def in_ranges_of(rows: DataFrame, key: str) -> Column:
@@ -24,18 +42,17 @@ def in_ranges_of(rows: DataFrame, key: str) -> Column:
 
     The keys are grouped by the longest prefix that gives few enough groups, and each group becomes one range. So a
     handful of keys are matched exactly, and one old id among many recent ones doesn't drag in all that lie between.
+
+    A prefix that is too long for some of the keys is too long for all. So a draw of them says which length to try
+    first, and all keys are then grouped by that one prefix, not by every prefix that they have.
     """
-    lengths = F.explode(F.sequence(F.lit(0), F.least(F.length(key) + 1, F.lit(_MAX_PREFIX))))
-    groups = (
-        rows.dropna(subset=key)
-        .select(key, lengths.alias("length"))
-        .groupBy("length", F.left(key, "length"))
-        .agg(F.min(key).alias("low"), F.max(key).alias("high"))
-        .orderBy("length")
-        .limit(MAX_RANGES + 1)
-        .collect()
-    )
-    levels = [list(level) for _, level in groupby(groups, lambda group: group.length)]
-    *coarser, finest = (levels[:-1] if len(groups) > MAX_RANGES else levels) or [[]]
-    ended = [group for level in coarser for group in level if len(group.low) < group.length]
-    return _any_of([F.col(key).between(group.low, group.high) for group in (*ended, *finest)])
+    keys = rows.select(key).dropna()
+    found = [(value, value) for [value] in keys.orderBy(F.rand(0)).limit(_MAX_FETCHED + 1).collect()]
+    _, longest = _merged(found, _MAX_PREFIX)
+    for length in range(longest, -1, -1):
+        if len(found) > _MAX_FETCHED:
+            groups = keys.groupBy(F.left(key, F.lit(length))).agg(F.min(key).alias("low"), F.max(key).alias("high"))
+            found = [(group.low, group.high) for group in groups.orderBy("low").limit(_MAX_FETCHED + 1).collect()]
+        if len(found) <= _MAX_FETCHED:
+            break
+    return _in_any(F.col(key), _merged(found, length)[0])

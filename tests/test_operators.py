@@ -134,6 +134,23 @@ def test_key_ranges_hold_every_key_and_skip_the_gaps(spark):
         assert (wanted.where(~condition).dropna().count(), stored.where(condition).count()) == (0, matched)
 
 
+def test_key_ranges_are_found_without_a_row_for_every_prefix(spark, monkeypatch, capsys):
+    keys = spark.range(10_000).select(F.format_string("PO%010d", "id").alias("key"))
+    collect = type(keys).collect
+    monkeypatch.setattr(type(keys), "collect", lambda rows: rows.explain() or collect(rows))
+    assert keys.where(in_ranges_of(keys, "key")).count() == 10_000
+    plans = capsys.readouterr().out
+    assert "Aggregate" in plans and "Generate" not in plans
+
+
+def test_key_ranges_hold_the_rare_keys_that_a_dominant_one_hides(spark):
+    key = F.when(F.col("id") < 3_000, F.format_string("PO%06d", F.col("id") * 7)).otherwise("blanket order")
+    keys = spark.range(300_000).select(key.alias("key"))
+    condition = in_ranges_of(keys, "key")
+    assert keys.where(~condition).count() == 0
+    assert frame(spark, key=["A", "PO001000", "PO999999", "z"]).where(condition).count() == 0
+
+
 def test_the_ridge_solver_finds_the_exact_minimum(spark):
     chance = np.random.default_rng(1)
     rows = pd.DataFrame({"a": chance.choice(["x", "y=1", ""], 200), "b": chance.choice(["x", "z"], 200)})
