@@ -110,14 +110,21 @@ def _clean_rows(orders: DataFrame, deliveries: DataFrame, tallies: DataFrame, ho
     return pairs.union(pair_deliveries(valid.join(served, "order_id", "anti"), deliveries.limit(0), hot_keys=[]))
 
 
+def _is_first_load(store: Store) -> bool:
+    return store.marks["loads"] == 1
+
+
 def _clean_changes(store: Store, touched: Touched) -> DataFrame:
     """What a load changes in the clean table, worked out from the ledgers alone.
 
     Only an amended order has all its deliveries paired anew. For any other, such as a blanket order with one more
-    delivery, only the deliveries of this load are looked at.
+    delivery, only the deliveries of this load are looked at. The first load has no rows to compare its own with.
     """
-    posted = touched.delivery_entries
-    unchanged = file_by_order(store, touched).join(posted, "delivery_id", "anti").withColumn("sign", F.lit(0))
+    posted, earlier = touched.delivery_entries, file_by_order(store, touched)
+    if _is_first_load(store):
+        rows = pair_deliveries(validate(touched.order_entries, ORDERS), validate(posted, DELIVERIES))
+        return rows.select(F.lit(INSERT).alias("change"), "*")
+    unchanged = earlier.join(posted, "delivery_id", "anti").withColumn("sign", F.lit(0))
     needed = unchanged.unionByName(posted), touched.orders, touched.tallies
     deliveries, orders, tallies = side_by_side(store.spark, *[partial(materialize, rows) for rows in needed])
     hot_keys = find_hot_keys(deliveries, ["order_id"], "delivery_id")["order_id"]
@@ -130,7 +137,7 @@ def _apply_to_clean(store: Store, touched: Touched, changes: DataFrame) -> None:
 
     The first load starts the table afresh, since the ledgers know nothing of rows that a backfill stored before.
     """
-    if store.marks["loads"] == 1:
+    if _is_first_load(store):
         store.replace(CLEAN, changes)
         return
     superseded = touched.order_entries.where("sign < 0").select(day_of("order_date").alias("order_day"))
@@ -142,7 +149,8 @@ def _apply_to_clean(store: Store, touched: Touched, changes: DataFrame) -> None:
 def upsert_clean(store: Store, orders_load: DataFrame, deliveries_load: DataFrame) -> None:
     """Insert, update and delete the clean rows that a load changes, and leave all other files untouched."""
     touched = post_load(store, orders_load, deliveries_load)
-    _apply_to_clean(store, touched, materialize(_clean_changes(store, touched)))
+    changes = _clean_changes(store, touched)
+    _apply_to_clean(store, touched, changes if _is_first_load(store) else materialize(changes))
 
 
 def merge_into_clean(store: Store, orders_load: DataFrame, deliveries_load: DataFrame) -> None:

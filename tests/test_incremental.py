@@ -93,6 +93,18 @@ def test_a_merge_logs_its_changes_and_rewrites_only_touched_days(store, feeds, j
     assert store.folders(tables.CLEAN, [date(2023, 12, 30)]) == untouched
 
 
+@pytest.mark.parametrize("merge", [tables.upsert_clean, tables.merge_into_clean])
+def test_a_first_load_stores_its_clean_rows_without_working_copies(store, feeds, monkeypatch, merge):
+    copies = []
+    monkeypatch.setattr(tables, "materialize", lambda rows: copies.append(rows.columns) or rows)
+    loads.catch_up_at_once(store, feeds, merge)
+    expected = rows_of(clean_table(*feeds))
+    assert copies == []
+    assert rows_of(store.read(tables.CLEAN)) == expected
+    inserts = rows_of(tables.changes_after(store, 0).where("change = 'INSERT'"), *tables.CLEAN.columns)
+    assert inserts == (expected if merge is tables.merge_into_clean else bag([]))
+
+
 def test_a_backfill_empties_days_in_its_range_and_leaves_the_others_outdated(store, feeds, january):
     tables.rebuild_clean(store, *january)
     untouched = store.folders(tables.CLEAN, [date(2024, 1, 1)])
