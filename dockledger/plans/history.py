@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from dockledger.feeds import DELIVERIES, DIMENSIONS, ORDERS, Feed
 from dockledger.functions.dates import day_of
+from dockledger.functions.numbers import total
 from dockledger.operators import ordered
 from dockledger.operators.dedup import keep_last
 from dockledger.operators.joins import too_large_to_broadcast
 from dockledger.operators.reshape import as_rows, union_all
-from dockledger.plans.kpi import kpis_from_tallies, tally
+from dockledger.plans.kpi import kpis_from_tallies
 from dockledger.plans.layers import is_valid, read_dates, standardize_status, valid_records
 from dockledger.plans.outcomes import delivery_totals
 from dockledger.sources.scratch import materialize
@@ -98,32 +99,50 @@ def _holds_at_start_of(day: Column) -> Column:
     return (F.col("spell.arrived") < day) & (F.col("spell.replaced").isNull() | (day <= F.col("spell.replaced")))
 
 
+def _delivery_moves(deliveries_raw: DataFrame) -> DataFrame:
+    """By how many ``loads`` an order's valid deliveries of a ``delivery_day`` have changed ``since`` an arrival day.
+
+    ``served`` is 1 where the order goes from no delivery to some and -1 where it goes back, so its sum up to a day
+    says whether the order had any. ``is_further`` marks all of an order's rows but the first.
+    """
+    edges = as_rows([{"since": F.col("spell.arrived"), "step": 1}, {"since": F.col("spell.replaced"), "step": -1}])
+    so_far = Window.partitionBy("order_id").orderBy("since", "delivery_day").rowsBetween(Window.unboundedPreceding, 0)
+    after, before = F.col("balance"), F.col("balance") - F.col("loads")
+    return (
+        _valid_spells(deliveries_raw, DELIVERIES)
+        .select("order_id", day_of("delivery_date").alias("delivery_day"), edges)
+        .dropna(subset="since")
+        .groupBy("order_id", "since", "delivery_day")
+        .agg(F.sum("step").alias("loads"))
+        .withColumns({"balance": F.sum("loads").over(so_far), "is_further": F.row_number().over(so_far) > 1})
+        .withColumn("served", (after > 0).cast("int") - (before > 0).cast("int"))
+    )
+
+
 def kpis_as_known(orders_raw: DataFrame, deliveries_raw: DataFrame, ages: Sequence[int]) -> DataFrame:
     """Each day's KPIs from the records received before the start of the day that is ``age_days`` later.
 
     The feeds are read once for all days and ages: a record counts at the cut-offs within its spell. Deliveries
     are netted by the days on which spells begin and end, so even a blanket order has a row per pair of days at most.
+    Every tally is a plain sum over those rows, so a task keeps totals per day and age, not per order.
     """
     cut_off = F.date_add("date", "age_days")
     orders = (
         _valid_spells(orders_raw, ORDERS)
         .withColumns({"date": day_of("order_date"), "due": day_of("expected_delivery_date")})
-        .withColumn("age_days", F.explode(F.lit(list(ages))))
+        .withColumn("age_days", F.explode(F.lit(sorted(set(ages)))))
         .where(_holds_at_start_of(cut_off))
         .select("order_id", "date", "age_days", "due")
     )
-    edges = as_rows([{"since": F.col("spell.arrived"), "step": 1}, {"since": F.col("spell.replaced"), "step": -1}])
-    deliveries = (
-        _valid_spells(deliveries_raw, DELIVERIES)
-        .select("order_id", day_of("delivery_date").alias("delivery_day"), edges)
-        .dropna(subset="since")
-        .groupBy("order_id", "since", "delivery_day")
-        .agg(F.sum("step").alias("loads"))
-    )
-    loads, delay = F.when(F.col("since") < cut_off, F.col("loads")), F.datediff("delivery_day", "due")
-    outcomes = (
-        orders.join(too_large_to_broadcast(deliveries), "order_id", "left")
-        .groupBy("order_id", "date", "age_days")
-        .agg(*delivery_totals(loads, delay))
+    loads, served = (F.when(F.col("since") < cut_off, F.col(name)) for name in ("loads", "served"))
+    order_count = F.count("*") - F.count_if("is_further")
+    tallies = (
+        orders.join(too_large_to_broadcast(_delivery_moves(deliveries_raw)), "order_id", "left")
+        .groupBy("date", "age_days")
+        .agg(
+            order_count.alias("orders"),
+            (order_count - total(served) + total(loads)).alias("clean_rows"),
+            *delivery_totals(loads, F.datediff("delivery_day", "due")),
+        )
     )
-    return kpis_from_tallies(tally(outcomes, "date", "age_days"))
+    return kpis_from_tallies(tallies)

@@ -35,6 +35,11 @@ def test_the_quality_report_scans_each_feed_once_without_a_join(plan_of):
     assert (plan.count("FileScan"), plan.count("Exchange hashpartitioning"), plan.count("Join")) == (2, 1, 0)
 
 
+def test_restated_kpis_keep_no_totals_per_order_and_age(plan_of):
+    keys = re.findall(r"Aggregate\(keys=\[(.*?)\]", plan_of("kpi_restatements"))
+    assert {re.sub(r"#\d+", "", names) for names in keys if "age_days" in names} == {"date, age_days"}
+
+
 def test_a_blanket_order_is_joined_by_salt(plan_of):
     assert re.search(r"SortMergeJoin \[order_id#\d+, _salt", plan_of("clean_orders"))
 
