@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from dockledger.feeds import DELIVERIES, FEEDS, ORDERS, Feed
 from dockledger.functions.dates import day_of
 from dockledger.operators.dedup import keep_last
-from dockledger.operators.joins import look_up
+from dockledger.operators.joins import find_hot_keys, look_up
 from dockledger.operators.key_ranges import in_ranges_of
 from dockledger.operators.reshape import as_rows, union_all
 from dockledger.plans.layers import is_valid, read_dates
@@ -75,25 +75,36 @@ def _near(store: Store, table: Table, wanted: DataFrame) -> DataFrame:
     return rows.where(in_ranges_of(wanted, table.sorted_by)) if store.folders(table) else rows
 
 
+def _without_storms(load: DataFrame, key: str) -> DataFrame:
+    """A load in which an id that was sent often enough to swamp a task has only its last copy."""
+    storms = find_hot_keys(load, [key], "seq")[key]
+    in_storm = F.col(key).isin(storms)
+    return load.where(~in_storm).union(keep_last(load.where(in_storm), [key])) if storms else load
+
+
 def _entries(ledger: DataFrame, load: DataFrame, feed: Feed) -> DataFrame:
-    """What a load of raw rows adds to a ledger: at most one record and one reversal per id."""
-    record = [*feed.columns, "seq"]
-    arrived = read_dates(load.dropna(subset=feed.key), feed)
-    known = ledger.join(arrived.select(feed.key).distinct(), feed.key, "semi")
+    """What a load of raw rows adds to a ledger: at most one record and one reversal per id.
+
+    One shuffle by ranges of ids both brings an id's versions together and lays the entries out as they are stored.
+    """
+    record = [name for name in (*feed.columns, "seq") if name != feed.key]
+    named = load.dropna(subset=feed.key)
+    arrived = read_dates(_without_storms(named, feed.key), feed)
+    known = ledger.join(named.select(feed.key).distinct(), feed.key, "semi")
     versions = union_all(
         rows.select(feed.key, F.struct(*record).alias(side)) for side, rows in (("new", arrived), ("old", known))
-    )
+    ).repartitionByRange(feed.key)
     latest = versions.groupBy(feed.key).agg(*[F.max_by(side, f"{side}.seq").alias(side) for side in ("new", "old")])
     entries = as_rows(
         {**{name: F.col(f"{side}.{name}") for name in record}, "sign": sign} for side, sign in (("new", 1), ("old", -1))
     )
-    return latest.where("old IS NULL OR new.seq > old.seq").select(entries).dropna(subset="seq")
+    return latest.where("old IS NULL OR new.seq > old.seq").select(feed.key, entries).dropna(subset="seq")
 
 
 def _post(store: Store, feed: Feed, load: DataFrame, load_no: int) -> DataFrame:
     ledger = ledger_of(feed)
-    entries = _entries(_near(store, ledger, load), load, feed)
-    return store.append(ledger, entries.withColumn("load_no", F.lit(load_no))).where(is_valid(feed))
+    entries = _entries(_near(store, ledger, load), load, feed).withColumn("load_no", F.lit(load_no))
+    return store.append(ledger, entries, in_ranges=True).where(is_valid(feed))
 
 
 def post_load(store: Store, orders_load: DataFrame, deliveries_load: DataFrame) -> Touched:

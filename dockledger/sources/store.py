@@ -122,10 +122,13 @@ class Store:
         nulls = [F.lit(None).cast(data_type).alias(name) for name, data_type in table.columns.items()]
         return self.spark.range(1).select(*nulls).limit(0)
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows to a table that is not split by period, and return them as stored."""
+    def append(self, table: Table, rows: DataFrame, in_ranges: bool = False) -> DataFrame:
+        """Add rows to a table that is not split by period, and return them as stored.
+
+        Rows that are already partitioned ``in_ranges`` of the column that the table is sorted by aren't shuffled again.
+        """
         self._compact(table)
-        part = self._write(table, rows)
+        part = self._write(table, rows, in_ranges=in_ranges)
         self._parts(table)[f"0 {part}"] = part
         return self.spark.read.schema(schema_of(table.columns)).parquet(f"{self._folder}/{part}")
 
@@ -168,13 +171,13 @@ class Store:
     def _parts(self, table: Table) -> dict[str, str]:
         return self._state["tables"].setdefault(table.name, {})
 
-    def _write(self, table: Table, rows: DataFrame, *partition_columns: str) -> str:
+    def _write(self, table: Table, rows: DataFrame, *partition_columns: str, in_ranges: bool = False) -> str:
         part = f"{table.name}/{self._state['version'] + 1}-{uuid.uuid4().hex}"
         typed = [F.col(name).cast(data_type) for name, data_type in table.columns.items()]
         rows = rows.select(*typed, *partition_columns)
         if table.sorted_by:
             # The hash spreads a dominant key over several tasks.
-            ranges = rows.repartitionByRange(table.sorted_by, F.hash(*table.columns))
+            ranges = rows if in_ranges else rows.repartitionByRange(table.sorted_by, F.hash(*table.columns))
             rows = ranges.sortWithinPartitions(table.sorted_by)
         writer = rows.write.options(**_SEARCHABLE if table.sorted_by else {})
         writer.partitionBy(*partition_columns).parquet(f"{self._folder}/{part}")

@@ -153,6 +153,20 @@ def test_a_load_appends_only_what_it_changes(spark, store, feeds, january):
     ]
 
 
+def test_records_are_shuffled_once_on_their_way_into_a_ledger(store, feeds, monkeypatch, capsys):
+    writer = type(feeds[0]).write
+    monkeypatch.setattr(type(feeds[0]), "write", property(lambda rows: rows.explain() or writer.fget(rows)))
+    posted = ledger._post(store, ORDERS, feeds[0], 1)
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert rows_of(posted, "order_id", "seq") == bag([("A", 1), ("B", 5), ("C", 3), ("D", 4)])
+
+
+def test_a_retry_storm_is_cut_to_its_last_copy_before_it_reaches_one_task(spark):
+    load = raw_feed(spark, ORDERS, [order("A"), *[order("storm")] * 2_000, order("A")])
+    calmed = ledger._without_storms(load, "order_id")
+    assert rows_of(calmed, "order_id", "seq") == bag([("A", 1), ("storm", 2_001), ("A", 2_002)])
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize(
     ("merge", "table", "statement"),
