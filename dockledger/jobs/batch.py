@@ -30,6 +30,7 @@ from dockledger.sources.csv_records import (
     ingest,
     parse_records,
     read_ingested,
+    with_blocks,
 )
 from dockledger.sources.csv_tables import write_csv, write_report
 from dockledger.sources.files import SharedPath
@@ -90,7 +91,8 @@ def read_saved_kpis(spark: SparkSession, kpi_path: str) -> DataFrame:
 
 def _ingest_feeds(run: Run, raw_files: RawFiles) -> tuple[list[DataFrame], Layout]:
     """Both folders as raw feeds. They are stored first, so that the text is parsed once however often it is needed."""
-    sources = raw_files.lines(run.spark)
+    first_scans = [partial(with_blocks, lines) for _, lines in raw_files.lines(run.spark)]
+    sources = list(zip(FEEDS, side_by_side(run.spark, *first_scans)))
     layout = raw_files.layout(sources)
 
     def ingest_feed(feed: Feed, lines: CsvLines) -> DataFrame:

@@ -57,7 +57,7 @@ class Layout:
     def spread(self, clean: DataFrame) -> DataFrame:
         """A clean table with a column for each further value."""
         values = [
-            F.col(f"further_{feed}")[self.further[feed].index(name)].alias(published)
+            F.get(f"further_{feed}", self.further[feed].index(name)).alias(published)
             for (feed, name), published in self.published_names().items()
         ]
         return clean.select(*CLEAN_COLUMNS, *values)

@@ -41,12 +41,14 @@ class CsvLines:
     lines of one block, and ``line``. ``file_name`` and ``block_order`` say which file a block is part of
     and where; they are expressions, so that they are evaluated once per block and not once per line.
     ``place`` numbers the lines of a block that aren't blank from 0, and may use the ``first_order`` among them.
+    ``blocks`` holds the descriptions of the blocks, if they have been worked out already.
     """
 
     rows: DataFrame
     file_name: Column
     block_order: Column
     place: Column
+    blocks: DataFrame | None = None
 
 
 def _block_number(archive: DataFrame) -> Column:
@@ -110,10 +112,15 @@ def lines_from_scan(scan: DataFrame, path: str) -> CsvLines:
     )
 
 
-def _with_fixed_splits(spark: SparkSession) -> SparkSession:
-    """By default files are split by the number of cores, which changes whenever an executor comes or goes."""
-    setting = "spark.sql.files.minPartitionNum"
-    return with_settings(spark, {setting: spark.conf.get(setting, None) or str(spark.sparkContext.defaultParallelism)})
+def _reading_session(spark: SparkSession) -> SparkSession:
+    splits = "spark.sql.files.minPartitionNum"
+    settings = {
+        # By default files are split by the number of cores, which changes whenever an executor comes or goes.
+        splits: spark.conf.get(splits, None) or str(spark.sparkContext.defaultParallelism),
+        # Write accepted and quarantined records side by side, rather than sort all records to part the two.
+        "spark.sql.maxConcurrentOutputFileWriters": "4",
+    }
+    return with_settings(spark, settings)
 
 
 def lines_from_files(spark: SparkSession, path: str, multiline: bool = False) -> CsvLines:
@@ -121,7 +128,7 @@ def lines_from_files(spark: SparkSession, path: str, multiline: bool = False) ->
 
     Lines end in LF or CR LF. ``multiline`` allows those inside quoted values too, at the price of one shuffle.
     """
-    text = load_files(_with_fixed_splits(spark), path, "text", lineSep="\n")
+    text = load_files(_reading_session(spark), path, "text", lineSep="\n")
     lines = lines_from_scan(_with_block(text, without_carriage_return(F.col("value"))), path)
     return replace(lines, rows=join_records(_with_block(text, F.col("value")))) if multiline else lines
 

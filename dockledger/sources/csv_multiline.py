@@ -50,14 +50,27 @@ def _joined(order: str) -> Column:
     return F.array_join(F.sort_array(F.collect_list(F.struct(order, "line")))["line"], "\n")
 
 
-def _pieces(lines: DataFrame) -> DataFrame:
-    """The records of each block, numbered from 1. ``piece`` 0 is the rest of a record from an earlier block."""
+def _numbered(lines: DataFrame) -> DataFrame:
+    """Lines with their ``piece``: how many records that aren't blank have begun in their block up to them.
+
+    Piece 0 is thus the rest of a record from an earlier block. A line that is a whole record stands ``alone``.
+    """
     in_block = Window.partitionBy(*_BLOCK).orderBy("line_order")
+    begins_record = F.col("opens") & ~is_blank(without_carriage_return(F.col("line")))
     return (
         _accumulated(lines.join(_entry_states(lines), _BLOCK), in_block)
         .withColumn("inside", F.coalesce("force", (F.col("entry") + F.col("flip")) % 2))
-        .withColumn("opens", 1 - F.coalesce(F.lag("inside").over(in_block), "entry"))
-        .withColumn("piece", F.sum("opens").over(in_block.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("opens", F.coalesce(F.lag("inside").over(in_block), "entry") == 0)
+        .withColumn("piece", F.count_if(begins_record).over(in_block.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("alone", F.col("opens") & (F.col("inside") == 0))
+        .select(*_BLOCK, "piece", "line_order", "line", "inside", "alone")
+    )
+
+
+def _pieces(numbered: DataFrame) -> DataFrame:
+    """Of each record that spans lines, the part that lies in one block."""
+    return (
+        numbered.where(~F.col("alone"))
         .groupBy(*_BLOCK, "piece")
         .agg(_joined("line_order").alias("line"), (F.max_by("inside", "line_order") == 1).alias("unfinished"))
     )
@@ -69,14 +82,13 @@ def join_records(scan: DataFrame) -> DataFrame:
     A record belongs to the block in which it begins. ``line_order`` numbers a block's records that aren't blank
     without gaps. A value that is never closed runs to the end of its file.
     """
-    begins = F.col("piece") > 0
-    is_record = begins & ~is_blank(without_carriage_return(F.col("line")))
-    place = F.count_if(is_record).over(Window.partitionBy(*_BLOCK).orderBy("piece"))
-    pieces = materialize(_pieces(_with_effect(scan)).withColumn("line_order", place))
+    numbered = materialize(_numbered(_with_effect(scan)))
+    pieces = materialize(_pieces(numbered))
 
+    begins = F.col("piece") > 0
     is_whole = begins & ~F.col("unfinished")
     in_file = Window.partitionBy("source").orderBy("block", "piece")
-    home = F.last(F.when(begins, F.struct("block", "line_order")), ignorenulls=True).over(in_file)
+    home = F.last(F.when(begins, F.struct("block", "piece")), ignorenulls=True).over(in_file)
     straddling = (
         pieces.where(~is_whole)
         .withColumn("home", home)
@@ -84,5 +96,6 @@ def join_records(scan: DataFrame) -> DataFrame:
         .agg(_joined("block").alias("line"))
         .select("source", "home.*", "line")
     )
-    records = pieces.where(is_whole).select(*straddling.columns).union(materialize(straddling))
+    single, whole = (rows.select(*straddling.columns) for rows in (numbered.where("alone"), pieces.where(is_whole)))
+    records = single.union(whole).union(materialize(straddling)).withColumnRenamed("piece", "line_order")
     return records.withColumn("line", without_carriage_return(F.col("line")))

@@ -9,10 +9,12 @@ import pyarrow.parquet as pq
 
 from dockledger.feeds import ORDERS
 from dockledger.functions.csv_fields import NULL_TOKENS
+from dockledger.jobs.batch import RawFiles, run_kpi_job
 from dockledger.jobs.queries import wide_clean_job
 from dockledger.quality.csv_files import audit_files
 from dockledger.session import with_settings
 from dockledger.sources import queries
+from dockledger.sources import csv_records
 from dockledger.sources.csv_lines import lines_from_files
 from dockledger.sources.csv_records import accepted, parse_records
 from tests.support import bag, rows_of
@@ -104,3 +106,21 @@ def test_an_export_can_be_ingested_again(spark, awkward_dir, tmp_path):
     ingested = queries.ingest_multiline_csv(spark, awkward_dir, f"{tmp_path}/{ORDERS.table}")
     expected = bag([None if value in NULL_TOKENS else value for value in row] for row in exported)
     assert rows_of(ingested, "order_id", "status") == expected
+
+
+def test_one_wide_file_widens_no_other_and_headers_are_read_once(spark, tmp_path, monkeypatch):
+    header, values = "order_id,order_date,expected_delivery_date,quantity,unit", "2024-01-01 08:00:00,2024-01-05,1,kg"
+    (tmp_path / "orders").mkdir()
+    (tmp_path / "orders/narrow.csv").write_text(f"{header}\nA,{values}\n")
+    (tmp_path / "orders/wide.csv").write_text(f'{header},spare,remark\nB,{values},,"two\nlines"\n')
+    (tmp_path / "deliveries.csv").write_text("delivery_id,order_id\n")
+    store, scans = csv_records.materialize, []
+    monkeypatch.setattr(csv_records, "materialize", lambda blocks: scans.append(blocks) or store(blocks))
+    files = RawFiles(f"{tmp_path}/orders", f"{tmp_path}/deliveries.csv", multiline=["orders"], keep_further=True)
+    run_kpi_job(spark, files, f"{tmp_path}/out")
+    assert len(scans) == 2
+    ingested = spark.read.parquet(f"{tmp_path}/out/ingested_orders/current").select("order_id", "further_orders")
+    assert dict(ingested.collect()) == {"A": ["kg"], "B": ["kg", None, "two\nlines"]}
+    clean = spark.read.csv(f"{tmp_path}/out/factory_orders_clean/current", header=True, multiLine=True)
+    published = clean.select("order_id", "unit", "spare", "remark").collect()
+    assert sorted(published) == [("A", "kg", None, None), ("B", "kg", None, "two\nlines")]
