@@ -114,11 +114,11 @@ def post_load(store: Store, orders_load: DataFrame, deliveries_load: DataFrame)
     posted = side_by_side(store.spark, *[partial(_post, store, feed, load, load_no) for feed, load in loads])
     order_ids = union_all(entries.select("order_id") for entries in posted)
     moves = posted[1].select("order_id", day_of("delivery_date").alias("came"), "load_no", F.col("sign").alias("loads"))
-    in_ranges, _ = side_by_side(
-        store.spark,
-        partial(in_ranges_of, order_ids, "order_id"),
-        partial(store.append, DELIVERY_TALLIES, _netted(moves, "loads")),
-    )
+    post_tallies = partial(store.append, DELIVERY_TALLIES, _netted(moves, "loads"))
+    if load_no == 1:
+        # All that is stored comes from this load, so there is nothing to search for.
+        return Touched(*posted, *[rows.withColumn("is_new", F.lit(True)) for rows in (posted[0], post_tallies())])
+    in_ranges, _ = side_by_side(store.spark, partial(in_ranges_of, order_ids, "order_id"), post_tallies)
     orders, tallies = (
         rows.where(in_ranges)
         .join(order_ids.distinct(), "order_id", "semi")

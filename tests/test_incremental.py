@@ -68,6 +68,16 @@ def test_only_touched_days_are_restated_and_emptied_ones_go(store, feeds):
     )
 
 
+def test_a_first_load_does_not_search_the_ledgers_for_its_own_orders(store, january, monkeypatch):
+    searches = []
+    monkeypatch.setattr(ledger, "in_ranges_of", lambda rows, key: searches.append(key) or F.lit(True))
+    loads.catch_up_at_once(store, january, tables.merge_into_kpis)
+    assert searches == []
+    assert rows_of(store.read(tables.DAILY_KPI), "date", "total_orders", "total_deliveries") == bag(
+        [(date(2023, 12, 30), 1, 0), (date(2024, 1, 1), 1, 1), (date(2024, 1, 2), 1, 0), (date(2024, 1, 3), 1, 0)]
+    )
+
+
 def test_a_day_that_comes_back_keeps_its_earlier_revisions(spark, store):
     orders = [order("A"), order("A", quantity=0, received_at=FEBRUARY), order("A", received_at="2024-03-01 00:00:00")]
     feeds = raw_feed(spark, ORDERS, orders), raw_feed(spark, DELIVERIES, [])
