incremental_kpi_refresh: set the pending months aside once

Symptom: Every monthly load scanned both raw feeds in full six or seven times, so rows read grew with the number of months times the whole history.
Evidence: On 3.2 million raw rows in six loads the job read 121.6 million rows; the id ranges, storm search, semi-join, range sampling and ledger write of each load all went back to the raw tables.
Fix: One scan per feed copies up to twelve pending months into a scratch folder each, without a sort or shuffle, and a load reads only its own folder. The copies go when their loads are applied.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2334 -> 2140 s, shuffle 4.34 -> 4.34 GB, spill 0.00 -> 0.00 GB, read 22.08 -> 8.47 GB, longest task 7 -> 13 s, peak JVM execution memory of a task 696 -> 696 MB; at 6 GB of input CPU 8554 -> 9621 s, shuffle 28.64 -> 28.64 GB, spill 0.00 -> 0.00 GB, read 127.87 -> 47.44 GB, longest task 16 -> 30 s, peak JVM execution memory of a task 1711 -> 1711 MB; with hot keys, at 1 GB of input CPU 2283 -> 2167 s, shuffle 4.33 -> 4.33 GB, spill 0.00 -> 0.00 GB, read 22.05 -> 8.48 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 696 -> 696 MB.

@@ -15,9 +15,14 @@ from pyspark.sql import functions as F
 
 from dockledger.functions.dates import month_of, timestamp_literal
 from dockledger.operators.reshape import union_all
-from dockledger.sources.scratch import scratch_scope
+from dockledger.sources.scratch import materialize_split, scratch_scope
 from dockledger.sources.store import Store
 
+# One scan of a feed sets this many months aside. It bounds the scratch space, and the files that a task keeps open.
+MONTHS_PER_SCAN = 12
+
+_MONTH = "arrival_month"
+
 
 def received_before(raw: DataFrame, moment: str | None) -> DataFrame:
     """The raw rows that had arrived before ``moment``; all of them if there is none."""
@@ -48,10 +53,25 @@ def apply_load(store: Store, feeds: Sequence[DataFrame], through: datetime, merg
         merge(store, *[received_between(raw, watermark, str(through)) for raw in feeds])
 
 
+def _set_aside(raw: DataFrame, watermark: str | None, months: Sequence[datetime]) -> DataFrame:
+    """A working copy of a feed's rows in the next pending ``months``, with a folder for each."""
+    pending = received_between(raw, watermark, str(months[-1]))
+    return materialize_split(pending.withColumn(_MONTH, month_of("received_at")), _MONTH, len(months))
+
+
 def catch_up_by_month(store: Store, feeds: Sequence[DataFrame], merge: Callable[..., None]) -> None:
-    """Apply all rows beyond the watermark, one calendar month of arrival at a time."""
-    for through in pending_months(store, feeds):
-        apply_load(store, feeds, through, merge)
+    """Apply all rows beyond the watermark, one calendar month of arrival at a time.
+
+    A merge may read its load many times, so the months are set aside first and no load scans the whole history.
+    """
+    pending = pending_months(store, feeds)
+    for first in range(0, len(pending), MONTHS_PER_SCAN):
+        months = pending[first : first + MONTHS_PER_SCAN]
+        with scratch_scope():
+            copies = [_set_aside(raw, store.marks.get("watermark"), months) for raw in feeds]
+            for through in months:
+                in_month = F.col(_MONTH) == F.trunc(timestamp_literal(through).cast("date"), "month")
+                apply_load(store, [rows.where(in_month).drop(_MONTH) for rows in copies], through, merge)
 
 
 def catch_up_at_once(store: Store, feeds: Sequence[DataFrame], merge: Callable[..., None]) -> None:

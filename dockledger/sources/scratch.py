@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dockledger.sources.files import TemporaryFolder
 
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch scope", default=None)
 
 
@@ -58,3 +59,19 @@ def materialize(df: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     path = f"{scratch_folder(spark, 'table')}/rows"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def materialize_split(df: DataFrame, column: str, parts: int) -> DataFrame:
+    """As ``materialize``, with a folder for each of the ``parts`` values of a column, so a filter on it skips the rest.
+
+    While the write lasts, the session lets a task keep a file open for each value. It would otherwise sort its rows.
+    """
+    spark = df.sparkSession
+    path, open_files = f"{scratch_folder(spark, 'table')}/rows", spark.conf.get(_OPEN_FILES)
+    # Spark starts to sort as soon as the limit is reached.
+    spark.conf.set(_OPEN_FILES, parts + 1)
+    try:
+        df.write.partitionBy(column).parquet(path)
+    finally:
+        spark.conf.set(_OPEN_FILES, open_files)
+    return spark.read.schema(df.schema).parquet(path)

@@ -68,6 +68,29 @@ def test_only_touched_days_are_restated_and_emptied_ones_go(store, feeds):
     )
 
 
+def test_monthly_loads_scan_the_feeds_twice_in_all(spark, store, feeds):
+    scanned = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda seq: scanned.add(1) or True, "boolean").asNondeterministic()
+    loads.catch_up_by_month(store, [raw.where(counted("seq")) for raw in feeds], tables.merge_into_kpis)
+    assert scanned.value == 2 * sum(raw.count() for raw in feeds)
+
+
+def test_monthly_loads_get_exactly_their_own_rows_however_odd(spark, store, monkeypatch):
+    monkeypatch.setattr(loads, "MONTHS_PER_SCAN", 2)
+    monthly_orders = [
+        [order(None, seq=1), order("", seq=2, quantity=None, received_at="2024-01-31 23:59:59.999999")],
+        [order("A", seq=3, order_date=None, received_at=FEBRUARY)] * 2,
+        [order("A", seq=4, received_at="2025-01-01 00:00:00")],
+    ]
+    monthly_deliveries = [[], [delivery(None, None, seq=1, received_at=FEBRUARY)], []]
+    monthly = ((ORDERS, monthly_orders), (DELIVERIES, monthly_deliveries))
+    feeds, seen = [raw_feed(spark, feed, sum(months, [])) for feed, months in monthly], []
+    for _ in range(2):
+        loads.catch_up_by_month(store, feeds, lambda _, *rows: seen.append([rows_of(load) for load in rows]))
+    assert seen == [[rows_of(raw_feed(spark, feed, months[at])) for feed, months in monthly] for at in range(3)]
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
 def test_a_first_load_does_not_search_the_ledgers_for_its_own_orders(store, january, monkeypatch):
     searches = []
     monkeypatch.setattr(ledger, "in_ranges_of", lambda rows, key: searches.append(key) or F.lit(True))
