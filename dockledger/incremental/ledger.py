@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockledger.feeds import DELIVERIES, FEEDS, ORDERS, Feed
@@ -60,19 +60,19 @@ class Touched:
 
     ``order_entries`` and ``delivery_entries`` are what it posted for valid records. ``orders`` and ``tallies`` are
     the valid order entries and the delivery tallies, of any load, of the orders that those name. Their column
-    ``is_new`` marks the rows of this load.
+    ``is_new`` marks the rows of this load. ``near_amended`` holds in the ranges of ids of the ``order_entries``.
     """
 
     order_entries: DataFrame
     delivery_entries: DataFrame
     orders: DataFrame
     tallies: DataFrame
+    near_amended: Column
 
 
-def _near(store: Store, table: Table, wanted: DataFrame) -> DataFrame:
-    """The rows of a sorted table that lie in the key ranges of the ``wanted`` ones."""
-    rows = store.read(table)
-    return rows.where(in_ranges_of(wanted, table.sorted_by)) if store.folders(table) else rows
+def _near(store: Store, feed: Feed, load: DataFrame) -> Column:
+    """Whether a row lies in the ranges of a load's ids. They are not worked out while the ledger is empty."""
+    return in_ranges_of(load, feed.key) if store.folders(ledger_of(feed)) else F.lit(True)
 
 
 def _without_storms(load: DataFrame, key: str) -> DataFrame:
@@ -101,36 +101,43 @@ def _entries(ledger: DataFrame, load: DataFrame, feed: Feed) -> DataFrame:
     return latest.where("old IS NULL OR new.seq > old.seq").select(feed.key, entries).dropna(subset="seq")
 
 
-def _post(store: Store, feed: Feed, load: DataFrame, load_no: int) -> DataFrame:
+def _post(store: Store, feed: Feed, load: DataFrame, load_no: int, near: Column | str = "true") -> DataFrame:
     ledger = ledger_of(feed)
-    entries = _entries(_near(store, ledger, load), load, feed).withColumn("load_no", F.lit(load_no))
+    entries = _entries(store.read(ledger).where(near), load, feed).withColumn("load_no", F.lit(load_no))
     return store.append(ledger, entries, in_ranges=True).where(is_valid(feed))
 
 
 def post_load(store: Store, orders_load: DataFrame, deliveries_load: DataFrame) -> Touched:
     """Post both feeds' raw rows to their ledgers. A rebooked delivery touches its old order and its new one."""
     load_no = store.marks["loads"] = store.marks.get("loads", 0) + 1
+
+    def post(feed: Feed, load: DataFrame) -> tuple[DataFrame, Column]:
+        near = _near(store, feed, load)
+        return _post(store, feed, load, load_no, near), near
+
     loads = zip(FEEDS, (orders_load, deliveries_load))
-    posted = side_by_side(store.spark, *[partial(_post, store, feed, load, load_no) for feed, load in loads])
+    posted, (near_amended, _) = zip(*side_by_side(store.spark, *[partial(post, feed, load) for feed, load in loads]))
     order_ids = union_all(entries.select("order_id") for entries in posted)
     moves = posted[1].select("order_id", day_of("delivery_date").alias("came"), "load_no", F.col("sign").alias("loads"))
     post_tallies = partial(store.append, DELIVERY_TALLIES, _netted(moves, "loads"))
     if load_no == 1:
         # All that is stored comes from this load, so there is nothing to search for.
-        return Touched(*posted, *[rows.withColumn("is_new", F.lit(True)) for rows in (posted[0], post_tallies())])
-    in_ranges, _ = side_by_side(store.spark, partial(in_ranges_of, order_ids, "order_id"), post_tallies)
+        orders, tallies = (rows.withColumn("is_new", F.lit(True)) for rows in (posted[0], post_tallies()))
+        return Touched(*posted, orders, tallies, near_amended)
+    near_delivered, _ = side_by_side(store.spark, partial(in_ranges_of, posted[1], "order_id"), post_tallies)
     orders, tallies = (
-        rows.where(in_ranges)
+        rows.where(near_amended | near_delivered)
         .join(order_ids.distinct(), "order_id", "semi")
         .withColumn("is_new", F.col("load_no") == load_no)
         for rows in (store.read(ledger_of(ORDERS)).where(is_valid(ORDERS)), store.read(DELIVERY_TALLIES))
     )
-    return Touched(*posted, orders, tallies)
+    return Touched(*posted, orders, tallies, near_amended)
 
 
 def file_by_order(store: Store, touched: Touched) -> DataFrame:
-    """File a load's delivery entries by order. Returns the deliveries that its amended orders had before it."""
+    """File a load's delivery entries by order. Returns the earlier deliveries that its amended orders keep."""
     amended = touched.order_entries.select("order_id")
-    earlier = _near(store, DELIVERIES_BY_ORDER, amended)
+    nearby = store.read(DELIVERIES_BY_ORDER).where(touched.near_amended)
     store.append(DELIVERIES_BY_ORDER, touched.delivery_entries)
-    return standing(look_up(earlier, amended.distinct(), "order_id", "seq", "semi"), DELIVERIES)
+    earlier = look_up(nearby, amended.distinct(), "order_id", "seq", "semi")
+    return standing(earlier.unionByName(touched.delivery_entries.where("sign < 0")), DELIVERIES)

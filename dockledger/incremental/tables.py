@@ -119,17 +119,26 @@ def _clean_changes(store: Store, touched: Touched) -> DataFrame:
 
     Only an amended order has all its deliveries paired anew. For any other, such as a blanket order with one more
     delivery, only the deliveries of this load are looked at. The first load has no rows to compare its own with.
+
+    Only the rows of earlier loads are searched for and copied. The load's own are read where it has just stored them.
     """
-    posted, earlier = touched.delivery_entries, file_by_order(store, touched)
+    posted, unchanged = touched.delivery_entries, file_by_order(store, touched)
     if _is_first_load(store):
         rows = pair_deliveries(validate(touched.order_entries, ORDERS), validate(posted, DELIVERIES))
         return rows.select(F.lit(INSERT).alias("change"), "*")
-    unchanged = earlier.join(posted, "delivery_id", "anti").withColumn("sign", F.lit(0))
-    needed = unchanged.unionByName(posted), touched.orders, touched.tallies
+    earlier = [rows.where("NOT is_new") for rows in (touched.orders, touched.tallies)]
+    needed = unchanged.unionByName(posted.where("sign < 0")), *earlier
     deliveries, orders, tallies = side_by_side(store.spark, *[partial(materialize, rows) for rows in needed])
-    hot_keys = find_hot_keys(deliveries, ["order_id"], "delivery_id")["order_id"]
-    old = _clean_rows(orders.where("NOT is_new"), deliveries.where("sign <= 0"), tallies.where("NOT is_new"), hot_keys)
-    return find_changes(old, _clean_rows(orders, deliveries.where("sign >= 0"), tallies, hot_keys), CLEAN_KEY)
+    arrived = posted.where("sign > 0")
+    hot_keys = find_hot_keys(deliveries.unionByName(arrived), ["order_id"], "delivery_id")["order_id"]
+    old = _clean_rows(orders, deliveries, tallies, hot_keys)
+    new = _clean_rows(
+        union_all([orders, touched.order_entries]),
+        union_all([deliveries.where("sign > 0"), arrived]),
+        union_all([tallies, posted.select("order_id", F.col("sign").alias("loads"))]),
+        hot_keys,
+    )
+    return find_changes(old, new, CLEAN_KEY)
 
 
 def _apply_to_clean(store: Store, touched: Touched, changes: DataFrame) -> None:

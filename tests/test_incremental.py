@@ -138,6 +138,33 @@ def test_a_first_load_stores_its_clean_rows_without_working_copies(store, feeds,
     assert inserts == (expected if merge is tables.merge_into_clean else bag([]))
 
 
+def test_a_later_load_copies_none_of_its_own_records_and_finds_each_range_once(spark, store, feeds, monkeypatch):
+    loads.catch_up_at_once(store, feeds, tables.upsert_clean)
+    copy, search, copies, searches = tables.materialize, ledger.in_ranges_of, [], []
+    monkeypatch.setattr(tables, "materialize", lambda rows: copies.append(stored := copy(rows)) or stored)
+    monkeypatch.setattr(ledger, "in_ranges_of", lambda rows, key: searches.append(key) or search(rows, key))
+    orders = raw_feed(spark, ORDERS, [order("E", seq=6)])
+    deliveries = raw_feed(spark, DELIVERIES, [delivery("d2", "E", seq=3), delivery("d3", "D", seq=4)])
+    with store.transaction():
+        tables.upsert_clean(store, orders, deliveries)
+    [copied] = [row for rows in copies if "change" not in rows.columns for row in rows.collect()]
+    assert copied.order_id == "D"
+    assert sorted(searches) == ["delivery_id", "order_id", "order_id"]
+
+
+def test_odd_loads_keep_the_clean_table_equal_to_the_batch_result(spark, store):
+    first_orders = [order("A", seq=1), order("B", seq=2), order("", seq=3), order(None, seq=4)]
+    later_orders = [order("A", seq=5, plant_id=None), order("", seq=6, quantity=None), order("late", seq=7)]
+    first_deliveries = [delivery(f"d{seq}", key, seq=seq) for seq, key in enumerate(["A", "A", "B", "", "late", None])]
+    later_deliveries = [delivery("d0", None, seq=6), delivery("d2", "late", seq=7), delivery(None, "B", seq=8)]
+    for orders, deliveries in ((first_orders, first_deliveries), (later_orders * 2, later_deliveries * 2), ([], [])):
+        with store.transaction():
+            tables.upsert_clean(store, raw_feed(spark, ORDERS, orders), raw_feed(spark, DELIVERIES, deliveries))
+    assert rows_of(store.read(tables.CLEAN), "order_id", "plant_id", "delivery_id") == bag(
+        [("A", None, "d1"), ("B", "P1", None), ("late", "P1", "d2"), ("late", "P1", "d4")]
+    )
+
+
 def test_a_backfill_empties_days_in_its_range_and_leaves_the_others_outdated(store, feeds, january):
     tables.rebuild_clean(store, *january)
     untouched = store.folders(tables.CLEAN, [date(2024, 1, 1)])
