@@ -42,6 +42,8 @@ class CsvLines:
     and where; they are expressions, so that they are evaluated once per block and not once per line.
     ``place`` numbers the lines of a block that aren't blank from 0, and may use the ``first_order`` among them.
     ``blocks`` holds the descriptions of the blocks, if they have been worked out already.
+    If ``line_order`` counts a block's filled lines from 1, an ``outline`` is enough to work them out from: some of
+    the rows, with all blank lines, and each block's first filled line and last line.
     """
 
     rows: DataFrame
@@ -49,6 +51,7 @@ class CsvLines:
     block_order: Column
     place: Column
     blocks: DataFrame | None = None
+    outline: DataFrame | None = None
 
 
 def _block_number(archive: DataFrame) -> Column:
@@ -130,7 +133,10 @@ def lines_from_files(spark: SparkSession, path: str, multiline: bool = False) ->
     """
     text = load_files(_reading_session(spark), path, "text", lineSep="\n")
     lines = lines_from_scan(_with_block(text, without_carriage_return(F.col("value"))), path)
-    return replace(lines, rows=join_records(_with_block(text, F.col("value")))) if multiline else lines
+    if not multiline:
+        return lines
+    records, outline = join_records(_with_block(text, F.col("value")))
+    return replace(lines, rows=records, outline=outline)
 
 
 def _write_lines(archive: DataFrame, folder: str, path: list[str], line_end: str) -> None:

@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from dockledger.functions.csv_fields import ends_inside_quotes, is_blank, without_carriage_return
-from dockledger.sources.scratch import materialize
+from dockledger.sources.scratch import materialize, materialize_split
 
 _BLOCK = ["source", "block"]
+_KINDS = _SPANNING, _INNER, _OUTLINE = "spanning", "inner", "outline"
 
 
 def _with_effect(scan: DataFrame) -> DataFrame:
@@ -53,36 +54,49 @@ def _joined(order: str) -> Column:
 def _numbered(lines: DataFrame) -> DataFrame:
     """Lines with their ``piece``: how many records that aren't blank have begun in their block up to them.
 
-    Piece 0 is thus the rest of a record from an earlier block. A line that is a whole record stands ``alone``.
+    Piece 0 is thus the rest of a record from an earlier block. By its ``kind``, a line is part of a record spanning
+    lines, an inner record of its block, or in the block's outline: its first record, its last line, or blank.
     """
     in_block = Window.partitionBy(*_BLOCK).orderBy("line_order")
+    opens = F.coalesce(F.lag("inside").over(in_block), "entry") == 0
     begins_record = F.col("opens") & ~is_blank(without_carriage_return(F.col("line")))
+    alone = F.col("opens") & (F.col("inside") == 0)
+    is_inner = begins_record & (F.col("piece") > 1) & F.col("followed")
     return (
         _accumulated(lines.join(_entry_states(lines), _BLOCK), in_block)
         .withColumn("inside", F.coalesce("force", (F.col("entry") + F.col("flip")) % 2))
-        .withColumn("opens", F.coalesce(F.lag("inside").over(in_block), "entry") == 0)
+        .withColumns({"opens": opens, "followed": F.lead("line_order").over(in_block).isNotNull()})
         .withColumn("piece", F.count_if(begins_record).over(in_block.rowsBetween(Window.unboundedPreceding, 0)))
-        .withColumn("alone", F.col("opens") & (F.col("inside") == 0))
-        .select(*_BLOCK, "piece", "line_order", "line", "inside", "alone")
+        .withColumn("kind", F.when(~alone, _SPANNING).when(is_inner, _INNER).otherwise(_OUTLINE))
+        .select(*_BLOCK, "piece", "line_order", "line", "inside", "kind")
     )
 
 
 def _pieces(numbered: DataFrame) -> DataFrame:
     """Of each record that spans lines, the part that lies in one block."""
     return (
-        numbered.where(~F.col("alone"))
+        numbered.where(F.col("kind") == _SPANNING)
         .groupBy(*_BLOCK, "piece")
         .agg(_joined("line_order").alias("line"), (F.max_by("inside", "line_order") == 1).alias("unfinished"))
     )
 
 
-def join_records(scan: DataFrame) -> DataFrame:
+def _records(numbered: DataFrame, kinds: list[str], joined: DataFrame) -> DataFrame:
+    """The one-line records of some ``kinds``, and those that were ``joined`` from several lines."""
+    records = numbered.where(F.col("kind").isin(kinds)).select(*joined.columns).union(joined)
+    return records.withColumnRenamed("piece", "line_order").withColumn("line", without_carriage_return(F.col("line")))
+
+
+def join_records(scan: DataFrame) -> tuple[DataFrame, DataFrame]:
     """From the physical lines of blocks, carriage returns included, to one ``line`` per record.
 
     A record belongs to the block in which it begins. ``line_order`` numbers a block's records that aren't blank
-    without gaps. A value that is never closed runs to the end of its file.
+    from 1, without gaps. A value that is never closed runs to the end of its file.
+
+    Returns all records, and the outline that is left without the inner ones. Those are most of the text, and are
+    stored apart so that nothing but parsing has to read them again.
     """
-    numbered = materialize(_numbered(_with_effect(scan)))
+    numbered = materialize_split(_numbered(_with_effect(scan)), "kind", len(_KINDS))
     pieces = materialize(_pieces(numbered))
 
     begins = F.col("piece") > 0
@@ -96,6 +110,5 @@ def join_records(scan: DataFrame) -> DataFrame:
         .agg(_joined("block").alias("line"))
         .select("source", "home.*", "line")
     )
-    single, whole = (rows.select(*straddling.columns) for rows in (numbered.where("alone"), pieces.where(is_whole)))
-    records = single.union(whole).union(materialize(straddling)).withColumnRenamed("piece", "line_order")
-    return records.withColumn("line", without_carriage_return(F.col("line")))
+    joined = pieces.where(is_whole).select(*straddling.columns).union(materialize(straddling))
+    return _records(numbered, [_INNER, _OUTLINE], joined), _records(numbered, [_OUTLINE], joined)

@@ -34,9 +34,12 @@ def describe_blocks(lines: CsvLines) -> DataFrame:
         return lines.blocks
     blank = is_blank(F.col("line"))
     filled_order = F.when(~blank, F.col("line_order"))
-    blocks = lines.rows.groupBy(*BLOCK).agg(
+    rows, filled_lines = lines.rows, F.count(filled_order)
+    if lines.outline is not None:
+        rows, filled_lines = lines.outline, F.max("line_order")
+    blocks = rows.groupBy(*BLOCK).agg(
         F.count_if(blank).alias("blank_lines"),
-        F.count(filled_order).alias("filled_lines"),
+        filled_lines.alias("filled_lines"),
         F.min(filled_order).alias("first_order"),
         F.min_by("line", filled_order).alias("first_line"),
     )

@@ -3,6 +3,7 @@
 import gzip
 import random
 import re
+from dataclasses import replace
 from itertools import groupby
 
 import pyarrow.parquet as pq
@@ -56,6 +57,24 @@ def test_files_read_in_tiny_splits_equal_reading_them_from_the_start(spark, tmp_
     assert parsed.count() == sum(len(list(records_by_hand(text))) - 1 for text in files.values())
 
 
+def test_blocks_are_described_from_their_outline_as_from_all_records(spark, tmp_path):
+    files = {
+        "plain.csv": "a,b\n" + "1,\n" * 400,
+        "blanks.csv": "\n" * 250 + "a,b\r\n" + "1,2\r\n \r\n" * 9 + "\n" * 250,
+        "spanning.csv": '"a\nb",c\n1,2\n1,2\n"' + "long\n" * 100 + '",3\n,\n4,5\n6,"never\nclosed\n',
+        "header.csv": "a,b",
+        "empty.csv": "",
+    }
+    for name, text in files.items():
+        (tmp_path / name).write_bytes(text.encode())
+    session = with_settings(spark, {"spark.sql.files.maxPartitionBytes": "200", "spark.sql.files.maxPartitionNum": "4"})
+    lines = lines_from_files(session, str(tmp_path), multiline=True)
+    assert lines.outline.where("source LIKE '%plain.csv'").count() <= 14
+    from_outline = csv_records.describe_blocks(replace(lines, rows=lines.rows.limit(0)))
+    from_all = csv_records.describe_blocks(replace(lines, outline=None))
+    assert sorted(from_outline.collect()) == sorted(from_all.collect())
+
+
 def test_the_audit_judges_records_as_it_does_lines(spark, tmp_path):
     (tmp_path / "a.csv").write_text('order_id,quantity\n"A\n\n1",1\nB,2' + ",surplus" * 99 + "\n   \nC\n")
     audit = audit_files(lines_from_files(spark, str(tmp_path), multiline=True), ORDERS)
